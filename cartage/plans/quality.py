@@ -1,0 +1,225 @@
+"""Data quality: what the raw tables hold, what cleaning drops, and why."""
+
+from collections.abc import Callable
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cartage import schemas
+from cartage.functions.exact import as_decimal, total
+from cartage.functions.parsing import DATE_SHAPE, DECIMAL_SHAPE, INTEGER_SHAPE, matches
+from cartage.functions.retail import expected_amount, sale_fault
+from cartage.operators.frames import union_all, with_computed_once
+from cartage.operators.joins import lookup_join
+from cartage.plans import layout
+from cartage.plans.silver import silver_sales_clean, typed_reading_columns, typed_sale_columns
+from cartage.runtime import materialize
+from cartage.sources.deliveries import parse_sales_lines
+from cartage.sources.lake import Lake
+from cartage.sources.tables import read_table
+
+_SOURCES = ("ventas", "clientes", "gps_camiones")
+_ONE_CENT = Decimal("0.01")
+
+
+def rejected_sales(raw: DataFrame) -> DataFrame:
+    """The raw rows that do not become clean sales, each with its ``reason``; ``n_rows`` counts exact repeats.
+
+    A row that loses to another of its id is a ``duplicate``. The winner is rejected only if it has a fault.
+    """
+    as_sent = F.struct(*raw.columns)
+    version = F.struct(_struct_of(typed_sale_columns(raw)).alias("typed"), as_sent.alias("as_sent"))
+    sales = raw.groupBy("id_venta").agg(F.max(version).alias("winner"), F.count("*").alias("n_sent"))
+    fault = sale_fault(F.col("winner.typed.id_cliente"), F.col("winner.typed.monto"))
+    troubled = sales.where((F.col("n_sent") > 1) | fault.isNotNull())
+    verdicts = materialize(troubled.select("id_venta", F.col("winner.as_sent").alias("winner"), fault.alias("fault")))
+
+    versions = lookup_join(_versions(raw), verdicts, ["id_venta"], "inner", nulls_match=True, probe=raw)
+    n_winners = (as_sent == F.col("winner")).cast("bigint")
+    losers = F.struct(F.lit("duplicate").alias("reason"), (F.col("n_rows") - n_winners).alias("n_rows"))
+    winner = F.struct(F.col("fault").alias("reason"), n_winners.alias("n_rows"))
+    outcomes = versions.select(*raw.columns, F.inline(F.array(losers, winner)))
+    return outcomes.where(F.col("reason").isNotNull() & (F.col("n_rows") > 0))
+
+
+def reconcile(raw: DataFrame, survives: Column) -> DataFrame:
+    """Split the row count of a raw table into exact repeats, other versions of a key, filtered keys and kept keys.
+
+    The key is the first column. ``survives`` is an aggregate over a key's rows: whether cleaning keeps it.
+    """
+    keys = _versions(raw).groupBy(raw.columns[0])
+    keys = keys.agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_versions"), survives.alias("survives"))
+    return keys.agg(
+        _sum_or_zero(F.col("n_rows")).alias("raw_rows"),
+        _sum_or_zero(F.col("n_rows") - F.col("n_versions")).alias("exact_repeats"),
+        _sum_or_zero(F.col("n_versions") - 1).alias("key_repeats"),
+        F.count_if(~F.col("survives")).alias("filtered"),
+        F.count_if("survives").alias("kept"),
+    )
+
+
+def key_conflicts(raw: DataFrame) -> DataFrame:
+    """The keys, in the first column, whose rows disagree, and the columns in which they do. Null is a value."""
+    key, *others = raw.columns
+
+    def differs(name: str) -> Column:
+        return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
+
+    keys = _versions(raw).groupBy(F.col(key).alias("key_text"))
+    conflicts = keys.agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count("*").alias("n_versions"),
+        F.concat_ws(",", *(F.when(differs(name), name) for name in others)).alias("differing"),
+    ).where(F.col("n_versions") > 1)
+    return conflicts.withColumn("key_text", F.col("key_text").cast("string"))
+
+
+def column_profile(rows: DataFrame) -> DataFrame:
+    """Per column: nulls, empty texts, distinct values, the longest value and the most frequent, in one scan."""
+    value, weight = F.col("value"), F.col("weight")
+
+    def cells(frame: DataFrame, values: list[Column], counts_as: int) -> DataFrame:
+        as_text = F.array(*(each.cast("string") for each in values))
+        return frame.select(F.posexplode(as_text).alias("column", "value"), F.lit(counts_as).alias("weight"))
+
+    # One weightless null per column, so that an empty table is profiled too.
+    seeds = cells(rows.sparkSession.range(1, numPartitions=1), [F.lit(None)] * len(rows.columns), 0)
+    all_cells = cells(rows, [F.col(name) for name in rows.columns], 1).union(seeds)
+    frequencies = all_cells.groupBy("column", "value").agg(F.sum(weight).alias("weight"))
+    commonest = F.min(F.when(value.isNotNull(), F.struct((-weight).alias("rarity"), value)))
+    profile = frequencies.groupBy("column").agg(
+        F.sum(weight).alias("n_rows"),
+        _sum_or_zero(F.when(value.isNull(), weight)).alias("n_null"),
+        _sum_or_zero(F.when(value == "", weight)).alias("n_empty"),
+        F.count(value).alias("n_distinct"),
+        F.max(F.length(value)).alias("max_length"),
+        commonest["value"].alias("top_value"),
+        (-commonest["rarity"]).alias("top_count"),
+    )
+    return profile.select(F.lit(rows.columns)[F.col("column")].alias("column_name"), *profile.columns[1:])
+
+
+def delivered_column_types(parsed_lines: DataFrame) -> DataFrame:
+    """For each delivered file and sale field, the narrowest type that fits every one of its values, untrimmed.
+
+    A file whose types differ from the others' has drifted from the schema. Malformed lines are left out.
+    """
+
+    def inferred(name: str) -> Column:
+        value = F.col(name)
+        is_integer = matches(value, INTEGER_SHAPE)
+        fits = {
+            "int": is_integer & value.try_cast("bigint").between(-(2**31), 2**31 - 1).eqNullSafe(True),
+            "bigint": is_integer & value.try_cast("bigint").isNotNull(),
+            "double": matches(value, DECIMAL_SHAPE),
+            "date": matches(value, DATE_SHAPE) & value.try_cast("date").isNotNull(),
+        }
+        fitting = (F.when(F.bool_and(F.when(value.isNotNull(), fit)), kind) for kind, fit in fits.items())
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(value).alias("n_values"),
+            F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
+        )
+
+    files = parsed_lines.where(~F.col("malformed")).groupBy("archivo")
+    return files.agg(F.array(*map(inferred, schemas.SALES.names)).alias("columns")).select("archivo", F.inline("columns"))
+
+
+def miscalculated_sales(sales: DataFrame) -> DataFrame:
+    """The sales whose amount is more than a cent away from quantity × price × (1 − discount)."""
+    amount, discount = F.col("monto"), F.col("descuento")
+    gross = F.col("cantidad") * F.col("precio_unitario")
+    estimate = gross * (1 - discount)
+    # Decimal arithmetic is slow. Doubles settle the many amounts that are clearly the right whole cent.
+    slack = 1e-12 * F.abs(gross) * (1 + F.abs(discount))
+    clearly_right = (F.abs(amount - estimate) + slack < 0.01) & (F.rint(amount * 100) / 100 == amount)
+    suspects = sales.where(estimate.isNotNull() & ~clearly_right)
+    expected = F.col("expected")
+    difference = as_decimal("monto") - expected.try_cast("decimal(21,2)")
+    is_off = F.coalesce(F.abs(difference) > _ONE_CENT, amount != estimate)
+    return (
+        with_computed_once(suspects, "expected", expected_amount())
+        .where(is_off)
+        .select(
+            "id_venta",
+            "tienda",
+            "monto",
+            F.coalesce(expected.cast("double"), estimate).alias("expected"),
+            F.coalesce(difference.cast("double"), amount - estimate).alias("difference"),
+        )
+    )
+
+
+def customers_on_one_side(sales: DataFrame, master: DataFrame) -> DataFrame:
+    """The buyers that the master lacks, and the customers who never bought."""
+    buyers = sales.groupBy("id_cliente").agg(
+        F.count("*").alias("n_sales"),
+        total("monto").alias("revenue"),
+        F.min("fecha").alias("first_date"),
+        F.max("fecha").alias("last_date"),
+    )
+    known = master.select("id_cliente").dropna().distinct().withColumn("known", F.lit(True))
+    status = F.when(F.col("known").isNull(), "not_in_master").when(F.col("n_sales").isNull(), "no_sales")
+    both = buyers.join(known, "id_cliente", "full").select("id_cliente", status.alias("status"), *buyers.columns[1:])
+    return both.where(F.col("status").isNotNull()).fillna(0, ["n_sales", "revenue"])
+
+
+def sales_rejects(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Replace the sales quarantine, and return the number of rejected rows by sale and reason."""
+    rejects = rejected_sales(read_table(spark, data_dir, "ventas"))
+    stored = Lake(spark, lake_dir).table(layout.QUARANTINE_SALES).replace(rejects)
+    return stored.groupBy("id_venta", "reason").agg(F.sum("n_rows").alias("n_rows"))
+
+
+def cleaning_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every raw row between bronze and silver, for each of the three sources."""
+    sale = F.max(_struct_of(typed_sale_columns(read_table(spark, data_dir, "ventas"))))
+    survives = {
+        "ventas": sale_fault(sale["id_cliente"], sale["monto"]).isNull(),
+        "clientes": F.lit(True),
+        "gps_camiones": F.max(_struct_of(typed_reading_columns()))["id_camion"].isNotNull(),
+    }
+    return _per_source(lambda name: reconcile(read_table(spark, data_dir, name), survives[name]))
+
+
+def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys of the three sources whose repeated rows disagree."""
+    return _per_source(lambda name: key_conflicts(read_table(spark, data_dir, name)))
+
+
+def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile of every column of the three sources."""
+    return _per_source(lambda name: column_profile(read_table(spark, data_dir, name)))
+
+
+def sales_csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column types of every sales file that was delivered to a data folder."""
+    return delivered_column_types(parse_sales_lines(read_table(spark, data_dir, "ventas_csv")))
+
+
+def sales_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean sales of a data folder whose amount does not add up."""
+    return miscalculated_sales(silver_sales_clean(spark, data_dir))
+
+
+def unmatched_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile the clean sales of a data folder with its customer master."""
+    return customers_on_one_side(silver_sales_clean(spark, data_dir), read_table(spark, data_dir, "clientes"))
+
+
+def _per_source(report: Callable[[str], DataFrame]) -> DataFrame:
+    return union_all(report(name).select(F.lit(name).alias("source_table"), "*") for name in _SOURCES)
+
+
+def _versions(raw: DataFrame) -> DataFrame:
+    """The different rows and how often each occurs. Grouping by all columns spreads a hot key over all tasks."""
+    return raw.groupBy(raw.columns).agg(F.count("*").alias("n_rows"))
+
+
+def _struct_of(columns: dict[str, Column]) -> Column:
+    return F.struct(*(value.alias(name) for name, value in columns.items()))
+
+
+def _sum_or_zero(value: Column) -> Column:
+    return F.coalesce(F.sum(value), F.lit(0))
