@@ -2,52 +2,58 @@
 
 Amounts are stored as doubles but mean the decimals that they print as. Adding the doubles would let
 the last digits depend on the partitioning, and with them every rounded half and every tie in a ranking.
-"""
 
-from decimal import Decimal
+All aggregates here skip nulls and are null without values. A sum too large for a decimal falls back on
+plain double arithmetic instead of stopping the job.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EXACT = "decimal(37,18)"
+_EXACT = "DECIMAL(37, 18)"
 # From here on a double holds nothing finer than cents.
-_CENTS_ONLY_FROM = 1e13
+_CENTS_ONLY_FROM = "1e13"
 
 
-def as_decimal(name: str) -> Column:
+def as_decimal(column: str) -> Column:
     """The decimal that a double prints as; null if it has more than 19 whole digits."""
-    return F.col(name).try_cast(_EXACT)
+    return F.expr(f"try_cast({column} AS {_EXACT})")
 
 
-def _decimal_sum(name: str) -> Column:
-    """The sum as a decimal; null without values, or when it is too large for one.
-
-    Nearly all values are whole cents. Those are added as whole numbers, which is exact and several
-    times faster than decimal arithmetic; only the others take the slow way.
-    """
-    value = F.col(name)
-    cents = F.rint(value * 100.0)
-    in_cents = (cents / 100 == value) | (F.abs(cents) >= _CENTS_ONLY_FROM * 100)
-    coarse = F.sum(F.when(in_cents, cents).when(value.isNotNull(), 0.0)).try_cast("decimal(21,0)")
-    fine = F.sum(F.when(~in_cents, as_decimal(name)))
-    return (coarse * Decimal("0.01")).cast(_EXACT) + F.coalesce(fine, F.lit(0)).cast(_EXACT)
+def total(column: str) -> Column:
+    """The double nearest to the exact sum."""
+    return F.expr(f"coalesce(double({_decimal_sum(column)}), sum({column}))")
 
 
-def total(name: str) -> Column:
-    """The double nearest to the exact sum. Nulls are skipped; without values the result is null."""
-    return F.coalesce(_decimal_sum(name).cast("double"), F.sum(name))
-
-
-def rounded_total(name: str) -> Column:
+def rounded_total(column: str) -> Column:
     """The exact sum, rounded to two decimals, halves away from zero."""
-    return F.coalesce(F.round(_decimal_sum(name), 2).cast("double"), F.sum(name))
+    return F.expr(f"coalesce(double(round({_decimal_sum(column)}, 2)), sum({column}))")
 
 
-def mean(name: str) -> Column:
+def mean(column: str) -> Column:
     """The double nearest to the exact mean."""
-    return F.coalesce(F.try_divide(_decimal_sum(name), F.count(name)).cast("double"), F.avg(name))
+    return F.expr(f"coalesce(double({_decimal_mean(column)}), {_double_mean(column)})")
 
 
-def rounded_mean(name: str) -> Column:
+def rounded_mean(column: str) -> Column:
     """The exact mean, rounded to two decimals, halves away from zero."""
-    return F.coalesce(F.round(F.try_divide(_decimal_sum(name), F.count(name)), 2).cast("double"), F.avg(name))
+    return F.expr(f"coalesce(double(round({_decimal_mean(column)}, 2)), {_double_mean(column)})")
+
+
+def _decimal_sum(column: str) -> str:
+    """Nearly all values are whole cents. Those are added as whole numbers, which is exact for as long as the
+    result can show cents and much faster than decimal arithmetic; only the others take the slow way.
+    """
+    cents = f"rint({column} * 100D)"
+    in_cents = f"({cents} / 100 = {column} OR abs(double({column})) >= {_CENTS_ONLY_FROM})"
+    coarse = f"try_cast(sum(if({in_cents}, {cents}, {column} * 0)) AS DECIMAL(21, 0)) * 0.01"
+    fine = f"coalesce(sum(if({in_cents}, NULL, try_cast({column} AS {_EXACT}))), 0)"
+    return f"(CAST({coarse} AS {_EXACT}) + CAST({fine} AS {_EXACT}))"
+
+
+def _decimal_mean(column: str) -> str:
+    return f"try_divide({_decimal_sum(column)}, count({column}))"
+
+
+def _double_mean(column: str) -> str:
+    return f"try_divide(sum({column}), count({column}))"

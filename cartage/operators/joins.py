@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartage.operators.frames import estimated_bytes
 from cartage.runtime import shuffle_partitions
 
 _SALT = "_salt"
@@ -88,4 +89,4 @@ def _spread_hot_keys(
 def _is_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate of ``rows`` is within its limit for broadcasts."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(rows) <= limit

@@ -11,7 +11,7 @@ from cartage.functions.utc import utc_text
 from cartage.plans.silver import typed_reading_columns, typed_sale_columns
 from cartage.runtime import scratch_folder
 from cartage.sources import files, synthetic
-from cartage.sources.tables import read_table
+from cartage.sources.tables import count_rows
 
 DEFAULT_SEED = 42
 DEFAULT_RUN_TIME = datetime.datetime(2026, 6, 30, tzinfo=datetime.UTC)
@@ -41,17 +41,17 @@ def write_telemetry_source(
 
 def generate_sales_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invented sales, as many as the data folder has real ones."""
-    size = read_table(spark, data_dir, "ventas").count()
+    size = count_rows(spark, data_dir, "ventas")
     return write_sales_source(spark, size, DEFAULT_SEED, DEFAULT_RUN_TIME.date(), scratch_folder(spark, "sales"))
 
 
 def generate_customer_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invented customers, as many as the data folder has real ones."""
-    size = read_table(spark, data_dir, "clientes").count()
+    size = count_rows(spark, data_dir, "clientes")
     return write_customer_source(spark, size, DEFAULT_SEED, scratch_folder(spark, "customers"))
 
 
 def generate_telemetry_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invented truck readings, as many as the data folder has real ones."""
-    size = read_table(spark, data_dir, "gps_camiones").count()
+    size = count_rows(spark, data_dir, "gps_camiones")
     return write_telemetry_source(spark, size, DEFAULT_SEED, DEFAULT_RUN_TIME, scratch_folder(spark, "telemetry"))

@@ -2,16 +2,43 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartage.operators.frames import estimated_bytes
 from cartage.schemas import RAW_TABLES
 
+# Spark gives a table of this size only one to four tasks, although parsing its text keeps more cores busy.
+_FEW_SPLITS_BYTES = range(512 * 2**10, 16 * 2**20)
+_BYTES_PER_TASK = 64 * 2**10
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table under its declared schema. Timestamps stored without a zone are taken as UTC."""
-    return spark.read.schema(RAW_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    rows = _scan(spark, data_dir, name)
+    return _on_all_cores(rows, estimated_bytes(rows))
+
+
+def count_rows(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The number of rows of a raw table."""
+    return _scan(spark, data_dir, name).count()
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 64 * 2**30) -> DataFrame:
     """A raw table as a stream, which takes a large backlog in batches of about ``batch_bytes``."""
     # The file source insists on a folder unless it is given a pattern; this one matches a single file too.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(RAW_TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    rows = spark.readStream.schema(RAW_TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return _on_all_cores(rows, estimated_bytes(_scan(spark, data_dir, name)))
+
+
+def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(RAW_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def _on_all_cores(rows: DataFrame, size: int) -> DataFrame:
+    """Deal a table of a few megabytes out by its id, which also serves as the shuffle that removing repeats needs.
+
+    Any larger table is left as it is: it has splits enough, and its hot ids must be reduced before a shuffle.
+    """
+    if size not in _FEW_SPLITS_BYTES:
+        return rows
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
+    return rows.repartition(tasks, rows.columns[0])
