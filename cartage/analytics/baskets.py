@@ -25,7 +25,8 @@ class Baskets:
         lines = sales.dropna(subset=["fecha", "tienda", "id_producto"])
         baskets = lines.groupBy("id_cliente", "fecha", "tienda").agg(F.collect_set("id_producto").alias("items"))
         sets = materialize(baskets.select(F.sort_array("items").alias("items")))
-        return cls(sets, sets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("n_item")))
+        items = sets.select(F.explode("items").alias("item"))
+        return cls(sets, items.groupBy("item").agg(F.count("*").alias("n_item")))
 
 
 def product_affinities(sales: DataFrame, size: int = 5, min_together: int = 2) -> DataFrame:
@@ -62,10 +63,10 @@ def frequent_bundles(sales: DataFrame, max_size: int = 5, one_in: int = 5000, mi
 
 
 def product_affinity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``product_affinities`` for a data folder."""
+    """List for every product the five that are most often in the same basket, for placement and cross-selling."""
     return product_affinities(silver_sales_clean(spark, data_dir))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``frequent_bundles`` for a data folder."""
+    """Find all bundles of two to five products that are often bought together."""
     return frequent_bundles(silver_sales_clean(spark, data_dir))

@@ -50,7 +50,8 @@ def recency_frequency_spend(sales: DataFrame) -> DataFrame:
         dated.agg(F.max("fecha").alias("last_date"), F.count("*").alias("n_sales"), total("monto").alias("revenue"))
     )
     (today,) = customers.agg(F.max("last_date")).first()
-    return customers.select("id_cliente", F.datediff(F.lit(today), "last_date").alias("recency_days"), "n_sales", "revenue")
+    recency = F.datediff(F.lit(today), "last_date").alias("recency_days")
+    return customers.select("id_cliente", recency, "n_sales", "revenue")
 
 
 def rfm_scores(sales: DataFrame) -> DataFrame:
@@ -129,20 +130,20 @@ def active_buyers(sales: DataFrame) -> DataFrame:
 
 
 def customer_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``abc_classes`` for a data folder."""
+    """Class customers as A, B or C by the share of all revenue that they bring."""
     return abc_classes(silver_sales_clean(spark, data_dir))
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``rfm_scores`` for a data folder."""
+    """Score every customer from 1 to 5 on recency, frequency and spend, to target campaigns."""
     return rfm_scores(silver_sales_clean(spark, data_dir))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``cohort_retention`` for a data folder."""
+    """Show how many customers of each first-purchase month keep buying, and what they spend."""
     return cohort_retention(silver_sales_clean(spark, data_dir))
 
 
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``active_buyers`` for a data folder."""
+    """Count each channel's daily, weekly and monthly active buyers, exactly, for every day with sales."""
     return active_buyers(silver_sales_clean(spark, data_dir))

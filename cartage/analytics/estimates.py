@@ -47,16 +47,16 @@ def dashboard_sample(sales: DataFrame, one_in: int = 100, seed: int = 42) -> Dat
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Store the daily sketches of a data folder, and answer the longer periods from them alone."""
+    """Estimate each channel's buyers per month and for all time, from small daily sketches that are stored first."""
     sketches = daily_buyer_sketches(silver_sales_clean(spark, data_dir))
     return buyers_by_period(Lake(spark, lake_dir).table(layout.GOLD_DAILY_BUYERS).replace(sketches))
 
 
 def approx_ticket_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``ticket_percentiles`` for a data folder."""
+    """Estimate the median and upper percentiles of the sale amount by customer segment and channel."""
     return ticket_percentiles(load_enriched_sales(spark, data_dir))
 
 
 def sales_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A one-percent ``dashboard_sample`` of a data folder."""
+    """Draw a weighted one-percent sample of the sales that covers every month and channel, for a dashboard tool."""
     return dashboard_sample(silver_sales_clean(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartage.functions.exact import mean, total
 from cartage.functions.fleet import is_alert
-from cartage.functions.utc import DAY, HOUR, period_number, seconds_between, utc_date
+from cartage.functions.utc import HOUR, period_number, seconds_between, utc_date
 from cartage.operators.ranking import exact_medians, with_rank_by_count
 from cartage.operators.sequences import Sequences
 from cartage.plans.silver import load_readings, silver_sales_clean
@@ -22,9 +22,9 @@ _LONGEST_FILL_HOURS = 24
 
 def sales_beside_fleet(sales: DataFrame, readings: DataFrame) -> DataFrame:
     """One row per day with sales, readings or both. Counts are 0, and sums null, where a side has no rows."""
-    sold = sales.dropna(subset="fecha").groupBy("fecha").agg(F.count("*").alias("n_sales"), total("monto").alias("revenue"))
-    hauled = _with_day(readings).groupBy("fecha")
-    hauled = hauled.agg(
+    shop_days, fleet_days = sales.dropna(subset="fecha").groupBy("fecha"), _with_day(readings).groupBy("fecha")
+    sold = shop_days.agg(F.count("*").alias("n_sales"), total("monto").alias("revenue"))
+    hauled = fleet_days.agg(
         F.count("*").alias("n_readings"),
         F.count_distinct("id_camion").alias("trucks"),
         F.count_if(is_alert()).alias("alerts"),
@@ -36,7 +36,8 @@ def sales_beside_fleet(sales: DataFrame, readings: DataFrame) -> DataFrame:
 def daily_scorecards(readings: DataFrame) -> DataFrame:
     """Per truck and day: zones, median speed, mean load, alerts, and the rank by alerts in that day's fleet."""
     truck_day = ["id_camion", "fecha"]
-    days = materialize(_with_day(readings).select(*truck_day, "zona", "velocidad", "toneladas", is_alert().alias("alert")))
+    needed = [*truck_day, "zona", "velocidad", "toneladas", is_alert().alias("alert")]
+    days = materialize(_with_day(readings).select(needed))
     cards = days.groupBy(truck_day).agg(
         F.count("*").alias("n_readings"),
         F.count_distinct("zona").alias("n_zones"),
@@ -53,16 +54,16 @@ def state_spells(readings: DataFrame) -> DataFrame:
     """Each truck's unbroken spells of one state. A change of state or a long silence begins the next."""
     usable = readings.dropna(subset=["fecha_hora", "estado"])
     moments = usable.groupBy("id_camion", "fecha_hora", "estado").agg(F.count("*").alias("n_readings"))
-    silence = seconds_between("previous.fecha_hora", "fecha_hora")
-    goes_on = (F.col("previous.estado") == F.col("estado")) & (silence <= _LONGEST_SILENCE)
-    numbered = _by_truck(moments, "estado").with_previous().with_running_sums(spell_no=F.when(goes_on, 0).otherwise(1))
-    spells = numbered.rows().groupBy("id_camion", "spell_no", "estado")
-    return spells.agg(
-        F.min("fecha_hora").alias("started"),
-        F.max("fecha_hora").alias("ended"),
-        seconds_between(F.min("fecha_hora"), F.max("fecha_hora")).alias("n_seconds"),
-        F.sum("n_readings").alias("n_readings"),
+    spells = _steps(moments, "estado").runs(
+        "spell_no",
+        begins=~F.col("previous.estado").eqNullSafe(F.col("estado")),
+        alike=["estado"],
+        started=(F.min, "fecha_hora"),
+        ended=(F.max, "fecha_hora"),
+        n_readings=(F.sum, "n_readings"),
     )
+    duration = seconds_between("started", "ended").alias("n_seconds")
+    return spells.select("id_camion", "spell_no", "estado", "started", "ended", duration, "n_readings")
 
 
 def zone_flows(readings: DataFrame) -> DataFrame:
@@ -72,13 +73,11 @@ def zone_flows(readings: DataFrame) -> DataFrame:
     """
     usable = readings.dropna(subset=["fecha_hora", "zona"])
     stays = usable.groupBy("id_camion", "fecha_hora", "zona").agg(F.max("toneladas").alias("toneladas"))
-    seconds = seconds_between("previous.fecha_hora", "fecha_hora")
-    steps = _by_truck(stays, "zona").with_previous("toneladas").rows()
-    moves = steps.where((F.col("previous.zona") != F.col("zona")) & (seconds <= _LONGEST_SILENCE))
+    moves = _steps(stays, "zona").rows().where(F.col("previous.zona") != F.col("zona"))
     return moves.groupBy(F.col("previous.zona").alias("from_zone"), F.col("zona").alias("to_zone")).agg(
         F.count("*").alias("n_moves"),
         F.count_distinct("id_camion").alias("trucks"),
-        F.avg(seconds).alias("mean_seconds"),
+        F.avg(seconds_between("previous.fecha_hora", "fecha_hora")).alias("mean_seconds"),
         total("previous.toneladas").alias("tonnes"),
     )
 
@@ -102,27 +101,27 @@ def hourly_yard_capacity(readings: DataFrame) -> DataFrame:
 
 
 def daily_sales_and_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``sales_beside_fleet`` for a data folder."""
+    """Set each day's sales beside the fleet's load and delays."""
     return sales_beside_fleet(silver_sales_clean(spark, data_dir), load_readings(spark, data_dir))
 
 
 def truck_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``daily_scorecards`` for a data folder."""
+    """Give every truck a daily scorecard: zones, median speed, load, alerts and its rank in the fleet."""
     return daily_scorecards(load_readings(spark, data_dir))
 
 
 def truck_state_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``state_spells`` for a data folder."""
+    """Turn readings into unbroken spells of one state, to see how long delays and maintenance last."""
     return state_spells(load_readings(spark, data_dir))
 
 
 def zone_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``zone_flows`` for a data folder."""
+    """Count the moves between zones, with the time that they take and the load that they carry."""
     return zone_flows(load_readings(spark, data_dir))
 
 
 def yard_capacity_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``hourly_yard_capacity`` for a data folder."""
+    """Make a regular hourly series of yard capacity per zone, filling silent hours from the last known value."""
     return hourly_yard_capacity(load_readings(spark, data_dir))
 
 
@@ -130,6 +129,6 @@ def _with_day(readings: DataFrame) -> DataFrame:
     return readings.dropna(subset="fecha_hora").withColumn("fecha", utc_date("fecha_hora"))
 
 
-def _by_truck(moments: DataFrame, tie_break: str) -> Sequences:
+def _steps(moments: DataFrame, tie_break: str) -> Sequences:
     """With one row per second and code, a truck's day is short however many devices share its id."""
-    return Sequences.cut_at(moments, ["id_camion"], ["fecha_hora", tie_break], period_number("fecha_hora", DAY))
+    return Sequences.of_steps(moments, ["id_camion"], ["fecha_hora", tie_break], _LONGEST_SILENCE)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartage.analytics.tracks import LONGEST_PAUSE, located, tracks
+from cartage.analytics.tracks import driven_legs, located
 from cartage.functions.exact import mean
 from cartage.functions.fleet import MAINTENANCE, is_alert
 from cartage.functions.geo import cell, cell_at
@@ -52,8 +52,9 @@ def hotspots(cells: DataFrame) -> DataFrame:
 def driven_links(events: DataFrame) -> DataFrame:
     """The one-way steps between cells that trucks have really driven, each at the ``cost`` of its best time."""
     origin, target = cell_at(F.col("previous.lat"), F.col("previous.lon")), cell_at(F.col("lat"), F.col("lon"))
-    moves = tracks(events).rows().where((F.col("n_seconds") <= LONGEST_PAUSE) & ~F.col("jump") & (origin != target))
-    return moves.groupBy(*_coordinates(origin, "from"), *_coordinates(target, "to")).agg(F.min("n_seconds").alias("cost"))
+    moves = driven_legs(events).rows().where(F.col("previous").isNotNull() & ~F.col("jump") & (origin != target))
+    links = moves.groupBy(*_coordinates(origin, "from"), *_coordinates(target, "to"))
+    return links.agg(F.min("n_seconds").alias("cost"))
 
 
 def times_to_workshop(events: DataFrame) -> DataFrame:
@@ -77,17 +78,17 @@ def times_to_workshop(events: DataFrame) -> DataFrame:
 
 
 def position_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``heatmap`` for the topic's archive in a data folder."""
+    """Draw a map grid of traffic, speed, alerts and maintenance from the trucks' live positions."""
     return heatmap(load_events(spark, data_dir))
 
 
 def delay_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``hotspots`` for the topic's archive in a data folder."""
+    """Join neighbouring map cells that are full of delay alerts into congestion areas."""
     return hotspots(position_heatmap(spark, data_dir))
 
 
 def workshop_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``times_to_workshop`` for the topic's archive in a data folder."""
+    """Find from every map cell the quickest way to a workshop, over the moves that the fleet has made."""
     return times_to_workshop(load_events(spark, data_dir))
 
 

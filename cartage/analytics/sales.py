@@ -112,25 +112,25 @@ def discount_response(sales: DataFrame) -> DataFrame:
 
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``rollup_by_store`` for a data folder."""
+    """Sum revenue, units and buyers by country, store and channel, with subtotals for drilling down."""
     return rollup_by_store(silver_sales_clean(spark, data_dir))
 
 
 def monthly_channel_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``channel_growth`` for a data folder."""
+    """Show how each channel's month compares with the one before, its year so far and the other channels."""
     return channel_growth(monthly_channel_sales(silver_sales_clean(spark, data_dir)))
 
 
 def store_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``daily_trend`` for a data folder."""
+    """Follow each store's daily revenue, and flag days far above its last four weeks."""
     return daily_trend(silver_sales_clean(spark, data_dir))
 
 
 def top_products_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``best_sellers`` for a data folder."""
+    """Find the five best-selling products for each customer city and segment, to plan local ranges."""
     return best_sellers(load_enriched_sales(spark, data_dir))
 
 
 def discount_response_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``discount_response`` for a data folder."""
+    """Measure for every product how much more is bought as the discount rises."""
     return discount_response(silver_sales_clean(spark, data_dir))

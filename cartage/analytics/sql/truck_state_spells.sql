@@ -4,7 +4,8 @@ WITH marked AS (
     SELECT
         *,
         row_number() OVER in_order AS place,
-        if(estado = lag(estado) OVER in_order AND epoch(fecha_hora - lag(fecha_hora) OVER in_order) <= 3600, 0, 1) AS opens
+        if(estado = lag(estado) OVER in_order AND epoch(fecha_hora - lag(fecha_hora) OVER in_order) <= 3600, 0, 1)
+            AS opens
     FROM silver_telemetry_clean
     WHERE fecha_hora IS NOT NULL AND estado IS NOT NULL
     WINDOW in_order AS (PARTITION BY id_camion ORDER BY fecha_hora, estado)

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from cartage.functions.utc import HOUR, MINUTE, period_start, seconds_between
 from cartage.operators.sequences import Sequences
 from cartage.runtime import materialize
-from cartage.sources.payloads import load_events
+from cartage.sources.payloads import RECORD_COLUMNS, load_events
 from cartage.sources.tables import read_table
 
+# An offset occurs once in its shard, so a segment holds at most 2^14 records.
+_OFFSET_BITS_PER_SEGMENT = 14
+
 
 def lateness_by_hour(events: DataFrame) -> DataFrame:
     """Per arrival hour and zone, how far events lag behind the newest event that had arrived before them.
@@ -33,7 +36,8 @@ def lateness_by_hour(events: DataFrame) -> DataFrame:
 
 def offset_gaps(records: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between the records of each shard, and when they went missing."""
-    offsets = Sequences.cut_evenly(records.select("particion", "posicion", "recibido_en"), ["particion"], ["posicion"])
+    stretch = F.shiftright("posicion", _OFFSET_BITS_PER_SEGMENT)
+    offsets = Sequences.cut_at(records.select(RECORD_COLUMNS), ["particion"], ["posicion"], stretch)
     n_missing = F.col("posicion") - F.col("previous.posicion") - 1
     after_gaps = offsets.with_previous("recibido_en").rows().where(n_missing > 0)
     return after_gaps.select(
@@ -47,10 +51,10 @@ def offset_gaps(records: DataFrame) -> DataFrame:
 
 
 def event_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``lateness_by_hour`` for the topic's archive in a data folder."""
+    """Measure how late events arrive, to judge what the live job's one-minute allowance would drop."""
     return lateness_by_hour(load_events(spark, data_dir))
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``offset_gaps`` for the topic's archive in a data folder."""
+    """List the offsets that were lost from the topic, which the live jobs pass over silently."""
     return offset_gaps(read_table(spark, data_dir, "gps_mensajes"))

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartage.functions.fleet import SLOW_KMH, TOP_KMH
 from cartage.functions.geo import great_circle_km, is_position
 from cartage.functions.utc import HOUR, MINUTE, period_number, seconds_between
 from cartage.operators.dedup import keep_least
 from cartage.operators.sequences import Sequences
 from cartage.sources.payloads import load_events
 
-# No truck drives faster than this; a leg that says so is a jump of the receiver.
-TOP_KMH = 150
 # A pause of more than this many seconds ends a trip.
 LONGEST_PAUSE = 300
 
@@ -22,47 +21,93 @@ def located(events: DataFrame) -> DataFrame:
     return events.where(is_position(F.col("lat"), F.col("lon")))
 
 
-def tracks(events: DataFrame) -> Sequences:
-    """Each truck's fixes in time order, with the ``n_seconds`` and ``km`` from the ``previous`` one and a ``jump`` flag.
+def track_legs(events: DataFrame) -> DataFrame:
+    """Every fix, with the ``n_seconds`` and ``km`` from the one before, however old, and a ``jump`` flag."""
+    in_order = Sequences.cut_at(_fixes(events), ["id_camion"], ["event_time"], period_number("event_time", HOUR))
+    return _measured(in_order.with_previous("lat", "lon")).rows().select(*_FIX, "n_seconds", "km", "jump")
 
-    Of several fixes in one second, the first on the topic is kept. An hour of a track thus has at most
-    3600 rows, even under an id that many devices share.
-    """
-    reports = located(events).dropna(subset="id_camion").select(*_FIX, "particion", "posicion")
-    fixes = keep_least(reports, ["id_camion", "event_time"], ["particion", "posicion"]).select(_FIX)
-    in_order = Sequences.cut_at(fixes, ["id_camion"], ["event_time"], period_number("event_time", HOUR))
-    return (
-        in_order.with_previous("lat", "lon")
-        .with_column("n_seconds", seconds_between("previous.event_time", "event_time"))
-        .with_column("km", great_circle_km(F.col("previous.lat"), F.col("previous.lon"), F.col("lat"), F.col("lon")))
-        .with_column("jump", F.coalesce(F.col("km") * HOUR > F.col("n_seconds") * TOP_KMH, F.lit(False)))
-    )
 
-
-def track_legs(events: DataFrame) -> DataFrame:
-    """Every fix, measured against the one before; a truck's first fix has no measures."""
-    return tracks(events).rows().select(*_FIX, "n_seconds", "km", "jump")
+def driven_legs(events: DataFrame) -> Sequences:
+    """Like ``track_legs``, with the ``previous`` fix, but a fix after a long pause has none and is not measured."""
+    return _measured(Sequences.of_steps(_fixes(events), ["id_camion"], ["event_time"], LONGEST_PAUSE))
 
 
 def trips(events: DataFrame) -> DataFrame:
     """Tracks cut into trips at long pauses. Jumps, and the way from the last trip, do not count as distance."""
-    under_way = F.coalesce(F.col("n_seconds") <= LONGEST_PAUSE, F.lit(False))
-    numbered = tracks(events).with_running_sums(trip_no=(~under_way).cast("int")).rows()
-    return numbered.groupBy("id_camion", "trip_no").agg(
-        F.min("event_time").alias("started"),
-        F.max("event_time").alias("ended"),
-        (seconds_between(F.min("event_time"), F.max("event_time")) / MINUTE).alias("trip_minutes"),
-        F.count("*").alias("n_fixes"),
-        F.sum(F.when(under_way & ~F.col("jump"), F.col("km")).otherwise(0.0)).alias("km"),
-        F.count_if(under_way & F.col("jump")).alias("n_jumps"),
+    found = driven_legs(events).runs(
+        "trip_no",
+        begins=F.col("previous").isNull(),
+        started=(F.min, "event_time"),
+        ended=(F.max, "event_time"),
+        n_fixes=(F.sum, F.lit(1)),
+        km=(F.sum, F.coalesce(F.when(~F.col("jump"), F.col("km")), F.lit(0.0))),
+        n_jumps=(F.sum, F.col("jump").cast("int")),
+    )
+    minutes = (seconds_between("started", "ended") / MINUTE).alias("trip_minutes")
+    return found.select("id_camion", "trip_no", "started", "ended", minutes, "n_fixes", "km", "n_jumps")
+
+
+def crawls(events: DataFrame, min_seconds: int = 2 * MINUTE) -> DataFrame:
+    """The stretches of at least ``min_seconds`` in which a truck's positions show it standing or crawling.
+
+    Speed is taken from the track, not from the device's own figure. ``lat`` and ``lon`` are where the crawl began.
+    """
+    is_slow = F.coalesce(F.col("km") * HOUR < F.col("n_seconds") * SLOW_KMH, F.lit(False))
+    stretches = driven_legs(events).runs(
+        "stretch_no",
+        begins=~is_slow,
+        first=(F.min, F.struct(F.col("event_time").alias("started"), "lat", "lon")),
+        ended=(F.max, "event_time"),
+        km=(F.sum, F.when(is_slow, F.col("km"))),
+    )
+    duration = seconds_between("first.started", "ended")
+    long_ones = stretches.where(duration >= min_seconds)
+    return long_ones.select("id_camion", "first.*", "ended", duration.alias("n_seconds"), "km")
+
+
+def ids_in_many_places(events: DataFrame, min_legs: int = 20, min_jump_share: float = 0.25) -> DataFrame:
+    """The truck ids whose legs are so often jumps that several devices must be sending them."""
+    legs = driven_legs(events).rows().where(F.col("previous").isNotNull())
+    trucks = legs.groupBy("id_camion").agg(
+        F.count("*").alias("n_legs"),
+        F.count_if("jump").alias("n_jumps"),
+        (F.count_if("jump") / F.count("*")).alias("jump_share"),
     )
+    return trucks.where((F.col("n_legs") >= min_legs) & (F.col("jump_share") >= min_jump_share))
 
 
 def truck_track_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``track_legs`` for the topic's archive in a data folder."""
+    """Order each truck's positions into a track, measure its legs, and flag those that no truck could drive."""
     return track_legs(load_events(spark, data_dir))
 
 
 def truck_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``trips`` for the topic's archive in a data folder."""
+    """List each truck's trips with time and distance, since most devices never report a travel time."""
     return trips(load_events(spark, data_dir))
+
+
+def truck_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find where and for how long each truck stood or crawled, whatever state it reported."""
+    return crawls(load_events(spark, data_dir))
+
+
+def shared_truck_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ids that several devices share, whose figures must not be read as those of one truck."""
+    return ids_in_many_places(load_events(spark, data_dir))
+
+
+def _fixes(events: DataFrame) -> DataFrame:
+    """Of a truck's positions in one second, the first on the topic.
+
+    An hour of a track thus has at most 3600 rows, even under an id that many devices share.
+    """
+    reports = located(events).dropna(subset="id_camion").select(*_FIX, "particion", "posicion")
+    return keep_least(reports, ["id_camion", "event_time"], ["particion", "posicion"]).select(_FIX)
+
+
+def _measured(fixes: Sequences) -> Sequences:
+    return (
+        fixes.with_column("n_seconds", seconds_between("previous.event_time", "event_time"))
+        .with_column("km", great_circle_km(F.col("previous.lat"), F.col("previous.lon"), F.col("lat"), F.col("lon")))
+        .with_column("jump", F.coalesce(F.col("km") * HOUR > F.col("n_seconds") * TOP_KMH, F.lit(False)))
+    )

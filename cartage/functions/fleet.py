@@ -10,6 +10,8 @@ MAINTENANCE = "MANTENIMIENTO"
 
 # A truck below this speed raises an alert even if it does not report a delay.
 SLOW_KMH = 20.0
+# No truck drives faster than this; a sensor or a pair of positions that says so is wrong.
+TOP_KMH = 150
 
 
 def is_alert(state: str = DELAYED, slow_kmh: float = SLOW_KMH) -> Column:

@@ -11,7 +11,9 @@ CUSTOMER_DEFAULTS = {"segmento": "Sin segmento", "ciudad": "Sin ciudad"}
 
 def sale_fault(customer: Column, amount: Column) -> Column:
     """Why a sale does not count, or null if it does."""
-    return F.when(customer.isNull(), "no_customer").when(amount.isNull(), "bad_amount").when(amount <= 0, "not_positive")
+    return (
+        F.when(customer.isNull(), "no_customer").when(amount.isNull(), "bad_amount").when(amount <= 0, "not_positive")
+    )
 
 
 def is_valid_sale() -> Column:

@@ -7,7 +7,7 @@ A truck with few readings borrows from its zone and state, and those in turn fro
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartage.analytics.tracks import TOP_KMH
+from cartage.functions.fleet import TOP_KMH
 from cartage.models.evaluation import model_table
 from cartage.operators.joins import lookup_join, null_safe_join
 from cartage.plans.silver import load_readings
@@ -45,7 +45,7 @@ def learn_normal(readings: DataFrame) -> DataFrame:
 
 
 def score_readings(readings: DataFrame, normal: DataFrame) -> DataFrame:
-    """Add to each reading its ``score``, in spreads from normal, the ``measure`` that is furthest off, and a ``finding``.
+    """Add to each reading its ``score``, in spreads from normal, the ``measure`` furthest off, and a ``finding``.
 
     The finding is ``faulty_sensor`` for an impossible value, ``odd`` for a possible one with a high score,
     ``incomplete`` if a value is missing, and else ``normal``.

@@ -51,7 +51,7 @@ def train_and_test(sales: DataFrame, lake: Lake) -> DataFrame:
 
 
 def customer_churn_model(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """``train_and_test`` on the sales of a data folder."""
+    """Learn which customers will stop buying, and test that on the latest 90 days."""
     return train_and_test(silver_sales_clean(spark, data_dir), Lake(spark, lake_dir))
 
 

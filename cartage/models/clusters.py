@@ -50,7 +50,7 @@ def assign_clusters(customers: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def customer_clusters(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Learn five groups from the sales of a data folder, store them, and assign every customer."""
+    """Learn five groups of customers with like recency, frequency and spend, store them, and assign everyone."""
     customers = recency_frequency_spend(silver_sales_clean(spark, data_dir))
     if customers.isEmpty():
         return customers.withColumn("cluster_no", F.lit(0))

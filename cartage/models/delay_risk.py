@@ -17,7 +17,7 @@ HELD_OUT_DAYS = 7
 
 
 def fit_delay_risk(readings: DataFrame) -> PipelineModel:
-    """Learn from readings with a state. Those with equal inputs become one weighted example, which keeps the fit small."""
+    """Learn from readings with a state. Those with equal inputs become one weighted example, to keep the fit small."""
     inputs = _inputs()
     alike = readings.withColumns(inputs).groupBy(*inputs, (F.col("estado") == DELAYED).alias("label"))
     return fit_risk(alike.agg(F.count("*").alias("weight")), list(inputs))
@@ -45,7 +45,7 @@ def train_and_test(readings: DataFrame, lake: Lake) -> DataFrame:
 
 
 def delay_risk_model(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """``train_and_test`` on the telemetry of a data folder."""
+    """Learn the risk of a delay from zone, hour, load and yard, and score the latest week's readings."""
     return train_and_test(load_readings(spark, data_dir), Lake(spark, lake_dir))
 
 

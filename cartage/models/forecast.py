@@ -73,7 +73,7 @@ def train_and_test(sales: DataFrame, lake: Lake) -> DataFrame:
 
 
 def store_sales_forecast(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """``train_and_test`` on the sales of a data folder."""
+    """Forecast every store's daily revenue for four weeks, and set it beside what the store really took."""
     return train_and_test(silver_sales_clean(spark, data_dir), Lake(spark, lake_dir))
 
 

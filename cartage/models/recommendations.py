@@ -64,12 +64,13 @@ def train_and_test(sales: DataFrame, lake: Lake) -> DataFrame:
     offers = lake.table(layout.GOLD_OFFERS).replace(recommend(usable.where(trains)))
     bought_later = usable.where(~trains).select("id_cliente", "id_producto", F.lit(True).alias("hit")).distinct()
     tested = offers.join(bought_later, ["id_cliente", "id_producto"], "left")
-    model_table(lake, MODEL, "quality").replace(tested.agg(F.count("*").alias("n_offers"), F.count("hit").alias("hits")))
+    quality = tested.agg(F.count("*").alias("n_offers"), F.count("hit").alias("hits"))
+    model_table(lake, MODEL, "quality").replace(quality)
     return offers
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """``train_and_test`` on the sales of a data folder."""
+    """Learn from purchase histories which five new products to offer each customer."""
     return train_and_test(silver_sales_clean(spark, data_dir), Lake(spark, lake_dir))
 
 

@@ -40,7 +40,7 @@ def propose_segments(customers: DataFrame, sales: DataFrame, lake: Lake) -> Data
 
 
 def missing_segment_model(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """``propose_segments`` for a data folder."""
+    """Learn segments from buying habits and tenure, to propose one where the master has none."""
     customers, sales = silver_customers_clean(spark, data_dir), silver_sales_clean(spark, data_dir)
     return propose_segments(customers, sales, Lake(spark, lake_dir))
 

@@ -30,4 +30,4 @@ def _keep(
     named = [name for name in first_by if isinstance(name, str)]
     others = [name for name in rows.columns if name not in keys and name not in named]
     picked = rows.groupBy(*keys).agg(pick(F.struct(*first_by, *others)).alias("_picked"))
-    return picked.select(*(name if name in keys else F.col("_picked")[name].alias(name) for name in rows.columns))
+    return picked.select(*keys, "_picked.*").select(rows.columns)

@@ -48,7 +48,8 @@ def nearest_goals(links: DataFrame, goals: DataFrame, tile_side: int = 64) -> Da
 
 
 def _with_tile(rows: DataFrame, y: str, x: str, side: int, shift: int) -> DataFrame:
-    return rows.withColumns({"tile_y": F.floor((F.col(y) + shift) / side), "tile_x": F.floor((F.col(x) + shift) / side)})
+    tile_y, tile_x = (F.floor((F.col(axis) + shift) / side) for axis in (y, x))
+    return rows.withColumns({"tile_y": tile_y, "tile_x": tile_x})
 
 
 def _in_tiles_of(pending: DataFrame, rows: DataFrame) -> GroupedData:

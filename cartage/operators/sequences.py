@@ -1,4 +1,4 @@
-"""``lag``, ``lead`` and running totals over sequences of any length.
+"""``lag``, ``lead``, running totals and runs over sequences of any length.
 
 A window puts all rows of a key into one task, which fails when a single truck, customer or ranking holds
 a large part of the data. Here each sequence is cut into consecutive segments. Windows run inside the
@@ -8,13 +8,19 @@ segments, and one summary row per segment carries what the following ones need t
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cartage.functions.utc import period_number, plus_seconds, seconds_between
 from cartage.runtime import materialize
 
 _KEY = "_sequence"
 _SEGMENT = "_segment"
+# A segment of steps is this many times as long as their reach, so about 4% of the rows are shown twice.
+_REACHES_PER_SEGMENT = 24
+
+# An aggregate that can be applied to its own results, such as ``sum``, ``min`` or ``max``.
+Fold = Callable[[str | Column], Column]
 
 
 @dataclass(frozen=True)
@@ -42,14 +48,32 @@ class Sequences:
         ranged = rows.repartitionByRange(*keys, *order).withColumn(_SEGMENT, F.spark_partition_id())
         return cls(materialize(ranged.withColumn(_KEY, _key(keys))), order)
 
+    @classmethod
+    def of_steps(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int) -> "Sequences":
+        """Cut by time, the first of ``order``, and add ``previous``: the row before, if within ``reach`` seconds.
+
+        The last seconds of each segment are also shown to the next one, so ``rows`` is read just once.
+        """
+        time, period = order[0], _REACHES_PER_SEGMENT * reach
+        own, last_reached = period_number(time, period), period_number(plus_seconds(time, reach), period)
+        shown = cls.cut_at(rows, keys, order, F.explode(F.sequence(own, last_reached)))
+        is_close = seconds_between(f"previous.{time}", time) <= reach
+        return (
+            shown.with_column("previous", F.lag(F.struct(rows.drop(*keys).columns)).over(shown._inside_segment()))
+            .with_column("previous", F.when(is_close, F.col("previous")))
+            .where(F.col(_SEGMENT) == own)
+        )
+
     def rows(self) -> DataFrame:
         """The rows, with the columns that were added."""
         return self._rows.drop(_KEY, _SEGMENT)
 
     def with_column(self, name: str, value: Column) -> "Sequences":
+        """Add or replace a column that is not part of the keys or the order."""
         return replace(self, _rows=self._rows.withColumn(name, value))
 
     def where(self, condition: Column) -> "Sequences":
+        """Keep some rows; they become each other's neighbours."""
         return replace(self, _rows=self._rows.where(condition))
 
     def stored(self) -> "Sequences":
@@ -72,16 +96,32 @@ class Sequences:
         """Add a column for each value: its maximum up to and including the row."""
         return self._with_running(values, F.max, F.greatest)
 
-    def _with_neighbour(self, name: str, columns: Sequence[str], shift: Callable, edge: Callable) -> "Sequences":
+    def runs(
+        self, number: str, begins: Column, alike: Sequence[str] = (), **measures: tuple[Fold, str | Column]
+    ) -> DataFrame:
+        """One row per run of neighbours, with the keys, its ``number`` from 1 and each measure folded over it.
+
+        ``begins`` marks the first row of every run. The columns in ``alike`` do not change within a run.
+        Each segment shrinks to its pieces of runs before anything is stored or shuffled again.
+        """
+        begun = F.sum(begins.cast("int")).over(self._rows_so_far())
+        in_pieces = self._rows.withColumn(number, begun).groupBy(_KEY, _SEGMENT, number, *alike)
+        pieces = materialize(in_pieces.agg(*(fold(value).alias(name) for name, (fold, value) in measures.items())))
+        counts = pieces.groupBy(_KEY, _SEGMENT).agg(F.max(number).alias(number))
+        carried = counts.select(_KEY, _SEGMENT, F.sum(number).over(_earlier_segments()).alias("_carried"))
+        numbered = self._join(pieces, carried).withColumn(number, F.col(number) + F.coalesce("_carried", F.lit(0)))
+        folded = [fold(name).alias(name) for name, (fold, _) in measures.items()]
+        return numbered.groupBy(_KEY, number, *alike).agg(*folded).select(f"{_KEY}.*", number, *alike, *measures)
+
+    def _with_neighbour(self, name: str, columns: Sequence[str], shift: Callable, edge: Fold) -> "Sequences":
         row = F.struct(*self._order, *columns)
         edges = self._rows.groupBy(_KEY, _SEGMENT).agg(edge(row).alias("_edge"))
         carried = edges.select(_KEY, _SEGMENT, shift("_edge").over(_across_segments()).alias("_carried"))
         joined = self._join(self._rows.withColumn(name, shift(row).over(self._inside_segment())), carried)
         return replace(self, _rows=joined.withColumn(name, F.coalesce(name, "_carried")).drop("_carried"))
 
-    def _with_running(self, values: dict[str, Column], fold: Callable, combine: Callable) -> "Sequences":
-        earlier_segments = _across_segments().rowsBetween(Window.unboundedPreceding, -1)
-        rows_so_far = self._inside_segment().rowsBetween(Window.unboundedPreceding, 0)
+    def _with_running(self, values: dict[str, Column], fold: Fold, combine: Callable) -> "Sequences":
+        earlier_segments, rows_so_far = _earlier_segments(), self._rows_so_far()
         totals = self._rows.groupBy(_KEY, _SEGMENT).agg(*(fold(value).alias(name) for name, value in values.items()))
         before = F.struct(*(fold(name).over(earlier_segments).alias(name) for name in values))
         has_earlier = F.row_number().over(_across_segments()) > 1
@@ -90,9 +130,12 @@ class Sequences:
         combined = {name: combine(F.col(name), F.col("_carried")[name]) for name in values}
         return replace(self, _rows=self._join(inside, carried).withColumns(combined).drop("_carried"))
 
-    def _inside_segment(self):
+    def _inside_segment(self) -> WindowSpec:
         return Window.partitionBy(_KEY, _SEGMENT).orderBy(*self._order)
 
+    def _rows_so_far(self) -> WindowSpec:
+        return self._inside_segment().rowsBetween(Window.unboundedPreceding, 0)
+
     @staticmethod
     def _join(windowed: DataFrame, carried: DataFrame) -> DataFrame:
         """The windowed rows are already partitioned and sorted for this join; only the summaries move."""
@@ -104,5 +147,9 @@ def _key(keys: Sequence[str]) -> Column:
     return F.struct(*keys) if keys else F.lit(0)
 
 
-def _across_segments():
+def _across_segments() -> WindowSpec:
     return Window.partitionBy(_KEY).orderBy(_SEGMENT)
+
+
+def _earlier_segments() -> WindowSpec:
+    return _across_segments().rowsBetween(Window.unboundedPreceding, -1)

@@ -39,19 +39,19 @@ def write_telemetry_source(
     return files.read_telemetry_xml(spark, folder).withColumns(typed_reading_columns())
 
 
-def generate_sales_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invented sales, as many as the data folder has real ones."""
-    size = count_rows(spark, data_dir, "ventas")
-    return write_sales_source(spark, size, DEFAULT_SEED, DEFAULT_RUN_TIME.date(), scratch_folder(spark, "sales"))
+def generate_sales_source(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
+    """Write a CSV source of invented sales, as many as the data folder has real ones."""
+    size, folder = count_rows(spark, data_dir, "ventas"), export_dir or scratch_folder(spark, "sales")
+    return write_sales_source(spark, size, DEFAULT_SEED, DEFAULT_RUN_TIME.date(), folder)
 
 
-def generate_customer_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invented customers, as many as the data folder has real ones."""
-    size = count_rows(spark, data_dir, "clientes")
-    return write_customer_source(spark, size, DEFAULT_SEED, scratch_folder(spark, "customers"))
+def generate_customer_source(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
+    """Write a JSON source of invented customers, as many as the data folder has real ones."""
+    size, folder = count_rows(spark, data_dir, "clientes"), export_dir or scratch_folder(spark, "customers")
+    return write_customer_source(spark, size, DEFAULT_SEED, folder)
 
 
-def generate_telemetry_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invented truck readings, as many as the data folder has real ones."""
-    size = count_rows(spark, data_dir, "gps_camiones")
-    return write_telemetry_source(spark, size, DEFAULT_SEED, DEFAULT_RUN_TIME, scratch_folder(spark, "telemetry"))
+def generate_telemetry_source(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
+    """Write an XML source of invented truck readings, as many as the data folder has real ones."""
+    size, folder = count_rows(spark, data_dir, "gps_camiones"), export_dir or scratch_folder(spark, "telemetry")
+    return write_telemetry_source(spark, size, DEFAULT_SEED, DEFAULT_RUN_TIME, folder)

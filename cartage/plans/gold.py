@@ -95,23 +95,23 @@ def load_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_customer_value(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Replace the customer mart and return it."""
+    """Replace the customer mart: the spend, purchases and mean ticket of every buyer."""
     return Lake(spark, lake_dir).table(CUSTOMER_MART.table).replace(load_customer_value(spark, data_dir))
 
 
 def gold_monthly_channel_sales(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Replace the monthly mart and return it."""
+    """Replace the monthly mart: revenue, transactions and mean ticket by month and channel."""
     mart = monthly_channel_sales(silver_sales_clean(spark, data_dir))
     return Lake(spark, lake_dir).table(MONTHLY_MART.table).replace(mart)
 
 
 def gold_product_sales(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Replace the product mart and return it."""
+    """Replace the product mart: the revenue and units of every product."""
     return Lake(spark, lake_dir).table(PRODUCT_MART.table).replace(product_sales(silver_sales_clean(spark, data_dir)))
 
 
 def gold_fleet_summary(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Replace the fleet mart and return it."""
+    """Replace the fleet mart: trucks, tonnes, mean speed and mean yard capacity by zone and state."""
     return Lake(spark, lake_dir).table(FLEET_MART.table).replace(fleet_summary(load_readings(spark, data_dir)))
 
 

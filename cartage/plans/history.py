@@ -33,7 +33,8 @@ def customer_versions(records: DataFrame) -> DataFrame:
 
     Versions neither overlap nor leave gaps: ``valid_to`` is exclusive, and an open end is null.
     """
-    in_order = Sequences.cut_evenly(records.select("id_cliente", "recibido_en", *_TRACKED), ["id_cliente"], ["recibido_en"])
+    tracked = records.select("id_cliente", "recibido_en", *_TRACKED)
+    in_order = Sequences.cut_evenly(tracked, ["id_cliente"], ["recibido_en"])
     as_before = F.struct(*_TRACKED) == F.struct(*(F.col("previous")[name].alias(name) for name in _TRACKED))
     openers = in_order.with_previous(*_TRACKED).where(F.col("previous").isNull() | ~as_before).stored()
     numbered = openers.with_running_sums(version_no=F.lit(1)).with_next().rows()
@@ -69,13 +70,13 @@ def with_version_at_sale(sales: DataFrame, versions: DataFrame, probe: DataFrame
 
 
 def customer_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Build the history table from the master and the customer deliveries of a data folder."""
+    """Keep every version of each customer's segment and city, with the time in which it was valid."""
     master = silver_customers_clean(spark, data_dir)
     return update_customer_history(Lake(spark, lake_dir), master, read_table(spark, data_dir, "clientes_json"))
 
 
 def sales_segment_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean sales of a data folder, each with the segment and city that its customer had that day."""
+    """Give each clean sale the segment and city that its customer had on that day."""
     raw_sales = read_table(spark, data_dir, "ventas")
     records = customer_records(silver_customers_clean(spark, data_dir), read_table(spark, data_dir, "clientes_json"))
     sales = clean_sales(raw_sales).select("id_venta", "id_cliente", "fecha", "monto")

@@ -113,6 +113,6 @@ def previews(lake: Lake) -> dict[str, DataFrame]:
 def lakehouse_run_on_deliveries(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, export_dir: str | None = None
 ) -> DataFrame:
-    """Run the job on the three delivery tables of a data folder."""
+    """Run the whole batch job on the delivered text of a data folder, and return the control totals of its tables."""
     deliveries = [read_table(spark, data_dir, name) for name in ("ventas_csv", "clientes_json", "gps_xml")]
     return run_on_deliveries(*deliveries, Lake(spark, lake_dir), export_dir or scratch_folder(spark, "export")).totals

@@ -7,22 +7,22 @@ from cartage.sources import files
 from cartage.sources.tables import read_table
 
 
-def land_sales_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def land_sales_csv(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """Write the raw sales as CSV. Every value survives, except that empty text comes back as null."""
-    folder = folder or scratch_folder(spark, "sales")
+    folder = export_dir or scratch_folder(spark, "sales")
     files.write_sales_csv(read_table(spark, data_dir, "ventas"), folder)
     return files.read_sales_csv(spark, folder)
 
 
-def land_customers_json(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def land_customers_json(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """Write the raw customers as JSON lines. Every value survives."""
-    folder = folder or scratch_folder(spark, "customers")
+    folder = export_dir or scratch_folder(spark, "customers")
     files.write_customers_json(read_table(spark, data_dir, "clientes"), folder)
     return files.read_customers_json(spark, folder)
 
 
-def land_telemetry_xml(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def land_telemetry_xml(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """Write the raw truck readings as XML. Every value survives that XML can spell."""
-    folder = folder or scratch_folder(spark, "telemetry")
+    folder = export_dir or scratch_folder(spark, "telemetry")
     files.write_telemetry_xml(read_table(spark, data_dir, "gps_camiones"), folder)
     return files.read_telemetry_xml(spark, folder)

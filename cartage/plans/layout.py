@@ -36,6 +36,7 @@ GOLD_SPEED_COMPARISON = "gold/velocidad_comparada"
 GOLD_RECOVERIES = "gold/recuperaciones"
 
 QUARANTINE_SALES = "quarantine/ventas"
+QUARANTINE_READINGS = "quarantine/gps_camiones"
 QUARANTINE_SALES_LINES = "quarantine/ventas_csv"
 QUARANTINE_CUSTOMER_LINES = "quarantine/clientes_json"
 QUARANTINE_DOCUMENTS = "quarantine/gps_xml"

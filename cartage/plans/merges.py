@@ -35,9 +35,15 @@ def with_no_arrival(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"recibido_en": F.lit(None).cast("timestamp"), "id_linea": F.lit(None).cast("bigint")})
 
 
+def sales_line_fault(parsed_lines: DataFrame) -> Column:
+    """Why a delivered sales line cannot be merged, or null if it can."""
+    has_no_id = typed_sale_columns(parsed_lines)["id_venta"].isNull()
+    return F.when(F.col("malformed"), "malformed").when(has_no_id, "no_id")
+
+
 def newest_sale_changes(parsed_lines: DataFrame) -> DataFrame:
     """The newest usable line of each sale, typed. One that is not a valid sale is a cancellation."""
-    usable = parsed_lines.where(_sales_line_fault(parsed_lines).isNull())
+    usable = parsed_lines.where(sales_line_fault(parsed_lines).isNull())
     changes = usable.withColumns(typed_sale_columns(usable)).select(*schemas.SALES.names, *ARRIVAL)
     return keep_greatest(changes, ["id_venta"], ARRIVAL)
 
@@ -57,7 +63,7 @@ def newer_than_stored(changes: DataFrame, stored: DataFrame) -> DataFrame:
 
 def merged_sales_table(lake: Lake) -> Table:
     """The sales, by month. A cancelled sale stays as a row, so that an older line cannot bring it back."""
-    return lake.table(layout.SILVER_MERGED_SALES, month_label(F.col("fecha")))
+    return lake.table(layout.SILVER_MERGED_SALES, month_label(F.col("fecha")), gather=False)
 
 
 def store_sales(lake: Lake, sales: DataFrame) -> None:
@@ -89,7 +95,7 @@ def prepare_sales_merge(lake: Lake, lines: DataFrame) -> SalesMerge:
     news, _ = run_together(
         lake.spark,
         lambda: materialize(newer_than_stored(newest_sale_changes(parsed), stored)),
-        lambda: _quarantine(lake.table(layout.QUARANTINE_SALES_LINES), parsed, _sales_line_fault(parsed)),
+        lambda: _quarantine(lake.table(layout.QUARANTINE_SALES_LINES), parsed, sales_line_fault(parsed)),
     )
     replaced = news.where(F.col("replaces").isNotNull()).select("replaces.fecha")
     months = table.partitions_of(news.select("fecha").union(replaced))
@@ -124,9 +130,10 @@ def merge_customers(lake: Lake, lines: DataFrame) -> None:
     table = lake.table(layout.SILVER_CUSTOMERS)
     parsed = materialize(parse_customer_lines(lines))
     fault = F.when(F.col("malformed"), "malformed").when(F.col("id_cliente").isNull(), "no_id")
+    versions = table.read().unionByName(customer_changes(parsed))
     run_together(
         lake.spark,
-        lambda: table.replace(keep_greatest(table.read().unionByName(customer_changes(parsed)), ["id_cliente"], ARRIVAL)),
+        lambda: table.replace(keep_greatest(versions, ["id_cliente"], ARRIVAL)),
         lambda: _quarantine(lake.table(layout.QUARANTINE_CUSTOMER_LINES), parsed, fault),
     )
 
@@ -176,11 +183,6 @@ def telemetry_append_new(spark: SparkSession, data_dir: str, lake_dir: str | Non
     return append_new_readings(lake, read_table(spark, data_dir, "gps_xml"))
 
 
-def _sales_line_fault(parsed_lines: DataFrame) -> Column:
-    has_no_id = typed_sale_columns(parsed_lines)["id_venta"].isNull()
-    return F.when(F.col("malformed"), "malformed").when(has_no_id, "no_id")
-
-
 def _quarantine(table: Table, parsed_lines: DataFrame, fault: Column) -> None:
     """Add the faulty lines that the quarantine does not hold yet, each with its ``reason``."""
     faulty = parsed_lines.withColumn("reason", fault).where(F.col("reason").isNotNull())

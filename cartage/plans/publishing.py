@@ -14,8 +14,8 @@ def publish_readings(readings: DataFrame, topic: Topic) -> None:
     topic.publish(encode_events(readings.dropna(subset="fecha_hora").withColumnRenamed("fecha_hora", "event_time")))
 
 
-def publish_truck_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def publish_truck_events(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """Publish the readings of a data folder as message files, and return them as a consumer decodes them."""
-    topic = FolderTopic(folder or scratch_folder(spark, "topic"))
+    topic = FolderTopic(export_dir or scratch_folder(spark, "topic"))
     publish_readings(load_readings(spark, data_dir), topic)
     return decode_records(topic.read(spark)).select("valor", "id_camion", "event_time", *schemas.TELEMETRY.names[2:-1])

@@ -8,9 +8,9 @@ from cartage.functions.utc import month_label
 from cartage.operators.joins import null_safe_join
 from cartage.plans import layout, merges
 from cartage.plans.gold import MONTHLY_MART, customer_value, monthly_channel_sales
-from cartage.plans.silver import silver_customers_clean, silver_sales_clean
+from cartage.plans.silver import load_readings, silver_customers_clean, silver_sales_clean
 from cartage.runtime import run_together
-from cartage.sources.lake import Lake, Table
+from cartage.sources.lake import WHOLE, Lake, Table
 from cartage.sources.tables import read_table
 
 
@@ -31,17 +31,45 @@ def refresh_monthly_mart(lake: Lake, lines: DataFrame) -> DataFrame:
     run, which works out the same months again; the other way round they would be left stale.
     """
     mart = monthly_mart_table(lake)
+    if not mart.exists() or WHOLE in mart.partitions():
+        rebuild_monthly_mart(lake)
     merge = merges.prepare_sales_merge(lake, lines)
     mart.replace_partitions(monthly_channel_sales(merge.rows.where(is_valid_sale())), merge.months)
     merges.merged_sales_table(lake).replace_partitions(merge.rows, merge.months)
     return mart.read()
 
 
+def apply_deliveries(lake: Lake, data_dir: str) -> None:
+    """The nightly job: merge the deliveries of a data folder into sales, monthly mart, customers and telemetry.
+
+    A table that does not exist yet is first loaded from the folder's raw table. Later runs read only deliveries.
+    """
+    spark = lake.spark
+
+    def sales() -> None:
+        if not merges.merged_sales_table(lake).exists():
+            merges.store_sales(lake, silver_sales_clean(spark, data_dir))
+        refresh_monthly_mart(lake, read_table(spark, data_dir, "ventas_csv"))
+
+    def customers() -> None:
+        if not lake.table(layout.SILVER_CUSTOMERS).exists():
+            merges.store_customers(lake, silver_customers_clean(spark, data_dir))
+        merges.merge_customers(lake, read_table(spark, data_dir, "clientes_json"))
+
+    def telemetry() -> None:
+        if not lake.table(layout.SILVER_TELEMETRY).exists():
+            merges.store_readings(lake, load_readings(spark, data_dir))
+        merges.append_new_readings(lake, read_table(spark, data_dir, "gps_xml"))
+
+    run_together(spark, sales, customers, telemetry)
+
+
 def customer_mart_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that turn one customer mart into another, with the old total."""
     compared = F.struct("segmento", "ciudad", "total_compra", "cantidad_compras")
     before, after = F.col("before"), F.col("after")
-    both = new.withColumn("after", compared).join(old.select("id_cliente", compared.alias("before")), "id_cliente", "full")
+    as_before = old.select("id_cliente", compared.alias("before"))
+    both = new.withColumn("after", compared).join(as_before, "id_cliente", "full")
     kind = F.when(before.isNull(), "insert").when(after.isNull(), "delete").when(before != after, "update")
     return both.where(kind.isNotNull()).select(
         "id_cliente", kind.alias("change_kind"), *new.columns[1:], before["total_compra"].alias("old_total")

@@ -82,12 +82,12 @@ def clean_telemetry(raw: DataFrame) -> DataFrame:
 
 
 def silver_sales_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean sales of a data folder."""
+    """Type the raw sales, keep one row per sale, and drop those without a customer or a positive amount."""
     return clean_sales(read_table(spark, data_dir, "ventas"))
 
 
 def silver_customers_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean customer master of a data folder."""
+    """Keep one row per customer of the raw master, with defaults for a missing segment or city."""
     return clean_customers(read_table(spark, data_dir, "clientes"))
 
 
@@ -102,10 +102,10 @@ def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_sales_enriched(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Replace the silver sales table and return it."""
+    """Replace the silver sales table: clean sales with their customer's attributes and their year and month."""
     return Lake(spark, lake_dir).table(layout.SILVER_SALES).replace(load_enriched_sales(spark, data_dir))
 
 
 def silver_telemetry_clean(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Replace the silver telemetry table and return it."""
+    """Replace the silver telemetry table: typed readings, one per id, each with a truck."""
     return Lake(spark, lake_dir).table(layout.SILVER_TELEMETRY).replace(load_readings(spark, data_dir))

@@ -14,7 +14,8 @@ WITH rebuilt AS (
 )
 SELECT
     coalesce(n.id_cliente, o.id_cliente) AS id_cliente,
-    CASE WHEN o.id_cliente IS NULL THEN 'insert' WHEN n.id_cliente IS NULL THEN 'delete' ELSE 'update' END AS change_kind,
+    CASE WHEN o.id_cliente IS NULL THEN 'insert' WHEN n.id_cliente IS NULL THEN 'delete' ELSE 'update' END
+        AS change_kind,
     n.* EXCLUDE (id_cliente),
     o.total_compra AS old_total
 FROM rebuilt n

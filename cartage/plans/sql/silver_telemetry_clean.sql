@@ -1,25 +1,3 @@
 -- The greatest typed reading of each id as it was sent, if it has a truck.
-WITH typed AS (
-    SELECT
-        id_evento AS id_as_sent,
-        try_cast(regexp_extract(id_evento, '^ *([+-]?[0-9]+)(\.[0-9]+)? *$', 1) AS BIGINT) AS id_evento,
-        id_camion,
-        zona,
-        estado,
-        try_cast(regexp_extract(velocidad, '^ *([+-]?[0-9]+(\.[0-9]+)?) *$', 1) AS DOUBLE) AS velocidad,
-        try_cast(regexp_extract(toneladas, '^ *([+-]?[0-9]+(\.[0-9]+)?) *$', 1) AS DOUBLE) AS toneladas,
-        try_cast(regexp_extract(capacidad_patio, '^ *([+-]?[0-9]+)(\.[0-9]+)? *$', 1) AS INT) AS capacidad_patio,
-        try_cast(
-            regexp_extract(fecha_hora, '^ *(\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d) *$', 1) AS TIMESTAMP
-        ) AS fecha_hora
-    FROM gps_camiones
-)
-SELECT * EXCLUDE (id_as_sent) FROM (
-    SELECT * FROM typed
-    QUALIFY row_number() OVER (
-        PARTITION BY id_as_sent
-        ORDER BY id_camion DESC, zona DESC, estado DESC, velocidad DESC, toneladas DESC, capacidad_patio DESC,
-            fecha_hora DESC
-    ) = 1
-)
-WHERE id_camion IS NOT NULL
+-- uses: placed_readings
+SELECT * EXCLUDE (as_sent, place) FROM placed_readings WHERE place = 1 AND id_camion IS NOT NULL

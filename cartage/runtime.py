@@ -2,18 +2,33 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from cartage.sources.storage import Storage
 
-def build_session(name: str = "cartage", **settings: str) -> SparkSession:
-    """A session for the command line; master, memory and partitions come from ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return SparkSession.builder.appName(name).config(map=defaults | settings).getOrCreate()
+# No result depends on these settings; the last three only shorten the time that it takes to start a job.
+_SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every column doubles the cost of building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each stream runs in a session of its own. Without isolation they all share the code that Spark compiles.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+# For each shared folder in use, the folder in it that holds everything this process has written there.
+_own_folders: dict[str, str] = {}
+
+
+def build_session(settings: Mapping[str, str] | None = None, name: str = "cartage") -> SparkSession:
+    """A session for the jobs. Master, memory and partitions come from ``settings`` or from ``spark-submit``."""
+    return SparkSession.builder.appName(name).config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -31,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cartage-"))
     return context.getCheckpointDir()
@@ -39,7 +54,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    shared = shared_folder(spark)
+    own = _own_folders.setdefault(shared, f"{shared}/cartage-{uuid.uuid4().hex}")
+    return f"{own}/{purpose}-{uuid.uuid4().hex}"
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders that this process made. Frames that read from them can no longer be used."""
+    while _own_folders:
+        Storage(spark).discard(_own_folders.popitem()[1])
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from cartage.operators.frames import estimated_bytes
 from cartage.runtime import scratch_folder
 from cartage.sources.files import CSV_DIALECT
 from cartage.sources.storage import Storage
 
 _FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss", **CSV_DIALECT}
+# A table of up to this size is sorted faster by one task than by a shuffle.
+ONE_TASK_BYTES = 2**20
 
 
 def write_extract(rows: DataFrame, order: Sequence[str | Column], path: str) -> None:
@@ -22,7 +25,9 @@ def write_extract(rows: DataFrame, order: Sequence[str | Column], path: str) ->
     spark = rows.sparkSession
     storage = Storage(spark)
     parts = scratch_folder(spark, "extract")
-    rows.orderBy(*order).select(*map(_plain, rows.schema)).write.options(**_FORMAT).csv(parts)
+    is_small = estimated_bytes(rows) <= ONE_TASK_BYTES
+    ordered = rows.coalesce(1).sortWithinPartitions(*order) if is_small else rows.orderBy(*order)
+    ordered.select(*map(_plain, rows.schema)).write.options(**_FORMAT).csv(parts)
     names = [name for name in storage.names(parts) if name.startswith("part-")]
     names.sort(key=lambda name: (int(name.split("-")[1]), name))
     storage.write_file(path, ",".join(rows.columns) + "\n", [f"{parts}/{name}" for name in names])

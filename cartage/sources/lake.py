@@ -9,16 +9,15 @@ now make up the table. Readers follow the newest marker, so a write counts wholl
     gold/ventas_mensuales/v00000002/part=2026-06/...     June, rewritten
     gold/ventas_mensuales/v00000002/_contents.json       May from version 1, June from version 2
 
-A table has one writer at a time.
+A table has one writer at a time. Nothing is ever deleted; ``unused_versions`` tells what could be.
 """
 
 import json
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartage.operators.frames import empty_frame
@@ -26,81 +25,95 @@ from cartage.operators.joins import null_safe_join
 from cartage.runtime import scratch_folder
 from cartage.sources.storage import Storage
 
+# The folders of this many appends are merged into one, so that a stream does not leave a folder per batch.
+APPENDS_PER_FOLDER = 100
+# The only partition of a table that was written without partitions.
+WHOLE = "all"
+
 _MARKER = "_contents.json"
 _PART = "part"
-_WHOLE = "all"
 
 
 @dataclass(frozen=True)
 class _Contents:
-    """What a marker says: the columns, the data folders of each partition, and the last stream batch taken."""
+    """What a marker says. A table that was never written has no ``schema``."""
+
+    schema: dict | None = None
+    # The data folders, each with its partition, and those of them that hold a single append.
+    folders: dict[str, str] = field(default_factory=dict)
+    appended: list[str] = field(default_factory=list)
+    last_batch: int = -1
 
-    schema: dict
-    folders: dict[str, list[str]]
-    batch_id: int | None
+    def folders_of(self, partitions: Collection[str]) -> list[str]:
+        wanted = set(partitions)
+        return [folder for folder, partition in self.folders.items() if partition in wanted]
 
 
 class Table:
     """A Parquet table that changes atomically.
 
     ``partition`` is a text expression over the table's columns, such as a month. Writers that give one
-    can rewrite single partitions; readers need not know it.
+    can rewrite single partitions; readers need not know it. With ``gather``, a partition's rows are first
+    brought together into few files. Writes that are large enough to fill their files can save that shuffle.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None, gather: bool = True):
         self.spark = spark
         self.path = path
         self._partition = partition
+        self._gather = gather
         self._storage = Storage(spark)
 
     def exists(self) -> bool:
         """Whether any write was ever finished. An empty table exists."""
-        return self._contents() is not None
+        return self._contents().schema is not None
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as they are now, all or those of some partitions. Later writes do not change the result."""
         contents = self._contents()
-        if contents is None:
+        if contents.schema is None:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        schema = StructType.fromJson(contents.schema)
-        labels = contents.folders if partitions is None else sorted(set(partitions))
-        folders = [f"{self.path}/{folder}" for label in labels for folder in contents.folders.get(label, [])]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_frame(self.spark, schema)
+        return self._scan(contents.schema, contents.folders if partitions is None else contents.folders_of(partitions))
 
-    def folders(self) -> dict[str, list[str]]:
-        """The data folders in use, by partition. Other folders hold superseded or unfinished versions."""
-        contents = self._contents()
-        return contents.folders if contents else {}
+    def partitions(self) -> set[str]:
+        """The partitions that are stored."""
+        return set(self._contents().folders.values())
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to."""
         if self._partition is None:
-            return [_WHOLE]
+            return [WHOLE]
         return [label for (label,) in rows.select(self._partition).distinct().collect()]
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a stream has already written this batch, which it delivers again after a crash."""
-        contents = self._contents()
-        return contents is not None and contents.batch_id is not None and batch_id <= contents.batch_id
+    def unused_versions(self) -> list[str]:
+        """The folders of superseded and abandoned writes. Once their last readers are done, they may be removed."""
+        newest = self._storage.newest_version(self.path, _MARKER) or ""
+        used = {folder.partition("/")[0] for folder in self._contents().folders}
+        unused = (version for version in self._storage.versions(self.path) if version < newest and version not in used)
+        return [f"{self.path}/{version}" for version in unused]
 
     def create(self, schema: StructType) -> Self:
         """Make the table, without rows, unless it exists."""
         if not self.exists():
-            self._mark(self._storage.next_version(self.path), _Contents(schema.jsonValue(), {}, None))
+            self._mark(self._storage.next_version(self.path), _Contents(schema.jsonValue()))
         return self
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return it as stored."""
-        self._publish(rows, superseded=None)
-        return self.read()
+        before = self._contents()
+        after = self._publish(rows, before, superseded=before.folders)
+        return self._scan(after.schema, after.folders)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add ``rows``. With a ``batch_id``, a batch that is delivered twice is added once."""
-        self._publish(rows, superseded=(), batch_id=batch_id)
+        """Add ``rows``. With a ``batch_id``, a batch that a stream delivers twice is added once."""
+        after = self._publish(rows, self._contents(), batch_id=batch_id, is_append=True)
+        if len(after.appended) >= APPENDS_PER_FOLDER:
+            self._publish(self._scan(after.schema, after.appended), after, superseded=after.appended)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], batch_id: int | None = None) -> None:
         """Make ``rows`` the content of the given partitions; one that gets no rows disappears."""
-        self._publish(rows, superseded=partitions, batch_id=batch_id)
+        before = self._contents()
+        self._publish(rows, before, superseded=before.folders_of(partitions), batch_id=batch_id)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert or replace rows by key, rewriting only their partitions. The keys must decide the partition."""
@@ -108,47 +121,63 @@ class Table:
         unchanged = null_safe_join(self.read(touched), changes.select(*keys), keys, "left_anti")
         self.replace_partitions(changes.unionByName(unchanged), touched)
 
-    def compact(self) -> None:
-        """Rewrite the table, merging the small files that many appends leave."""
-        self.replace(self.read().hint("rebalance"))
-
-    def _publish(self, rows: DataFrame, superseded: Collection[str] | None, batch_id: int | None = None) -> None:
-        if batch_id is not None and self.has_batch(batch_id):
+    def _publish(
+        self,
+        rows: DataFrame,
+        before: _Contents,
+        superseded: Collection[str] = (),
+        batch_id: int | None = None,
+        is_append: bool = False,
+    ) -> _Contents:
+        if batch_id is not None and batch_id <= before.last_batch:
             # A stateful stream saves its state only as its batch is computed, so that must still happen.
             rows.write.format("noop").mode("append").save()
-            return
-        before = self._contents()
-        if before and superseded is not None and not set(self.read([]).dtypes) <= set(rows.dtypes):
+            return before
+        gone = set(superseded)
+        kept = {folder: partition for folder, partition in before.folders.items() if folder not in gone}
+        if kept and not _columns(StructType.fromJson(before.schema)) <= _columns(rows.schema):
             raise ValueError(f"New rows for {self.path} may add columns, but must have all that it has.")
+        if kept and (WHOLE in kept.values()) != (self._partition is None):
+            raise ValueError(f"{self.path} was stored with other partitions, and can only be replaced as a whole.")
+
         version = self._storage.next_version(self.path)
         written = self._write(rows, version)
         if self._contents() != before:
             raise RuntimeError(f"Another writer changed {self.path} meanwhile; run this job again.")
-        folders = {}
-        if before and superseded is not None:
-            folders = {label: kept for label, kept in before.folders.items() if label not in superseded}
-        for label, folder in written.items():
-            folders[label] = [*folders.get(label, []), folder]
-        if before and batch_id is None:
-            batch_id = before.batch_id
-        self._mark(version, _Contents(rows.schema.jsonValue(), folders, batch_id))
-
-    def _mark(self, version: str, contents: _Contents) -> None:
-        self._storage.write_file(f"{self.path}/{version}/{_MARKER}", json.dumps(asdict(contents)))
+        after = _Contents(
+            schema=rows.schema.jsonValue(),
+            folders=kept | written,
+            appended=[folder for folder in before.appended if folder in kept] + (list(written) if is_append else []),
+            last_batch=before.last_batch if batch_id is None else batch_id,
+        )
+        self._mark(version, after)
+        return after
 
     def _write(self, rows: DataFrame, version: str) -> dict[str, str]:
         target = f"{self.path}/{version}"
         if self._partition is None:
             rows.write.parquet(target)
-            return {_WHOLE: version}
-        # Rebalancing gathers small partitions into few files and still splits large ones over many tasks.
-        rows.withColumn(_PART, self._partition).hint("rebalance", _PART).write.partitionBy(_PART).parquet(target)
+            return {version: WHOLE}
+        labelled = rows.withColumn(_PART, self._partition)
+        # Unlike repartitioning, rebalancing still splits a large partition over many tasks.
+        (labelled.hint("rebalance", _PART) if self._gather else labelled).write.partitionBy(_PART).parquet(target)
         names = [name for name in self._storage.names(target) if name.startswith(f"{_PART}=")]
-        return {name.removeprefix(f"{_PART}="): f"{version}/{name}" for name in names}
+        return {f"{version}/{name}": name.removeprefix(f"{_PART}=") for name in names}
 
-    def _contents(self) -> _Contents | None:
+    def _scan(self, schema: dict, folders: Collection[str]) -> DataFrame:
+        columns = StructType.fromJson(schema)
+        if not folders:
+            return empty_frame(self.spark, columns)
+        return self.spark.read.schema(columns).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _mark(self, version: str, contents: _Contents) -> None:
+        self._storage.write_file(f"{self.path}/{version}/{_MARKER}", json.dumps(asdict(contents)))
+
+    def _contents(self) -> _Contents:
         version = self._storage.newest_version(self.path, _MARKER)
-        return _Contents(**json.loads(self._storage.read_text(f"{self.path}/{version}/{_MARKER}"))) if version else None
+        if version is None:
+            return _Contents()
+        return _Contents(**json.loads(self._storage.read_text(f"{self.path}/{version}/{_MARKER}")))
 
 
 class Lake:
@@ -158,9 +187,14 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/") if root else scratch_folder(spark, "lake")
 
-    def table(self, name: str, partition: Column | None = None) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", partition)
+    def table(self, name: str, partition: Column | None = None, gather: bool = True) -> Table:
+        """The table of that name, which need not exist yet."""
+        return Table(self.spark, f"{self.root}/{name}", partition, gather)
 
     def progress_folder(self, name: str) -> str:
         """Where the stream that feeds a table saves its progress. The two belong together, so it lies in the lake."""
         return f"{self.root}/checkpoints/{name}"
+
+
+def _columns(schema: StructType) -> set[tuple[str, str]]:
+    return {(column.name, column.dataType.simpleString()) for column in schema}

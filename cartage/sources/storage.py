@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-_VERSION = re.compile(r"v([0-9]{8,})")
+_VERSION = re.compile(r"v[0-9]{8}")
 
 
 class Storage:
@@ -14,20 +14,26 @@ class Storage:
 
     def __init__(self, spark: SparkSession):
         self._gateway = spark.sparkContext._gateway
-        self._hadoop = self._gateway.jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path
+        self._path = self._java("org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
         system, location = self._locate(path)
         return system.exists(location)
 
     def names(self, folder: str) -> list[str]:
         """The names in a folder; none if it does not exist."""
         system, location = self._locate(folder)
-        return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
+        if not system.exists(location):
+            return []
+        # Joined on the JVM's side: fetching the entries one by one would take longer than listing them.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+        lines = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in lines.splitlines()]
 
     def read_text(self, path: str) -> str:
+        """The content of a small file."""
         system, location = self._locate(path)
         stream = system.open(location)
         try:
@@ -46,10 +52,10 @@ class Storage:
                 self._copy(part, stream)
         finally:
             stream.close()
-        rename = self._hadoop.fs.Options.Rename
+        rename = self._java("org.apache.hadoop.fs.Options$Rename")
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        self._hadoop.fs.FileUtil.rename(system, draft, location, options)
+        self._java("org.apache.hadoop.fs.FileUtil").rename(system, draft, location, options)
 
     def move(self, source: str, target: str) -> None:
         """Give a folder a new path, which must be free."""
@@ -63,23 +69,25 @@ class Storage:
         system, location = self._locate(folder)
         system.delete(location, True)
 
+    def versions(self, folder: str) -> list[str]:
+        """The names of all versions that were ever begun in ``folder``, oldest first."""
+        return sorted(filter(_VERSION.fullmatch, self.names(folder)))
+
     def next_version(self, folder: str) -> str:
-        """A name for a new version in ``folder``, above all that were ever begun there."""
-        return _version_name(max(self._version_numbers(folder), default=0) + 1)
+        """A name for a new version in ``folder``."""
+        last = max(self.versions(folder), default="v0")
+        return f"v{int(last[1:]) + 1:08d}"
 
     def newest_version(self, folder: str, marker: str) -> str | None:
         """The name of the highest version whose writer got as far as the marker file."""
-        names = map(_version_name, sorted(self._version_numbers(folder), reverse=True))
-        return next((name for name in names if self.exists(f"{folder}/{name}/{marker}")), None)
-
-    def _version_numbers(self, folder: str) -> list[int]:
-        return [int(found[1]) for found in map(_VERSION.fullmatch, self.names(folder)) if found]
+        finished = (name for name in reversed(self.versions(folder)) if self.exists(f"{folder}/{name}/{marker}"))
+        return next(finished, None)
 
     def _copy(self, path: str, target) -> None:
         system, location = self._locate(path)
         source = system.open(location)
         try:
-            self._hadoop.io.IOUtils.copyBytes(source, target, self._settings, False)
+            self._java("org.apache.hadoop.io.IOUtils").copyBytes(source, target, self._settings, False)
         finally:
             source.close()
 
@@ -87,6 +95,5 @@ class Storage:
         location = self._path(path)
         return location.getFileSystem(self._settings), location
 
-
-def _version_name(number: int) -> str:
-    return f"v{number:08d}"
+    def _java(self, class_name: str):
+        return getattr(self._gateway.jvm, class_name)

@@ -49,8 +49,8 @@ class FolderTopic:
     folder: str
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The messages of the folder, as files arrive."""
-        return _from_text_files(spark.readStream.text(self.folder))
+        """The messages of the folder, as files arrive. As on a broker, one that expires unread is passed over."""
+        return _from_text_files(spark.readStream.option("ignoreMissingFiles", True).text(self.folder))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that are in the folder now."""

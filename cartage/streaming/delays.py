@@ -85,8 +85,9 @@ def recoveries(reports: DataFrame) -> DataFrame:
     )
     own_hour = period_number("event_time", HOUR)
     hours = F.array_distinct(F.array(own_hour, period_number(plus_seconds("event_time", -RECOVERY_LIMIT), HOUR)))
-    later = Window.partitionBy("id_camion", "hour").orderBy(F.desc("event_time"))
-    next_active = F.min(F.when(F.col("active"), F.col("event_time"))).over(later.rowsBetween(Window.unboundedPreceding, -1))
+    backwards = Window.partitionBy("id_camion", "hour").orderBy(F.desc("event_time"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    next_active = F.min(F.when(F.col("active"), F.col("event_time"))).over(later)
     recovered = (
         seconds.withColumn("hour", F.explode(hours))
         .withColumn("recovered_at", next_active)
@@ -94,9 +95,8 @@ def recoveries(reports: DataFrame) -> DataFrame:
         .where(F.col("delayed") & (F.col("hour") == own_hour) & (F.col("n_seconds") <= RECOVERY_LIMIT))
     )
     matched = reports.where(state == DELAYED).join(recovered, ["id_camion", "event_time"])
-    return matched.select(
-        "particion", "posicion", "id_camion", "zona", F.col("event_time").alias("delayed_at"), "recovered_at", "n_seconds"
-    )
+    delayed_at = F.col("event_time").alias("delayed_at")
+    return matched.select("particion", "posicion", "id_camion", "zona", delayed_at, "recovered_at", "n_seconds")
 
 
 def start_recoveries(records: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -120,14 +120,14 @@ def start_recoveries(records: DataFrame, lake: Lake, every: str | None = None) -
 
 
 def live_delay_episodes(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Run ``start_episodes`` over the topic's archive and return the episodes."""
+    """Bundle the archive's delay alerts into episodes, so that dispatch sees one incident and not many alerts."""
     lake = Lake(spark, lake_dir)
     start_episodes(archive_stream(spark, data_dir), lake).awaitTermination()
     return read_episodes(lake)
 
 
 def live_delay_recovery(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Run ``start_recoveries`` over the topic's archive and return its table."""
+    """Match each delay in the archive with the truck's return to normal running, if within ten minutes."""
     lake = Lake(spark, lake_dir)
     start_recoveries(archive_stream(spark, data_dir), lake).awaitTermination()
     return lake.table(layout.GOLD_RECOVERIES).read()

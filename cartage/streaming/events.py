@@ -44,21 +44,21 @@ def start_deduplication(records: DataFrame, lake: Lake, every: str | None = None
 
 
 def live_events_decode(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Run ``start_decoding`` over the topic's archive and return its table."""
+    """Decode the archive's JSON payloads into a table of typed events, leaving out those without a usable time."""
     lake = Lake(spark, lake_dir)
     start_decoding(archive_stream(spark, data_dir), lake).awaitTermination()
     return lake.table(layout.SILVER_EVENTS).read()
 
 
 def live_events_quarantine(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Run ``start_quarantine`` over the topic's archive and return its table."""
+    """Keep the archive's records that no live job can use, each with the reason."""
     lake = Lake(spark, lake_dir)
     start_quarantine(archive_stream(spark, data_dir), lake).awaitTermination()
     return lake.table(layout.QUARANTINE_RECORDS).read()
 
 
 def live_event_dedup(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Run ``start_deduplication`` over the topic's archive and return its table."""
+    """Store each report of the archive once, without the copies that producers' retries made."""
     lake = Lake(spark, lake_dir)
     start_deduplication(archive_stream(spark, data_dir), lake).awaitTermination()
     return lake.table(layout.SILVER_UNIQUE_EVENTS).read()

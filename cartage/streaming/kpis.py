@@ -89,8 +89,8 @@ def start_snapshots(
     history = lake.table(layout.GOLD_KPI_HISTORY, F.col("batch_id").cast("string")).create(stamped(figures, 0).schema)
 
     def publish(snapshot: DataFrame, batch_id: int) -> None:
-        history.append(stamped(snapshot, batch_id), batch_id)
-        if str(batch_id) in history.folders():
+        history.replace_partitions(stamped(snapshot, batch_id), [str(batch_id)], batch_id)
+        if str(batch_id) in history.partitions():
             stored = history.read([str(batch_id)])
             write_extract(stored, _newest_first(), snapshot_path(export_dir, batch_id))
             if on_snapshot:
@@ -102,7 +102,7 @@ def start_snapshots(
 def latest_snapshot(lake: Lake) -> DataFrame:
     """The current figures. Summing the whole history instead would count each window once per snapshot."""
     history = lake.table(layout.GOLD_KPI_HISTORY)
-    return history.read(sorted(history.folders(), key=int)[-1:]).drop("batch_id", "procesado_en")
+    return history.read(sorted(history.partitions(), key=int)[-1:]).drop("batch_id", "procesado_en")
 
 
 def start_board(records: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -133,7 +133,7 @@ def start_closed_windows(
 def live_fleet_kpis(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, export_dir: str | None = None
 ) -> DataFrame:
-    """Run ``start_snapshots`` over the topic's archive and return the last snapshot."""
+    """Turn the topic's archive into fleet figures per 30 seconds and zone, and return the last stored snapshot."""
     lake = Lake(spark, lake_dir)
     export_dir = export_dir or scratch_folder(spark, "export")
     start_snapshots(archive_stream(spark, data_dir), lake, export_dir, every=None).awaitTermination()
@@ -141,7 +141,7 @@ def live_fleet_kpis(
 
 
 def live_kpi_timed_log(spark: SparkSession, data_dir: str, every: str = SNAPSHOT_INTERVAL) -> DataFrame:
-    """Run ``start_snapshots`` on its clock, as against a broker, until the archive is drained; return its log."""
+    """Run the live figures on their clock, as against a broker, until the archive is drained; return their log."""
     lake = Lake(spark)
     query = start_snapshots(archive_stream(spark, data_dir), lake, scratch_folder(spark, "export"), every)
     try:
@@ -151,22 +151,22 @@ def live_kpi_timed_log(spark: SparkSession, data_dir: str, every: str = SNAPSHOT
     return lake.table(layout.GOLD_KPI_HISTORY).read()
 
 
-def live_kpi_history_restart(spark: SparkSession, data_dir: str, new_lake_dir: str | None = None) -> DataFrame:
-    """Replay the archive through ``start_snapshots``, restarting it for every three hours; return the history."""
-    lake, export_dir = Lake(spark, new_lake_dir), scratch_folder(spark, "export")
+def live_kpi_history_restart(spark: SparkSession, data_dir: str, empty_lake_dir: str | None = None) -> DataFrame:
+    """Rebuild the snapshot history from the archive, restarting the live job for every three hours of arrivals."""
+    lake, export_dir = Lake(spark, empty_lake_dir), scratch_folder(spark, "export")
     replay(read_table(spark, data_dir, "gps_mensajes"), lambda stream: start_snapshots(stream, lake, export_dir, None))
     return lake.table(layout.GOLD_KPI_HISTORY).read()
 
 
 def live_kpi_board(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Run ``start_board`` over the topic's archive and return the board."""
+    """Keep dispatch's board of the 50 newest fleet figures over the topic's archive, and return it."""
     lake = Lake(spark, lake_dir)
     start_board(archive_stream(spark, data_dir), lake).awaitTermination()
     return lake.table(layout.GOLD_KPI_BOARD).read()
 
 
 def live_kpis_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the archive through ``start_closed_windows``, three hours per batch, and return its table."""
+    """Replay the archive, three hours per batch, writing each window of fleet figures once when it closes."""
     lake = Lake(spark)
     replay(read_table(spark, data_dir, "gps_mensajes"), lambda stream: start_closed_windows(stream, lake))
     return lake.table(layout.GOLD_KPI_CLOSED).read()

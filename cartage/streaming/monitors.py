@@ -62,43 +62,48 @@ def speeds_against_usual(events: DataFrame, usual: DataFrame) -> DataFrame:
 
 
 def start_alert_rates(records: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Keep the table of ``alert_rates`` current."""
+    """Keep a table of each zone's alert rate over five minutes, moving every minute."""
     return _keep_windows_current(alert_rates(decode_events(records)), lake, layout.GOLD_ALERT_RATE, every)
 
 
 def start_truck_status(records: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Keep the table of ``truck_status`` current."""
+    """Keep a table with the newest position and state of every truck."""
     status = truck_status(decode_events(records))
     table = lake.table(layout.GOLD_TRUCK_STATUS).create(status.schema)
     return start(status, lake, layout.GOLD_TRUCK_STATUS, upsert_into(table, ["id_camion"]), every, mode="update")
 
 
 def start_speed_comparison(
-    records: DataFrame, readings: DataFrame, lake: Lake, every: str | None = None
+    records: DataFrame, lake: Lake, every: str | None = None, readings: DataFrame | None = None
 ) -> StreamingQuery:
-    """Keep the table of ``speeds_against_usual`` current. The usual speeds are worked out once, at the start."""
-    compared = speeds_against_usual(decode_events(records), materialize(usual_speeds(readings)))
+    """Keep a table of each zone's live speeds, per five minutes, beside the usual ones.
+
+    Those are worked out once, at the start, from ``readings`` or else from the lake's silver telemetry.
+    """
+    history = lake.table(layout.SILVER_TELEMETRY).read() if readings is None else readings
+    compared = speeds_against_usual(decode_events(records), materialize(usual_speeds(history)))
     return _keep_windows_current(compared, lake, layout.GOLD_SPEED_COMPARISON, every)
 
 
 def live_sliding_alert_rate(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Run ``start_alert_rates`` over the topic's archive and return its table."""
+    """Keep each zone's alert rate over the last five minutes, minute by minute, from the topic's archive."""
     lake = Lake(spark, lake_dir)
     start_alert_rates(archive_stream(spark, data_dir), lake).awaitTermination()
     return lake.table(layout.GOLD_ALERT_RATE).read()
 
 
 def live_truck_status(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Run ``start_truck_status`` over the topic's archive and return its table."""
+    """Keep the newest position and state of every truck, from the topic's archive."""
     lake = Lake(spark, lake_dir)
     start_truck_status(archive_stream(spark, data_dir), lake).awaitTermination()
     return lake.table(layout.GOLD_TRUCK_STATUS).read()
 
 
 def live_speed_vs_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Run ``start_speed_comparison`` over the topic's archive and return its table."""
+    """Set the archive's speeds against what stored telemetry says is usual for the zone and hour of the day."""
     lake = Lake(spark, lake_dir)
-    start_speed_comparison(archive_stream(spark, data_dir), load_readings(spark, data_dir), lake).awaitTermination()
+    records, readings = archive_stream(spark, data_dir), load_readings(spark, data_dir)
+    start_speed_comparison(records, lake, readings=readings).awaitTermination()
     return lake.table(layout.GOLD_SPEED_COMPARISON).read()
 
 

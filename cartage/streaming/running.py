@@ -50,7 +50,8 @@ def replay(records: DataFrame, start_job: Callable[[DataFrame], StreamingQuery],
     """Feed archived records to a job in the order of their arrival, one block of time per batch.
 
     This is for jobs whose result depends on what had arrived when. The job ends after each block and is
-    started again for the next, so it never sees a block that is only half there.
+    started again for the next, so it never sees a block that is only half there. Without records it
+    still runs once, and leaves its empty tables.
     """
     spark = records.sparkSession
     storage = Storage(spark)
@@ -59,6 +60,8 @@ def replay(records: DataFrame, start_job: Callable[[DataFrame], StreamingQuery],
     in_blocks = records.withColumn(_BLOCK, period_number("recibido_en", block_seconds))
     in_blocks.write.partitionBy(_BLOCK).parquet(waiting)
     blocks = [int(name.removeprefix(f"{_BLOCK}=")) for name in storage.names(waiting) if name.startswith(_BLOCK)]
+    if not blocks:
+        start_job(spark.readStream.schema(records.schema).parquet(waiting)).awaitTermination()
     for block in sorted(blocks):
         storage.move(f"{waiting}/{_BLOCK}={block}", f"{arrived}/{block}")
         start_job(spark.readStream.schema(records.schema).parquet(f"{arrived}/*")).awaitTermination()

@@ -47,7 +47,7 @@ def start_store_totals(lines: DataFrame, lake: Lake, every: str | None = None) -
 
 
 def live_store_sales(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Run ``start_store_totals`` over the sales deliveries of a data folder and return the totals."""
+    """Keep daily store totals as sales files arrive, taking back what corrections and cancellations replace."""
     lake = Lake(spark, lake_dir)
     start_store_totals(stream_table(spark, data_dir, "ventas_csv"), lake).awaitTermination()
     return lake.table(layout.GOLD_STORE_TOTALS).read()
