@@ -1,38 +1,106 @@
-"""The session, sample data and scratch lake that the tests share."""
+"""The session, data folders and scratch lake that the tests share."""
 
 import os
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from cartage.runtime import build_session
+from cartage.schemas import RAW_TABLES
 from cartage.sources.lake import Lake
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_tables import awkward_tables
+from tests.support import write_raw_table
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session. Its zone is far from UTC on purpose: no result may depend on it."""
     settings = {
+        "spark.master": "local[*]",
         "spark.driver.memory": "8g",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
+    session = build_session(settings)
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture
+def configure(spark) -> Iterator[Callable[[str, str], None]]:
+    """Changes a setting of the session for the length of a test."""
+    before = {}
+
+    def change(key: str, value: str) -> None:
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_large(configure) -> None:
+    """Makes Spark treat small tables as it treats large ones: nothing is broadcast and no tasks are merged."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder of the sample data folders."""
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample(samples) -> str:
+    """A data folder with about 30,000 sales."""
+    return str(samples / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    """A small data folder full of nulls, repeats, ties, hot keys and broken text."""
+    folder = tmp_path_factory.mktemp("awkward")
+    for name, rows in awkward_tables().items():
+        write_raw_table(folder, name, rows[::2], part=0)
+        write_raw_table(folder, name, rows[1::2], part=1)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    """A data folder whose tables have no rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in RAW_TABLES:
+        write_raw_table(folder, name, [])
+    return str(folder)
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture(scope="module")
+def _started_cases(request, compute) -> Iterator[dict[str, Future]]:
+    pool = ThreadPoolExecutor(max_workers=6)
+    cases = [test for test in request.session.items if test.module is request.module and "outcome" in test.fixturenames]
+    yield {test.nodeid: pool.submit(compute, **test.callspec.params) for test in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(request, _started_cases):
+    """What the module's ``compute`` fixture returns for the test's parameters.
+
+    A job on small tables leaves most cores idle, so all cases of a module are started side by side.
+    """
+    return _started_cases[request.node.nodeid].result()

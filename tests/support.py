@@ -2,29 +2,80 @@
 
 import datetime
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from cartage.definitions import definition
 from cartage.schemas import RAW_TABLES
 
 
+def at(text: str) -> datetime.datetime:
+    """A time in UTC."""
+    return datetime.datetime.fromisoformat(text)
+
+
+def frame(spark: SparkSession, schema: str | StructType, rows: Iterable[Sequence]) -> DataFrame:
+    """A frame of the given rows, whose times mean UTC."""
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(_as_arrow(to_arrow_schema(columns), rows), columns)
+
+
+def write_raw_table(data_dir: Path, name: str, rows: Iterable[Sequence], part: int = 0) -> None:
+    """Add a file of rows to a raw table of a data folder."""
+    folder = data_dir / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_as_arrow(to_arrow_schema(RAW_TABLES[name], timestamp_utc=False), rows), folder / f"{part}.parquet")
+
+
+def raw_table(data_dir: str, name: str) -> pa.Table:
+    """A raw table of a data folder, read without Spark."""
+    return pq.read_table(f"{data_dir}/{name}.parquet")
+
+
 def fetch(result: DataFrame | pa.Table) -> list[dict]:
     """The rows of a result, with times as naive UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return [{name: _naive(value) for name, value in row.items()} for row in table.to_pylist()]
 
 
+def tuples(result: DataFrame) -> list[tuple]:
+    """The values of a result, row by row."""
+    return [tuple(row.values()) for row in fetch(result)]
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the raw tables of a data folder."""
     with duckdb.connect(config={"threads": 2}) as connection:
-        for name in RAW_TABLES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).iterdir():
+            if path.stem in RAW_TABLES:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
+def by_definition(name: str, data_dir: str) -> list[dict]:
+    """The rows that the SQL definition of a result gives for a data folder."""
+    return fetch(run_sql(definition(name), data_dir))
+
+
+def files_in(folder: Path | str) -> dict[Path, int]:
+    """Every file below a folder, with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def forget_last_commit(lake_dir: Path | str) -> None:
+    """Leave a test's stream as a crash would: its last batch is written, but not yet noted as done."""
+    last = max(Path(lake_dir).glob("checkpoints/*/*/commits/[0-9]*"), key=lambda commit: int(commit.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+
+
 def assert_same_rows(actual: list[dict], expected: list[dict], ignoring: Collection[str] = ()) -> None:
     """The same rows in any order. Doubles may differ in their last digits."""
     assert len(actual) == len(expected)
@@ -33,6 +84,10 @@ def assert_same_rows(actual: list[dict], expected: list[dict], ignoring: Collect
         assert all(map(_is_close, mine.values(), theirs.values())), f"{mine} is not {theirs}"
 
 
+def _as_arrow(schema: pa.Schema, rows: Iterable[Sequence]) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def _naive(value):
     is_zoned = isinstance(value, datetime.datetime) and value.tzinfo
     return value.astimezone(datetime.UTC).replace(tzinfo=None) if is_zoned else value
