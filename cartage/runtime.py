@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartage.sources.storage import Storage
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # No result depends on these settings; the last three only shorten the time that it takes to start a job.
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -33,7 +35,7 @@ def build_session(settings: Mapping[str, str] | None = None, name: str = "cartag
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -19,5 +19,7 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructTyp
     closing brace would go unnoticed. As the first of two elements of an array, it fails in both cases.
     """
     elements = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(schema), _STRICT)
-    is_one_object = (F.size(name) == 2) & F.rtrim(text, F.lit(_WHITESPACE)).endswith("}")
+    # Trimming costs nearly as much as parsing, and is seldom needed.
+    is_closed = text.endswith("}") | F.rtrim(text, F.lit(_WHITESPACE)).endswith("}")
+    is_one_object = (F.size(name) == 2) & is_closed
     return with_computed_once(rows, name, elements).withColumn(name, F.when(is_one_object, F.col(name)[0]))

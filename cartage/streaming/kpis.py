@@ -21,7 +21,7 @@ from cartage.sources.extracts import write_extract
 from cartage.sources.lake import Lake
 from cartage.sources.payloads import decode_events
 from cartage.sources.tables import read_table
-from cartage.streaming.running import archive_stream, replay, start
+from cartage.streaming.running import archive_stream, replay, start, tasks_for_windows
 
 # The length of a window, how late an event may be for a window that closes, and the pace of the live job.
 WINDOW = "30 seconds"
@@ -96,7 +96,7 @@ def start_snapshots(
             if on_snapshot:
                 on_snapshot(stored)
 
-    return start(figures, lake, layout.GOLD_KPI_HISTORY, publish, every, mode="complete")
+    return start(figures, lake, layout.GOLD_KPI_HISTORY, publish, every, "complete", tasks_for_windows(lake.spark))
 
 
 def latest_snapshot(lake: Lake) -> DataFrame:
@@ -118,7 +118,7 @@ def start_board(records: DataFrame, lake: Lake, every: str | None = None) -> Str
         versions = changed.unionByName(board.read().drop("rank_no"))
         board.replace(board_of(keep_greatest(versions, WINDOW_KEYS, ["eventos_recibidos"])))
 
-    return start(figures, lake, layout.GOLD_KPI_BOARD, refresh, every, mode="update")
+    return start(figures, lake, layout.GOLD_KPI_BOARD, refresh, every, "update", tasks_for_windows(lake.spark))
 
 
 def start_closed_windows(
@@ -127,7 +127,7 @@ def start_closed_windows(
     """Append each window once, when an event ``lateness`` past its end has been seen, and drop what comes later."""
     figures = fleet_kpis(decode_events(records).withWatermark("event_time", lateness))
     table = lake.table(layout.GOLD_KPI_CLOSED).create(figures.schema)
-    return start(figures, lake, layout.GOLD_KPI_CLOSED, table.append, every)
+    return start(figures, lake, layout.GOLD_KPI_CLOSED, table.append, every, "append", tasks_for_windows(lake.spark))
 
 
 def live_fleet_kpis(

@@ -17,7 +17,7 @@ from cartage.runtime import materialize
 from cartage.sources.lake import Lake
 from cartage.sources.payloads import decode_events
 from cartage.streaming.kpis import WINDOW_KEYS, with_window_bounds
-from cartage.streaming.running import archive_stream, start, upsert_into
+from cartage.streaming.running import archive_stream, start, tasks_for_windows, upsert_into
 
 _STATUS_COLUMNS = ["lat", "lon", "zona", "estado", "velocidad", "toneladas"]
 
@@ -70,7 +70,8 @@ def start_truck_status(records: DataFrame, lake: Lake, every: str | None = None)
     """Keep a table with the newest position and state of every truck."""
     status = truck_status(decode_events(records))
     table = lake.table(layout.GOLD_TRUCK_STATUS).create(status.schema)
-    return start(status, lake, layout.GOLD_TRUCK_STATUS, upsert_into(table, ["id_camion"]), every, mode="update")
+    cores = lake.spark.sparkContext.defaultParallelism
+    return start(status, lake, layout.GOLD_TRUCK_STATUS, upsert_into(table, ["id_camion"]), every, "update", cores)
 
 
 def start_speed_comparison(
@@ -109,4 +110,4 @@ def live_speed_vs_history(spark: SparkSession, data_dir: str, lake_dir: str | No
 
 def _keep_windows_current(windows: DataFrame, lake: Lake, name: str, every: str | None) -> StreamingQuery:
     table = lake.table(name, hour_label("inicio_ventana")).create(windows.schema)
-    return start(windows, lake, name, upsert_into(table, WINDOW_KEYS), every, mode="update")
+    return start(windows, lake, name, upsert_into(table, WINDOW_KEYS), every, "update", tasks_for_windows(lake.spark))

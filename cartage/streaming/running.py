@@ -5,6 +5,8 @@ such as ``"10 seconds"``, the job runs until it is stopped; without, it takes wh
 Its progress is saved in the lake, so starting it again resumes it.
 """
 
+import math
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartage.functions.utc import HOUR, period_number
 from cartage.operators.frames import cached
-from cartage.runtime import scratch_folder
+from cartage.runtime import SHUFFLE_PARTITIONS, scratch_folder, shuffle_partitions
 from cartage.sources.lake import Lake, Table
 from cartage.sources.storage import Storage
 from cartage.sources.tables import stream_table
@@ -20,15 +22,40 @@ from cartage.sources.tables import stream_table
 BatchHandler = Callable[[DataFrame, int], None]
 
 _BLOCK = "block"
+_FEWEST_STATE_TASKS = 4
+_starting = threading.Lock()
 
 
 def start(
-    rows: DataFrame, lake: Lake, name: str, handle: BatchHandler, every: str | None, mode: str = "append"
+    rows: DataFrame,
+    lake: Lake,
+    name: str,
+    handle: BatchHandler,
+    every: str | None,
+    mode: str = "append",
+    state_tasks: int | None = None,
 ) -> StreamingQuery:
-    """Start the stream that feeds the table ``name``. ``handle`` may get a batch twice after a crash."""
+    """Start the stream that feeds the table ``name``. ``handle`` may get a batch twice after a crash.
+
+    Every task that holds state writes files in every batch. ``state_tasks`` keeps a small state from being
+    spread over the thousands of shuffle partitions that the batch jobs need.
+    """
+    spark = rows.sparkSession
     writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", lake.progress_folder(name)).start()
+    with _starting:
+        usual = shuffle_partitions(spark)
+        # A stream copies the session's settings as it starts, and takes this one in no other way.
+        spark.conf.set(SHUFFLE_PARTITIONS, min(usual, state_tasks or usual))
+        try:
+            return writer.option("checkpointLocation", lake.progress_folder(name)).start()
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+
+
+def tasks_for_windows(spark: SparkSession) -> int:
+    """How many tasks should hold one row per window and zone. Events reach them already summed, so a few will do."""
+    return max(_FEWEST_STATE_TASKS, math.isqrt(spark.sparkContext.defaultParallelism))
 
 
 def upsert_into(table: Table, keys: list[str]) -> BatchHandler:

@@ -93,6 +93,15 @@ def test_a_window_closes_one_minute_after_its_end_and_is_then_forgotten(spark, t
     assert closed_after("20:00:02", "19:00:00", "20:00:30", "21:00:00") == (all_closed, 1)
 
 
+def test_the_state_of_windows_is_held_by_few_tasks(spark, topic, lake, configure):
+    configure("spark.sql.shuffle.partitions", "2000")
+    send(topic, "20:00:00")
+    query = kpis.start_closed_windows(topic.stream(spark), lake)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions < 20
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+
+
 def test_trucks_are_estimated_closely_in_small_and_large_windows(spark, topic, lake, tmp_path):
     doubling = F.floor(F.log2("id"))
     times = F.timestamp_seconds(30 * doubling).alias("event_time")
