@@ -59,7 +59,8 @@ def generate(spark: SparkSession, options: Options) -> None:
 
 def batch(spark: SparkSession, options: Options) -> None:
     """Rebuild the bronze, silver and gold tables from a raw folder, and export the marts as CSV."""
-    result = run_batch(options.raw_dir, Lake(spark, options.lake_dir), options.export_dir)
+    lake = Lake(spark, options.lake_dir)
+    result = run_batch(options.raw_dir, lake, options.export_dir, line_breaks=not options.split_csv)
     for name, rows in result.previews.items():
         _show(name, rows)
     _show("Control totals", result.totals)
@@ -158,7 +159,8 @@ def parse(arguments: Sequence[str] | None) -> Options:
     generating = _with_seed(add(generate, "raw_dir"))
     for name, size in {"--sales": 1_000_000, "--customers": 10_000, "--readings": 500}.items():
         generating.add_argument(name, type=int, default=size, metavar="N", help="rows to write (default %(default)s)")
-    add(batch, "raw_dir", "lake_dir", "export_dir")
+    batching = add(batch, "raw_dir", "lake_dir", "export_dir")
+    batching.add_argument("--split-csv", action="store_true", help="split large CSV files; no value may span lines")
     add(merge, "data_dir", "lake_dir")
     origin = _with_seed(_with_topic(add(publish))).add_mutually_exclusive_group(required=True)
     origin.add_argument("--lake", dest="lake_dir", help="replay the silver telemetry of this lake")

@@ -1,11 +1,14 @@
 """Groups of customers with like recency, frequency and spend, found by k-means."""
 
+import sys
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartage.analytics.customers import recency_frequency_spend
+from cartage.models.classifier import clipped
 from cartage.models.evaluation import model_table
 from cartage.operators.frames import cached
 from cartage.plans.silver import silver_sales_clean
@@ -60,7 +63,7 @@ def customer_clusters(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
 def _logarithms() -> list[Column]:
     """All three measures have long tails, which would otherwise get groups of their own."""
-    return [F.log1p(measure) for measure in _MEASURES]
+    return [F.log1p(clipped(measure, 0, sys.float_info.max)) for measure in _MEASURES]
 
 
 def _point(means: list[float], deviations: list[float]) -> list[Column]:

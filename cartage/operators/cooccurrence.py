@@ -25,6 +25,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A tile of this side takes 32 MB.
 _BLOCK_ITEMS = 2048
+# A set that touches this many cells of a tile is added to it as one rectangle.
+RECTANGLE_CELLS = 1024
+_TILE = ["row_block", "column_block"]
 _PAIRS = "item bigint, partner bigint, n_together bigint"
 
 
@@ -51,9 +54,11 @@ def _count_by_tile(sets: DataFrame, n_items: int, min_count: int, per_item: int
             yield _wanted_pairs(column_items, row_items, counts.T, min_count, per_item)
         yield _wanted_pairs(row_items, column_items, counts, min_count, per_item)
 
-    blocks_for_all_tasks = math.isqrt(4 * shuffle_partitions(sets.sparkSession))
-    blocks = max(math.ceil(n_items / _BLOCK_ITEMS), blocks_for_all_tasks)
-    return _tile_inputs(sets, blocks).groupBy("row_block", "column_block").applyInArrow(count_tile, _PAIRS)
+    tasks = shuffle_partitions(sets.sparkSession)
+    blocks = max(math.ceil(n_items / _BLOCK_ITEMS), math.isqrt(4 * tasks))
+    # A few bytes of input can be much work here, so Spark must not merge these tasks by their size.
+    tiles = _tile_inputs(sets, blocks).repartition(tasks, *_TILE).groupBy(_TILE)
+    return tiles.applyInArrow(count_tile, _PAIRS)
 
 
 def _tile_inputs(sets: DataFrame, blocks: int) -> DataFrame:
@@ -93,19 +98,35 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray,
         columns, column_items = _slots(column_lists.flatten().to_numpy(), column_items)
         if counts.shape != (len(row_items), len(column_items)):
             counts = np.pad(counts, [(0, len(row_items) - counts.shape[0]), (0, len(column_items) - counts.shape[1])])
-        # Every column item walks along the row items of its own set, all of them in step.
-        owner = column_lists.value_parent_indices().to_numpy()
-        lengths = row_lists.value_lengths().to_numpy()
-        end = np.cumsum(lengths)[owner]
-        cursor = end - lengths[owner]
-        weights = batch["n_sets"].to_numpy()[owner]
-        while cursor.size:
-            np.add.at(counts.reshape(-1), rows[cursor] * counts.shape[1] + columns, weights)
-            going = cursor + 1 < end
-            cursor, end, columns, weights = cursor[going] + 1, end[going], columns[going], weights[going]
+        heights, widths = (lists.value_lengths().to_numpy().astype(np.int64) for lists in (row_lists, column_lists))
+        _add_sets(counts, rows, heights, columns, widths, batch["n_sets"].to_numpy())
     return row_items, column_items, counts
 
 
+def _add_sets(
+    counts: np.ndarray,
+    rows: np.ndarray,
+    heights: np.ndarray,
+    columns: np.ndarray,
+    widths: np.ndarray,
+    n_sets: np.ndarray,
+) -> None:
+    """Each set owns the next ``height`` of the rows and ``width`` of the columns, and counts ``n_sets`` times."""
+    row_ends, column_ends = np.cumsum(heights), np.cumsum(widths)
+    is_large = heights * widths >= RECTANGLE_CELLS
+    for large in np.flatnonzero(is_large):
+        own_rows = rows[row_ends[large] - heights[large] : row_ends[large]]
+        own_columns = columns[column_ends[large] - widths[large] : column_ends[large]]
+        counts[np.ix_(own_rows, own_columns)] += n_sets[large]
+
+    # The columns of all small sets walk along the rows of their own set, in step.
+    owner = np.repeat(np.arange(len(widths)), widths)
+    for step in range(heights[~is_large].max(initial=0)):
+        going = (step < heights[owner]) & ~is_large[owner]
+        owner, columns = owner[going], columns[going]
+        np.add.at(counts.reshape(-1), rows[row_ends[owner] - 1 - step] * counts.shape[1] + columns, n_sets[owner])
+
+
 def _slots(items: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of ``items`` in ``known``, which grows at its end by those that are new."""
     codes, grown = pd.factorize(np.concatenate([known, items]))

@@ -21,6 +21,16 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), equal, how).drop(*twins.values())
 
 
+def not_yet_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys a much larger table lacks; null equals null. ``rows`` is scanned twice.
+
+    An anti join can broadcast only its right side. So ``stored`` is first narrowed to the keys of ``rows``,
+    which spares it a shuffle for as long as those are few enough for Spark to broadcast.
+    """
+    known = null_safe_join(stored.select(*keys), rows.select(*keys), keys, "left_semi")
+    return null_safe_join(rows, known, keys, "left_anti")
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,

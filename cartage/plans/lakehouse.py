@@ -46,13 +46,16 @@ class BatchRun:
     previews: dict[str, DataFrame]
 
 
-def run_batch(raw_dir: str, lake: Lake, export_dir: str, telemetry_source: str = files.TELEMETRY_SOURCE) -> BatchRun:
+def run_batch(
+    raw_dir: str, lake: Lake, export_dir: str, telemetry_source: str = files.TELEMETRY_SOURCE, line_breaks: bool = True
+) -> BatchRun:
     """Run the job on the CSV, JSON and XML sources in ``raw_dir``.
 
-    Without an XML source the telemetry tables become empty and the sales side runs as usual.
+    Without an XML source the telemetry tables become empty and the sales side runs as usual. Pass
+    ``line_breaks=False`` if no CSV value spans lines, so that very large files can be split among tasks.
     """
     spark = lake.spark
-    sales = files.read_sales_csv(spark, f"{raw_dir}/{files.SALES_SOURCE}", schemas.SALES_TEXT)
+    sales = files.read_sales_csv(spark, f"{raw_dir}/{files.SALES_SOURCE}", schemas.SALES_TEXT, line_breaks)
     customers = files.read_customers_json(spark, f"{raw_dir}/{files.CUSTOMER_SOURCE}")
     readings = files.read_telemetry_xml(spark, f"{raw_dir}/{telemetry_source}")
     return _run(

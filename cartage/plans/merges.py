@@ -13,6 +13,7 @@ from cartage import schemas
 from cartage.functions.retail import CUSTOMER_DEFAULTS, is_valid_sale
 from cartage.functions.utc import month_label
 from cartage.operators.dedup import keep_greatest
+from cartage.operators.joins import not_yet_in
 from cartage.plans import layout
 from cartage.plans.silver import (
     load_readings,
@@ -61,6 +62,11 @@ def newer_than_stored(changes: DataFrame, stored: DataFrame) -> DataFrame:
     return changes.join(current, "id_venta", "left").where(F.struct(*ARRIVAL) > stored_arrival)
 
 
+def with_sale_changes(sales: DataFrame, changes: DataFrame) -> DataFrame:
+    """The sales, with each change in the place of the row that it restates. Cancellations are among the rows."""
+    return sales.join(changes.select("id_venta"), "id_venta", "left_anti").unionByName(changes)
+
+
 def merged_sales_table(lake: Lake) -> Table:
     """The sales, by month. A cancelled sale stays as a row, so that an older line cannot bring it back."""
     return lake.table(layout.SILVER_MERGED_SALES, month_label(F.col("fecha")), gather=False)
@@ -99,8 +105,7 @@ def prepare_sales_merge(lake: Lake, lines: DataFrame) -> SalesMerge:
     )
     replaced = news.where(F.col("replaces").isNotNull()).select("replaces.fecha")
     months = table.partitions_of(news.select("fecha").union(replaced))
-    untouched = table.read(months).join(news.select("id_venta"), "id_venta", "left_anti")
-    return SalesMerge(months, untouched.unionByName(news.drop("replaces")))
+    return SalesMerge(months, with_sale_changes(table.read(months), news.drop("replaces")))
 
 
 def merge_sales(lake: Lake, lines: DataFrame) -> None:
@@ -115,6 +120,11 @@ def customer_changes(parsed_lines: DataFrame) -> DataFrame:
     return usable.select(*schemas.CUSTOMERS.names, *ARRIVAL).fillna(CUSTOMER_DEFAULTS)
 
 
+def with_customer_changes(customers: DataFrame, parsed_lines: DataFrame) -> DataFrame:
+    """Each customer's newest record, from rows that carry their arrival and from delivered lines."""
+    return keep_greatest(customers.unionByName(customer_changes(parsed_lines)), ["id_cliente"], ARRIVAL)
+
+
 def store_customers(lake: Lake, customers: DataFrame) -> None:
     """Start the merged customer table from the clean master."""
     lake.table(layout.SILVER_CUSTOMERS).replace(with_no_arrival(customers))
@@ -130,10 +140,9 @@ def merge_customers(lake: Lake, lines: DataFrame) -> None:
     table = lake.table(layout.SILVER_CUSTOMERS)
     parsed = materialize(parse_customer_lines(lines))
     fault = F.when(F.col("malformed"), "malformed").when(F.col("id_cliente").isNull(), "no_id")
-    versions = table.read().unionByName(customer_changes(parsed))
     run_together(
         lake.spark,
-        lambda: table.replace(keep_greatest(versions, ["id_cliente"], ARRIVAL)),
+        lambda: table.replace(with_customer_changes(table.read(), parsed)),
         lambda: _quarantine(lake.table(layout.QUARANTINE_CUSTOMER_LINES), parsed, fault),
     )
 
@@ -154,9 +163,7 @@ def append_new_readings(lake: Lake, documents: DataFrame) -> DataFrame:
     earliest = [F.bitwise_not(F.unix_micros("recibido_en")), F.bitwise_not("id_archivo")]
     candidates = keep_greatest(typed.dropna(subset=["id_evento", "id_camion"]), ["id_evento"], earliest)
     candidates = materialize(candidates.select(*schemas.TELEMETRY.names, "id_archivo"))
-    # Narrowing the stored ids to those delivered spares the large table a shuffle when the delivery is small.
-    known = table.read().select("id_evento").join(candidates.select("id_evento"), "id_evento", "left_semi")
-    table.append(candidates.join(known, "id_evento", "left_anti"))
+    table.append(not_yet_in(candidates, table.read().dropna(subset="id_evento"), ["id_evento"]))
     return table.read()
 
 
@@ -186,4 +193,4 @@ def telemetry_append_new(spark: SparkSession, data_dir: str, lake_dir: str | Non
 def _quarantine(table: Table, parsed_lines: DataFrame, fault: Column) -> None:
     """Add the faulty lines that the quarantine does not hold yet, each with its ``reason``."""
     faulty = parsed_lines.withColumn("reason", fault).where(F.col("reason").isNotNull())
-    table.append(faulty.join(table.create(faulty.schema).read().select("id_linea"), "id_linea", "left_anti"))
+    table.append(not_yet_in(faulty, table.create(faulty.schema).read(), ["id_linea"]))

@@ -9,7 +9,8 @@ from cartage.operators.joins import null_safe_join
 from cartage.plans import layout, merges
 from cartage.plans.gold import MONTHLY_MART, customer_value, monthly_channel_sales
 from cartage.plans.silver import load_readings, silver_customers_clean, silver_sales_clean
-from cartage.runtime import run_together
+from cartage.runtime import materialize, run_together
+from cartage.sources.deliveries import parse_customer_lines, parse_sales_lines
 from cartage.sources.lake import WHOLE, Lake, Table
 from cartage.sources.tables import read_table
 
@@ -86,21 +87,19 @@ def gold_monthly_incremental(spark: SparkSession, data_dir: str, lake_dir: str |
 
 
 def gold_customer_changes(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Load a data folder, apply its deliveries, and store what they changed in the customer mart."""
-    lake = Lake(spark, lake_dir)
-
-    def load_sales() -> DataFrame:
-        merges.store_sales(lake, silver_sales_clean(spark, data_dir))
-        first_load = merges.current_sales(lake)
-        merges.merge_sales(lake, read_table(spark, data_dir, "ventas_csv"))
-        return first_load
-
-    def load_customers() -> DataFrame:
-        merges.store_customers(lake, silver_customers_clean(spark, data_dir))
-        first_load = merges.current_customers(lake)
-        merges.merge_customers(lake, read_table(spark, data_dir, "clientes_json"))
-        return first_load
-
-    old = customer_value(*run_together(spark, load_sales, load_customers))
-    new = customer_value(merges.current_sales(lake), merges.current_customers(lake))
-    return lake.table(layout.GOLD_CUSTOMER_CHANGES).replace(customer_mart_changes(old, new))
+    """Store what the deliveries change in the customer mart, so that dashboards need fetch only the difference."""
+    needed = ["id_venta", "id_cliente", "monto"]
+    sales_lines = parse_sales_lines(read_table(spark, data_dir, "ventas_csv"))
+    sales, changes = run_together(
+        spark,
+        lambda: materialize(silver_sales_clean(spark, data_dir).select(needed)),
+        lambda: materialize(merges.newest_sale_changes(sales_lines).select(needed)),
+    )
+    master = merges.with_no_arrival(silver_customers_clean(spark, data_dir))
+    customer_lines = parse_customer_lines(read_table(spark, data_dir, "clientes_json"))
+    old = customer_value(sales, master)
+    new = customer_value(
+        merges.with_sale_changes(sales, changes).where(is_valid_sale()),
+        merges.with_customer_changes(master, customer_lines),
+    )
+    return Lake(spark, lake_dir).table(layout.GOLD_CUSTOMER_CHANGES).replace(customer_mart_changes(old, new))

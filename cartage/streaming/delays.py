@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartage.functions.fleet import ACTIVE, DELAYED, is_alert
-from cartage.functions.utc import HOUR, hour_label, period_number, plus_seconds, seconds_between
+from cartage.functions.utc import HOUR, hour_label, period_number, period_start, plus_seconds, seconds_between
 from cartage.operators.frames import cached
 from cartage.plans import layout
 from cartage.sources.lake import Lake
@@ -100,21 +100,25 @@ def recoveries(reports: DataFrame) -> DataFrame:
 
 
 def start_recoveries(records: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Keep the table of ``recoveries`` current. A late report may add a row or bring a recovery forward."""
+    """Keep a table of the delays that were over within ten minutes.
+
+    A late report may add a row or bring a recovery forward, but never takes one away. It bears only on its own
+    truck, and there on the slots of ten minutes next to it, so only those are searched again.
+    """
     reports = state_reports(decode_events(records))
     stored = lake.table(layout.SILVER_STATE_REPORTS, hour_label("event_time")).create(reports.schema)
     matches = lake.table(layout.GOLD_RECOVERIES, hour_label("delayed_at")).create(recoveries(stored.read([])).schema)
-
-    def hours_around(batch: DataFrame, *shifts: int) -> list[str]:
-        times = F.array(*(plus_seconds("event_time", shift) for shift in shifts))
-        return stored.partitions_of(batch.select(F.explode(times).alias("event_time")))
+    slot = period_start("event_time", RECOVERY_LIMIT)
+    slots_around = F.array(plus_seconds(slot, -RECOVERY_LIMIT), slot, plus_seconds(slot, RECOVERY_LIMIT))
 
     def rematch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        touched = batch.select("id_camion", F.explode(slots_around).alias("slot")).distinct()
+        with cached(batch), cached(touched):
             stored.append(batch, batch_id)
-            affected = hours_around(batch, -RECOVERY_LIMIT, 0)
-            evidence = stored.read(hours_around(batch, -RECOVERY_LIMIT, 0, HOUR))
-        matches.replace_partitions(recoveries(evidence).where(hour_label("delayed_at").isin(affected)), affected)
+            hours = stored.read(stored.partitions_of(touched.withColumnRenamed("slot", "event_time")))
+            nearby = hours.withColumn("slot", slot).join(touched, ["id_camion", "slot"], "left_semi")
+            with cached(recoveries(nearby)) as found:
+                matches.upsert(found, ["id_camion", "delayed_at"])
 
     return start(reports, lake, layout.GOLD_RECOVERIES, rematch, every)
 

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartage.functions.utc import hour_label
 from cartage.operators.frames import cached
-from cartage.operators.joins import null_safe_join
+from cartage.operators.joins import not_yet_in
 from cartage.plans import layout
 from cartage.sources.lake import Lake
 from cartage.sources.payloads import EVENT_COLUMNS, decode_events, unusable_records
@@ -36,9 +36,8 @@ def start_deduplication(records: DataFrame, lake: Lake, every: str | None = None
     table = lake.table(layout.SILVER_UNIQUE_EVENTS, hour_label("event_time")).create(reports.schema)
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            seen = table.read(table.partitions_of(batch))
-            table.append(null_safe_join(batch.distinct(), seen, EVENT_COLUMNS, "left_anti"), batch_id)
+        with cached(batch.distinct()) as arrived:
+            table.append(not_yet_in(arrived, table.read(table.partitions_of(arrived)), EVENT_COLUMNS), batch_id)
 
     return start(reports, lake, layout.SILVER_UNIQUE_EVENTS, append_unseen, every)
 

@@ -183,7 +183,9 @@ def baskets(random) -> list[list[int]]:
     return [*small, *small[:10], sorted(products)]
 
 
-def test_pair_counts_and_top_partners_are_exact(spark, baskets):
+@pytest.mark.parametrize("rectangle_cells", [1, 4, 1000])
+def test_pair_counts_and_top_partners_are_exact(spark, baskets, monkeypatch, rectangle_cells):
+    monkeypatch.setattr("cartage.operators.cooccurrence.RECTANGLE_CELLS", rectangle_cells)
     sets = frame(spark, "items array<bigint>", [(basket,) for basket in baskets])
     counts = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     frequent = sorted((item, -count, partner) for (item, partner), count in counts.items() if count >= 7)
