@@ -10,7 +10,7 @@ from cartage.functions.utc import HOUR, MINUTE, period_start, seconds_between
 from cartage.operators.sequences import Sequences
 from cartage.runtime import materialize
 from cartage.sources.payloads import RECORD_COLUMNS, load_events
-from cartage.sources.tables import read_table
+from cartage.sources.tables import scan_table
 
 # An offset occurs once in its shard, so a segment holds at most 2^14 records.
 _OFFSET_BITS_PER_SEGMENT = 14
@@ -57,4 +57,4 @@ def event_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the offsets that were lost from the topic, which the live jobs pass over silently."""
-    return offset_gaps(read_table(spark, data_dir, "gps_mensajes"))
+    return offset_gaps(scan_table(spark, data_dir, "gps_mensajes"))

@@ -110,16 +110,24 @@ def tables(spark: SparkSession, options: Options) -> None:
 
 
 def unused(spark: SparkSession, options: Options) -> None:
-    """List the folders that a table no longer needs, for a retention job to remove."""
-    for folder in Lake(spark, options.lake_dir).table(options.table).unused_versions():
-        print(folder)
+    """List the folders that the lake's tables no longer need, for a retention job to remove."""
+    for table in Lake(spark, options.lake_dir).tables_in(*layout.LAYERS).values():
+        for folder in table.unused_versions():
+            print(folder)
+
+
+def sql(spark: SparkSession, options: Options) -> None:
+    """Query a lake in Spark SQL. The table gold/clientes is the view gold_clientes, and so on."""
+    for name, table in Lake(spark, options.lake_dir).tables_in(*layout.LAYERS).items():
+        table.read().createOrReplaceTempView(name.replace("/", "_"))
+    _show(options.statement, spark.sql(options.statement))
 
 
 def report(spark: SparkSession, options: Options) -> None:
     """Compute a report from the lake's stored tables, and store it as the table reports/NAME."""
     lake, compute = Lake(spark, options.lake_dir), catalog.REPORTS[options.name]
     rows = compute(*(lake.table(name).read() for name in catalog.REPORT_INPUTS[compute]))
-    _show(options.name, lake.table(f"reports/{options.name}").replace(rows))
+    _show(options.name, lake.table(f"{layout.REPORTS}/{options.name}").replace(rows))
 
 
 def run(spark: SparkSession, options: Options) -> None:
@@ -129,7 +137,7 @@ def run(spark: SparkSession, options: Options) -> None:
     taken = {name: folder for name, folder in folders.items() if name in inspect.signature(job).parameters}
     rows = job(spark, options.data_dir, **taken)
     if options.lake_dir:
-        rows = Lake(spark, options.lake_dir).table(f"results/{options.name}").replace(rows)
+        rows = Lake(spark, options.lake_dir).table(f"{layout.RESULTS}/{options.name}").replace(rows)
     _show(options.name, rows)
 
 
@@ -169,7 +177,8 @@ def parse(arguments: Sequence[str] | None) -> Options:
     _with_pace(_with_topic(add(follow, "lake_dir", table=list(catalog.LIVE_TABLES))))
     add(compact, "lake_dir")
     add(tables, "lake_dir")
-    add(unused, "lake_dir", "table")
+    add(unused, "lake_dir")
+    add(sql, "lake_dir", "statement")
     add(report, "lake_dir", name=list(catalog.REPORTS))
     running = add(run, "data_dir", name=list(catalog.JOBS))
     running.add_argument("--lake", dest="lake_dir", help="where tables are kept; without it, none outlives the run")

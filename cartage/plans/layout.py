@@ -1,5 +1,10 @@
 """The names of the lake's tables. Dashboards and other jobs depend on them."""
 
+# Results of the command line's reports and jobs, and all top folders that hold tables.
+REPORTS = "reports"
+RESULTS = "results"
+LAYERS = ("bronze", "silver", "gold", "quarantine", REPORTS, RESULTS)
+
 BRONZE_SALES = "bronze/ventas"
 BRONZE_CUSTOMERS = "bronze/clientes"
 BRONZE_TELEMETRY = "bronze/gps_camiones"

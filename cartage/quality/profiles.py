@@ -11,7 +11,7 @@ from cartage.plans.silver import typed_reading_columns, typed_sale_columns
 from cartage.quality.sources import check_sources
 from cartage.runtime import materialize
 from cartage.sources.deliveries import parse_sales_lines
-from cartage.sources.tables import read_table
+from cartage.sources.tables import read_table, scan_table
 
 # The columns by which marts and reports group.
 _CODE_COLUMNS = {
@@ -102,7 +102,7 @@ def lost_values(raw: DataFrame, typed: dict[str, Column]) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the three sources: nulls, empty text, distinct, longest and commonest values."""
-    return check_sources(spark, data_dir, lambda raw, _name: column_profile(raw))
+    return check_sources(spark, lambda name: column_profile(read_table(spark, data_dir, name)))
 
 
 def sales_csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,13 +112,14 @@ def sales_csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def code_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the misspelt codes that split a channel, city or zone into several rows of the marts."""
-    return check_sources(spark, data_dir, lambda raw, name: spelling_variants(raw, _CODE_COLUMNS[name]))
+    return check_sources(spark, lambda name: spelling_variants(scan_table(spark, data_dir, name), _CODE_COLUMNS[name]))
 
 
 def conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw numbers and times that silver cannot read, by their shape, to tell senders what to fix."""
 
-    def losses(raw: DataFrame, name: str) -> DataFrame:
+    def losses(name: str) -> DataFrame:
+        raw = read_table(spark, data_dir, name)
         return lost_values(raw, typed_sale_columns(raw) if name == "ventas" else typed_reading_columns())
 
-    return check_sources(spark, data_dir, losses, ["ventas", "gps_camiones"])
+    return check_sources(spark, losses, ["ventas", "gps_camiones"])

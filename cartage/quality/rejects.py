@@ -12,7 +12,7 @@ from cartage.plans.silver import typed_reading_columns, typed_sale_columns
 from cartage.quality.sources import check_sources
 from cartage.runtime import materialize
 from cartage.sources.lake import Lake
-from cartage.sources.tables import read_table
+from cartage.sources.tables import scan_table
 
 
 @dataclass(frozen=True)
@@ -97,26 +97,31 @@ def key_conflicts(raw: DataFrame) -> DataFrame:
 
 def sales_rejects(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Quarantine the raw sales that cleaning drops, and return their number by sale and reason."""
-    raw = read_table(spark, data_dir, "ventas")
+    raw = scan_table(spark, data_dir, "ventas")
     stored = Lake(spark, lake_dir).table(layout.QUARANTINE_SALES).replace(rejected_rows(raw, Cleaning.of_sales(raw)))
     return stored.groupBy("id_venta", "reason").agg(F.sum("n_rows").alias("n_rows"))
 
 
 def telemetry_rejects(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Quarantine the raw truck readings that cleaning drops, and return them with the reason."""
-    raw = read_table(spark, data_dir, "gps_camiones")
+    raw = scan_table(spark, data_dir, "gps_camiones")
     rejects = rejected_rows(raw, Cleaning.of_readings(raw))
     return Lake(spark, lake_dir).table(layout.QUARANTINE_READINGS).replace(rejects)
 
 
 def cleaning_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw row between bronze and silver, for each of the three sources."""
-    return check_sources(spark, data_dir, lambda raw, name: reconcile(raw, _CLEANINGS[name](raw)))
+
+    def account(name: str) -> DataFrame:
+        raw = scan_table(spark, data_dir, name)
+        return reconcile(raw, _CLEANINGS[name](raw))
+
+    return check_sources(spark, account)
 
 
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys of the three sources whose repeated rows disagree, so that their owners can settle them."""
-    return check_sources(spark, data_dir, lambda raw, _name: key_conflicts(raw))
+    return check_sources(spark, lambda name: key_conflicts(scan_table(spark, data_dir, name)))
 
 
 def _versions_of_keys(raw: DataFrame, is_wanted: Column) -> DataFrame:

@@ -8,17 +8,14 @@ from pyspark.sql import functions as F
 
 from cartage.operators.frames import union_all
 from cartage.runtime import run_together
-from cartage.sources.tables import read_table
 
 SOURCES = ("ventas", "clientes", "gps_camiones")
 
 
-def check_sources(
-    spark: SparkSession, data_dir: str, check: Callable[[DataFrame, str], DataFrame], names: Iterable[str] = SOURCES
-) -> DataFrame:
-    """The findings of ``check``, which gets each table and its name, as one frame led by ``source_table``."""
+def check_sources(spark: SparkSession, check: Callable[[str], DataFrame], names: Iterable[str] = SOURCES) -> DataFrame:
+    """The findings of ``check`` for each table name, as one frame led by ``source_table``."""
 
     def findings(name: str) -> DataFrame:
-        return check(read_table(spark, data_dir, name), name).select(F.lit(name).alias("source_table"), "*")
+        return check(name).select(F.lit(name).alias("source_table"), "*")
 
     return union_all(run_together(spark, *(partial(findings, name) for name in names)))

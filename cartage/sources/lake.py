@@ -191,6 +191,12 @@ class Lake:
         """The table of that name, which need not exist yet."""
         return Table(self.spark, f"{self.root}/{name}", partition, gather)
 
+    def tables_in(self, *layers: str) -> dict[str, Table]:
+        """The tables that exist in some top folders of the lake, by name."""
+        storage = Storage(self.spark)
+        names = (f"{layer}/{name}" for layer in layers for name in sorted(storage.names(f"{self.root}/{layer}")))
+        return {name: table for name in names if (table := self.table(name)).exists()}
+
     def progress_folder(self, name: str) -> str:
         """Where the stream that feeds a table saves its progress. The two belong together, so it lies in the lake."""
         return f"{self.root}/checkpoints/{name}"

@@ -10,15 +10,15 @@ _FEW_SPLITS_BYTES = range(512 * 2**10, 16 * 2**20)
 _BYTES_PER_TASK = 64 * 2**10
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table under its declared schema. Timestamps stored without a zone are taken as UTC."""
-    rows = _scan(spark, data_dir, name)
-    return _on_all_cores(rows, estimated_bytes(rows))
+    return spark.read.schema(RAW_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def count_rows(spark: SparkSession, data_dir: str, name: str) -> int:
-    """The number of rows of a raw table."""
-    return _scan(spark, data_dir, name).count()
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``scan_table``, for jobs that parse every row and should use all cores even on a small table."""
+    rows = scan_table(spark, data_dir, name)
+    return _on_all_cores(rows, estimated_bytes(rows))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 64 * 2**30) -> DataFrame:
@@ -26,11 +26,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     # The file source insists on a folder unless it is given a pattern; this one matches a single file too.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     rows = spark.readStream.schema(RAW_TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
-    return _on_all_cores(rows, estimated_bytes(_scan(spark, data_dir, name)))
-
-
-def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(RAW_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _on_all_cores(rows, estimated_bytes(scan_table(spark, data_dir, name)))
 
 
 def _on_all_cores(rows: DataFrame, size: int) -> DataFrame:

@@ -25,9 +25,9 @@ _STATES = ["ACTIVO", "ACTIVO", "ACTIVO", "RETRASADO", "RETRASADO"]
 _BROKEN_JSON = ["", "  ", "null", "[]", "7", '"text"', "plain", "{", "{}", '{"id_cliente": 3', '[{"id_cliente": 3}]']
 
 
-def awkward_tables() -> dict[str, list[tuple]]:
-    """The rows of all raw tables. They are the same on every call."""
-    random = Random(7)
+def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
+    """The rows of all raw tables. The same seed gives the same rows."""
+    random = Random(seed)
     return {
         "ventas": _with_repeats(random, [_sale(random) for _ in range(900)]),
         "clientes": _with_repeats(random, [_customer(random) for _ in range(40)]),
