@@ -19,11 +19,13 @@ _SALES_HEADER = ",".join(schemas.SALES.names)
 _MOST_CSV_FIELDS = 20_000
 _ELEVEN_CLOSED_FIELDS = r'\A(?:(?:"[^"]*+")*+[^,]*+,){11}'
 
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _END_MARK = "fin_de_documento"
 # What XML allows outside the root element: white space, comments and processing instructions.
 _MISC = r"(?>\s+|<!--.*?-->|<\?.*?\?>)*+"
 _LAST_END_TAG = rf"(?s)(</[^<>]++>{_MISC})\z"
 _ONLY_AN_EMPTY_ROOT = rf"(?s)\A{_MISC}<[^<>]+/>{_MISC}\z"
+_CDATA_OR_CAPITAL_IN_TAG = r"(?s)<(?:(!\[CDATA\[.*?\]\]>)|(/?[a-z_]*+)([A-Z]))"
 
 
 def parse_sales_lines(lines: DataFrame) -> DataFrame:
@@ -71,9 +73,6 @@ def parse_telemetry_documents(documents: DataFrame) -> DataFrame:
     """One row per document, with its ``readings`` as an array.
 
     A document that is not well-formed is ``malformed``: it has no readings and keeps its ``raw_text``.
-
-    Spark's parser stops at the end of the root element and would overlook whatever follows, even a second
-    document. So a mark is put before the last end tag, and must turn up as a child of the root.
     """
     text = F.col("contenido")
     schema = StructType(
@@ -84,8 +83,8 @@ def parse_telemetry_documents(documents: DataFrame) -> DataFrame:
         ]
     )
     options = {"columnNameOfCorruptRecord": _CORRUPT, "ignoreSurroundingSpaces": "false", "excludeAttribute": "true"}
-    unprefixed = F.ltrim(text, F.lit("\uFEFF"))
-    marked = F.regexp_replace(unprefixed, _LAST_END_TAG, f"<{_END_MARK}>1</{_END_MARK}>$1")
+    unprefixed = F.regexp_replace(text, _BYTE_ORDER_MARK, "")
+    marked = _with_end_mark(_with_capitals_unknown(unprefixed))
     root = F.col("root")
     well_formed = root[_CORRUPT].isNull() & (root[_END_MARK].isNotNull() | unprefixed.rlike(_ONLY_AN_EMPTY_ROOT))
     return with_computed_once(documents, "root", F.from_xml(marked, schema, options)).select(
@@ -97,6 +96,19 @@ def parse_telemetry_documents(documents: DataFrame) -> DataFrame:
     )
 
 
+def _with_end_mark(document: Column) -> Column:
+    """Put a mark before the last end tag; it must turn up as a child of the root.
+
+    Spark's parser stops at the end of the root element and would overlook whatever follows, even a second document.
+    """
+    return F.regexp_replace(document, _LAST_END_TAG, f"<{_END_MARK}>1</{_END_MARK}>$1")
+
+
+def _with_capitals_unknown(document: Column) -> Column:
+    """Double the first capital of every tag that has one. Unlike XML, Spark would take ``<Zona>`` for ``<zona>``."""
+    return F.regexp_replace(document, _CDATA_OR_CAPITAL_IN_TAG, "<$1$2$3$3")
+
+
 def readings_of(parsed_documents: DataFrame) -> DataFrame:
     """One row per reading of the well-formed documents, with the eight telemetry fields as text."""
     readings = parsed_documents.select("id_archivo", "recibido_en", F.inline("readings"))

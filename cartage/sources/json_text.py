@@ -7,7 +7,6 @@ from pyspark.sql.types import ArrayType, StructType
 from cartage.operators.frames import with_computed_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_WHITESPACE = " \t\r\n"
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
@@ -19,7 +18,7 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructTyp
     closing brace would go unnoticed. As the first of two elements of an array, it fails in both cases.
     """
     elements = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(schema), _STRICT)
-    # Trimming costs nearly as much as parsing, and is seldom needed.
-    is_closed = text.endswith("}") | F.rtrim(text, F.lit(_WHITESPACE)).endswith("}")
+    # The first test spares nearly all rows the costlier second one.
+    is_closed = text.endswith("}") | text.rlike(r"\}\s*\z")
     is_one_object = (F.size(name) == 2) & is_closed
     return with_computed_once(rows, name, elements).withColumn(name, F.when(is_one_object, F.col(name)[0]))

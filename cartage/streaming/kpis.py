@@ -86,7 +86,8 @@ def start_snapshots(
         return snapshot.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "procesado_en": F.current_timestamp()})
 
     figures = fleet_kpis(decode_events(records))
-    history = lake.table(layout.GOLD_KPI_HISTORY, F.col("batch_id").cast("string")).create(stamped(figures, 0).schema)
+    history = lake.table(layout.GOLD_KPI_HISTORY, F.col("batch_id").cast("string"), gather=False)
+    history.create(stamped(figures, 0).schema)
 
     def publish(snapshot: DataFrame, batch_id: int) -> None:
         history.replace_partitions(stamped(snapshot, batch_id), [str(batch_id)], batch_id)

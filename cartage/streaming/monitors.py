@@ -109,5 +109,5 @@ def live_speed_vs_history(spark: SparkSession, data_dir: str, lake_dir: str | No
 
 
 def _keep_windows_current(windows: DataFrame, lake: Lake, name: str, every: str | None) -> StreamingQuery:
-    table = lake.table(name, hour_label("inicio_ventana")).create(windows.schema)
+    table = lake.table(name, hour_label("inicio_ventana"), gather=False).create(windows.schema)
     return start(windows, lake, name, upsert_into(table, WINDOW_KEYS), every, "update", tasks_for_windows(lake.spark))

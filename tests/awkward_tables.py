@@ -18,7 +18,7 @@ _LARGE_ID = 5_000_000_000
 _ODD_NUMBERS = [None, "", "N/D", "12,5", "10%", " 3 ", "1.5", "-2.7", "+4", "-0.0", "1e3", ".5", "5.", "NaN", "7\n"]
 _ODD_DATES = [None, "", "31/12/2025", "2026-02-30", " 2026-01-02 ", "1970-01-01", "2026-01-02T10:00", "2026-1-2"]
 _ODD_TIMES = [None, "", "2026-06-30 20", "2026-06-30T21:00:00", " 2026-06-30 22:00:00 ", "2026-06-31 00:00:00"]
-_ODD_TEXT = ['a,"b"\\', "two\nlines", "A&B<C", "Petén", "Petén", "\U0001f69a", "￮"]
+_ODD_TEXT = ['a,"b"\\', "two\nlines", "A&B<C", "Petén", "Pete\u0301n", "\U0001f69a", "\uffee"]
 _ODD_CODES = [None, "", " web ", "Web", *_ODD_TEXT]
 _DAYS = ["2025-11-30", "2025-12-31", "2026-01-01", "2026-01-07", "2026-01-08", "2026-01-30", "2026-03-01", "2026-06-30"]
 _STATES = ["ACTIVO", "ACTIVO", "ACTIVO", "RETRASADO", "RETRASADO"]

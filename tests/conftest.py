@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from cartage.runtime import build_session
+from cartage.runtime import build_session, discard_scratch
 from cartage.schemas import RAW_TABLES
 from cartage.sources.lake import Lake
 from tests.awkward_tables import awkward_tables
@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
         "spark.master": "local[*]",
         "spark.driver.memory": "8g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -29,7 +28,8 @@ def spark(tmp_path_factory):
     }
     session = build_session(settings)
     session.sparkContext.setLogLevel("OFF")
-    return session
+    yield session
+    discard_scratch(session)
 
 
 @pytest.fixture

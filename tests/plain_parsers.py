@@ -6,16 +6,23 @@ from cartage import schemas
 from tests.support import fetch, raw_table
 
 
+def parse_document(text: str) -> list[dict] | None:
+    """The known tags of every reading; nothing at all if the document is not well-formed."""
+    try:
+        elements = ElementTree.fromstring(text).findall(schemas.XML_ROW_TAG)
+    except ElementTree.ParseError:
+        return None
+    return [{tag: element.findtext(tag) for tag in schemas.TELEMETRY_TAGS.names} for element in elements]
+
+
 def parse_documents(data_dir: str) -> tuple[list[dict], list[dict]]:
     """The readings of a data folder's well-formed documents, and the other documents."""
-    tags = dict(zip(schemas.TELEMETRY.names, schemas.TELEMETRY_TAGS.names, strict=True))
     readings, broken = [], []
     for document in fetch(raw_table(data_dir, "gps_xml")):
         text = document.pop("contenido")
-        try:
-            elements = ElementTree.fromstring(text).findall(schemas.XML_ROW_TAG)
-        except ElementTree.ParseError:
+        parsed = parse_document(text)
+        if parsed is None:
             broken.append(document | {"raw_text": text})
         else:
-            readings += [document | {name: element.findtext(tags[name]) for name in tags} for element in elements]
+            readings += [document | dict(zip(schemas.TELEMETRY.names, tags.values(), strict=True)) for tags in parsed]
     return readings, broken

@@ -1,33 +1,47 @@
 """Scratch space lies in the cluster's shared folder, and only what a run made there is removed."""
 
 import threading
-from pathlib import Path
+import uuid
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
 from cartage.runtime import discard_scratch, materialize, run_together, shared_folder
-from tests.support import files_in
+from cartage.sources.storage import Storage
+
+
+def session_without_shared_folder(master: str) -> Mock:
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = master
+    return session
 
 
 def test_steps_are_stored_in_the_shared_folder_and_discarded_alone(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    foreign = shared / "of-another-job"
-    foreign.write_text("keep")
+    storage, shared = Storage(spark), shared_folder(spark)
+    foreign = f"{shared}/of-another-job-{uuid.uuid4().hex}"
+    storage.write_file(foreign, "keep")
     step = materialize(spark.range(5))
     assert step.count() == 5
-    assert all(file.startswith(shared.as_uri()) for file in step.inputFiles())
+    assert all(urlparse(file).path.startswith(urlparse(shared).path) for file in step.inputFiles())
     discard_scratch(spark)
-    assert list(files_in(shared)) == [foreign]
+    assert not any(map(storage.exists, step.inputFiles()))
+    assert storage.read_text(foreign) == "keep"
+    storage.discard(foreign)
+
+
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    session = session_without_shared_folder("local[2]")
+    shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with(str(next(tmp_path.iterdir())))
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://localhost:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
-    session = Mock()
-    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
-    session.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session)
+        shared_folder(session_without_shared_folder(master))
 
 
 def test_steps_run_side_by_side_and_their_failures_surface(spark):

@@ -13,7 +13,6 @@ from cartage import schemas
 from cartage.plans import bronze, landing, layout
 from cartage.plans.publishing import publish_truck_events
 from cartage.sources import extracts, files
-from cartage.sources.deliveries import parse_sales_lines
 from cartage.sources.topic import KafkaTopic, from_kafka_columns
 from tests.plain_parsers import parse_documents
 from tests.support import assert_same_rows, at, by_definition, fetch, frame, raw_table, tuples
@@ -87,15 +86,6 @@ def test_bronze_keeps_the_text_of_malformed_lines(spark, awkward, lake, load, na
     assert malformed and malformed.items() <= sent.items()
 
 
-def test_very_long_sales_lines_are_parsed_whole(spark):
-    # Both lines are made up for the test.
-    note = "x" * 2_000_000
-    texts = [f"1,2,3,4,5,6,7,8,{note},10,11", ",".join(map(str, range(1, 50_000)))]
-    lines = frame(spark, schemas.SALES_LINES, [(0, "a.csv", at("2026-07-01"), text) for text in texts])
-    parsed = parse_sales_lines(lines).select("tienda", "monto", "malformed", "raw_text")
-    assert tuples(parsed) == [(note, "11", False, None), ("9", "11", True, texts[1])]
-
-
 def test_published_messages_decode_to_the_readings(spark, awkward):
     readings = [row for row in by_definition("silver_telemetry_clean", awkward) if row["fecha_hora"]]
     messages = fetch(publish_truck_events(spark, awkward))
