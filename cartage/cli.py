@@ -11,8 +11,8 @@ from cartage import catalog
 from cartage.plans import generation, layout
 from cartage.plans.inspection import inspect_lake
 from cartage.plans.lakehouse import run_batch
+from cartage.plans.nightly import apply_deliveries
 from cartage.plans.publishing import publish_readings
-from cartage.plans.refresh import apply_deliveries
 from cartage.runtime import build_session, discard_scratch, run_together
 from cartage.sources import files
 from cartage.sources.lake import Lake
@@ -67,8 +67,8 @@ def batch(spark: SparkSession, options: Options) -> None:
 
 
 def merge(spark: SparkSession, options: Options) -> None:
-    """Merge the delivered sales, customers and readings of a data folder into the lake."""
-    apply_deliveries(Lake(spark, options.lake_dir), options.data_dir)
+    """Merge the delivered sales, customers and readings of a data folder, and update marts and extracts."""
+    apply_deliveries(options.data_dir, Lake(spark, options.lake_dir), options.export_dir)
 
 
 def publish(spark: SparkSession, options: Options) -> None:
@@ -169,7 +169,7 @@ def parse(arguments: Sequence[str] | None) -> Options:
         generating.add_argument(name, type=int, default=size, metavar="N", help="rows to write (default %(default)s)")
     batching = add(batch, "raw_dir", "lake_dir", "export_dir")
     batching.add_argument("--split-csv", action="store_true", help="split large CSV files; no value may span lines")
-    add(merge, "data_dir", "lake_dir")
+    add(merge, "data_dir", "lake_dir", "export_dir")
     origin = _with_seed(_with_topic(add(publish))).add_mutually_exclusive_group(required=True)
     origin.add_argument("--lake", dest="lake_dir", help="replay the silver telemetry of this lake")
     origin.add_argument("--invent", type=int, metavar="N", help="invent this many reports")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartage.analytics.customers import recency_frequency_spend
-from cartage.models.classifier import clipped
+from cartage.functions.bounds import clipped
 from cartage.models.evaluation import model_table
 from cartage.operators.frames import cached
 from cartage.plans.silver import silver_sales_clean

@@ -4,9 +4,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartage.functions.bounds import clipped
 from cartage.functions.fleet import DELAYED
 from cartage.functions.utc import hour_of_day, utc_date
-from cartage.models.classifier import clipped, fit_risk, with_risk
+from cartage.models.classifier import fit_risk, with_risk
 from cartage.models.evaluation import last_training_day, model_table, risk_quality, save_model
 from cartage.plans.silver import load_readings
 from cartage.runtime import materialize, run_together

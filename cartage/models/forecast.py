@@ -8,8 +8,8 @@ weeks count most. Both are plain aggregates, so the fit needs no iterations and
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartage.functions.bounds import clipped
 from cartage.functions.exact import total
-from cartage.models.classifier import clipped
 from cartage.models.evaluation import last_training_day, model_table
 from cartage.plans.silver import silver_sales_clean
 from cartage.runtime import materialize

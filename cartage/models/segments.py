@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartage.functions.bounds import clipped
 from cartage.functions.retail import CHANNELS, SEGMENTS
-from cartage.models.classifier import clipped, fit_classifier
+from cartage.models.classifier import fit_classifier
 from cartage.models.evaluation import model_table
 from cartage.plans.silver import silver_customers_clean, silver_sales_clean
 from cartage.runtime import materialize

@@ -19,11 +19,17 @@ def extract_path(export_dir: str, mart: Mart) -> str:
     return f"{export_dir}/{mart.extract_name}/{mart.extract_name}.csv"
 
 
+def export_mart(lake: Lake, export_dir: str, mart: Mart) -> None:
+    """Replace a mart's extract. It is read from the stored table, so the two agree."""
+    write_extract(lake.table(mart.table).read(), mart.order(), extract_path(export_dir, mart))
+
+
 def publish_marts(lake: Lake, export_dir: str, marts: Mapping[Mart, DataFrame]) -> None:
-    """Replace each mart's table, then its extract. The extract is read from the table, so the two agree."""
+    """Replace each mart's table, then its extract."""
 
     def publish(mart: Mart) -> None:
-        write_extract(lake.table(mart.table).replace(marts[mart]), mart.order(), extract_path(export_dir, mart))
+        lake.table(mart.table).replace(marts[mart])
+        export_mart(lake, export_dir, mart)
 
     run_together(lake.spark, *(partial(publish, mart) for mart in marts))
 

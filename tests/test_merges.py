@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartage import schemas
+from cartage import cli, schemas
 from cartage.plans import gold, history, layout, merges, refresh
 from cartage.plans.silver import clean_sales, silver_customers_clean, silver_sales_clean
 from cartage.sources.lake import Table
@@ -106,10 +106,18 @@ def test_only_the_first_reading_with_an_unseen_id_is_added_and_only_once(spark,
     assert_same_rows(fetch(merges.append_new_readings(lake, read_table(spark, awkward, "gps_xml"))), expected)
 
 
-def test_the_nightly_job_takes_over_a_mart_that_was_written_whole(spark, lake, awkward):
+def test_the_nightly_job_takes_over_from_a_batch_run_and_leaves_marts_that_agree(spark, lake, awkward, tmp_path):
+    def column_total(table: str, column: str) -> int:
+        return sum(row[column] or 0 for row in fetch(lake.table(table).read()))
+
     gold.gold_monthly_channel_sales(spark, awkward, lake.root)
-    refresh.apply_deliveries(lake, awkward)
+    cli.merge(spark, cli.parse(["merge", awkward, lake.root, str(tmp_path / "export")]))
     mart = fetch(lake.table(layout.GOLD_MONTHLY_SALES).read())
     assert_same_rows(mart, by_definition("gold_monthly_incremental", awkward), ignoring=["changed"])
     assert_same_rows(fetch(merges.current_customers(lake)), by_definition("customer_upsert", awkward))
-    assert lake.table(layout.SILVER_TELEMETRY).read().dropna(subset="id_archivo").count() > 0
+    assert column_total(layout.SILVER_TELEMETRY, "id_archivo") > 0
+
+    sales = by_definition("sales_upsert", awkward)
+    assert column_total(layout.GOLD_CUSTOMERS, "cantidad_compras") == len(sales)
+    assert column_total(layout.GOLD_PRODUCTS, "unidades_vendidas") == sum(sale["cantidad"] or 0 for sale in sales)
+    assert len(list(tmp_path.glob("export/*/*.csv"))) == 4

@@ -4,6 +4,7 @@ import csv
 import json
 from collections import Counter
 from pathlib import Path
+from random import Random
 from xml.etree import ElementTree
 
 import pytest
@@ -35,6 +36,26 @@ def test_raw_tables_survive_their_files_and_a_second_write_replaces_the_first(
         assert_same_rows(fetch(land(spark, data_dir, str(tmp_path))), expected)
 
 
+@pytest.mark.parametrize(
+    ("write", "read", "schema"),
+    [
+        (files.write_sales_csv, files.read_sales_csv, schemas.SALES),
+        (files.write_customers_json, files.read_customers_json, schemas.CUSTOMERS),
+        (files.write_telemetry_xml, files.read_telemetry_xml, schemas.TELEMETRY),
+    ],
+)
+def test_random_text_full_of_markup_survives_the_files(spark, tmp_path, write, read, schema):
+    random = Random(5)
+    pieces = [*' ,;"\'\\#&<>\n\r\ta\x85\u2028\ufeff\U0001f69a', "]]>", "<!--", "</evento>", "&amp;", "null"]
+
+    def value(kind: str):
+        return "".join(random.choices(pieces, k=random.randint(1, 4))) if kind == "string" else random.randrange(9)
+
+    rows = [tuple(value(field.dataType.typeName()) for field in schema) for _ in range(2000)]
+    write(frame(spark, schema, rows), str(tmp_path))
+    assert Counter(tuples(read(spark, str(tmp_path)))) == Counter(rows)
+
+
 def test_other_tools_can_read_the_files(spark, tmp_path):
     sales = [(1, 2, 3, *[' "a", \\\n'] * 8), (None,) * 11]
     folder = files.write_sales_csv(frame(spark, schemas.SALES, sales).coalesce(1), f"{tmp_path}/csv")
