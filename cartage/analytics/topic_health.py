@@ -51,7 +51,7 @@ def offset_gaps(records: DataFrame) -> DataFrame:
 
 
 def event_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late events arrive, to judge what the live job's one-minute allowance would drop."""
+    """Measure how late events arrive, to see what the live job's one-minute allowance would drop."""
     return lateness_by_hour(load_events(spark, data_dir))
 
 

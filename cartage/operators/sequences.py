@@ -16,6 +16,8 @@ from cartage.runtime import materialize
 
 _KEY = "_sequence"
 _SEGMENT = "_segment"
+# A segment that is cut evenly holds at most 2^16 rows. Many small ones spread better than one per task.
+ROW_BITS_PER_SEGMENT = 16
 # A segment of steps is this many times as long as their reach, so about 4% of the rows are shown twice.
 _REACHES_PER_SEGMENT = 24
 
@@ -40,13 +42,14 @@ class Sequences:
 
     @classmethod
     def cut_evenly(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
-        """Cut into segments of like size, whatever the distribution. Without keys, all rows are one sequence.
+        """Cut into segments of bounded size, whatever the distribution. Without keys, all rows are one sequence.
 
         Spark samples ``rows`` to place the cuts, so they should be cheap to scan. The outcome is stored
         at once, since another sample would cut elsewhere.
         """
-        ranged = rows.repartitionByRange(*keys, *order).withColumn(_SEGMENT, F.spark_partition_id())
-        return cls(materialize(ranged.withColumn(_KEY, _key(keys))), order)
+        # These ids rise along the sorted rows, and are consecutive within each task.
+        segment = F.shiftright(F.monotonically_increasing_id(), ROW_BITS_PER_SEGMENT)
+        return cls.cut_at(rows.orderBy(*keys, *order), keys, order, segment).stored()
 
     @classmethod
     def of_steps(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int) -> "Sequences":

@@ -29,7 +29,7 @@ def refresh_monthly_mart(lake: Lake, lines: DataFrame) -> DataFrame:
     """Merge delivered sales lines, rewrite the months of the mart that they touch, and return the mart.
 
     The mart is stored before the sales. If the job stops in between, the lines are still news to the next
-    run, which works out the same months again; the other way round they would be left stale.
+    run, which works out the same months again; in the opposite order they would be left stale.
     """
     mart = monthly_mart_table(lake)
     if not mart.exists() or WHOLE in mart.partitions():

@@ -87,5 +87,10 @@ def _write_version(spark: SparkSession, writer: DataFrameWriter, folder: str) ->
 
 
 def _current_files(spark: SparkSession, path: str) -> str:
-    version = Storage(spark).newest_version(path, "_SUCCESS")
-    return f"{path}/{version}" if version else path
+    storage = Storage(spark)
+    version = storage.newest_version(path, "_SUCCESS")
+    if version:
+        return f"{path}/{version}"
+    if 0 < len(storage.versions(path)) == len(storage.names(path)):
+        raise FileNotFoundError(f"No write to {path} was ever finished.")
+    return path

@@ -129,7 +129,9 @@ class Table:
         batch_id: int | None = None,
         is_append: bool = False,
     ) -> _Contents:
-        if batch_id is not None and batch_id <= before.last_batch:
+        if batch_id is not None and batch_id < before.last_batch:
+            raise RuntimeError(f"{self.path} has later batches than {batch_id}; its stream has lost its progress.")
+        if batch_id == before.last_batch:
             # A stateful stream saves its state only as its batch is computed, so that must still happen.
             rows.write.format("noop").mode("append").save()
             return before

@@ -58,11 +58,18 @@ def test_files_that_were_written_but_never_marked_are_ignored(table, rows):
 
 
 def test_a_batch_that_comes_twice_is_stored_once(table, rows):
-    for batch_id in [0, 0, 1, 1, 0]:
+    for batch_id in [0, 0, 1, 1]:
         table.append(rows(("may", batch_id, 10)), batch_id)
     assert stored(table) == [("may", 0, 10), ("may", 1, 10)]
 
 
+def test_a_stream_that_begins_again_from_its_first_batch_is_refused(table, rows):
+    table.append(rows(("may", 1, 10)), batch_id=5)
+    with pytest.raises(RuntimeError, match="lost its progress"):
+        table.append(rows(("may", 2, 20)), batch_id=0)
+    assert stored(table) == [("may", 1, 10)]
+
+
 def test_an_upsert_rewrites_only_the_partitions_of_its_rows(table, rows):
     table.replace(rows(("may", 1, 10), ("june", None, 20), ("june", 3, 30)))
     may, files = table.read(["may"]).inputFiles(), files_in(table.path)

@@ -54,7 +54,8 @@ def test_the_row_kept_per_key_does_not_depend_on_partitions(spark, rows, partiti
 
 
 @pytest.mark.parametrize("segment_length", [1, 50, None])
-def test_neighbours_and_running_totals_cross_segments(spark, rows, segment_length):
+def test_neighbours_and_running_totals_cross_segments(spark, rows, monkeypatch, segment_length):
+    monkeypatch.setattr("cartage.operators.sequences.ROW_BITS_PER_SEGMENT", 4)
     table = frame(spark, COLUMNS, rows)
     if segment_length:
         cut = Sequences.cut_at(table, ["key"], ["place"], F.floor(F.col("place") / segment_length))

@@ -77,6 +77,20 @@ def test_other_tools_can_read_the_files(spark, tmp_path):
     assert tuples(files.read_telemetry_xml(spark, folder)) == readings
 
 
+def test_an_unfinished_write_is_never_taken_for_the_source(spark, tmp_path):
+    def write(customer: int, finish: bool) -> None:
+        folder = files.write_customers_json(frame(spark, schemas.CUSTOMERS, [(customer, "a", "b", 1)]), str(tmp_path))
+        if not finish:
+            Path(folder, "_SUCCESS").unlink()
+
+    write(1, finish=False)
+    with pytest.raises(FileNotFoundError):
+        files.read_customers_json(spark, str(tmp_path))
+    write(2, finish=True)
+    write(3, finish=False)
+    assert tuples(files.read_customers_json(spark, str(tmp_path))) == [(2, "a", "b", 1)]
+
+
 def test_the_telemetry_source_may_be_one_document_or_missing(spark, tmp_path):
     path = tmp_path / files.TELEMETRY_SOURCE
     missing = files.read_telemetry_xml(spark, str(path))
