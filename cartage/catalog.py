@@ -22,7 +22,7 @@ from cartage.plans import (
 )
 from cartage.plans.layout import GOLD_MONTHLY_SALES, SILVER_EVENTS, SILVER_SALES, SILVER_TELEMETRY
 from cartage.quality import audits, profiles, rejects
-from cartage.streaming import delays, events, kpi_upkeep, kpis, monitors, store_sales
+from cartage.streaming import delays, events, kpi_upkeep, kpis, monitors, silences, store_sales
 
 # Jobs that take a session and a data folder of raw tables, by subject.
 JOBS_BY_SUBJECT: dict[str, list[Callable[..., DataFrame]]] = {
@@ -90,6 +90,7 @@ JOBS_BY_SUBJECT: dict[str, list[Callable[..., DataFrame]]] = {
         monitors.live_speed_vs_history,
         delays.live_delay_episodes,
         delays.live_delay_recovery,
+        silences.live_truck_silences,
         store_sales.live_store_sales,
     ],
     "Sales and customers": [
@@ -176,6 +177,7 @@ LIVE_TABLES: dict[str, Callable[..., StreamingQuery]] = {
     "speed_comparison": monitors.start_speed_comparison,
     "episodes": delays.start_episodes,
     "recoveries": delays.start_recoveries,
+    "silences": silences.start_silences,
 }
 
 

@@ -39,6 +39,7 @@ GOLD_ALERT_RATE = "gold/tasa_de_alertas"
 GOLD_TRUCK_STATUS = "gold/estado_camiones"
 GOLD_SPEED_COMPARISON = "gold/velocidad_comparada"
 GOLD_RECOVERIES = "gold/recuperaciones"
+GOLD_SILENCES = "gold/silencios"
 
 QUARANTINE_SALES = "quarantine/ventas"
 QUARANTINE_READINGS = "quarantine/gps_camiones"
