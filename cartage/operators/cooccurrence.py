@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartage.operators.ranking import top_per_group
-from cartage.runtime import shuffle_partitions
+from cartage.runtime import cores, shuffle_partitions
 
 # Tasks then get the tile code with the job, whether or not the package is installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -54,7 +54,7 @@ def _count_by_tile(sets: DataFrame, n_items: int, min_count: int, per_item: int
             yield _wanted_pairs(column_items, row_items, counts.T, min_count, per_item)
         yield _wanted_pairs(row_items, column_items, counts, min_count, per_item)
 
-    tasks = shuffle_partitions(sets.sparkSession)
+    tasks = min(shuffle_partitions(sets.sparkSession), 2 * cores(sets.sparkSession))
     blocks = max(math.ceil(n_items / _BLOCK_ITEMS), math.isqrt(4 * tasks))
     # A few bytes of input can be much work here, so Spark must not merge these tasks by their size.
     tiles = _tile_inputs(sets, blocks).repartition(tasks, *_TILE).groupBy(_TILE)

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartage.runtime import setting
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
@@ -36,7 +38,9 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are computed again."""
-    rows.persist()
+    # Otherwise even a tiny result is kept, and later written, in as many pieces as there are shuffle partitions.
+    with setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -29,13 +29,14 @@ def frequent_itemsets(sets: DataFrame, n_items: int, min_count: int, max_size: i
     alike = sets.where(F.size("items") > 2).groupBy(F.col("items").alias("rest")).agg(F.count("*").alias("n_sets"))
     branches = _narrow(_fork(alike.withColumn("prefix", F.array().cast("array<bigint>"))), partners, _last_item(), 2)
     for size in range(3, max_size + 1):
+        # A frequent set has `size` subsets on the level below, and all of them are frequent.
+        if levels[-1].count() < size:
+            break
         if size > 3:
             branches = _narrow(branches, materialize(_continuations(levels[-1])), F.col("prefix"), 2)
         forked = _narrow(_fork(branches), partners, _last_item(), 1)
         branches = materialize(forked.groupBy("prefix", "rest").agg(F.sum("n_sets").alias("n_sets")))
         levels.append(materialize(_count_extensions(branches).where(F.col("n_sets") >= min_count)))
-        if levels[-1].isEmpty():
-            break
     return union_all(levels)
 
 

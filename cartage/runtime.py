@@ -1,9 +1,11 @@
 """What jobs need from the cluster: a session, shared scratch space and side-by-side execution."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -26,6 +28,7 @@ _SESSION_DEFAULTS = {
 
 # For each shared folder in use, the folder in it that holds everything this process has written there.
 _own_folders: dict[str, str] = {}
+_changing_a_setting = threading.Lock()
 
 
 def build_session(settings: Mapping[str, str] | None = None, name: str = "cartage") -> SparkSession:
@@ -33,6 +36,23 @@ def build_session(settings: Mapping[str, str] | None = None, name: str = "cartag
     return SparkSession.builder.appName(name).config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: int | bool) -> Iterator[None]:
+    """Change a setting for one short call that takes it in no other way, and put it back afterwards."""
+    with _changing_a_setting:
+        before = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)
+
+
+def cores(spark: SparkSession) -> int:
+    """The number of tasks that the cluster can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))

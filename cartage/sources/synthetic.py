@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cartage.functions.draws import Draws
 from cartage.functions.fleet import ACTIVE, DELAYED, MAINTENANCE
 from cartage.functions.retail import expected_amount
+from cartage.runtime import cores
 
 # The categories of the invented business, and how often each occurs.
 CHANNEL_SHARES = {"POS": 0.40, "WEB": 0.42, "APP": 0.162, "MARKETPLACE": 0.018}
@@ -92,7 +93,7 @@ def _truck_report(draws: Draws) -> dict[str, Column]:
 
 
 def _ids(spark: SparkSession, size: int, name: str) -> DataFrame:
-    tasks = max(spark.sparkContext.defaultParallelism, size // _ROWS_PER_TASK)
+    tasks = max(cores(spark), size // _ROWS_PER_TASK)
     return spark.range(1, size + 1, numPartitions=tasks).toDF(name)
 
 

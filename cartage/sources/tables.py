@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartage.operators.frames import estimated_bytes
+from cartage.runtime import cores
 from cartage.schemas import RAW_TABLES
 
 # Spark gives a table of this size only one to four tasks, although parsing its text keeps more cores busy.
@@ -36,5 +37,5 @@ def _on_all_cores(rows: DataFrame, size: int) -> DataFrame:
     """
     if size not in _FEW_SPLITS_BYTES:
         return rows
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
+    tasks = min(cores(rows.sparkSession), size // _BYTES_PER_TASK)
     return rows.repartition(tasks, rows.columns[0])

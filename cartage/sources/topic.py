@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartage.runtime import cores
+
 DEFAULT_TOPIC = "gpscamiones"
 
 
@@ -35,7 +37,7 @@ class KafkaTopic:
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records of the topic. A topic with few shards is still decoded on all cores."""
         reader = spark.readStream.format("kafka").options(**self.reader_options())
-        return from_kafka_columns(reader.option("minPartitions", spark.sparkContext.defaultParallelism).load())
+        return from_kafka_columns(reader.option("minPartitions", cores(spark)).load())
 
     def publish(self, messages: DataFrame) -> None:
         """Send each ``valor`` as a UTF-8 message without a key."""

@@ -13,7 +13,7 @@ from cartage.functions.fleet import is_alert
 from cartage.functions.utc import MINUTE, hour_label, hour_of_day, period_start
 from cartage.plans import layout
 from cartage.plans.silver import load_readings
-from cartage.runtime import materialize
+from cartage.runtime import cores, materialize
 from cartage.sources.lake import Lake
 from cartage.sources.payloads import decode_events
 from cartage.streaming.kpis import WINDOW_KEYS, with_window_bounds
@@ -70,8 +70,8 @@ def start_truck_status(records: DataFrame, lake: Lake, every: str | None = None)
     """Keep a table with the newest position and state of every truck."""
     status = truck_status(decode_events(records))
     table = lake.table(layout.GOLD_TRUCK_STATUS).create(status.schema)
-    cores = lake.spark.sparkContext.defaultParallelism
-    return start(status, lake, layout.GOLD_TRUCK_STATUS, upsert_into(table, ["id_camion"]), every, "update", cores)
+    handle = upsert_into(table, ["id_camion"])
+    return start(status, lake, layout.GOLD_TRUCK_STATUS, handle, every, "update", cores(lake.spark))
 
 
 def start_speed_comparison(

@@ -6,7 +6,6 @@ Its progress is saved in the lake, so starting it again resumes it.
 """
 
 import math
-import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartage.functions.utc import HOUR, period_number
 from cartage.operators.frames import cached
-from cartage.runtime import SHUFFLE_PARTITIONS, scratch_folder, shuffle_partitions
+from cartage.runtime import SHUFFLE_PARTITIONS, cores, scratch_folder, setting, shuffle_partitions
 from cartage.sources.lake import Lake, Table
 from cartage.sources.storage import Storage
 from cartage.sources.tables import stream_table
@@ -23,7 +22,6 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 _BLOCK = "block"
 _FEWEST_STATE_TASKS = 4
-_starting = threading.Lock()
 
 
 def start(
@@ -43,19 +41,14 @@ def start(
     spark = rows.sparkSession
     writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _starting:
-        usual = shuffle_partitions(spark)
-        # A stream copies the session's settings as it starts, and takes this one in no other way.
-        spark.conf.set(SHUFFLE_PARTITIONS, min(usual, state_tasks or usual))
-        try:
-            return writer.option("checkpointLocation", lake.progress_folder(name)).start()
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+    usual = shuffle_partitions(spark)
+    with setting(spark, SHUFFLE_PARTITIONS, min(usual, state_tasks or usual)):
+        return writer.option("checkpointLocation", lake.progress_folder(name)).start()
 
 
 def tasks_for_windows(spark: SparkSession) -> int:
     """How many tasks should hold one row per window and zone. Events reach them already summed, so a few will do."""
-    return max(_FEWEST_STATE_TASKS, math.isqrt(spark.sparkContext.defaultParallelism))
+    return max(_FEWEST_STATE_TASKS, math.isqrt(cores(spark)))
 
 
 def upsert_into(table: Table, keys: list[str]) -> BatchHandler:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartage.plans import layout
+from cartage.runtime import cores
 from cartage.sources.lake import Lake
 from cartage.sources.payloads import decode_events
 from cartage.sources.tables import read_table
@@ -36,8 +37,7 @@ def start_silences(records: DataFrame, lake: Lake, every: str | None = None) ->
     """Append a row whenever a truck has sent nothing for five minutes, and a late event is no longer expected."""
     spells = reporting_spells(decode_events(records).withWatermark("event_time", ALLOWED_LATENESS))
     table = lake.table(layout.GOLD_SILENCES).create(spells.schema)
-    cores = lake.spark.sparkContext.defaultParallelism
-    return start(spells, lake, layout.GOLD_SILENCES, table.append, every, "append", cores)
+    return start(spells, lake, layout.GOLD_SILENCES, table.append, every, "append", cores(lake.spark))
 
 
 def live_truck_silences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from cartage.operators.frames import cached
 from cartage.runtime import discard_scratch, materialize, run_together, shared_folder
 from cartage.sources.storage import Storage
 
@@ -44,6 +45,13 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
         shared_folder(session_without_shared_folder(master))
 
 
+def test_a_small_cached_result_is_not_split_over_all_shuffle_partitions(spark, configure):
+    configure("spark.sql.shuffle.partitions", "500")
+    with cached(spark.range(1000).selectExpr("id % 900 AS id").distinct()) as rows:
+        assert rows.count() == 900
+        assert len(materialize(rows).inputFiles()) < 10
+
+
 def test_steps_run_side_by_side_and_their_failures_surface(spark):
     both_started = threading.Barrier(2, timeout=30)
     assert sorted(run_together(spark, both_started.wait, both_started.wait)) == [0, 1]
