@@ -142,9 +142,9 @@ def _hits(text: Column, hash_set: Broadcast) -> Column:
             for place, width, items in _verified_hits(words, hash_set.value):
                 owner = words.owners(place)
                 _, hit_words, hit_bytes, item_ids = found[owner]
-                first, origin = place - words.firsts[owner], words.origins[owner]
+                first = place - words.firsts[owner]
                 hit_words.append((first, first + width))
-                hit_bytes.append((words.starts[place] - origin, words.ends[place + width - 1] - origin))
+                hit_bytes.append(words.byte_span(place, width))
                 item_ids |= items - {None}
             results.append(pa.array(found, arrow_type))
         return pa.chunked_array(results, arrow_type).combine_chunks()

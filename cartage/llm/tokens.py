@@ -32,6 +32,13 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
 
 
+def changes(values: np.ndarray) -> np.ndarray:
+    """Which values are the first of a run of equal ones."""
+    differs = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=differs[1:])
+    return differs
+
+
 def chunks(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive texts as UTF-8, with the place of the first. Null is taken as empty; no text is ever cut."""
     first, chunk, size = 0, [], 0
@@ -45,13 +52,12 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
         yield first, chunk
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Cut batches that are sorted by a numeric key anew, between keys. With each come the borders of its groups."""
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Cut rows that are sorted by a numeric key between keys, about every ``size`` rows, and tell the groups' borders."""
     rest = None
-    for batch in batches:
-        rows = batch if rest is None else pa.concat_batches([rest, batch])
-        keys = rows[key].to_numpy()
-        borders = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    for part in (batch.slice(first, size) for batch in batches for first in range(0, len(batch), size)):
+        rows = part if rest is None else pa.concat_batches([rest, part])
+        borders = np.flatnonzero(changes(rows[key].to_numpy()))
         if len(borders) > 1:
             yield rows.slice(0, borders[-1]), borders
         rest = rows.slice(borders[-1])
@@ -98,6 +104,11 @@ class Words(NamedTuple):
             hashes = hashes * GOLDEN + self.hashes[step:].take(places)
         return places, scrambled(hashes)
 
+    def byte_span(self, places: np.ndarray, width: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        """Where some runs of words start and end in their own texts."""
+        origins = self.origins[self.owners(places)]
+        return np.int32(self.starts[places] - origins), np.int32(self.ends[places + width - 1] - origins)
+
     def phrase(self, place: int, width: int) -> bytes:
         """Some consecutive words, joined by single spaces."""
         bounds = zip(self.starts[place : place + width].tolist(), self.ends[place : place + width].tolist(), strict=True)
