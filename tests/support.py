@@ -51,11 +51,10 @@ def tuples(result: DataFrame) -> list[tuple]:
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """Run a statement in DuckDB over the raw tables of a data folder."""
+    """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect(config={"threads": 2}) as connection:
-        for path in Path(data_dir).iterdir():
-            if path.stem in RAW_TABLES:
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
