@@ -1,13 +1,15 @@
 """Column expressions over texts, their words and spans of them."""
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Two kinds of word: runs between ASCII white space, and runs of lower-case letters, digits and non-ASCII characters.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
-ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+SPACED_WORD = r"\S+"
+# The separators are listed one by one, since Java tests such a list far faster than a union of ranges.
+ALPHANUMERIC_WORD = "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not re.match("[0-9a-z]", chr(code))) + "]+"
 
 # Ranges of bytes or words, counted from 0. ``end`` is the first one that is outside.
 SPANS = "array<struct<start: int, end: int>>"
