@@ -54,7 +54,7 @@ def frequent_bundles(sales: DataFrame, max_size: int = 5, one_in: int = 5000, mi
     baskets = Baskets.of(sales)
     n_baskets = baskets.sets.count()
     min_count = max(min_baskets, math.ceil(n_baskets / one_in))
-    return frequent_itemsets(baskets.sets, baskets.products.count(), min_count, max_size).select(
+    return frequent_itemsets(baskets.sets, min_count, max_size).select(
         F.col("items").alias("products"),
         F.size("items").alias("set_size"),
         F.col("n_sets").alias("n_baskets"),

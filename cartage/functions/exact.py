@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EXACT = "DECIMAL(37, 18)"
-# From here on a double holds nothing finer than cents.
-_CENTS_ONLY_FROM = "1e13"
+# Up to fifteen digits, a double that is nearest to some number of cents also prints as that number.
+_CENTS = "DECIMAL(15, 0)"
 
 
 def as_decimal(column: str) -> Column:
@@ -41,14 +41,14 @@ def rounded_mean(column: str) -> Column:
 
 
 def _decimal_sum(column: str) -> str:
-    """Nearly all values are whole cents. Those are added as whole numbers, which is exact for as long as the
-    result can show cents and much faster than decimal arithmetic; only the others take the slow way.
-    """
+    """Nearly all values are whole cents, which become decimals without the detour over their text."""
     cents = f"rint({column} * 100D)"
-    in_cents = f"({cents} / 100 = {column} OR abs(double({column})) >= {_CENTS_ONLY_FROM})"
-    coarse = f"try_cast(sum(if({in_cents}, {cents}, {column} * 0)) AS DECIMAL(21, 0)) * 0.01"
-    fine = f"coalesce(sum(if({in_cents}, NULL, try_cast({column} AS {_EXACT}))), 0)"
-    return f"(CAST({coarse} AS {_EXACT}) + CAST({fine} AS {_EXACT}))"
+    in_cents = f"({cents} / 100 = {column} AND abs({cents}) < 1e15)"
+    coarse = f"coalesce(sum(if({in_cents}, CAST(bigint({cents}) AS {_CENTS}), NULL)), 0) * 0.01"
+    fine = f"try_sum(if({in_cents}, NULL, try_cast({column} AS {_EXACT})))"
+    largest_fine = f"max(if({in_cents}, 0D, abs(double({column}))))"
+    fine_or_zero = f"CASE WHEN {largest_fine} = 0 THEN 0 WHEN {largest_fine} < 1e19 THEN {fine} END"
+    return f"(try_cast({coarse} AS {_EXACT}) + try_cast({fine_or_zero} AS {_EXACT}))"
 
 
 def _decimal_mean(column: str) -> str:

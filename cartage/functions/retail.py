@@ -1,5 +1,7 @@
 """The shops' business rules."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,10 +26,12 @@ def is_valid_sale() -> Column:
 def expected_amount() -> Column:
     """Quantity × price × (1 − discount) as a decimal, exact before it is rounded to cents, halves away from zero.
 
-    Prices and discounts count to ten decimals. The result is null for figures beyond any shop's: a gross
-    amount from 1e13, or a discount of a million percent.
+    Prices and discounts count to 18 decimals, which is all that a double has from a cent upwards. The result is null
+    for figures beyond any shop's: a gross amount from 1e13, or a discount of a million percent.
     """
-    price = F.col("precio_unitario").try_cast("decimal(23,10)")
-    gross = (F.col("cantidad").cast("decimal(10,0)") * price).try_cast("decimal(23,10)")
-    share_paid = (1 - F.col("descuento").try_cast("decimal(20,10)")).try_cast("decimal(14,10)")
-    return F.round(gross * share_paid, 2)
+    # Spark drops decimals from a long product, so the price is made a whole number first.
+    price = F.col("precio_unitario").try_cast("decimal(31,18)") * F.lit(Decimal(10**18))
+    gross = F.try_multiply(F.col("cantidad").cast("decimal(10,0)"), price.cast("decimal(31,0)"))
+    share_paid = (1 - F.col("descuento").try_cast("decimal(22,18)")).try_cast("decimal(22,18)")
+    amount = F.try_multiply(gross.try_cast("decimal(31,0)"), share_paid)
+    return (F.round(amount, -16) * F.lit(Decimal("1e-18"))).cast("decimal(21,2)")

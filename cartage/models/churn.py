@@ -15,9 +15,9 @@ from cartage.sources.lake import Lake
 
 MODEL = "churn"
 HORIZON_DAYS = 90
-# Habits are read from this many days, so that they mean the same in training as when scoring later.
-_MEMORY_DAYS = 180
-_INPUTS = ["silence", "standing", "visits_30d", "visits_90d", "visits_180d", "missed_visits"]
+_RECENT_DAYS = (30, 90, 180)
+# The whole history enters as rates, which mean the same in training as when scoring later, on a longer history.
+_INPUTS = ["silence", "visits_per_month", "missed_visits", *(f"visits_{days}d" for days in _RECENT_DAYS)]
 
 
 def visit_days(sales: DataFrame) -> DataFrame:
@@ -58,14 +58,13 @@ def customer_churn_model(spark: SparkSession, data_dir: str, lake_dir: str | Non
 def _habits(visits: DataFrame, day: Column) -> DataFrame:
     """The model's inputs from the visits up to ``day``, and ``churned`` from those after it."""
     age = F.when(F.col("fecha") <= day, F.datediff(day, "fecha"))
-    silence, standing = (F.least(extreme(age), F.lit(_MEMORY_DAYS)) for extreme in (F.min, F.max))
-    visits_per_day = F.count_if(age < _MEMORY_DAYS) / (standing - silence + 30)
+    silence, standing = F.min(age), F.max(age)
     habits = visits.groupBy("id_cliente").agg(
         F.count(age).alias("n_visits"),
         F.bool_and(age.isNotNull()).alias("churned"),
         F.log1p(silence).alias("silence"),
-        F.log1p(standing).alias("standing"),
-        *(F.log1p(F.count_if(age < days)).alias(f"visits_{days}d") for days in (30, 90, _MEMORY_DAYS)),
-        F.log1p(silence * visits_per_day).alias("missed_visits"),
+        F.log1p(30 * F.count(age) / (standing + 30)).alias("visits_per_month"),
+        F.log1p(silence * F.count(age) / (standing - silence + 30)).alias("missed_visits"),
+        *(F.log1p(F.count_if(age < days)).alias(f"visits_{days}d") for days in _RECENT_DAYS),
     )
     return habits.where(F.col("n_visits") > 0)

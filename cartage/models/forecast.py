@@ -18,8 +18,8 @@ from cartage.sources.lake import Lake
 MODEL = "store_forecast"
 HORIZON_DAYS = 28
 _WEEK = 7
-_HISTORY_DAYS = 26 * _WEEK
-_HALF_LIFE_WEEKS = 6
+# A week counts this much of the one after it, which halves its weight in six weeks.
+_FADING = 0.5 ** (1 / 6)
 # A store that has only just appeared is taken to have had this many empty days before.
 _DOUBT_DAYS = 2
 _MOST_DAILY_REVENUE = 1e15
@@ -33,21 +33,24 @@ def daily_revenue(sales: DataFrame) -> DataFrame:
 def forecast_stores(daily: DataFrame, today: Column, horizon: int = HORIZON_DAYS) -> DataFrame:
     """The ``forecast`` for each of the days after ``today``, for the stores that sold in as many days before."""
     age = F.datediff(today, "fecha")
-    fading = F.pow(0.5, F.floor(age / _WEEK) / _HALF_LIFE_WEEKS)
+    fading = F.pow(_FADING, F.floor(age / _WEEK))
     faded_revenue = F.sum(fading * clipped("revenue", 0, _MOST_DAILY_REVENUE)).alias("revenue")
-    history = daily.where(age.between(0, _HISTORY_DAYS - 1))
+    history = daily.where(age >= 0)
 
     by_weekday = dict(history.groupBy(F.weekday("fecha")).agg(faded_revenue).collect())
     whole_week = sum(by_weekday.values()) or 1.0
-    weekday_weight = F.lit([_WEEK * by_weekday.get(day, 0.0) / whole_week for day in range(_WEEK)])[F.weekday("fecha")]
+    weights = F.lit([_WEEK * by_weekday.get(day, 0.0) / whole_week for day in range(_WEEK)])
 
-    stores = history.groupBy("tienda").agg(faded_revenue, F.min("fecha").alias("opened"), F.min(age).alias("silence"))
-    open_days = stores.where(F.col("silence") < horizon).withColumn("fecha", _each_day(F.col("opened"), today))
-    levels = open_days.groupBy("tienda").agg(
-        (F.max("revenue") / (F.sum(fading * weekday_weight) + _DOUBT_DAYS)).alias("level")
-    )
-    ahead = levels.withColumn("fecha", _each_day(F.date_add(today, 1), F.date_add(today, horizon)))
-    return ahead.select("tienda", "fecha", (F.col("level") * weekday_weight).alias("forecast"))
+    # The weights of a whole week add up to seven, so a store's whole weeks are a geometric series.
+    weeks, odd_days = F.floor(F.col("days_open") / _WEEK), F.col("days_open") % _WEEK
+    backwards = F.array(*(weights[F.weekday(F.date_sub(today, days))] for days in range(_WEEK)))
+    first_week = F.aggregate(F.slice(backwards, 1, odd_days), F.lit(0.0), lambda so_far, weight: so_far + weight)
+    faded_days = _WEEK * (1 - F.pow(_FADING, weeks)) / (1 - _FADING) + F.pow(_FADING, weeks) * first_week
+
+    stores = history.groupBy("tienda").agg(faded_revenue, (F.max(age) + 1).alias("days_open"), F.min(age).alias("idle"))
+    levels = stores.where(F.col("idle") < horizon).withColumn("level", F.col("revenue") / (faded_days + _DOUBT_DAYS))
+    ahead = levels.withColumn("fecha", F.explode(F.sequence(F.date_add(today, 1), F.date_add(today, horizon))))
+    return ahead.select("tienda", "fecha", (F.col("level") * weights[F.weekday("fecha")]).alias("forecast"))
 
 
 def train_and_test(sales: DataFrame, lake: Lake) -> DataFrame:
@@ -75,7 +78,3 @@ def train_and_test(sales: DataFrame, lake: Lake) -> DataFrame:
 def store_sales_forecast(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Forecast every store's daily revenue for four weeks, and set it beside what the store really took."""
     return train_and_test(silver_sales_clean(spark, data_dir), Lake(spark, lake_dir))
-
-
-def _each_day(first: Column, last: Column) -> Column:
-    return F.explode(F.sequence(first, last))

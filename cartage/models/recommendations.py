@@ -4,11 +4,13 @@ This is item-to-item collaborative filtering (Deshpande and Karypis, 2004). The
 neighbours for every product, so the work per customer follows the customer's purchases and not the catalogue.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartage.models.evaluation import last_training_day, model_table
-from cartage.operators.cooccurrence import top_partners
+from cartage.operators.cooccurrence import strongest_partners
 from cartage.operators.frames import union_all
 from cartage.operators.joins import lookup_join
 from cartage.operators.ranking import top_per_group, with_row_number
@@ -24,7 +26,10 @@ _VOTE_UNITS = 1e9
 
 
 def recommend(sales: DataFrame, size: int = 5, n_neighbours: int = 20) -> DataFrame:
-    """Each buyer's ``size`` best products among those not bought yet; best-sellers fill up a short list."""
+    """Each buyer's ``size`` best products among those not bought yet; best-sellers fill up a short list.
+
+    All pairs of products are scored, and each product votes for its ``n_neighbours`` strongest partners.
+    """
     purchases = materialize(
         sales.groupBy("id_cliente", F.col("id_producto").alias("item")).agg(F.log1p(F.count("*")).alias("liking"))
     )
@@ -80,14 +85,10 @@ def _neighbours(histories: DataFrame, products: DataFrame, size: int) -> DataFra
     Without that discount, the best-sellers would be the neighbours of everything.
     """
     n_products, all_contacts = products.agg(F.count("*"), F.sum("contacts")).first()
-    pairs = (
-        top_partners(histories, n_products, min_count=2, size=size)
-        .join(products, "item")
-        .join(products.select(F.col("item").alias("partner"), F.col("contacts").alias("partner_contacts")), "partner")
-    )
-    by_chance = F.col("contacts") * F.try_divide("partner_contacts", F.lit(all_contacts))
+    weights = products.select("item", (F.col("contacts") / math.sqrt(all_contacts or 1)).alias("weight"))
+    pairs = strongest_partners(histories, n_products, min_count=2, size=size, weights=weights).join(products, "item")
     # Ten imagined buyers more keep a rare product from voting strongly on thin evidence.
-    strength = (F.col("n_together") - by_chance) / (F.col("buyers") + 10)
+    strength = F.col("surplus") / (F.col("buyers") + 10)
     return pairs.where(strength > 0).groupBy("item").agg(F.collect_list(_vote("partner", strength)).alias("ballot"))
 
 

@@ -1,9 +1,10 @@
-"""How often two items share a set, exactly, without turning any set into its pairs.
+"""How often two items share a set, exactly, without turning a large set into its pairs.
 
 One basket of the walk-in account can hold the whole catalogue, and its pairs would be billions of rows.
 Instead the catalogue is hashed into blocks, and the item × item matrix into tiles of one block by another.
 A set sends each tile just its items of those two blocks. A task adds them up in a matrix of fixed size
 and hands back only the counts that were asked for, so the work for a huge set is shared by all tiles.
+A small set, whose items all lie in different blocks, does cost one row per pair; equal rows are merged.
 """
 
 import math
@@ -17,6 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartage.operators.frames import empty_frame
 from cartage.operators.ranking import top_per_group
 from cartage.runtime import cores, shuffle_partitions
 
@@ -28,37 +30,59 @@ _BLOCK_ITEMS = 2048
 # A set that touches this many cells of a tile is added to it as one rectangle.
 RECTANGLE_CELLS = 1024
 _TILE = ["row_block", "column_block"]
-_PAIRS = "item bigint, partner bigint, n_together bigint"
+_PAIRS = "item bigint, partner bigint, n_together bigint, surplus double"
 
 
 def pair_counts(sets: DataFrame, n_items: int, min_count: int) -> DataFrame:
     """``item``, ``partner`` and ``n_together`` of all pairs that share ``min_count`` sets, in both directions.
 
-    ``sets`` has an array ``items`` of distinct ids; ``n_items`` is the size of the catalogue.
+    ``sets`` has an array ``items`` of distinct ids, and ``n_sets`` if a row stands for several sets; ``n_items``
+    is the size of the catalogue.
     """
-    return _count_by_tile(sets, n_items, min_count, None)
+    return _count_by_tile(sets, n_items, min_count).drop("surplus")
 
 
 def top_partners(sets: DataFrame, n_items: int, min_count: int, size: int) -> DataFrame:
     """Of ``pair_counts``, each item's ``size`` most frequent partners, with ``rank_no``; ties to the lowest id."""
-    best_per_tile = _count_by_tile(sets, n_items, min_count, size)
-    return top_per_group(best_per_tile, ["item"], [F.desc("n_together"), "partner"], size)
+    return strongest_partners(sets, n_items, min_count, size, None).drop("surplus")
 
 
-def _count_by_tile(sets: DataFrame, n_items: int, min_count: int, per_item: int | None) -> DataFrame:
+def strongest_partners(
+    sets: DataFrame, n_items: int, min_count: int, size: int, weights: DataFrame | None
+) -> DataFrame:
+    """Like ``top_partners``, by ``surplus``: the count less the product of the two items' weights.
+
+    ``weights`` has ``item`` and ``weight``. Every pair is scored within its tile, before any is left out.
+    """
+    best_per_tile = _count_by_tile(sets, n_items, min_count, size, weights)
+    return top_per_group(best_per_tile, ["item"], [F.desc("surplus"), "partner"], size)
+
+
+def _count_by_tile(
+    sets: DataFrame, n_items: int, min_count: int, per_item: int | None = None, weights: DataFrame | None = None
+) -> DataFrame:
     def count_tile(tile: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row_items, column_items, counts = _add_up(batches)
+        row_items, column_items, counts, weight_of = _add_up(batches)
         if tile[0] == tile[1]:
             counts[row_items[:, None] == column_items] = 0
         else:
-            yield _wanted_pairs(column_items, row_items, counts.T, min_count, per_item)
-        yield _wanted_pairs(row_items, column_items, counts, min_count, per_item)
+            yield _wanted_pairs(column_items, row_items, counts.T, weight_of, min_count, per_item)
+        yield _wanted_pairs(row_items, column_items, counts, weight_of, min_count, per_item)
 
     tasks = min(shuffle_partitions(sets.sparkSession), 2 * cores(sets.sparkSession))
     blocks = max(math.ceil(n_items / _BLOCK_ITEMS), math.isqrt(4 * tasks))
+    weights = empty_frame(sets.sparkSession, "struct<item: bigint, weight: double>") if weights is None else weights
+    inputs = _tile_inputs(sets, blocks).unionByName(_tile_weights(weights, blocks), allowMissingColumns=True)
     # A few bytes of input can be much work here, so Spark must not merge these tasks by their size.
-    tiles = _tile_inputs(sets, blocks).repartition(tasks, *_TILE).groupBy(_TILE)
-    return tiles.applyInArrow(count_tile, _PAIRS)
+    return inputs.repartition(tasks, *_TILE).groupBy(_TILE).applyInArrow(count_tile, _PAIRS)
+
+
+def _tile_weights(weights: DataFrame, blocks: int) -> DataFrame:
+    """The weights of each block's items, once for every tile along that block."""
+    by_block = weights.groupBy(F.pmod(F.xxhash64("item"), blocks).alias("own"))
+    lists = by_block.agg(F.collect_list(F.struct("item", "weight")).alias("weights"))
+    paired = lists.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return paired.select(F.least("own", "other"), F.greatest("own", "other"), "weights").toDF(*_TILE, "weights")
 
 
 def _tile_inputs(sets: DataFrame, blocks: int) -> DataFrame:
@@ -73,9 +97,9 @@ def _tile_inputs(sets: DataFrame, blocks: int) -> DataFrame:
     pieces = F.transform(F.array_sort(F.array_distinct(F.transform("items", block_of))), piece)
     return (
         sets.where(F.size("items") > 1)
-        .select(pieces.alias("pieces"))
-        .select("pieces", F.explode_outer("pieces").alias("row"))
-        .select("row", F.explode_outer("pieces").alias("column"))
+        .select(pieces.alias("pieces"), "n_sets" if "n_sets" in sets.columns else F.lit(1).alias("n_sets"))
+        .select("pieces", "n_sets", F.explode_outer("pieces").alias("row"))
+        .select("row", "n_sets", F.explode_outer("pieces").alias("column"))
         .where(F.col("row.block") <= F.col("column.block"))
         .where((F.col("row.block") < F.col("column.block")) | (F.size("row.items") > 1))
         .groupBy(
@@ -84,15 +108,17 @@ def _tile_inputs(sets: DataFrame, blocks: int) -> DataFrame:
             F.col("row.items").alias("row_items"),
             F.col("column.items").alias("column_items"),
         )
-        .agg(F.count("*").alias("n_sets"))
+        .agg(F.sum("n_sets").alias("n_sets"))
     )
 
 
-def _add_up(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The items along the two sides of a tile, and its matrix of counts."""
+def _add_up(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray, dict[int, float]]:
+    """The items along the two sides of a tile, its matrix of counts, and the items' weights."""
     row_items = column_items = np.empty(0, np.int64)
-    counts = np.zeros((0, 0), np.int64)
-    for batch in batches:
+    counts, weight_of = np.zeros((0, 0), np.int64), {}
+    for mixed in batches:
+        weight_of.update(zip(*(column.to_pylist() for column in mixed["weights"].flatten().flatten()), strict=True))
+        batch = mixed.filter(mixed["n_sets"].is_valid())
         row_lists, column_lists = batch["row_items"], batch["column_items"]
         rows, row_items = _slots(row_lists.flatten().to_numpy(), row_items)
         columns, column_items = _slots(column_lists.flatten().to_numpy(), column_items)
@@ -100,7 +126,7 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray,
             counts = np.pad(counts, [(0, len(row_items) - counts.shape[0]), (0, len(column_items) - counts.shape[1])])
         heights, widths = (lists.value_lengths().to_numpy().astype(np.int64) for lists in (row_lists, column_lists))
         _add_sets(counts, rows, heights, columns, widths, batch["n_sets"].to_numpy())
-    return row_items, column_items, counts
+    return row_items, column_items, counts, weight_of
 
 
 def _add_sets(
@@ -134,13 +160,22 @@ def _slots(items: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _wanted_pairs(
-    items: np.ndarray, partners: np.ndarray, counts: np.ndarray, min_count: int, per_item: int | None
+    items: np.ndarray,
+    partners: np.ndarray,
+    counts: np.ndarray,
+    weight_of: dict[int, float],
+    min_count: int,
+    per_item: int | None,
 ) -> pa.RecordBatch:
     """The cells that reach ``min_count``; with ``per_item``, only that many of the best in each row."""
     rows, columns = np.nonzero(counts >= min_count)
-    if per_item is not None:
-        best_first = np.lexsort((partners[columns], -counts[rows, columns], rows))
-        place = np.arange(len(rows)) - np.searchsorted(rows, rows)
-        kept = best_first[place < per_item]
-        rows, columns = rows[kept], columns[kept]
-    return pa.record_batch({"item": items[rows], "partner": partners[columns], "n_together": counts[rows, columns]})
+    own, theirs = (np.array([weight_of.get(item, 0.0) for item in side.tolist()]) for side in (items, partners))
+    together = counts[rows, columns]
+    surplus = together - own[rows] * theirs[columns]
+    pairs = pa.record_batch(
+        {"item": items[rows], "partner": partners[columns], "n_together": together, "surplus": surplus}
+    )
+    if per_item is None:
+        return pairs
+    best_first = np.lexsort((partners[columns], -surplus, rows))
+    return pairs.take(best_first[np.arange(len(rows)) - np.searchsorted(rows, rows) < per_item])

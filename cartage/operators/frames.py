@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from cartage.runtime import setting
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 

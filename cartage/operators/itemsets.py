@@ -1,9 +1,9 @@
 """Frequent item sets up to a given size.
 
 MLlib's FP-growth has no size limit: a few large baskets that share forty products make it list 2^40 sets.
-Here sets grow one item at a time. A basket carries a set further only while that set is frequent, and
-only towards items that are frequent partners of all its members. What a basket yields is therefore
-bounded by the real candidates, however large it is.
+Here rare items go first, and sets then grow one item at a time. A basket carries a set further only while
+that set is frequent, and only towards items that are frequent partners of all its members. What a basket
+yields is therefore bounded by the real candidates, however large it is.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,18 +15,21 @@ from cartage.operators.joins import lookup_join
 from cartage.runtime import materialize
 
 
-def frequent_itemsets(sets: DataFrame, n_items: int, min_count: int, max_size: int) -> DataFrame:
+def frequent_itemsets(sets: DataFrame, min_count: int, max_size: int) -> DataFrame:
     """``items`` and ``n_sets`` of every set of 2 to ``max_size`` items that lies within ``min_count`` sets.
 
-    ``sets`` has an ascending array ``items`` of distinct ids and is scanned more than once; ``n_items`` is
-    the size of the catalogue.
+    ``sets`` has an ascending array ``items`` of distinct ids and is scanned more than once.
     """
-    pairs = pair_counts(sets, n_items, min_count).where(F.col("item") < F.col("partner"))
+    supports = sets.select(F.explode("items").alias("item")).groupBy("item").count()
+    frequent = materialize(supports.where(F.col("count") >= min_count).select("item"))
+    sets = materialize(_restricted(sets.select("items", F.lit(1).alias("n_sets")), frequent, 2))
+    pairs = pair_counts(sets, frequent.count(), min_count).where(F.col("item") < F.col("partner"))
     levels = [materialize(pairs.select(F.array("item", "partner").alias("items"), F.col("n_together").alias("n_sets")))]
     partners = materialize(_continuations(levels[0]))
 
     # A branch is a `prefix` that `n_sets` baskets hold, with the `rest` of their items that might follow it.
-    alike = sets.where(F.size("items") > 2).groupBy(F.col("items").alias("rest")).agg(F.count("*").alias("n_sets"))
+    paired = materialize(levels[0].select(F.explode("items").alias("item")).distinct())
+    alike = _restricted(sets, paired, 3).withColumnRenamed("items", "rest")
     branches = _narrow(_fork(alike.withColumn("prefix", F.array().cast("array<bigint>"))), partners, _last_item(), 2)
     for size in range(3, max_size + 1):
         # A frequent set has `size` subsets on the level below, and all of them are frequent.
@@ -40,6 +43,15 @@ def frequent_itemsets(sets: DataFrame, n_items: int, min_count: int, max_size: i
     return union_all(levels)
 
 
+def _restricted(sets: DataFrame, wanted: DataFrame, min_size: int) -> DataFrame:
+    """The sets that have ``min_size`` wanted items, cut down to those. Sets that are then equal are merged."""
+    distinct = sets.where(F.size("items") >= min_size).groupBy("items").agg(F.sum("n_sets").alias("n_sets"))
+    named = with_computed_once(distinct, "name", F.unhex(F.sha2(F.col("items").cast("string"), 256)))
+    lines = lookup_join(named.select("name", "n_sets", F.explode("items").alias("item")), wanted, ["item"], "inner")
+    cut = lines.groupBy("name", "n_sets").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    return cut.where(F.size("items") >= min_size).groupBy("items").agg(F.sum("n_sets").alias("n_sets"))
+
+
 def _continuations(level: DataFrame) -> DataFrame:
     """For each ``stem``, the ``allowed`` items that complete it to a set of this level."""
     stem = F.slice("items", 1, F.size("items") - 1)

@@ -12,6 +12,10 @@ _SALT = "_salt"
 # A key is hot from this share of the rows on, so there are never more than 500 hot keys.
 _HOT_SHARE = 0.002
 _PROBE_FRACTION = 0.05
+# A key that is drawn less often than this may owe it to chance, and has too few rows to matter.
+_FEWEST_HOT_DRAWS = 8
+# The bitmap that screens rows before a join has at most this many 64-bit words, however many keys it stands for.
+_BITMAP_WORDS = 2**19
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -31,6 +35,21 @@ def not_yet_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataF
     return null_safe_join(rows, known, keys, "left_anti")
 
 
+def probably_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose key is in ``wanted`` and a few others, found without shuffling ``rows``. Null equals null."""
+    return _screened(rows, wanted, key).where("_passes").drop("_passes")
+
+
+def with_findings(rows: DataFrame, findings: DataFrame, key: str) -> DataFrame:
+    """Left-join wide rows to a stored table that has one row for a minority of their keys.
+
+    Rows that certainly have no finding are read again rather than shuffled. Adaptive execution splits a hot key.
+    """
+    screened = _screened(rows, findings, key)
+    joined = screened.where("_passes").join(findings, key, "left")
+    return joined.unionByName(screened.where(~F.col("_passes")), allowMissingColumns=True).drop("_passes")
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -74,12 +93,23 @@ def as_of_join(facts: DataFrame, timeline: DataFrame, key: str, time: str, probe
 
 
 def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of at most 500 keys, among them all that hold a large share of the rows.
+    """The hashes of the keys, at most 500, that hold a large share of the rows.
 
     A sample is enough: the list only decides how work is spread, never what comes out.
     """
     sample = rows.sample(_PROBE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key"))
-    return sample.freqItems(["key"], _HOT_SHARE).first()[0]
+    counts = sample.rollup("key").count().orderBy(F.desc("count"), "key").limit(round(1 / _HOT_SHARE) + 1).collect()
+    return [key for key, count in counts[1:] if count >= max(_HOT_SHARE * counts[0]["count"], _FEWEST_HOT_DRAWS)]
+
+
+def _screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Look each row up in a bitmap of the wanted keys. As the bitmap fills, more rows pass; none is ever lost."""
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), _BITMAP_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(key), 64).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    passes = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    looked_up = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    return looked_up.withColumn("_passes", passes).drop("_word", "_bits")
 
 
 def _spread_hot_keys(
@@ -88,6 +118,7 @@ def _spread_hot_keys(
     """Salt the facts of hot keys, and repeat those keys' rows of the other side for every salt.
 
     The salt is a hash of the row, not a random number, so a task that is run again sends it the same way.
+    Rows that are equal in every column share their salt, so such repeats should be counted before the join.
     """
     salts = 4 * shuffle_partitions(facts.sparkSession)
     is_hot = F.xxhash64(*keys).isin(_hot_hashes(facts if probe is None else probe, keys))

@@ -10,18 +10,23 @@ from cartage.operators.joins import null_safe_join
 from cartage.operators.ranking import with_row_number
 from cartage.runtime import materialize
 
+# The cut-off lies this many standard deviations above what a stratum needs on average.
+SPARE_DEVIATIONS = 10
+
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], id_column: str, one_in: int, seed: int) -> DataFrame:
     """From each stratum of n rows, exactly k = ceiling(n / one_in), each with ``weight`` n / k.
 
     Every row gets a lot from its unique id, and the k lowest lots win. Only lots below a cut-off need to
-    be sorted (Meng, "Scalable simple random sampling and stratified sampling", 2013). The cut-off is so
-    wide that the odds of fewer than k lots lying below it are under 1e-21.
+    be sorted (Meng, "Scalable simple random sampling and stratified sampling", 2013). The cut-off is wide,
+    and a stratum that has fewer than k lots below it all the same is sorted whole.
     """
-    rows = materialize(rows)
+    with_lots = materialize(rows).withColumn("_lot", Draws(id_column, seed).fraction("lot"))
     size, quota = F.col("_size"), F.col("_quota")
-    quotas = rows.groupBy(*strata).agg(F.count("*").alias("_size")).withColumn("_quota", F.ceil(size / one_in))
-    with_lots = null_safe_join(rows, quotas, strata).withColumn("_lot", Draws(id_column, seed).fraction("lot"))
-    contenders = with_lots.where(F.col("_lot") * size < quota + 10 * F.sqrt(quota) + 100)
+    is_low = F.col("_lot") * size < quota + SPARE_DEVIATIONS * (F.sqrt(quota) + SPARE_DEVIATIONS)
+    quotas = with_lots.groupBy(*strata).agg(F.count("*").alias("_size")).withColumn("_quota", F.ceil(size / one_in))
+    by_stratum = null_safe_join(with_lots, quotas, strata).groupBy(quotas.columns)
+    checked = materialize(by_stratum.agg((F.count_if(is_low) < quota).alias("_is_short")))
+    contenders = null_safe_join(with_lots, checked, strata).where(is_low | F.col("_is_short"))
     winners = with_row_number(contenders, strata, ["_lot", id_column], "_place").where(F.col("_place") <= quota)
     return winners.select(*rows.columns, (size / quota).alias("weight"))

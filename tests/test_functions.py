@@ -89,3 +89,16 @@ def test_either_a_delay_or_a_crawl_is_an_alert(spark):
 def test_expected_amount_takes_half_cents_away_from_zero(spark):
     sales = frame(spark, "cantidad int, precio_unitario double, descuento double", [(1, 1.005, 0), (-3, 33.35, 0.1)])
     assert tuples(sales.select(expected_amount())) == [(Decimal("1.01"),), (Decimal("-90.05"),)]
+
+
+def test_expected_amount_counts_every_decimal(spark):
+    figures = [(1, 10.00499999999, 0.0), (3, 0.33499999999999996, 0.0), (1, 1.0, 0.005000000000000001)]
+    sales = frame(spark, "cantidad int, precio_unitario double, descuento double", figures)
+    assert tuples(sales.select(expected_amount())) == [(Decimal("10.00"),), (Decimal("1.00"),), (Decimal("0.99"),)]
+
+
+def test_cents_survive_in_a_sum_that_is_for_a_while_too_large_for_a_double(spark):
+    values = [9e12] * 100 + [0.01] * 7 + [1e15 + 0.5, -1e15] + [-9e12] * 100
+    assert (
+        tuples(frame(spark, "x double", [(value,) for value in values]).coalesce(1).agg(exact.total("x"))) == [(0.57,)]
+    )

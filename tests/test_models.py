@@ -54,6 +54,17 @@ def test_churn_risk_tells_who_stops_buying(spark, sample, lake):
     assert_same_rows(fetch(churn.score_churn(visits, F.lit(today), load_model(lake, churn.MODEL))), scores)
 
 
+def test_visits_of_any_age_bear_on_the_habits(spark):
+    today = datetime.date(2026, 6, 30)
+    visits = [
+        (buyer, today - datetime.timedelta(age)) for buyer, ages in enumerate([(5, 900), (5, 500, 900)]) for age in ages
+    ]
+    seldom, often = fetch(
+        churn._habits(frame(spark, "id_cliente int, fecha date", visits), F.lit(today)).orderBy("id_cliente")
+    )
+    assert seldom["visits_per_month"] < often["visits_per_month"]
+
+
 def test_churn_risk_ignores_held_out_purchases(spark, awkward, lake):
     sales, (*_, today) = silver_sales_clean(spark, awkward), split_sales(awkward, 90)
     altered = sales.withColumn("id_cliente", F.when(F.col("fecha") > today, 1).otherwise(F.col("id_cliente")))
@@ -128,6 +139,21 @@ def test_the_forecast_beats_repeating_the_last_week(spark, sample, lake):
     assert quality(lake, forecast.MODEL)["rmse"] == pytest.approx(np.sqrt(error / len(rows)))
 
 
+def test_the_forecast_weighs_every_day_since_a_store_opened(spark):
+    today = datetime.date(2026, 6, 30)
+
+    def level(*old_days: tuple[int, float]) -> float:
+        days = [("a", today - datetime.timedelta(age), revenue) for age, revenue in [*enumerate([70.0] * 7), *old_days]]
+        ahead = fetch(
+            forecast.forecast_stores(frame(spark, "tienda string, fecha date, revenue double", days), F.lit(today))
+        )
+        return sum(row["forecast"] for row in ahead) / len(ahead)
+
+    assert level((400, 7000.0)) > level((400, 70.0))
+    assert level((20_003, 0.0)) == pytest.approx(490 / (2 + sum(0.5 ** (age // 7 / 6) for age in range(20_004))))
+    assert level((10, 0.0)) == pytest.approx(490 / (2 + 7 + 4 * 0.5 ** (1 / 6)))
+
+
 def test_the_forecast_ignores_held_out_amounts(spark, sample, lake):
     sales, (*_, today) = silver_sales_clean(spark, sample), split_sales(sample, 28, "tienda")
     altered = sales.withColumn("monto", F.when(F.col("fecha") > today, 1e6).otherwise(F.col("monto")))

@@ -10,11 +10,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from cartage.operators import joins
 from cartage.operators.components import connected_components
-from cartage.operators.cooccurrence import pair_counts, top_partners
+from cartage.operators.cooccurrence import pair_counts, strongest_partners, top_partners
 from cartage.operators.dedup import keep_greatest, keep_least
 from cartage.operators.itemsets import frequent_itemsets
-from cartage.operators.joins import as_of_join, lookup_join
+from cartage.operators.joins import as_of_join, lookup_join, probably_in, with_findings
 from cartage.operators.paths import nearest_goals
 from cartage.operators.ranking import exact_medians, with_rank_by_count
 from cartage.operators.sampling import stratified_sample
@@ -202,4 +203,34 @@ def test_frequent_sets_are_exact(spark, baskets, min_count):
     sets = frame(spark, "items array<bigint>", [(basket,) for basket in baskets])
     counts = Counter(part for basket in baskets for size in range(2, 6) for part in combinations(basket, size))
     expected = [(list(part), count) for part, count in counts.items() if count >= min_count]
-    assert sorted(tuples(frequent_itemsets(sets, 16, min_count, 5))) == sorted(expected)
+    assert sorted(tuples(frequent_itemsets(sets, min_count, 5))) == sorted(expected)
+
+
+def test_partners_are_chosen_by_their_surplus_and_not_by_their_count(spark):
+    sets = frame(spark, "items array<bigint>", [([1, 2],)] * 9 + [([1, 3],)] * 3)
+    weights = frame(spark, "item bigint, weight double", [(1, 2.0), (2, 4.0), (3, 0.25)])
+    assert tuples(strongest_partners(sets, 3, 2, 1, weights).where("item = 1")) == [(1, 3, 3, 2.5, 1)]
+
+
+def test_a_stratum_with_too_few_low_lots_still_fills_its_quota(spark, monkeypatch):
+    table = spark.range(600).withColumn("key", F.col("id") % 20)
+    expected = sorted(tuples(stratified_sample(table, ["key"], "id", 10, seed=1)))
+    monkeypatch.setattr("cartage.operators.sampling.SPARE_DEVIATIONS", 0)
+    assert sorted(tuples(stratified_sample(table, ["key"], "id", 10, seed=1))) == expected
+
+
+def test_only_keys_that_are_truly_frequent_count_as_hot(spark):
+    facts = spark.range(60_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
+    assert [len(joins._hot_hashes(facts, [column])) for column in ("key", "id")] == [1, 0]
+
+
+@pytest.mark.parametrize("bitmap_words", [1, 2**19], ids=["full bitmap", "sparse bitmap"])
+def test_screening_loses_no_row(spark, monkeypatch, bitmap_words):
+    monkeypatch.setattr(joins, "_BITMAP_WORDS", bitmap_words)
+    keys = [None, *range(500)]
+    table = frame(spark, "key int", [(key,) for key in keys])
+    findings = frame(spark, "key int, finding int", [(key, 1) for key in keys[::5]])
+    passed = {key for (key,) in tuples(probably_in(table, findings, "key"))}
+    assert passed >= set(keys[::5]) and (len(passed) > 110) == (bitmap_words == 1)
+    expected = [(key, 1 if key in keys[5::5] else None) for key in keys]
+    assert Counter(tuples(with_findings(table, findings, "key"))) == Counter(expected)
