@@ -6,14 +6,16 @@ Both reports look along sequences that span the whole topic or a whole shard, so
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartage.functions.utc import HOUR, MINUTE, period_start, seconds_between
+from cartage.functions.utc import HOUR, MINUTE, period_number, period_start, seconds_between
 from cartage.operators.sequences import Sequences
 from cartage.runtime import materialize
 from cartage.sources.payloads import RECORD_COLUMNS, load_events
-from cartage.sources.tables import scan_table
+from cartage.sources.tables import read_table
 
 # An offset occurs once in its shard, so a segment holds at most 2^14 records.
 _OFFSET_BITS_PER_SEGMENT = 14
+# A segment of arrivals holds what the broker took in within this many seconds.
+_SECONDS_PER_SEGMENT = 10
 
 
 def lateness_by_hour(events: DataFrame) -> DataFrame:
@@ -22,7 +24,8 @@ def lateness_by_hour(events: DataFrame) -> DataFrame:
     Events that arrive together are taken oldest first, so that none of them makes another look late.
     """
     arrivals = materialize(events.select("recibido_en", "event_time", "posicion", "zona"))
-    in_order = Sequences.cut_evenly(arrivals, [], ["recibido_en", "event_time", "posicion"])
+    period = period_number("recibido_en", _SECONDS_PER_SEGMENT)
+    in_order = Sequences.cut_at(arrivals, [], ["recibido_en", "event_time", "posicion"], period)
     lag = seconds_between("event_time", "newest")
     hours = in_order.with_running_maxima(newest=F.col("event_time")).rows()
     return hours.groupBy(period_start("recibido_en", HOUR).alias("arrival_hour"), "zona").agg(
@@ -57,4 +60,4 @@ def event_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the offsets that were lost from the topic, which the live jobs pass over silently."""
-    return offset_gaps(scan_table(spark, data_dir, "gps_mensajes"))
+    return offset_gaps(read_table(spark, data_dir, "gps_mensajes"))

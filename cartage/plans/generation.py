@@ -11,7 +11,7 @@ from cartage.functions.utc import utc_text
 from cartage.plans.silver import typed_reading_columns, typed_sale_columns
 from cartage.runtime import scratch_folder
 from cartage.sources import files, synthetic
-from cartage.sources.tables import scan_table
+from cartage.sources.tables import read_table
 
 DEFAULT_SEED = 42
 DEFAULT_RUN_TIME = datetime.datetime(2026, 6, 30, tzinfo=datetime.UTC)
@@ -20,7 +20,7 @@ DEFAULT_RUN_TIME = datetime.datetime(2026, 6, 30, tzinfo=datetime.UTC)
 def write_sales_source(spark: SparkSession, size: int, seed: int, run_date: datetime.date, folder: str) -> DataFrame:
     """Replace ``folder`` with ``size`` invented sales, as CSV."""
     files.write_sales_csv(synthetic.synthetic_sales(spark, size, seed, run_date), folder)
-    written = files.read_sales_csv(spark, folder, line_breaks=False)
+    written = files.read_sales_csv(spark, folder)
     return written.withColumns(typed_sale_columns(written))
 
 
@@ -41,17 +41,17 @@ def write_telemetry_source(
 
 def generate_sales_source(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """Write a CSV source of invented sales, as many as the data folder has real ones."""
-    size, folder = scan_table(spark, data_dir, "ventas").count(), export_dir or scratch_folder(spark, "sales")
+    size, folder = read_table(spark, data_dir, "ventas").count(), export_dir or scratch_folder(spark, "sales")
     return write_sales_source(spark, size, DEFAULT_SEED, DEFAULT_RUN_TIME.date(), folder)
 
 
 def generate_customer_source(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """Write a JSON source of invented customers, as many as the data folder has real ones."""
-    size, folder = scan_table(spark, data_dir, "clientes").count(), export_dir or scratch_folder(spark, "customers")
+    size, folder = read_table(spark, data_dir, "clientes").count(), export_dir or scratch_folder(spark, "customers")
     return write_customer_source(spark, size, DEFAULT_SEED, folder)
 
 
 def generate_telemetry_source(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """Write an XML source of invented truck readings, as many as the data folder has real ones."""
-    size, folder = scan_table(spark, data_dir, "gps_camiones").count(), export_dir or scratch_folder(spark, "telemetry")
+    size, folder = read_table(spark, data_dir, "gps_camiones").count(), export_dir or scratch_folder(spark, "telemetry")
     return write_telemetry_source(spark, size, DEFAULT_SEED, DEFAULT_RUN_TIME, folder)

@@ -11,7 +11,7 @@ from cartage.plans.silver import typed_reading_columns, typed_sale_columns
 from cartage.quality.sources import check_sources
 from cartage.runtime import materialize
 from cartage.sources.deliveries import parse_sales_lines
-from cartage.sources.tables import read_table, scan_table
+from cartage.sources.tables import read_table
 
 # The columns by which marts and reports group.
 _CODE_COLUMNS = {
@@ -112,7 +112,7 @@ def sales_csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def code_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the misspelt codes that split a channel, city or zone into several rows of the marts."""
-    return check_sources(spark, lambda name: spelling_variants(scan_table(spark, data_dir, name), _CODE_COLUMNS[name]))
+    return check_sources(spark, lambda name: spelling_variants(read_table(spark, data_dir, name), _CODE_COLUMNS[name]))
 
 
 def conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartage.functions.retail import sale_fault
-from cartage.operators.joins import lookup_join
+from cartage.operators.joins import lookup_join, probably_in
 from cartage.plans import layout
 from cartage.plans.silver import typed_reading_columns, typed_sale_columns
 from cartage.quality.sources import check_sources
 from cartage.runtime import materialize
 from cartage.sources.lake import Lake
-from cartage.sources.tables import scan_table
+from cartage.sources.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -97,14 +97,14 @@ def key_conflicts(raw: DataFrame) -> DataFrame:
 
 def sales_rejects(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Quarantine the raw sales that cleaning drops, and return their number by sale and reason."""
-    raw = scan_table(spark, data_dir, "ventas")
+    raw = read_table(spark, data_dir, "ventas")
     stored = Lake(spark, lake_dir).table(layout.QUARANTINE_SALES).replace(rejected_rows(raw, Cleaning.of_sales(raw)))
     return stored.groupBy("id_venta", "reason").agg(F.sum("n_rows").alias("n_rows"))
 
 
 def telemetry_rejects(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Quarantine the raw truck readings that cleaning drops, and return them with the reason."""
-    raw = scan_table(spark, data_dir, "gps_camiones")
+    raw = read_table(spark, data_dir, "gps_camiones")
     rejects = rejected_rows(raw, Cleaning.of_readings(raw))
     return Lake(spark, lake_dir).table(layout.QUARANTINE_READINGS).replace(rejects)
 
@@ -113,7 +113,7 @@ def cleaning_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw row between bronze and silver, for each of the three sources."""
 
     def account(name: str) -> DataFrame:
-        raw = scan_table(spark, data_dir, name)
+        raw = read_table(spark, data_dir, name)
         return reconcile(raw, _CLEANINGS[name](raw))
 
     return check_sources(spark, account)
@@ -121,18 +121,18 @@ def cleaning_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys of the three sources whose repeated rows disagree, so that their owners can settle them."""
-    return check_sources(spark, lambda name: key_conflicts(scan_table(spark, data_dir, name)))
+    return check_sources(spark, lambda name: key_conflicts(read_table(spark, data_dir, name)))
 
 
 def _versions_of_keys(raw: DataFrame, is_wanted: Column) -> DataFrame:
     """The different rows, each with its ``n_rows``, of the keys for which the aggregate ``is_wanted`` holds.
 
-    Few keys are wanted, and finding them shuffles only keys. The wide rows of the others are never grouped.
+    Few keys are wanted, and finding them shuffles only keys. The wide rows are then screened, not joined, so
+    exact repeats shrink before their only shuffle. A few other keys get through, which does no harm.
     """
     key = raw.columns[0]
     wanted = materialize(raw.groupBy(key).agg(is_wanted.alias("wanted")).where("wanted").select(key))
-    rows = lookup_join(raw, wanted, [key], "inner", nulls_match=True)
-    return rows.groupBy(raw.columns).agg(F.count("*").alias("n_rows"))
+    return probably_in(raw, wanted, key).groupBy(raw.columns).agg(F.count("*").alias("n_rows"))
 
 
 def _is_repeated() -> Column:

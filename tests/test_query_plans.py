@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from cartage.analytics import fleet, roads, sales
+from cartage.analytics import fleet, roads, sales, topic_health
 from cartage.plans import gold, silver
+from cartage.quality import rejects
 from cartage.sources.payloads import load_events
+from cartage.sources.tables import read_table
 
 
 @pytest.fixture
@@ -18,8 +20,9 @@ def plan_of(capsys):
     return explain
 
 
-def test_repeats_are_reduced_before_the_only_shuffle(spark, awkward, plan_of):
-    above, below = plan_of(silver.silver_sales_clean(spark, awkward)).split("Exchange")
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.1"])
+def test_repeats_are_reduced_before_the_only_shuffle_at_any_size(spark, samples, plan_of, size):
+    above, below = plan_of(silver.silver_sales_clean(spark, str(samples / size))).split("Exchange")
     assert "partial_max" in below
     assert "Window" not in above
 
@@ -59,3 +62,18 @@ def test_a_report_scans_its_table_once_and_stays_in_the_jvm(spark, awkward, plan
     plan = plan_of(job(spark, awkward))
     assert plan.count("FileScan") == 1
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_exact_repeats_shrink_before_wide_rows_are_first_shuffled(spark, awkward, plan_of):
+    plan = plan_of(rejects.key_conflicts(read_table(spark, awkward, "ventas")))
+    *shuffles, below = plan[: plan.index("FileScan")].split("Exchange")
+    assert len(shuffles) == 2 and "partial_count" in below
+    assert plan.count("FileScan") == 2 and "SortMergeJoin" not in plan
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_lateness_needs_no_global_sort_and_shuffles_the_events_once(spark, awkward, plan_of):
+    plan = plan_of(topic_health.event_lateness_report(spark, awkward))
+    assert "rangepartitioning" not in plan
+    assert len(re.findall(r"Exchange .*\n[ :+-]*Project .*zona", plan)) == 1
