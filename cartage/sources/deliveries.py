@@ -10,14 +10,13 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from cartage import schemas
 from cartage.functions.parsing import is_blank
 from cartage.operators.frames import with_computed_once
-from cartage.sources.files import CSV_DIALECT
 from cartage.sources.json_text import with_json_object
 
 _CORRUPT = "_corrupt_record"
 _SALES_HEADER = ",".join(schemas.SALES.names)
-# Spark's CSV parser fails on a line with more fields than this.
-_MOST_CSV_FIELDS = 20_000
-_ELEVEN_CLOSED_FIELDS = r'\A(?:(?:"[^"]*+")*+[^,]*+,){11}'
+# A field with the comma after it, either in quotes or without.
+_CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_QUOTED = r'(?s)\A"(.*)"\z'
 
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _END_MARK = "fin_de_documento"
@@ -35,25 +34,23 @@ def parse_sales_lines(lines: DataFrame) -> DataFrame:
     the fields that it has, and its ``raw_text``.
     """
     line = F.col("linea")
-    schema = StructType([*schemas.SALES_TEXT, StructField(_CORRUPT, StringType())])
-    options = {"columnNameOfCorruptRecord": _CORRUPT, **CSV_DIALECT}
-    fields = F.from_csv(_without_endless_tail(line), F.lit(schema.simpleString()), options)
+    # Spark's own CSV function keeps state between rows, so that one odd character can spoil the next line too.
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD))
     parsed = with_computed_once(lines.where(~is_blank(line) & (line != _SALES_HEADER)), "fields", fields)
-    malformed = F.col("fields")[_CORRUPT].isNotNull()
+    malformed = F.size("fields") != len(schemas.SALES)
     return parsed.select(
         "id_linea",
         "archivo",
         "recibido_en",
-        *(F.col("fields")[name].alias(name) for name in schemas.SALES.names),
+        *(_unquoted(F.get("fields", place)).alias(name) for place, name in enumerate(schemas.SALES.names)),
         malformed.alias("malformed"),
         F.when(malformed, line).alias("raw_text"),
     )
 
 
-def _without_endless_tail(line: Column) -> Column:
-    """Shrink the extra fields of a huge line, which are ignored anyway, to a single empty one."""
-    is_endless = (F.octet_length(line) > _MOST_CSV_FIELDS) & line.rlike(_ELEVEN_CLOSED_FIELDS)
-    return F.when(is_endless, F.regexp_extract(line, _ELEVEN_CLOSED_FIELDS, 0)).otherwise(line)
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.regexp_replace(field, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
 
 
 def parse_customer_lines(lines: DataFrame) -> DataFrame:
@@ -72,7 +69,8 @@ def parse_customer_lines(lines: DataFrame) -> DataFrame:
 def parse_telemetry_documents(documents: DataFrame) -> DataFrame:
     """One row per document, with its ``readings`` as an array.
 
-    A document that is not well-formed is ``malformed``: it has no readings and keeps its ``raw_text``.
+    A document that is not well-formed is ``malformed``: it has no readings, keeps its ``raw_text`` and has a
+    ``reason``. So is one that uses entities of its own, since expanding those would let a sender exhaust the memory.
     """
     text = F.col("contenido")
     schema = StructType(
@@ -93,6 +91,7 @@ def parse_telemetry_documents(documents: DataFrame) -> DataFrame:
         F.when(well_formed, root[schemas.XML_ROW_TAG]).alias("readings"),
         (~well_formed).alias("malformed"),
         F.when(~well_formed, text).alias("raw_text"),
+        F.when(well_formed, None).when(text.contains("<!ENTITY"), "own_entity").otherwise("malformed").alias("reason"),
     )
 
 

@@ -2,11 +2,16 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from cartage.operators.frames import with_computed_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "_seal"
+_ONLY_VALID_ESCAPES = r'\A(?:[^\\]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+\z'
+# The parser refuses a whole text for one number of over 1,000 digits. Beyond 400, digits change no double.
+_LONGEST_NUMBER = 1000
+_STRING_OR_SPARE_DIGITS = r'("(?:[^"\\]++|\\.)*+")|([0-9]{400})[0-9]++'
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
@@ -15,10 +20,15 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructTyp
     A field that is missing or of the wrong type is null and leaves the others as they are.
 
     Parsed on its own, broken text would look like an object without fields, and anything behind the
-    closing brace would go unnoticed. As the first of two elements of an array, it fails in both cases.
+    closing brace would go unnoticed. So it is parsed as the first of two elements of an array. The second
+    holds the hash of the text, which the text itself cannot forge.
     """
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(schema), _STRICT)
+    shortened = F.regexp_replace(text, _STRING_OR_SPARE_DIGITS, "$1$2")
+    readable = F.when(F.octet_length(text) > _LONGEST_NUMBER, shortened).otherwise(text)
+    sealed = F.concat(F.lit("["), readable, F.lit(f',{{"{_SEAL}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    elements = F.from_json(sealed, ArrayType(StructType([*schema, StructField(_SEAL, LongType())])), _STRICT)
+    is_sealed = (F.size(name) == 2) & (F.get(name, 1)[_SEAL] == F.xxhash64(text))
     # The first test spares nearly all rows the costlier second one.
-    is_closed = text.endswith("}") | text.rlike(r"\}\s*\z")
-    is_one_object = (F.size(name) == 2) & is_closed
-    return with_computed_once(rows, name, elements).withColumn(name, F.when(is_one_object, F.col(name)[0]))
+    has_valid_escapes = ~text.contains("\\") | text.rlike(_ONLY_VALID_ESCAPES)
+    fields = F.when(is_sealed & has_valid_escapes, F.get(name, 0).dropFields(_SEAL))
+    return with_computed_once(with_computed_once(rows, name, elements), name, fields)

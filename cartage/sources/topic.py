@@ -20,6 +20,8 @@ class KafkaTopic:
 
     servers: str
     name: str = DEFAULT_TOPIC
+    # A backlog is worked off in batches of at most this many records.
+    batch_records: int = 50_000_000
 
     def reader_options(self) -> dict[str, str]:
         """Begin at the oldest record, and go on if the broker has dropped records that were never read."""
@@ -28,6 +30,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
+            "maxOffsetsPerTrigger": str(self.batch_records),
         }
 
     def writer_options(self) -> dict[str, str]:

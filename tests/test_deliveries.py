@@ -12,7 +12,7 @@ ARRIVAL = at("2026-07-01")
 
 def test_sales_lines_without_quotes_are_split_at_every_comma(spark):
     line = "1,2,3,4,5,6,7,8,9,10,11"
-    stores = ["a\nb", "a\rb", "a\\", "a\x00b", " ", "null", "\\N", "x" * 2_000_000]
+    stores = ["a\uffffb", "after", "a\nb", "a\rb", "a\\", "a\x00b", " ", "null", "\\N", "x" * 2_000_000]
     texts = ["\t", ",", f"{line}\r", f"\ufeff{line}", f"#{line}", line[:-2], line[:-3], line + ",1" * 50_000]
     texts += [line.replace("9", store) for store in stores]
 
@@ -30,6 +30,10 @@ def test_a_customer_line_must_be_exactly_one_json_object(spark):
     texts = [f'{{"id_cliente": {value}, "ciudad": "a"}}' for value in ids]
     texts += ["\t{}\r\n", "{}{}", "{},{}", "{}}", "{} x", "\ufeff{}", "\t", '"}"', '{"a": 1,}', '{"a": "\t"}']
     texts += ['{"ID_CLIENTE": 1}', '{"id_\\u0063liente": 1}', "{id_cliente: 1}", '{"ciudad": "\\u0000\\ud83d\\ude9a"}']
+    texts += [
+        '{"id_cliente": 1},null] {}', '{"id_cliente": 1},{"_seal": 1}] {}', '{"a": "\\u12"}', '{"ciudad": "\\u12"}'
+    ]
+    texts += [f'{{"id_cliente": {"9" * 1001}, "ciudad": "{"7" * 1001}"}}']
 
     def decode(text: str) -> tuple:
         try:
@@ -37,7 +41,7 @@ def test_a_customer_line_must_be_exactly_one_json_object(spark):
         except ValueError:
             return None, None, True
         key = record.get("id_cliente")
-        return key if type(key) is int else None, record.get("ciudad"), False
+        return key if type(key) is int and abs(key) < 2**63 else None, record.get("ciudad"), False
 
     parsed = parse_customer_lines(frame(spark, schemas.CUSTOMER_LINES, [(0, ARRIVAL, text) for text in texts]))
     assert tuples(parsed.select("id_cliente", "ciudad", "malformed")) == list(map(decode, texts))
@@ -57,3 +61,9 @@ def test_a_document_must_be_well_formed_and_its_tags_exact(spark):
     documents = frame(spark, schemas.TELEMETRY_DOCUMENTS, [(0, ARRIVAL, text) for text in texts])
     parsed = fetch(parse_telemetry_documents(documents))
     assert [None if row["malformed"] else row["readings"] or [] for row in parsed] == list(map(parse_document, texts))
+
+
+def test_a_document_with_entities_of_its_own_is_set_aside_under_that_reason(spark):
+    text = '<!DOCTYPE telemetria [<!ENTITY z "SUR">]><telemetria><evento><zona>&z;</zona></evento></telemetria>'
+    parsed = parse_telemetry_documents(frame(spark, schemas.TELEMETRY_DOCUMENTS, [(0, ARRIVAL, text)]))
+    assert tuples(parsed.select("readings", "raw_text", "reason")) == [(None, text, "own_entity")]
