@@ -1,14 +1,22 @@
 """The bronze layer: delivered text under its schema, with nothing repaired and nothing lost."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cartage.plans import layout
 from cartage.runtime import materialize, run_together
+from cartage.schemas import SALES_TEXT
 from cartage.sources.deliveries import parse_customer_lines, parse_sales_lines, parse_telemetry_documents, readings_of
+from cartage.sources.files import read_sales_csv
 from cartage.sources.lake import Lake
 from cartage.sources.tables import read_table
 
 
+def ingest_sales_files(lake: Lake, folder: str, schema: StructType = SALES_TEXT) -> DataFrame:
+    """Replace the bronze sales with a folder of CSV files in any column order. Columns beyond the schema are kept."""
+    return lake.table(layout.BRONZE_SALES).replace(read_sales_csv(lake.spark, folder, schema))
+
+
 def ingest_sales_lines(lake: Lake, lines: DataFrame) -> DataFrame:
     """Replace the bronze sales with the parsed lines; malformed ones keep their text."""
     return lake.table(layout.BRONZE_SALES).replace(parse_sales_lines(lines))
@@ -22,7 +30,7 @@ def ingest_customer_lines(lake: Lake, lines: DataFrame) -> DataFrame:
 def ingest_telemetry_documents(lake: Lake, documents: DataFrame) -> DataFrame:
     """Replace the bronze telemetry with the documents' readings, and the quarantine with the broken documents."""
     parsed = materialize(parse_telemetry_documents(documents))
-    broken = parsed.where("malformed").select("id_archivo", "recibido_en", "raw_text")
+    broken = parsed.where("malformed").select("id_archivo", "recibido_en", "raw_text", "reason")
     readings, _ = run_together(
         lake.spark,
         lambda: lake.table(layout.BRONZE_TELEMETRY).replace(readings_of(parsed)),

@@ -28,7 +28,7 @@ def publish_marts(lake: Lake, export_dir: str, marts: Mapping[Mart, DataFrame])
     """Replace each mart's table, then its extract."""
 
     def publish(mart: Mart) -> None:
-        lake.table(mart.table).replace(marts[mart])
+        mart.replace(lake, marts[mart])
         export_mart(lake, export_dir, mart)
 
     run_together(lake.spark, *(partial(publish, mart) for mart in marts))

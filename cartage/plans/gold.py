@@ -23,6 +23,8 @@ class Mart:
     keys: tuple[str, ...]
     amount: str
     largest_first: bool = False
+    # The column of the sales that tells which of the mart's rows a changed sale bears on.
+    follows: str | None = None
 
     @property
     def extract_name(self) -> str:
@@ -33,10 +35,16 @@ class Mart:
         by_keys = [F.col(key) for key in self.keys]
         return [F.desc(self.amount), *by_keys] if self.largest_first else by_keys
 
+    def replace(self, lake: Lake, rows: DataFrame) -> DataFrame:
+        """Store rows that need not stem from the lake's silver tables; the next refresh sums everything again."""
+        if self.follows:
+            lake.table(layout.PENDING[self.follows]).withdraw()
+        return lake.table(self.table).replace(rows)
 
-CUSTOMER_MART = Mart(layout.GOLD_CUSTOMERS, ("id_cliente",), "total_compra", largest_first=True)
-MONTHLY_MART = Mart(layout.GOLD_MONTHLY_SALES, ("anio", "mes", "canal"), "ventas_totales")
-PRODUCT_MART = Mart(layout.GOLD_PRODUCTS, ("id_producto",), "ventas_totales", largest_first=True)
+
+CUSTOMER_MART = Mart(layout.GOLD_CUSTOMERS, ("id_cliente",), "total_compra", largest_first=True, follows="id_cliente")
+MONTHLY_MART = Mart(layout.GOLD_MONTHLY_SALES, ("anio", "mes", "canal"), "ventas_totales", follows="fecha")
+PRODUCT_MART = Mart(layout.GOLD_PRODUCTS, ("id_producto",), "ventas_totales", largest_first=True, follows="id_producto")
 FLEET_MART = Mart(layout.GOLD_FLEET, ("zona", "estado"), "toneladas_transportadas")
 MARTS = (CUSTOMER_MART, MONTHLY_MART, PRODUCT_MART, FLEET_MART)
 
@@ -96,23 +104,23 @@ def load_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_customer_value(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Replace the customer mart: the spend, purchases and mean ticket of every buyer."""
-    return Lake(spark, lake_dir).table(CUSTOMER_MART.table).replace(load_customer_value(spark, data_dir))
+    return CUSTOMER_MART.replace(Lake(spark, lake_dir), load_customer_value(spark, data_dir))
 
 
 def gold_monthly_channel_sales(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Replace the monthly mart: revenue, transactions and mean ticket by month and channel."""
     mart = monthly_channel_sales(silver_sales_clean(spark, data_dir))
-    return Lake(spark, lake_dir).table(MONTHLY_MART.table).replace(mart)
+    return MONTHLY_MART.replace(Lake(spark, lake_dir), mart)
 
 
 def gold_product_sales(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Replace the product mart: the revenue and units of every product."""
-    return Lake(spark, lake_dir).table(PRODUCT_MART.table).replace(product_sales(silver_sales_clean(spark, data_dir)))
+    return PRODUCT_MART.replace(Lake(spark, lake_dir), product_sales(silver_sales_clean(spark, data_dir)))
 
 
 def gold_fleet_summary(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Replace the fleet mart: trucks, tonnes, mean speed and mean yard capacity by zone and state."""
-    return Lake(spark, lake_dir).table(FLEET_MART.table).replace(fleet_summary(load_readings(spark, data_dir)))
+    return FLEET_MART.replace(Lake(spark, lake_dir), fleet_summary(load_readings(spark, data_dir)))
 
 
 def top_customers(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:

@@ -9,8 +9,8 @@ from cartage.operators.frames import union_all
 from cartage.operators.joins import as_of_join
 from cartage.operators.sequences import Sequences
 from cartage.plans import layout
-from cartage.plans.merges import customer_changes, with_no_arrival
-from cartage.plans.silver import clean_sales, silver_customers_clean
+from cartage.plans.merges import customer_changes
+from cartage.plans.silver import clean_sales, silver_customers_clean, with_no_arrival
 from cartage.runtime import materialize
 from cartage.sources.deliveries import parse_customer_lines
 from cartage.sources.lake import Lake

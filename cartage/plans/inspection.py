@@ -3,7 +3,7 @@
 It only reads, and a missing table is a finding, not an error.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -50,3 +50,24 @@ def inspect_lake(lake: Lake, limits: Mapping[str, int] = PREVIEW_LIMITS) -> Insp
 
     previews = {name: rows.limit(limits[name]) for name, rows in tables.items()}
     return Inspection(union_all(map(describe, limits)), previews)
+
+
+def outside_view(lake: Lake, names: Iterable[str]) -> DataFrame:
+    """What another tool finds at the tables' paths: each column's type, the rows, and the values that are not empty."""
+
+    def describe(name: str) -> DataFrame:
+        rows = lake.spark.read.parquet(f"{lake.root}/{name}")
+        numbered = rows.toDF(*(f"_{place}" for place in range(len(rows.columns))))
+        columns = (
+            F.struct(
+                F.lit(name).alias("table_name"),
+                F.lit(column).alias("column_name"),
+                F.lit(kind).alias("data_type"),
+                F.count("*").alias("n_rows"),
+                (F.count_if(F.col(own) != "") if kind == "string" else F.count(own)).alias("n_values"),
+            )
+            for own, (column, kind) in zip(numbered.columns, rows.dtypes, strict=True)
+        )
+        return numbered.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+    return union_all(map(describe, names))

@@ -10,21 +10,26 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartage import schemas
 from cartage.functions.exact import total
 from cartage.operators.frames import union_all
 from cartage.plans import layout
-from cartage.plans.bronze import ingest_customer_lines, ingest_sales_lines, ingest_telemetry_documents
+from cartage.plans.bronze import (
+    ingest_customer_lines,
+    ingest_sales_files,
+    ingest_sales_lines,
+    ingest_telemetry_documents,
+)
 from cartage.plans.export import publish_marts
-from cartage.plans.gold import CUSTOMER_MART, FLEET_MART, MARTS, MONTHLY_MART, fleet_summary, sales_marts
-from cartage.plans.silver import clean_customers, clean_telemetry, enrich_sales
+from cartage.plans.gold import CUSTOMER_MART, FLEET_MART, MARTS, MONTHLY_MART, fleet_summary
+from cartage.plans.refresh import publish_sales_marts
+from cartage.plans.silver import clean_telemetry, store_sales
 from cartage.runtime import run_together, scratch_folder
 from cartage.sources import files
 from cartage.sources.lake import Lake
 from cartage.sources.tables import read_table
 
 # The nine tables of a run, each with the column whose sum serves as its control total.
-_CONTROL_COLUMNS = {
+CONTROL_COLUMNS = {
     layout.BRONZE_SALES: None,
     layout.BRONZE_CUSTOMERS: None,
     layout.BRONZE_TELEMETRY: None,
@@ -46,22 +51,18 @@ class BatchRun:
     previews: dict[str, DataFrame]
 
 
-def run_batch(
-    raw_dir: str, lake: Lake, export_dir: str, telemetry_source: str = files.TELEMETRY_SOURCE, line_breaks: bool = True
-) -> BatchRun:
+def run_batch(raw_dir: str, lake: Lake, export_dir: str, telemetry_source: str = files.TELEMETRY_SOURCE) -> BatchRun:
     """Run the job on the CSV, JSON and XML sources in ``raw_dir``.
 
-    Without an XML source the telemetry tables become empty and the sales side runs as usual. Pass
-    ``line_breaks=False`` if no CSV value spans lines, so that very large files can be split among tasks.
+    Without an XML source the telemetry tables become empty and the sales side runs as usual.
     """
     spark = lake.spark
-    sales = files.read_sales_csv(spark, f"{raw_dir}/{files.SALES_SOURCE}", schemas.SALES_TEXT, line_breaks)
     customers = files.read_customers_json(spark, f"{raw_dir}/{files.CUSTOMER_SOURCE}")
     readings = files.read_telemetry_xml(spark, f"{raw_dir}/{telemetry_source}")
     return _run(
         lake,
         export_dir,
-        lambda: lake.table(layout.BRONZE_SALES).replace(sales),
+        lambda: ingest_sales_files(lake, f"{raw_dir}/{files.SALES_SOURCE}"),
         lambda: lake.table(layout.BRONZE_CUSTOMERS).replace(customers),
         lambda: lake.table(layout.BRONZE_TELEMETRY).replace(readings),
     )
@@ -82,9 +83,8 @@ def run_on_deliveries(
 
 def _run(lake: Lake, export_dir: str, sales: _Ingest, customers: _Ingest, telemetry: _Ingest) -> BatchRun:
     def sales_side() -> None:
-        bronze_sales, bronze_customers = run_together(lake.spark, sales, customers)
-        enriched = lake.table(layout.SILVER_SALES).replace(enrich_sales(bronze_sales, bronze_customers))
-        publish_marts(lake, export_dir, sales_marts(enriched, clean_customers(bronze_customers)))
+        store_sales(lake, *run_together(lake.spark, sales, customers))
+        publish_sales_marts(lake, export_dir)
 
     def fleet_side() -> None:
         readings = lake.table(layout.SILVER_TELEMETRY).replace(clean_telemetry(telemetry()))
@@ -102,7 +102,7 @@ def control_totals(lake: Lake) -> DataFrame:
         measures = lake.table(name).read().agg(F.count("*").alias("n_rows"), amount.alias("total"))
         return measures.select(F.lit(name).alias("table_name"), "*")
 
-    return union_all(measure(name, column) for name, column in _CONTROL_COLUMNS.items())
+    return union_all(measure(name, column) for name, column in CONTROL_COLUMNS.items())
 
 
 def previews(lake: Lake) -> dict[str, DataFrame]:

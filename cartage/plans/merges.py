@@ -1,26 +1,29 @@
 """Merging later deliveries into stored silver tables.
 
-A stored row remembers the line that it came from, and only a newer line replaces it. Deliveries can
-therefore be applied twice, in any order and in any batches, and a merge that stopped is simply run again.
+The lake remembers the line that last changed each sale and customer, and only a newer line replaces it. Deliveries
+can therefore be applied twice, in any order and in any batches, and a merge that stopped is simply run again.
 """
 
-from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartage import schemas
 from cartage.functions.retail import CUSTOMER_DEFAULTS, is_valid_sale
-from cartage.functions.utc import month_label
 from cartage.operators.dedup import keep_greatest
-from cartage.operators.joins import not_yet_in
+from cartage.operators.frames import empty_frame, union_all
+from cartage.operators.joins import lookup_join, not_yet_in
 from cartage.plans import layout
 from cartage.plans.silver import (
     load_readings,
-    silver_customers_clean,
-    silver_sales_clean,
+    sales_table,
+    silver_sales_enriched,
+    store_customers,
     typed_reading_columns,
     typed_sale_columns,
+    with_customers,
 )
 from cartage.runtime import materialize, run_together
 from cartage.sources.deliveries import parse_customer_lines, parse_sales_lines, parse_telemetry_documents, readings_of
@@ -30,10 +33,8 @@ from cartage.sources.tables import read_table
 # What makes one delivered line newer than another. Rows of the first load have nulls here, which are oldest.
 ARRIVAL = ["recibido_en", "id_linea"]
 
-
-def with_no_arrival(rows: DataFrame) -> DataFrame:
-    """Mark rows as those of the first load, older than any delivery."""
-    return rows.withColumns({"recibido_en": F.lit(None).cast("timestamp"), "id_linea": F.lit(None).cast("bigint")})
+_ARRIVAL_FIELDS = [schemas.SALES_LINES[name] for name in ARRIVAL]
+_ATTRIBUTES = schemas.CUSTOMERS.names[1:]
 
 
 def sales_line_fault(parsed_lines: DataFrame) -> Column:
@@ -49,17 +50,17 @@ def newest_sale_changes(parsed_lines: DataFrame) -> DataFrame:
     return keep_greatest(changes, ["id_venta"], ARRIVAL)
 
 
-def newer_than_stored(changes: DataFrame, stored: DataFrame) -> DataFrame:
+def newer_than_stored(changes: DataFrame, stored: DataFrame, key: str = "id_venta") -> DataFrame:
     """The changes that are news, each with the stored version that it ``replaces``, if any.
 
-    ``stored`` may hold several versions of a sale. While the changes are few enough to be broadcast, it is
+    ``stored`` may hold several versions of a key. While the changes are few enough to be broadcast, it is
     only scanned and never shuffled.
     """
-    concerned = stored.join(changes.select("id_venta"), "id_venta", "left_semi")
-    version = F.struct(*ARRIVAL, *stored.drop("id_venta", *ARRIVAL).columns)
-    current = concerned.groupBy("id_venta").agg(F.max(version).alias("replaces"))
+    concerned = stored.join(changes.select(key), key, "left_semi")
+    version = F.struct(*ARRIVAL, *stored.drop(key, *ARRIVAL).columns)
+    current = concerned.groupBy(key).agg(F.max(version).alias("replaces"))
     stored_arrival = F.struct(*(F.col("replaces")[name].alias(name) for name in ARRIVAL))
-    return changes.join(current, "id_venta", "left").where(F.struct(*ARRIVAL) > stored_arrival)
+    return changes.join(current, key, "left").where(F.struct(*ARRIVAL) > stored_arrival)
 
 
 def with_sale_changes(sales: DataFrame, changes: DataFrame) -> DataFrame:
@@ -67,53 +68,6 @@ def with_sale_changes(sales: DataFrame, changes: DataFrame) -> DataFrame:
     return sales.join(changes.select("id_venta"), "id_venta", "left_anti").unionByName(changes)
 
 
-def merged_sales_table(lake: Lake) -> Table:
-    """The sales, by month. A cancelled sale stays as a row, so that an older line cannot bring it back."""
-    return lake.table(layout.SILVER_MERGED_SALES, month_label(F.col("fecha")), gather=False)
-
-
-def store_sales(lake: Lake, sales: DataFrame) -> None:
-    """Start the merged sales table from clean sales."""
-    merged_sales_table(lake).replace(with_no_arrival(sales))
-
-
-def current_sales(lake: Lake) -> DataFrame:
-    """The sales that count now, each with the ``id_linea`` that last changed it."""
-    return merged_sales_table(lake).read().where(is_valid_sale()).drop("recibido_en")
-
-
-@dataclass(frozen=True)
-class SalesMerge:
-    """A merge that is worked out but not yet stored: the months that it touches, and their new rows."""
-
-    months: list[str]
-    rows: DataFrame
-
-
-def prepare_sales_merge(lake: Lake, lines: DataFrame) -> SalesMerge:
-    """Quarantine the unusable lines, and work out what the others do to the merged sales table.
-
-    A correction that moves a sale touches both the month that it leaves and the one that it enters.
-    """
-    table = merged_sales_table(lake)
-    parsed = materialize(parse_sales_lines(lines))
-    stored = table.read().select("id_venta", "fecha", *ARRIVAL)
-    news, _ = run_together(
-        lake.spark,
-        lambda: materialize(newer_than_stored(newest_sale_changes(parsed), stored)),
-        lambda: _quarantine(lake.table(layout.QUARANTINE_SALES_LINES), parsed, sales_line_fault(parsed)),
-    )
-    replaced = news.where(F.col("replaces").isNotNull()).select("replaces.fecha")
-    months = table.partitions_of(news.select("fecha").union(replaced))
-    return SalesMerge(months, with_sale_changes(table.read(months), news.drop("replaces")))
-
-
-def merge_sales(lake: Lake, lines: DataFrame) -> None:
-    """Insert new sales, apply corrections and cancel sales. Only the months concerned are rewritten."""
-    merge = prepare_sales_merge(lake, lines)
-    merged_sales_table(lake).replace_partitions(merge.rows, merge.months)
-
-
 def customer_changes(parsed_lines: DataFrame) -> DataFrame:
     """The delivered customer records that have an id, with defaults for a missing segment or city."""
     usable = parsed_lines.where(F.col("id_cliente").isNotNull())
@@ -125,9 +79,10 @@ def with_customer_changes(customers: DataFrame, parsed_lines: DataFrame) -> Data
     return keep_greatest(customers.unionByName(customer_changes(parsed_lines)), ["id_cliente"], ARRIVAL)
 
 
-def store_customers(lake: Lake, customers: DataFrame) -> None:
-    """Start the merged customer table from the clean master."""
-    lake.table(layout.SILVER_CUSTOMERS).replace(with_no_arrival(customers))
+def current_sales(lake: Lake) -> DataFrame:
+    """The sales that count now, each with the ``id_linea`` that last changed it."""
+    sales = sales_table(lake).read().select(schemas.SALES.names)
+    return sales.join(_applied_lines(lake).read().drop("recibido_en"), "id_venta", "left")
 
 
 def current_customers(lake: Lake) -> DataFrame:
@@ -135,16 +90,30 @@ def current_customers(lake: Lake) -> DataFrame:
     return lake.table(layout.SILVER_CUSTOMERS).read().drop("id_linea").withColumnRenamed("recibido_en", "updated_at")
 
 
-def merge_customers(lake: Lake, lines: DataFrame) -> None:
-    """Let each customer's newest record replace the whole stored row; quarantine lines without a usable id."""
-    table = lake.table(layout.SILVER_CUSTOMERS)
-    parsed = materialize(parse_customer_lines(lines))
-    fault = F.when(F.col("malformed"), "malformed").when(F.col("id_cliente").isNull(), "no_id")
-    run_together(
-        lake.spark,
-        lambda: table.replace(with_customer_changes(table.read(), parsed)),
-        lambda: _quarantine(lake.table(layout.QUARANTINE_CUSTOMER_LINES), parsed, fault),
+def merge_deliveries(lake: Lake, sales_lines: DataFrame | None = None, customer_lines: DataFrame | None = None) -> None:
+    """Insert, correct and cancel sales, and let each customer's newest record reach the master and all their sales.
+
+    Unusable lines go to quarantine, and only the months concerned are rewritten. The lines are noted as applied
+    last, so after a stop they are still news to the next run.
+    """
+    sales, customers = run_together(
+        lake.spark, partial(_sale_news, lake, sales_lines), partial(_customer_news, lake, customer_lines)
     )
+    if sales_lines is not None or sales_table(lake).exists():
+        _rewrite_sales(lake, sales.drop(*ARRIVAL), customers)
+    if sales_lines is not None:
+        _applied_lines(lake).upsert(sales.select("id_venta", *ARRIVAL), ["id_venta"])
+    if customer_lines is not None:
+        lake.table(layout.SILVER_CUSTOMERS).upsert(customers, ["id_cliente"])
+
+
+def announce_changes(lake: Lake, sales: DataFrame) -> list[str]:
+    """Tell the marts which sales are about to come, change or go, and return the months of those."""
+    touched = materialize(sales.select(*layout.PENDING))
+    for column, name in layout.PENDING.items():
+        if lake.table(name).exists():
+            lake.table(name).append(touched.select(column).distinct())
+    return sales_table(lake).partitions_of(touched)
 
 
 def store_readings(lake: Lake, readings: DataFrame) -> None:
@@ -155,10 +124,13 @@ def store_readings(lake: Lake, readings: DataFrame) -> None:
 def append_new_readings(lake: Lake, documents: DataFrame) -> DataFrame:
     """Add the readings whose id the silver telemetry table lacks, each with its ``id_archivo``; return the table.
 
-    Of several readings with one new id, the first to arrive is taken. Stored rows never change.
+    Of several readings with one new id, the first to arrive is taken. Stored rows never change, and broken
+    documents go to quarantine.
     """
     table = lake.table(layout.SILVER_TELEMETRY)
-    typed = readings_of(parse_telemetry_documents(documents)).withColumns(typed_reading_columns())
+    parsed = materialize(parse_telemetry_documents(documents))
+    _quarantine(lake.table(layout.QUARANTINE_DOCUMENTS), parsed.drop("readings", "malformed"), F.col("reason"))
+    typed = readings_of(parsed).withColumns(typed_reading_columns())
     # Inverted, so that the greatest row is the one that arrived first.
     earliest = [F.bitwise_not(F.unix_micros("recibido_en")), F.bitwise_not("id_archivo")]
     candidates = keep_greatest(typed.dropna(subset=["id_evento", "id_camion"]), ["id_evento"], earliest)
@@ -170,16 +142,16 @@ def append_new_readings(lake: Lake, documents: DataFrame) -> DataFrame:
 def sales_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the clean sales of a data folder, merge its deliveries into them, and return the result."""
     lake = Lake(spark, lake_dir)
-    store_sales(lake, silver_sales_clean(spark, data_dir))
-    merge_sales(lake, read_table(spark, data_dir, "ventas_csv"))
+    silver_sales_enriched(spark, data_dir, lake.root)
+    merge_deliveries(lake, sales_lines=read_table(spark, data_dir, "ventas_csv"))
     return current_sales(lake)
 
 
 def customer_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the customer master of a data folder, merge its deliveries into it, and return the result."""
     lake = Lake(spark, lake_dir)
-    store_customers(lake, silver_customers_clean(spark, data_dir))
-    merge_customers(lake, read_table(spark, data_dir, "clientes_json"))
+    store_customers(lake, read_table(spark, data_dir, "clientes"))
+    merge_deliveries(lake, customer_lines=read_table(spark, data_dir, "clientes_json"))
     return current_customers(lake)
 
 
@@ -190,7 +162,49 @@ def telemetry_append_new(spark: SparkSession, data_dir: str, lake_dir: str | Non
     return append_new_readings(lake, read_table(spark, data_dir, "gps_xml"))
 
 
-def _quarantine(table: Table, parsed_lines: DataFrame, fault: Column) -> None:
-    """Add the faulty lines that the quarantine does not hold yet, each with its ``reason``."""
-    faulty = parsed_lines.withColumn("reason", fault).where(F.col("reason").isNotNull())
-    table.append(not_yet_in(faulty, table.create(faulty.schema).read(), ["id_linea"]))
+def _applied_lines(lake: Lake) -> Table:
+    """The newest line of every delivered sale. That of a cancelled sale keeps an older line from bringing it back."""
+    return lake.table(layout.SILVER_APPLIED_LINES).create(StructType([schemas.SALES["id_venta"], *_ARRIVAL_FIELDS]))
+
+
+def _sale_news(lake: Lake, lines: DataFrame | None) -> DataFrame:
+    if lines is None:
+        return newest_sale_changes(parse_sales_lines(empty_frame(lake.spark, schemas.SALES_LINES)))
+    parsed = materialize(parse_sales_lines(lines))
+    _quarantine(lake.table(layout.QUARANTINE_SALES_LINES), parsed, sales_line_fault(parsed))
+    return materialize(newer_than_stored(newest_sale_changes(parsed), _applied_lines(lake).read()).drop("replaces"))
+
+
+def _customer_news(lake: Lake, lines: DataFrame | None) -> DataFrame:
+    stored = lake.table(layout.SILVER_CUSTOMERS).read()
+    if lines is None:
+        return stored.limit(0)
+    parsed = materialize(parse_customer_lines(lines))
+    fault = F.when(F.col("malformed"), "malformed").when(F.col("id_cliente").isNull(), "no_id")
+    _quarantine(lake.table(layout.QUARANTINE_CUSTOMER_LINES), parsed, fault)
+    newest = keep_greatest(customer_changes(parsed), ["id_cliente"], ARRIVAL)
+    return materialize(newer_than_stored(newest, stored, "id_cliente").drop("replaces"))
+
+
+def _rewrite_sales(lake: Lake, sale_news: DataFrame, customer_news: DataFrame) -> None:
+    """A correction that moves a sale touches both the month that it leaves and the one that it enters."""
+    table = sales_table(lake)
+    stored = table.read()
+    changes = materialize(with_customers(sale_news, lake.table(layout.SILVER_CUSTOMERS).read()))
+    records = customer_news.select("id_cliente", F.struct(*_ATTRIBUTES).alias("record"))
+    restated = stored.join(changes.select("id_venta"), "id_venta", "left_semi")
+    outdated = lookup_join(stored, records, ["id_cliente"], "inner").where(F.col("record") != F.struct(*_ATTRIBUTES))
+    months = announce_changes(lake, union_all([changes.where(is_valid_sale()), restated, outdated.drop("record")]))
+
+    merged = with_sale_changes(table.read(months), changes).where(is_valid_sale())
+    record = F.coalesce("record", F.struct(*_ATTRIBUTES))
+    updated = lookup_join(merged, records, ["id_cliente"], probe=stored)
+    table.replace_partitions(
+        updated.withColumns({name: record[name] for name in _ATTRIBUTES}).select(stored.columns), months
+    )
+
+
+def _quarantine(table: Table, parsed: DataFrame, fault: Column) -> None:
+    """Add the faulty lines or documents whose id, the first column, the quarantine lacks, each with its ``reason``."""
+    faulty = parsed.withColumn("reason", fault).where(F.col("reason").isNotNull())
+    table.append(not_yet_in(faulty, table.create(faulty.schema).read(), faulty.columns[:1]))

@@ -1,54 +1,70 @@
-"""The nightly job: later deliveries into the silver tables, and from there into the marts and their extracts.
+"""The nightly job: later deliveries into the silver tables of the batch job, and on into the marts and extracts.
 
-A silver table that does not exist yet is first loaded from its raw table; later runs read only deliveries.
-Every step may be repeated, so after a stop the job is simply run again.
+A silver table that does not exist yet is first loaded from its raw table. Every step may be repeated, so after a stop
+the job is simply run again.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cartage.plans import gold, layout, merges
-from cartage.plans.export import export_mart, publish_marts
-from cartage.plans.refresh import refresh_monthly_mart
-from cartage.plans.silver import load_readings, silver_customers_clean, silver_sales_clean
-from cartage.runtime import run_together
+from cartage.operators.frames import union_all
+from cartage.plans import layout, merges
+from cartage.plans.export import publish_marts
+from cartage.plans.gold import FLEET_MART, MARTS, fleet_summary
+from cartage.plans.lakehouse import control_totals
+from cartage.plans.refresh import publish_sales_marts
+from cartage.plans.silver import load_readings, sales_table, silver_sales_enriched
+from cartage.runtime import materialize, run_together
 from cartage.sources.lake import Lake
 from cartage.sources.tables import read_table
 
+# What identifies a row in each table that the job changes. Readings have no key but all their values.
+_KEYS = {
+    layout.SILVER_SALES: ("id_venta",), layout.SILVER_TELEMETRY: ("*",), **{mart.table: mart.keys for mart in MARTS}
+}
+
 
 def apply_deliveries(data_dir: str, lake: Lake, export_dir: str) -> None:
-    """Merge the deliveries of a data folder, and bring all four marts and extracts up to date.
-
-    The monthly mart is rewritten only for the months concerned. The others are summed again from the stored
-    tables, which reads a few columns and cleans nothing twice.
-    """
-    steps = (partial(step, data_dir, lake) for step in (_merged_sales, _merged_customers, _merged_readings))
-    sales, customers, readings = run_together(lake.spark, *steps)
-    export_mart(lake, export_dir, gold.MONTHLY_MART)
-    other_marts = {
-        gold.CUSTOMER_MART: gold.customer_value(sales, customers),
-        gold.PRODUCT_MART: gold.product_sales(sales),
-        gold.FLEET_MART: gold.fleet_summary(readings),
-    }
-    publish_marts(lake, export_dir, other_marts)
-
-
-def _merged_sales(data_dir: str, lake: Lake) -> DataFrame:
-    if not merges.merged_sales_table(lake).exists():
-        merges.store_sales(lake, silver_sales_clean(lake.spark, data_dir))
-    refresh_monthly_mart(lake, read_table(lake.spark, data_dir, "ventas_csv"))
-    return merges.current_sales(lake)
-
-
-def _merged_customers(data_dir: str, lake: Lake) -> DataFrame:
-    if not lake.table(layout.SILVER_CUSTOMERS).exists():
-        merges.store_customers(lake, silver_customers_clean(lake.spark, data_dir))
-    merges.merge_customers(lake, read_table(lake.spark, data_dir, "clientes_json"))
-    return merges.current_customers(lake)
-
-
-def _merged_readings(data_dir: str, lake: Lake) -> DataFrame:
-    if not lake.table(layout.SILVER_TELEMETRY).exists():
-        merges.store_readings(lake, load_readings(lake.spark, data_dir))
-    return merges.append_new_readings(lake, read_table(lake.spark, data_dir, "gps_xml"))
+    """Merge the deliveries of a data folder, and bring all four marts and extracts up to date."""
+    delivered = partial(read_table, lake.spark, data_dir)
+
+    def sales_side() -> None:
+        if not sales_table(lake).exists():
+            silver_sales_enriched(lake.spark, data_dir, lake.root)
+        merges.merge_deliveries(lake, delivered("ventas_csv"), delivered("clientes_json"))
+        publish_sales_marts(lake, export_dir)
+
+    def fleet_side() -> None:
+        if not lake.table(layout.SILVER_TELEMETRY).exists():
+            merges.store_readings(lake, load_readings(lake.spark, data_dir))
+        readings = merges.append_new_readings(lake, delivered("gps_xml"))
+        publish_marts(lake, export_dir, {FLEET_MART: fleet_summary(readings)})
+
+    run_together(lake.spark, sales_side, fleet_side)
+
+
+def apply_and_account(data_dir: str, lake: Lake, export_dir: str) -> DataFrame:
+    """Run the job on a filled lake; return its tables' control totals and the rows that came, changed or went."""
+    before = materialize(_fingerprints(lake, -1))
+    apply_deliveries(data_dir, lake, export_dir)
+    keys = before.union(_fingerprints(lake, 1)).groupBy("table_name", "key")
+    compared = keys.agg(F.sum("sign").alias("gain"), (F.min("values") != F.max("values")).alias("differs"))
+    changes = compared.groupBy("table_name").agg(
+        F.sum(F.greatest("gain", F.lit(0))).alias("inserted"),
+        F.count_if("differs").alias("updated"),
+        F.sum(F.greatest(-F.col("gain"), F.lit(0))).alias("deleted"),
+    )
+    totals = control_totals(lake).where(F.col("table_name").isin(*_KEYS))
+    return totals.join(changes, "table_name", "left").fillna(0, changes.columns[1:])
+
+
+def _fingerprints(lake: Lake, sign: int) -> DataFrame:
+    return union_all(
+        lake.table(name)
+        .read()
+        .select(F.lit(name), F.to_json(F.struct(*key)), F.xxhash64(F.to_json(F.struct("*"))), F.lit(sign))
+        .toDF("table_name", "key", "values", "sign")
+        for name, key in _KEYS.items()
+    )

@@ -1,43 +1,65 @@
-"""Bringing gold marts up to date after deliveries, without starting over."""
+"""Bringing the sales marts up to date with the silver sales, without starting over.
+
+Whatever changes the sales first notes their customers, days and products as pending. A refresh sums just those again
+and then clears the notes, so it can be repeated after a stop. A mart that has no table of notes is summed whole.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartage.functions.retail import is_valid_sale
 from cartage.functions.utc import month_label
-from cartage.operators.joins import null_safe_join
+from cartage.operators.joins import lookup_join, null_safe_join
 from cartage.plans import layout, merges
-from cartage.plans.gold import MONTHLY_MART, customer_value, monthly_channel_sales
-from cartage.plans.silver import silver_customers_clean, silver_sales_clean
+from cartage.plans.export import export_mart
+from cartage.plans.gold import CUSTOMER_MART, MARTS, MONTHLY_MART, Mart, customer_value, sales_marts
+from cartage.plans.silver import (
+    sales_table,
+    silver_customers_clean,
+    silver_sales_clean,
+    silver_sales_enriched,
+    with_no_arrival,
+)
 from cartage.runtime import materialize, run_together
 from cartage.sources.deliveries import parse_customer_lines, parse_sales_lines
-from cartage.sources.lake import WHOLE, Lake, Table
+from cartage.sources.lake import Lake
 from cartage.sources.tables import read_table
 
 
-def monthly_mart_table(lake: Lake) -> Table:
-    """The monthly mart, in the same monthly partitions as the merged sales."""
-    return lake.table(MONTHLY_MART.table, month_label(F.make_date("anio", "mes", F.lit(1))))
+def refresh_mart(lake: Lake, mart: Mart) -> DataFrame:
+    """Sum again those rows of a sales mart whose sales have changed, and return the mart."""
+    sales, customers = sales_table(lake), lake.table(layout.SILVER_CUSTOMERS).read()
+    pending, key = lake.table(layout.PENDING[mart.follows]), [mart.follows]
+    by_month = mart is MONTHLY_MART
+    table = lake.table(mart.table, month_label(F.make_date("anio", "mes", F.lit(1))) if by_month else None, False)
 
+    def summed(some_sales: DataFrame) -> DataFrame:
+        return sales_marts(some_sales, customers)[mart]
 
-def rebuild_monthly_mart(lake: Lake) -> DataFrame:
-    """Replace the monthly mart from all merged sales, and return it."""
-    return monthly_mart_table(lake).replace(monthly_channel_sales(merges.current_sales(lake)))
+    if not pending.exists():
+        table.replace(summed(sales.read()))
+    elif by_month:
+        months = sales.partitions_of(pending.read())
+        table.replace_partitions(summed(sales.read(months)), months)
+    else:
+        touched = materialize(pending.read().distinct())
+        fresh = summed(lookup_join(sales.read(), touched, key, "inner", nulls_match=True))
+        table.replace(null_safe_join(table.read(), touched, key, "left_anti").unionByName(fresh))
+    pending.withdraw()
+    pending.create(sales.read([]).select(key).schema)
+    return table.read()
 
 
-def refresh_monthly_mart(lake: Lake, lines: DataFrame) -> DataFrame:
-    """Merge delivered sales lines, rewrite the months of the mart that they touch, and return the mart.
+def publish_sales_marts(lake: Lake, export_dir: str) -> None:
+    """Refresh the three sales marts, and replace their extracts."""
 
-    The mart is stored before the sales. If the job stops in between, the lines are still news to the next
-    run, which works out the same months again; in the opposite order they would be left stale.
-    """
-    mart = monthly_mart_table(lake)
-    if not mart.exists() or WHOLE in mart.partitions():
-        rebuild_monthly_mart(lake)
-    merge = merges.prepare_sales_merge(lake, lines)
-    mart.replace_partitions(monthly_channel_sales(merge.rows.where(is_valid_sale())), merge.months)
-    merges.merged_sales_table(lake).replace_partitions(merge.rows, merge.months)
-    return mart.read()
+    def publish(mart: Mart) -> None:
+        refresh_mart(lake, mart)
+        export_mart(lake, export_dir, mart)
+
+    run_together(lake.spark, *(partial(publish, mart) for mart in MARTS if mart.follows))
 
 
 def customer_mart_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -54,11 +76,12 @@ def customer_mart_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def gold_monthly_incremental(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the monthly mart of a data folder and refresh it from the deliveries; flag the rows that ``changed``."""
-    lake = Lake(spark, lake_dir)
-    merges.store_sales(lake, silver_sales_clean(spark, data_dir))
-    before = rebuild_monthly_mart(lake)
-    after = refresh_monthly_mart(lake, read_table(spark, data_dir, "ventas_csv"))
-    return null_safe_join(after, before.withColumn("changed", F.lit(False)), after.columns, "left").fillna(True)
+    return _before_and_after(Lake(spark, lake_dir), data_dir, MONTHLY_MART, "ventas_csv")
+
+
+def gold_customer_incremental(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Store the customer mart of a data folder and sum again only the customers that the deliveries touch."""
+    return _before_and_after(Lake(spark, lake_dir), data_dir, CUSTOMER_MART, "ventas_csv", "clientes_json")
 
 
 def gold_customer_changes(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -70,7 +93,7 @@ def gold_customer_changes(spark: SparkSession, data_dir: str, lake_dir: str | No
         lambda: materialize(silver_sales_clean(spark, data_dir).select(needed)),
         lambda: materialize(merges.newest_sale_changes(sales_lines).select(needed)),
     )
-    master = merges.with_no_arrival(silver_customers_clean(spark, data_dir))
+    master = with_no_arrival(silver_customers_clean(spark, data_dir))
     customer_lines = parse_customer_lines(read_table(spark, data_dir, "clientes_json"))
     old = customer_value(sales, master)
     new = customer_value(
@@ -78,3 +101,13 @@ def gold_customer_changes(spark: SparkSession, data_dir: str, lake_dir: str | No
         merges.with_customer_changes(master, customer_lines),
     )
     return Lake(spark, lake_dir).table(layout.GOLD_CUSTOMER_CHANGES).replace(customer_mart_changes(old, new))
+
+
+def _before_and_after(lake: Lake, data_dir: str, mart: Mart, *deliveries: str) -> DataFrame:
+    """The mart after the deliveries. A row has ``changed`` unless it was there before; a customer's ticket aside."""
+    silver_sales_enriched(lake.spark, data_dir, lake.root)
+    before = materialize(refresh_mart(lake, mart))
+    before = before.drop("ticket_promedio") if mart is CUSTOMER_MART else before
+    merges.merge_deliveries(lake, *(read_table(lake.spark, data_dir, name) for name in deliveries))
+    after = refresh_mart(lake, mart)
+    return null_safe_join(after, before.withColumn("changed", F.lit(False)), before.columns, "left").fillna(True)

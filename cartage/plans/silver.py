@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from cartage import schemas
 from cartage.functions.parsing import empty_to_null, parse_date, parse_number, parse_utc_time, parse_whole_number
 from cartage.functions.retail import CUSTOMER_DEFAULTS, is_valid_sale
+from cartage.functions.utc import month_label
 from cartage.operators.dedup import keep_greatest
 from cartage.operators.joins import lookup_join
 from cartage.plans import layout
-from cartage.sources.lake import Lake
+from cartage.sources.lake import Lake, Table
 from cartage.sources.tables import read_table
 
 
@@ -64,13 +65,43 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     return keep_greatest(raw.select(schemas.CUSTOMERS.names), ["id_cliente"]).fillna(CUSTOMER_DEFAULTS)
 
 
-def enrich_sales(raw_sales: DataFrame, raw_customers: DataFrame) -> DataFrame:
-    """Clean sales with their customer's attributes, null for unknown buyers, and their year and month."""
-    buyers = raw_sales.select(typed_sale_columns(raw_sales)["id_cliente"].alias("id_cliente"))
-    joined = lookup_join(clean_sales(raw_sales), clean_customers(raw_customers), ["id_cliente"], probe=buyers)
+def with_customers(sales: DataFrame, customers: DataFrame, buyers: DataFrame | None = None) -> DataFrame:
+    """Clean sales with their customer's attributes, null for unknown buyers, and their year and month.
+
+    ``buyers`` may be any frame with the sales' ``id_cliente`` that is cheaper to scan.
+    """
+    joined = lookup_join(sales, customers.select(schemas.CUSTOMERS.names), ["id_cliente"], probe=buyers)
     return joined.withColumns({"anio": F.year("fecha"), "mes": F.month("fecha")})
 
 
+def enrich_sales(raw_sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Clean the raw sales, and give them the attributes of the clean ``customers``."""
+    buyers = raw_sales.select(typed_sale_columns(raw_sales)["id_cliente"].alias("id_cliente"))
+    return with_customers(clean_sales(raw_sales), customers, buyers)
+
+
+def with_no_arrival(rows: DataFrame) -> DataFrame:
+    """Mark rows as those of the first load, older than any delivery."""
+    return rows.withColumns({"recibido_en": F.lit(None).cast("timestamp"), "id_linea": F.lit(None).cast("bigint")})
+
+
+def sales_table(lake: Lake) -> Table:
+    """The one table of silver sales, by month, that batch runs replace, merges update and reports read."""
+    return lake.table(layout.SILVER_SALES, month_label(F.col("fecha")))
+
+
+def store_customers(lake: Lake, raw_customers: DataFrame) -> DataFrame:
+    """Replace the silver customers from the raw master, and return them."""
+    return lake.table(layout.SILVER_CUSTOMERS).replace(with_no_arrival(clean_customers(raw_customers)))
+
+
+def store_sales(lake: Lake, raw_sales: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """Replace the silver customers and sales, and return the sales. Merges and marts then start over from them."""
+    for name in (layout.SILVER_APPLIED_LINES, *layout.PENDING.values()):
+        lake.table(name).withdraw()
+    return sales_table(lake).replace(enrich_sales(raw_sales, store_customers(lake, raw_customers)))
+
+
 def clean_telemetry(raw: DataFrame) -> DataFrame:
     """Type the readings, keep the greatest row of each id, and drop those without a truck.
 
@@ -93,7 +124,7 @@ def silver_customers_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched sales of a data folder, without storing them."""
-    return enrich_sales(read_table(spark, data_dir, "ventas"), read_table(spark, data_dir, "clientes"))
+    return enrich_sales(read_table(spark, data_dir, "ventas"), silver_customers_clean(spark, data_dir))
 
 
 def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +134,7 @@ def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_sales_enriched(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Replace the silver sales table: clean sales with their customer's attributes and their year and month."""
-    return Lake(spark, lake_dir).table(layout.SILVER_SALES).replace(load_enriched_sales(spark, data_dir))
+    return store_sales(Lake(spark, lake_dir), *(read_table(spark, data_dir, name) for name in ("ventas", "clientes")))
 
 
 def silver_telemetry_clean(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

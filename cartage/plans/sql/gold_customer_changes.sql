@@ -1,24 +1,12 @@
 -- The difference between the customer mart before and after all deliveries.
--- uses: gold_customer_value, sales_upsert, customer_upsert
-WITH rebuilt AS (
-    SELECT
-        id_cliente,
-        segmento,
-        ciudad,
-        round(sum(amount), 2)::DOUBLE AS total_compra,
-        count(*) AS cantidad_compras,
-        round((trunc(sum(amount) * 1000)::HUGEINT // count(amount)) / 10) / 100 AS ticket_promedio
-    FROM (SELECT *, monto::VARCHAR::DECIMAL(30, 9) AS amount FROM sales_upsert)
-    LEFT JOIN customer_upsert USING (id_cliente)
-    GROUP BY ALL
-)
+-- uses: gold_customer_value, merged_customer_value
 SELECT
     coalesce(n.id_cliente, o.id_cliente) AS id_cliente,
     CASE WHEN o.id_cliente IS NULL THEN 'insert' WHEN n.id_cliente IS NULL THEN 'delete' ELSE 'update' END
         AS change_kind,
     n.* EXCLUDE (id_cliente),
     o.total_compra AS old_total
-FROM rebuilt n
+FROM merged_customer_value n
 FULL JOIN gold_customer_value o ON n.id_cliente = o.id_cliente
 WHERE n.segmento IS DISTINCT FROM o.segmento
     OR n.ciudad IS DISTINCT FROM o.ciudad

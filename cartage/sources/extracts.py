@@ -1,37 +1,35 @@
 """Extracts for dashboard tools: one ordered CSV file with a header."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from cartage.operators.frames import estimated_bytes
-from cartage.runtime import scratch_folder
-from cartage.sources.files import CSV_DIALECT
+from cartage.sources.csv_files import CSV_DIALECT
 from cartage.sources.storage import Storage
 
 _FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss", **CSV_DIALECT}
-# A table of up to this size is sorted faster by one task than by a shuffle.
-ONE_TASK_BYTES = 2**20
 
 
 def write_extract(rows: DataFrame, order: Sequence[str | Column], path: str) -> None:
     """Write ``rows`` to the file ``path`` in the given order, taking the place of an earlier extract.
 
-    The cluster sorts and formats the rows in parallel. Only the finished bytes are then chained into
-    one file, so no task ever holds the table and a dashboard never opens half of it.
+    The cluster sorts and formats the rows in parallel. A single file has a single writer, so one task then
+    strings the numbered lines together. It does so under another name, and a dashboard never opens half a file.
     """
     spark = rows.sparkSession
-    storage = Storage(spark)
-    parts = scratch_folder(spark, "extract")
-    is_small = estimated_bytes(rows) <= ONE_TASK_BYTES
-    ordered = rows.coalesce(1).sortWithinPartitions(*order) if is_small else rows.orderBy(*order)
-    ordered.select(*map(_plain, rows.schema)).write.options(**_FORMAT).csv(parts)
-    names = [name for name in storage.names(parts) if name.startswith("part-")]
-    names.sort(key=lambda name: (int(name.split("-")[1]), name))
-    storage.write_file(path, ",".join(rows.columns) + "\n", [f"{parts}/{name}" for name in names])
-    storage.discard(parts)
+    line = F.to_csv(F.struct(*map(_plain, rows.schema)), _FORMAT)
+    header = spark.range(-1, 0, numPartitions=1).withColumn("line", F.lit(",".join(rows.columns)))
+    lines = header.union(rows.orderBy(*order).select(F.monotonically_increasing_id(), line))
+    storage, draft = Storage(spark), f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    try:
+        lines.repartition(1).sortWithinPartitions("id").drop("id").write.option("maxRecordsPerFile", 0).text(draft)
+        (name,) = (name for name in storage.names(draft) if name.startswith("part-"))
+        storage.replace_file(f"{draft}/{name}", path)
+    finally:
+        storage.discard(draft)
 
 
 def read_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

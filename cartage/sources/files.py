@@ -1,20 +1,24 @@
 """Raw sources as files: sales as CSV, customers as JSON lines, telemetry as XML.
 
-A source is a folder of files, or a single file. Writing one never deletes anything: each write goes to
-a new version folder inside it, and readers take the newest version that was finished. A write that
-stops midway thus leaves the source as it was.
+A source is a folder of files, or a single file, that any tool can read. A new write is finished in a hidden
+folder first, and its files then take the place of those of the last write, which move to another hidden folder.
+Nothing is deleted, and files that others put into the folder are left alone.
 """
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartage import schemas
 from cartage.operators.frames import empty_frame
+from cartage.sources.csv_files import CSV_DIALECT, read_by_header
 from cartage.sources.storage import Storage
 
-# RFC 4180: a quote is doubled, a backslash is an ordinary character, and spaces belong to the value.
-CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Lists the files of the last write, and the moves that put them in place.
+_MANIFEST = "_written"
 _XML_LAYOUT = {"rootTag": schemas.XML_ROOT_TAG, "rowTag": schemas.XML_ROW_TAG, "ignoreSurroundingSpaces": "false"}
 # Characters that XML 1.0 has no way to write.
 _NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
@@ -28,35 +32,29 @@ TELEMETRY_SOURCE = "gps_camiones.xml"
 
 
 def write_sales_csv(sales: DataFrame, folder: str) -> str:
-    """Replace the source with CSV files that each have a header. Returns the folder that holds them."""
+    """Replace the source with CSV files that each have a header. Returns the folder."""
     writer = sales.select(schemas.SALES.names).write.format("csv").options(header=True, **CSV_DIALECT)
-    return _write_version(sales.sparkSession, writer, folder)
-
+    return _replace_files(sales.sparkSession, writer, folder)
 
-def read_sales_csv(
-    spark: SparkSession, path: str, schema: StructType = schemas.SALES, line_breaks: bool = True
-) -> DataFrame:
-    """Sales from CSV files with headers; an empty field is null.
 
-    Pass ``line_breaks=False`` if no value spans lines: Spark can then split very large files.
-    """
-    reader = spark.read.schema(schema).options(header=True, multiLine=line_breaks, **CSV_DIALECT)
-    return reader.csv(_current_files(spark, path))
+def read_sales_csv(spark: SparkSession, path: str, schema: StructType = schemas.SALES) -> DataFrame:
+    """Sales from CSV files, matched to the schema by their headers. Further columns follow as text."""
+    return read_by_header(spark, _settled(spark, path), schema)
 
 
 def write_customers_json(customers: DataFrame, folder: str) -> str:
-    """Replace the source with JSON lines that leave out null fields. Returns the folder that holds them."""
+    """Replace the source with JSON lines that leave out null fields. Returns the folder."""
     writer = customers.select(schemas.CUSTOMERS.names).write.format("json").option("ignoreNullFields", True)
-    return _write_version(customers.sparkSession, writer, folder)
+    return _replace_files(customers.sparkSession, writer, folder)
 
 
 def read_customers_json(spark: SparkSession, path: str) -> DataFrame:
     """Customers from JSON lines; a missing or mistyped field is null."""
-    return spark.read.schema(schemas.CUSTOMERS).json(_current_files(spark, path))
+    return spark.read.schema(schemas.CUSTOMERS).json(_settled(spark, path))
 
 
 def write_telemetry_xml(readings: DataFrame, folder: str) -> str:
-    """Replace the source with XML documents that leave out null tags. Returns the folder that holds them.
+    """Replace the source with XML documents that leave out null tags. Returns the folder.
 
     Control characters that would make a document ill-formed become U+FFFD.
     """
@@ -65,7 +63,7 @@ def write_telemetry_xml(readings: DataFrame, folder: str) -> str:
         for column, tag in zip(schemas.TELEMETRY.names, schemas.TELEMETRY_TAGS.names, strict=True)
     ]
     writer = readings.select(tags).write.format("xml").options(indent="", **_XML_LAYOUT)
-    return _write_version(readings.sparkSession, writer, folder)
+    return _replace_files(readings.sparkSession, writer, folder)
 
 
 def read_telemetry_xml(spark: SparkSession, path: str) -> DataFrame:
@@ -76,21 +74,32 @@ def read_telemetry_xml(spark: SparkSession, path: str) -> DataFrame:
     if not Storage(spark).exists(path):
         return empty_frame(spark, schemas.TELEMETRY)
     reader = spark.read.format("xml").schema(schemas.TELEMETRY_TAGS).options(**_XML_LAYOUT)
-    return reader.load(_current_files(spark, path)).toDF(*schemas.TELEMETRY.names)
-
-
-def _write_version(spark: SparkSession, writer: DataFrameWriter, folder: str) -> str:
-    target = f"{folder}/{Storage(spark).next_version(folder)}"
-    marks_success = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    writer.options(maxRecordsPerFile=_ROWS_PER_FILE, **marks_success).save(target)
-    return target
-
-
-def _current_files(spark: SparkSession, path: str) -> str:
+    return reader.load(_settled(spark, path)).toDF(*schemas.TELEMETRY.names)
+
+
+def _replace_files(spark: SparkSession, writer: DataFrameWriter, folder: str) -> str:
+    storage, run = Storage(spark), uuid.uuid4().hex
+    earlier = set(_manifest(storage, _settled(spark, folder))["files"]) & set(storage.names(folder))
+    try:
+        writer.option("maxRecordsPerFile", _ROWS_PER_FILE).save(f"{folder}/_new-{run}")
+    except BaseException:
+        storage.discard(f"{folder}/_new-{run}")
+        raise
+    files = [name for name in storage.names(f"{folder}/_new-{run}") if name.startswith("part-")]
+    moves = [(name, f"_replaced-{run}/{name}") for name in earlier] + [(f"_new-{run}/{name}", name) for name in files]
+    storage.write_file(f"{folder}/{_MANIFEST}", json.dumps({"files": files, "moves": moves}))
+    storage.finish_moves(folder, moves)
+    storage.discard(f"{folder}/_new-{run}")
+    return folder
+
+
+def _settled(spark: SparkSession, path: str) -> str:
+    """The path, once any write that stopped while moving its files is completed."""
     storage = Storage(spark)
-    version = storage.newest_version(path, "_SUCCESS")
-    if version:
-        return f"{path}/{version}"
-    if 0 < len(storage.versions(path)) == len(storage.names(path)):
-        raise FileNotFoundError(f"No write to {path} was ever finished.")
+    storage.finish_moves(path, _manifest(storage, path)["moves"])
     return path
+
+
+def _manifest(storage: Storage, folder: str) -> dict[str, list]:
+    path = f"{folder}/{_MANIFEST}"
+    return json.loads(storage.read_text(path)) if storage.exists(path) else {"files": [], "moves": []}

@@ -1,20 +1,22 @@
-"""Lake tables, addressed by path, that readers never see half-written.
+"""Lake tables: plain Parquet folders that any tool can open by their path, and that a stop never leaves half-written.
 
-Overwriting a Parquet folder in place breaks its readers, and loses the table if the job stops. A write
-here goes to a new version folder instead, and ends with a small marker that lists the folders which
-now make up the table. Readers follow the newest marker, so a write counts wholly or not at all::
+A write goes to a folder beside the table first. It counts from the moment that a small marker lists the few moves
+which put its files in place and those that they replace aside. If the job stops among these moves, whoever opens
+the table next through this module completes them::
 
-    gold/ventas_mensuales/v00000001/part=2026-05/...
-    gold/ventas_mensuales/v00000001/part=2026-06/...
-    gold/ventas_mensuales/v00000002/part=2026-06/...     June, rewritten
-    gold/ventas_mensuales/v00000002/_contents.json       May from version 1, June from version 2
+    gold/ventas_mensuales/part=2026-05/...
+    gold/ventas_mensuales/part=2026-06/...
+    gold/_ventas_mensuales/marker.json                          the columns, and the moves of the last write
+    gold/_ventas_mensuales/00000002-replaced/part=2026-06/...   June as it was before the second write
 
-A table has one writer at a time. Nothing is ever deleted; ``unused_versions`` tells what could be.
+A table has one writer at a time, and a frame must be used before the files that it reads are replaced. Files of
+earlier runs are never deleted; ``unused_folders`` tells what could be.
 """
 
 import json
+import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,32 +27,33 @@ from cartage.operators.joins import null_safe_join
 from cartage.runtime import scratch_folder
 from cartage.sources.storage import Storage
 
-# The folders of this many appends are merged into one, so that a stream does not leave a folder per batch.
-APPENDS_PER_FOLDER = 100
+# The files of this many appends are merged, so that a stream does not leave files for every batch.
+APPENDS_PER_MERGE = 100
 # The only partition of a table that was written without partitions.
 WHOLE = "all"
 
-_MARKER = "_contents.json"
 _PART = "part"
+# A partitioned table without rows has one file here, from which other tools learn its columns.
+_NO_ROWS = f"{_PART}=none"
+# The side folders of the tables that this run began, and in which it has therefore made every file itself.
+_begun_in_this_run: set[str] = set()
 
 
 @dataclass(frozen=True)
-class _Contents:
-    """What a marker says. A table that was never written has no ``schema``."""
+class _Marker:
+    """What is known of a table besides its files. One that was never written has no ``schema``."""
 
     schema: dict | None = None
-    # The data folders, each with its partition, and those of them that hold a single append.
-    folders: dict[str, str] = field(default_factory=dict)
-    appended: list[str] = field(default_factory=list)
+    is_partitioned: bool = False
+    writes: int = 0
     last_batch: int = -1
-
-    def folders_of(self, partitions: Collection[str]) -> list[str]:
-        wanted = set(partitions)
-        return [folder for folder, partition in self.folders.items() if partition in wanted]
+    # The files of each append since the last merge, and the last write's moves below the table's parent folder.
+    appended: list[list[str]] = field(default_factory=list)
+    moves: list[list[str]] = field(default_factory=list)
 
 
 class Table:
-    """A Parquet table that changes atomically.
+    """A Parquet table whose writes count wholly or not at all.
 
     ``partition`` is a text expression over the table's columns, such as a month. Writers that give one
     can rewrite single partitions; readers need not know it. With ``gather``, a partition's rows are first
@@ -60,24 +63,29 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, partition: Column | None = None, gather: bool = True):
         self.spark = spark
         self.path = path
+        self._parent, _, self._name = path.rpartition("/")
+        self._side = f"{self._parent}/_{self._name}"
         self._partition = partition
         self._gather = gather
         self._storage = Storage(spark)
 
     def exists(self) -> bool:
         """Whether any write was ever finished. An empty table exists."""
-        return self._contents().schema is not None
+        return self._marker().schema is not None
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows as they are now, all or those of some partitions. Later writes do not change the result."""
-        contents = self._contents()
-        if contents.schema is None:
+        """The rows as they are now, all or those of some partitions."""
+        marker = self._marker()
+        if marker.schema is None:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        return self._scan(contents.schema, contents.folders if partitions is None else contents.folders_of(partitions))
+        return self._scan(marker, self._places(marker, partitions))
 
-    def partitions(self) -> set[str]:
-        """The partitions that are stored."""
-        return set(self._contents().folders.values())
+    def partitions(self, among: Collection[str] | None = None) -> set[str]:
+        """The partitions that are stored. Asking only ``among`` some spares listing them all."""
+        marker = self._marker()
+        if among is not None or not marker.is_partitioned:
+            return {label for label in ([WHOLE] if among is None else among) if self._places(marker, [label])}
+        return {name.partition("=")[2] for name in self._data_in(self.path) if name != _NO_ROWS}
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to."""
@@ -85,35 +93,52 @@ class Table:
             return [WHOLE]
         return [label for (label,) in rows.select(self._partition).distinct().collect()]
 
-    def unused_versions(self) -> list[str]:
-        """The folders of superseded and abandoned writes. Once their last readers are done, they may be removed."""
-        newest = self._storage.newest_version(self.path, _MARKER) or ""
-        used = {folder.partition("/")[0] for folder in self._contents().folders}
-        unused = (version for version in self._storage.versions(self.path) if version < newest and version not in used)
-        return [f"{self.path}/{version}" for version in unused]
+    def last_batch(self) -> int:
+        """The number of the last batch that a stream has stored, or -1."""
+        return self._marker().last_batch
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced files and abandoned writes, which may be removed."""
+        done = f"{self._marker().writes:08d}"
+        return [f"{self._side}/{name}" for name in sorted(self._storage.names(self._side)) if "0" <= name[:8] <= done]
+
+    def purge(self) -> list[str]:
+        """Remove the unused folders if this very run began the table. Returns those that are left."""
+        if self._side in _begun_in_this_run:
+            for folder in self.unused_folders():
+                self._storage.discard(folder)
+        return self.unused_folders()
 
     def create(self, schema: StructType) -> Self:
         """Make the table, without rows, unless it exists."""
-        if not self.exists():
-            self._mark(self._storage.next_version(self.path), _Contents(schema.jsonValue()))
+        before = self._begin()
+        if before.schema is None:
+            self._commit(before, _Marker(schema.jsonValue(), self._partition is not None), self._places(before))
         return self
 
+    def withdraw(self) -> None:
+        """Put the table's files aside, so that it no longer exists."""
+        before = self._marker()
+        if before.schema is not None:
+            self._commit(before, _Marker(), self._places(before))
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return it as stored."""
-        before = self._contents()
-        after = self._publish(rows, before, superseded=before.folders)
-        return self._scan(after.schema, after.folders)
+        before = self._begin()
+        self._publish(rows, before, self._places(before))
+        return self.read()
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows``. With a ``batch_id``, a batch that a stream delivers twice is added once."""
-        after = self._publish(rows, self._contents(), batch_id=batch_id, is_append=True)
-        if len(after.appended) >= APPENDS_PER_FOLDER:
-            self._publish(self._scan(after.schema, after.appended), after, superseded=after.appended)
+        after = self._publish(rows, self._begin(), [], batch_id, is_append=True)
+        if len(after.appended) >= APPENDS_PER_MERGE:
+            files = [file for files in after.appended for file in files]
+            self._publish(self._scan(after, files), after, files)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], batch_id: int | None = None) -> None:
         """Make ``rows`` the content of the given partitions; one that gets no rows disappears."""
-        before = self._contents()
-        self._publish(rows, before, superseded=before.folders_of(partitions), batch_id=batch_id)
+        before = self._begin()
+        self._publish(rows, before, self._places(before, partitions), batch_id)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert or replace rows by key, rewriting only their partitions. The keys must decide the partition."""
@@ -122,64 +147,99 @@ class Table:
         self.replace_partitions(changes.unionByName(unchanged), touched)
 
     def _publish(
-        self,
-        rows: DataFrame,
-        before: _Contents,
-        superseded: Collection[str] = (),
-        batch_id: int | None = None,
-        is_append: bool = False,
-    ) -> _Contents:
+        self, rows: DataFrame, before: _Marker, leaving: list[str], batch_id: int | None = None, is_append: bool = False
+    ) -> _Marker:
+        """Write ``rows`` in the stead of some places: files, partitions or, as the empty path, the whole table."""
         if batch_id is not None and batch_id < before.last_batch:
             raise RuntimeError(f"{self.path} has later batches than {batch_id}; its stream has lost its progress.")
         if batch_id == before.last_batch:
             # A stateful stream saves its state only as its batch is computed, so that must still happen.
             rows.write.format("noop").mode("append").save()
             return before
-        gone = set(superseded)
-        kept = {folder: partition for folder, partition in before.folders.items() if folder not in gone}
-        if kept and not _columns(StructType.fromJson(before.schema)) <= _columns(rows.schema):
-            raise ValueError(f"New rows for {self.path} may add columns, but must have all that it has.")
-        if kept and (WHOLE in kept.values()) != (self._partition is None):
+        keeps_files = "" not in leaving and self._storage.exists(self.path)
+        if keeps_files:
+            self._check_fit(rows, before)
+
+        draft = f"{before.writes + 1:08d}-new-{uuid.uuid4().hex}"
+        entering = self._write(rows, f"{self._side}/{draft}", leaving, keeps_files, is_append)
+        gone = set(leaving)
+        earlier = [[file for file in files if gone.isdisjoint(_enclosing(file))] for files in before.appended]
+        appended = [files for files in [*earlier, entering if is_append else []] if files]
+        last_batch = before.last_batch if batch_id is None else batch_id
+        after = _Marker(rows.schema.jsonValue(), self._partition is not None, last_batch=last_batch, appended=appended)
+        after = self._commit(before, after, leaving, [(f"{draft}{place}", place) for place in entering])
+        self._storage.discard(f"{self._side}/{draft}")
+        return after
+
+    def _check_fit(self, rows: DataFrame, stored: _Marker) -> None:
+        if stored.schema is None or stored.is_partitioned != (self._partition is not None):
             raise ValueError(f"{self.path} was stored with other partitions, and can only be replaced as a whole.")
+        if not _columns(StructType.fromJson(stored.schema)) <= _columns(rows.schema):
+            raise ValueError(f"New rows for {self.path} may add columns, but must have all that it has.")
 
-        version = self._storage.next_version(self.path)
-        written = self._write(rows, version)
-        if self._contents() != before:
+    def _write(self, rows: DataFrame, draft: str, leaving: list[str], keeps_files: bool, by_file: bool) -> list[str]:
+        """Returns the places to move. A folder moves as one unless it joins files that stay."""
+        if self._partition is None:
+            rows.write.parquet(draft)
+            folders = [""]
+        else:
+            labelled = rows.withColumn(_PART, self._partition)
+            # Unlike repartitioning, rebalancing still splits a large partition over many tasks.
+            (labelled.hint("rebalance", _PART) if self._gather else labelled).write.partitionBy(_PART).parquet(draft)
+            folders = [f"/{name}" for name in self._data_in(draft)]
+            if not (
+                folders or by_file or keeps_files and (not leaving or len(self._data_in(self.path)) > len(leaving))
+            ):
+                empty_frame(self.spark, rows.schema).write.parquet(f"{draft}/{_NO_ROWS}")
+                folders = [f"/{_NO_ROWS}"]
+        if not (keeps_files or by_file):
+            return [""]
+
+        def places(folder: str) -> list[str]:
+            if by_file or folder not in leaving and self._storage.exists(f"{self.path}{folder}"):
+                return [f"{folder}/{name}" for name in self._data_in(f"{draft}{folder}")]
+            return [folder]
+
+        return [place for folder in folders for place in places(folder)]
+
+    def _commit(self, before: _Marker, after: _Marker, leaving: list[str], entering: Sequence[tuple] = ()) -> _Marker:
+        if self._marker() != before:
             raise RuntimeError(f"Another writer changed {self.path} meanwhile; run this job again.")
-        after = _Contents(
-            schema=rows.schema.jsonValue(),
-            folders=kept | written,
-            appended=[folder for folder in before.appended if folder in kept] + (list(written) if is_append else []),
-            last_batch=before.last_batch if batch_id is None else batch_id,
-        )
-        self._mark(version, after)
+        name, writes = self._name, before.writes + 1
+        moves = [[f"{name}{place}", f"_{name}/{writes:08d}-replaced{place}"] for place in leaving]
+        moves += [[f"_{name}/{source}", f"{name}{place}"] for source, place in entering]
+        after = replace(after, writes=writes, moves=moves)
+        self._storage.write_file(f"{self._side}/marker.json", json.dumps(asdict(after)))
+        self._storage.finish_moves(self._parent, moves)
         return after
 
-    def _write(self, rows: DataFrame, version: str) -> dict[str, str]:
-        target = f"{self.path}/{version}"
-        if self._partition is None:
-            rows.write.parquet(target)
-            return {version: WHOLE}
-        labelled = rows.withColumn(_PART, self._partition)
-        # Unlike repartitioning, rebalancing still splits a large partition over many tasks.
-        (labelled.hint("rebalance", _PART) if self._gather else labelled).write.partitionBy(_PART).parquet(target)
-        names = [name for name in self._storage.names(target) if name.startswith(f"{_PART}=")]
-        return {f"{version}/{name}": name.removeprefix(f"{_PART}=") for name in names}
-
-    def _scan(self, schema: dict, folders: Collection[str]) -> DataFrame:
-        columns = StructType.fromJson(schema)
-        if not folders:
+    def _begin(self) -> _Marker:
+        if not (self._storage.exists(self._side) or self._storage.exists(self.path)):
+            _begun_in_this_run.add(self._side)
+        return self._marker()
+
+    def _marker(self) -> _Marker:
+        if not self._storage.exists(f"{self._side}/marker.json"):
+            return _Marker()
+        marker = _Marker(**json.loads(self._storage.read_text(f"{self._side}/marker.json")))
+        self._storage.finish_moves(self._parent, marker.moves)
+        return marker
+
+    def _places(self, marker: _Marker, partitions: Collection[str] | None = None) -> list[str]:
+        """The stored folders of some partitions or of the whole table, as paths below its own."""
+        is_whole = partitions is None or WHOLE in partitions and not marker.is_partitioned
+        wanted = [""] if is_whole else [f"/{_PART}={label}" for label in partitions]
+        return [place for place in wanted if self._storage.exists(f"{self.path}{place}")]
+
+    def _data_in(self, folder: str) -> list[str]:
+        return [name for name in self._storage.names(folder) if not name.startswith(("_", "."))]
+
+    def _scan(self, marker: _Marker, places: Collection[str]) -> DataFrame:
+        columns = StructType.fromJson(marker.schema)
+        if not places:
             return empty_frame(self.spark, columns)
-        return self.spark.read.schema(columns).parquet(*(f"{self.path}/{folder}" for folder in folders))
-
-    def _mark(self, version: str, contents: _Contents) -> None:
-        self._storage.write_file(f"{self.path}/{version}/{_MARKER}", json.dumps(asdict(contents)))
-
-    def _contents(self) -> _Contents:
-        version = self._storage.newest_version(self.path, _MARKER)
-        if version is None:
-            return _Contents()
-        return _Contents(**json.loads(self._storage.read_text(f"{self.path}/{version}/{_MARKER}")))
+        rows = self.spark.read.schema(columns).parquet(*(f"{self.path}{place}" for place in places))
+        return rows.drop(_PART) if marker.is_partitioned else rows
 
 
 class Lake:
@@ -206,3 +266,7 @@ class Lake:
 
 def _columns(schema: StructType) -> set[tuple[str, str]]:
     return {(column.name, column.dataType.simpleString()) for column in schema}
+
+
+def _enclosing(file: str) -> list[str]:
+    return [file, file.rpartition("/")[0], ""]

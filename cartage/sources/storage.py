@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _VERSION = re.compile(r"v[0-9]{8}")
@@ -41,28 +42,34 @@ class Storage:
         finally:
             stream.close()
 
-    def write_file(self, path: str, text: str, followed_by: Sequence[str] = ()) -> None:
-        """Write ``text`` and then the bytes of other files. The file takes its name only once it is whole."""
-        system, location = self._locate(path)
-        draft = self._path(location.getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = system.create(draft)
+    def write_file(self, path: str, text: str) -> None:
+        """Write a small file. It takes its name only once it is whole."""
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        system, location = self._locate(draft)
+        stream = system.create(location)
         try:
             stream.write(text.encode())
-            for part in followed_by:
-                self._copy(part, stream)
         finally:
             stream.close()
-        rename = self._java("org.apache.hadoop.fs.Options$Rename")
-        options = self._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        self._java("org.apache.hadoop.fs.FileUtil").rename(system, draft, location, options)
+        self.replace_file(draft, path)
+
+    def replace_file(self, draft: str, path: str) -> None:
+        """Give a finished file the name of its earlier version, in one step."""
+        self._rename(draft, path, "OVERWRITE")
 
     def move(self, source: str, target: str) -> None:
-        """Give a folder a new path, which must be free."""
-        system, location = self._locate(target)
-        system.mkdirs(location.getParent())
-        if not system.rename(self._path(source), location):
-            raise OSError(f"Cannot move {source} to {target}")
+        """Give a file or folder a new path, which must be free."""
+        self._rename(source, target, "NONE")
+
+    def finish_moves(self, root: str, moves: Sequence[Sequence[str]]) -> None:
+        """Carry out moves between paths below ``root`` in their order, wherever an earlier attempt stopped."""
+        if moves and self.exists(f"{root}/{moves[-1][0]}"):
+            for source, target in moves:
+                try:
+                    self.move(f"{root}/{source}", f"{root}/{target}")
+                except Py4JJavaError:
+                    if not self.exists(f"{root}/{target}"):
+                        raise
 
     def discard(self, folder: str) -> None:
         """Remove a folder that the caller itself created earlier in this run."""
@@ -83,13 +90,13 @@ class Storage:
         finished = (name for name in reversed(self.versions(folder)) if self.exists(f"{folder}/{name}/{marker}"))
         return next(finished, None)
 
-    def _copy(self, path: str, target) -> None:
-        system, location = self._locate(path)
-        source = system.open(location)
-        try:
-            self._java("org.apache.hadoop.io.IOUtils").copyBytes(source, target, self._settings, False)
-        finally:
-            source.close()
+    def _rename(self, source: str, target: str, if_taken: str) -> None:
+        system, location = self._locate(target)
+        system.mkdirs(location.getParent())
+        rename = self._java("org.apache.hadoop.fs.Options$Rename")
+        options = self._gateway.new_array(rename, 1)
+        options[0] = getattr(rename, if_taken)
+        self._java("org.apache.hadoop.fs.FileUtil").rename(system, self._path(source), location, options)
 
     def _locate(self, path: str):
         location = self._path(path)

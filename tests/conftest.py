@@ -56,6 +56,8 @@ def as_if_large(configure) -> None:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder of the sample data folders."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -22,7 +22,7 @@ def parse_documents(data_dir: str) -> tuple[list[dict], list[dict]]:
         text = document.pop("contenido")
         parsed = parse_document(text)
         if parsed is None:
-            broken.append(document | {"raw_text": text})
+            broken.append(document | {"raw_text": text, "reason": "malformed"})
         else:
             readings += [document | dict(zip(schemas.TELEMETRY.names, tags.values(), strict=True)) for tags in parsed]
     return readings, broken

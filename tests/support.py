@@ -1,13 +1,16 @@
 """Building small inputs, and comparing results."""
 
 import datetime
+import json
 import math
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -75,6 +78,29 @@ def forget_last_commit(lake_dir: Path | str) -> None:
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
+@contextmanager
+def stopping_after(monkeypatch: pytest.MonkeyPatch, owner: object, function: str, calls: int) -> Iterator[None]:
+    """Expect the block to be cut short, as by a crash, once a function has been called so many times."""
+    original, allowed = getattr(owner, function), iter(range(calls))
+
+    def call_or_stop(*arguments, **options):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        return original(*arguments, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(owner, function, call_or_stop)
+        yield
+
+
+def topic_records(*reports: dict, first_offset: int = 0) -> list[tuple]:
+    """Records of the topic for some payloads. Each arrives at its ``timestamp`` unless it says when it ``arrived``."""
+    return [
+        (offset, 0, at(report.get("arrived", report["timestamp"])), json.dumps(report))
+        for offset, report in enumerate(reports, first_offset)
+    ]
+
+
 def assert_same_rows(actual: list[dict], expected: list[dict], ignoring: Collection[str] = ()) -> None:
     """The same rows in any order. Doubles may differ in their last digits."""
     assert len(actual) == len(expected)

@@ -5,17 +5,29 @@ import re
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from cartage import schemas
 from cartage.plans import export, landing, layout
+from cartage.plans.erasure import erase_customers
 from cartage.plans.gold import FLEET_MART, MARTS
 from cartage.plans.inspection import PREVIEW_LIMITS, inspect_lake
 from cartage.plans.lakehouse import lakehouse_run_on_deliveries, run_batch
+from cartage.quality.rejects import sales_rejects
 from cartage.sources import files
-from cartage.sources.lake import Lake
+from cartage.sources.lake import Lake, Table
 from tests.plain_parsers import parse_documents
-from tests.support import assert_same_rows, by_definition, fetch, files_in, tuples, write_raw_table
+from tests.support import (
+    assert_same_rows,
+    by_definition,
+    fetch,
+    files_in,
+    frame,
+    stopping_after,
+    tuples,
+    write_raw_table,
+)
 
 DEFINITIONS = {
     layout.SILVER_SALES: "silver_sales_enriched",
@@ -115,3 +127,22 @@ def test_a_run_on_deliveries_equals_one_on_their_parsed_rows(spark, awkward, lak
     assert_same_rows(fetch(totals), by_definition("control_totals", f"{tmp_path}/parsed"))
     for table, definition in DEFINITIONS.items():
         assert_same_rows(fetch(lake.table(table).read()), by_definition(definition, f"{tmp_path}/parsed"))
+
+
+def test_an_erasure_leaves_no_row_of_the_customers_in_any_file(spark, raw_dir, lake, awkward, tmp_path, monkeypatch):
+    export_dir = f"{tmp_path}/export"
+    run_batch(raw_dir, lake, export_dir)
+    sales_rejects(spark, awkward, lake.root)
+    mart = by_definition("gold_customer_value", awkward)
+    erased = sorted(row["id_cliente"] for row in mart)[::2]
+    ids = frame(spark, "id_cliente bigint", [(key,) for key in [*erased, erased[0], None]])
+    with stopping_after(monkeypatch, Table, "replace", 1):
+        erase_customers(ids, lake, export_dir)
+    assert erase_customers(ids, lake, export_dir) == []
+
+    stored = [pq.read_table(file).to_pylist() for file in Path(lake.root).rglob("*.parquet")]
+    extracts = [list(csv.DictReader(file.open(newline=""))) for file in Path(export_dir).rglob("*.csv")]
+    assert {str(row.get("id_cliente")) for rows in stored + extracts for row in rows}.isdisjoint(map(str, erased))
+    assert_same_rows(
+        fetch(lake.table(layout.GOLD_CUSTOMERS).read()), [row for row in mart if row["id_cliente"] not in erased]
+    )

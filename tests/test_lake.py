@@ -2,12 +2,16 @@
 
 from pathlib import Path
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cartage.sources import lake as lake_module
-from tests.support import files_in, frame, tuples
+from cartage.sources.storage import Storage
+from tests.support import files_in, frame, stopping_after, tuples
 
 
 @pytest.fixture
@@ -33,10 +37,39 @@ def test_a_missing_table_differs_from_an_empty_one(table, rows):
     assert (table.read().dtypes, stored(table)) == (rows().dtypes, [])
 
 
-def test_a_reader_keeps_its_rows_while_the_table_is_replaced_from_itself(table, rows):
+def test_a_table_can_be_replaced_from_itself_and_its_old_rows_are_put_aside(spark, table, rows):
     before = table.replace(rows(("may", 1, 10)))
     table.replace(before.withColumn("amount", F.col("amount") + 1))
-    assert (tuples(before), stored(table)) == ([("may", 1, 10)], [("may", 1, 11)])
+    aside = spark.read.parquet(*table.unused_folders()).drop("part")
+    assert (tuples(aside), stored(table)) == ([("may", 1, 10)], [("may", 1, 11)])
+
+
+@pytest.mark.parametrize("partition", [None, "month"])
+def test_other_tools_find_just_the_current_rows_at_the_path(spark, lake, rows, partition):
+    table = lake.table("gold/example", partition and F.col(partition))
+
+    def assert_holds(*ids: int) -> None:
+        assert sorted(pq.read_table(table.path)["id"].to_pylist()) == list(ids)
+        assert sorted(duckdb.sql(f"SELECT id FROM '{table.path}/**/*.parquet'").fetchall()) == [(key,) for key in ids]
+        assert spark.read.parquet(table.path).select("month", "id", "amount").count() == len(ids)
+
+    table.replace(rows(("may", 1, 10)))
+    table.replace(rows(("may", 2, 10), ("june", 3, 10)))
+    table.append(rows(("june", 4, 10)))
+    table.upsert(rows(("june", 3, 11)), ["month", "id"])
+    assert_holds(2, 3, 4)
+    table.replace_partitions(rows(), table.partitions())
+    assert_holds()
+    table.append(rows(("may", 5, 10)))
+    assert_holds(5)
+
+
+@pytest.mark.parametrize("moves_made", [0, 1, 3])
+def test_a_write_that_stops_among_its_moves_is_completed_by_the_next_reader(table, rows, monkeypatch, moves_made):
+    table.replace(rows(("may", 1, 10), ("june", 2, 20)))
+    with stopping_after(monkeypatch, Storage, "move", moves_made):
+        table.replace_partitions(rows(("may", 1, 11), ("june", 2, 21)), ["may", "june"])
+    assert stored(table) == [("june", 2, 21), ("may", 1, 11)]
 
 
 def test_a_write_that_fails_leaves_the_table_as_it_was(table, rows):
@@ -49,12 +82,41 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(table, rows):
 
 def test_files_that_were_written_but_never_marked_are_ignored(table, rows):
     table.replace(rows(("may", 1, 10)))
-    rows(("may", 2, 20)).write.parquet(f"{table.path}/v00000002/part=may")
+    abandoned = f"{Path(table.path).parent}/_example/00000002-new-abandoned"
+    rows(("may", 2, 20)).write.parquet(f"{abandoned}/part=may")
     assert stored(table) == [("may", 1, 10)]
-    assert table.unused_versions() == []
+    assert table.unused_folders() == []
     table.append(rows(("may", 3, 30)))
     assert stored(table) == [("may", 1, 10), ("may", 3, 30)]
-    assert table.unused_versions() == [f"{table.path}/v00000002"]
+    assert table.unused_folders() == [abandoned]
+
+
+def test_only_the_run_that_began_a_table_purges_it(table, rows, monkeypatch):
+    for amount in (10, 11):
+        table.replace(rows(("may", 1, amount)))
+    with monkeypatch.context() as another_run:
+        another_run.setattr(lake_module, "_begun_in_this_run", set())
+        assert len(table.purge()) == 1
+    assert (table.purge(), stored(table)) == ([], [("may", 1, 11)])
+
+
+def test_the_cost_of_storing_a_batch_does_not_grow_with_the_batches_before(lake, rows, monkeypatch):
+    """Spark's part of a write is the same for every batch, so an empty file stands in for it."""
+    history, snapshot = lake.table("gold/history", F.col("month"), gather=False), rows()
+    listed, names, costs = [], Storage.names, []
+
+    def write(_writer, path: str) -> None:
+        Path(path, f"part={batch_id}").mkdir(parents=True)
+        Path(path, f"part={batch_id}", "part-0.parquet").touch()
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    monkeypatch.setattr(Storage, "names", lambda *arguments: listed.extend(names(*arguments)) or names(*arguments))
+    for batch_id in range(200):
+        listed.clear()
+        history.replace_partitions(snapshot, [str(batch_id)], batch_id)
+        assert history.partitions(among=[str(batch_id), "other"]) == {str(batch_id)}
+        costs.append((len(listed), Path(lake.root, "gold/_history/marker.json").stat().st_size))
+    assert costs[199][0] == costs[1][0] and costs[199][1] <= costs[1][1] + 10
 
 
 def test_a_batch_that_comes_twice_is_stored_once(table, rows):
@@ -72,7 +134,7 @@ def test_a_stream_that_begins_again_from_its_first_batch_is_refused(table, rows)
 
 def test_an_upsert_rewrites_only_the_partitions_of_its_rows(table, rows):
     table.replace(rows(("may", 1, 10), ("june", None, 20), ("june", 3, 30)))
-    may, files = table.read(["may"]).inputFiles(), files_in(table.path)
+    may, files = table.read(["may"]).inputFiles(), files_in(f"{table.path}/part=may")
     table.upsert(rows(("june", None, 21), ("july", 4, 40)), ["month", "id"])
     assert stored(table) == [("july", 4, 40), ("june", 3, 30), ("june", None, 21), ("may", 1, 10)]
     assert table.read(["may"]).inputFiles() == may
@@ -85,12 +147,12 @@ def test_a_partition_that_gets_no_rows_disappears(table, rows):
     assert (table.partitions(), stored(table)) == ({"may"}, [("may", 1, 10)])
 
 
-def test_many_appends_end_up_in_few_folders(table, rows, monkeypatch):
-    monkeypatch.setattr(lake_module, "APPENDS_PER_FOLDER", 3)
+def test_many_appends_end_up_in_few_files(table, rows, monkeypatch):
+    monkeypatch.setattr(lake_module, "APPENDS_PER_MERGE", 3)
     for batch_id in [0, 1, 2, 2, 3, 4, 5, 6]:
         table.append(rows(("may", batch_id, 10)), batch_id)
     assert stored(table) == [("may", batch_id, 10) for batch_id in range(7)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert len(table.read().inputFiles()) == 3
 
 
 def test_an_append_may_add_a_column_but_not_lose_one(table, rows):

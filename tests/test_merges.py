@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartage import cli, schemas
-from cartage.plans import gold, history, layout, merges, refresh
-from cartage.plans.silver import clean_sales, silver_customers_clean, silver_sales_clean
+from cartage.plans import gold, history, layout, merges, refresh, silver
+from cartage.sources import files
 from cartage.sources.lake import Table
 from cartage.sources.tables import read_table
 from tests.plain_parsers import parse_documents
-from tests.support import assert_same_rows, at, by_definition, fetch, frame, tuples, write_raw_table
+from tests.support import assert_same_rows, at, by_definition, fetch, frame, stopping_after, tuples, write_raw_table
 
 
 def jumbled(lines: DataFrame) -> list[DataFrame]:
@@ -26,19 +26,31 @@ def sale_lines(spark, *sales: tuple[int, str, str]) -> DataFrame:
     return frame(spark, schemas.SALES_LINES, lines)
 
 
+def raw_sales(spark, *sales: tuple[int, int, str, str]) -> DataFrame:
+    rows = [
+        (sale, buyer, 1, "1", amount, "0", day, "POS", "Centro", "GT", amount) for sale, buyer, day, amount in sales
+    ]
+    return frame(spark, schemas.SALES, rows)
+
+
+def merge_and_refresh(lake, lines: DataFrame, mart: gold.Mart = gold.MONTHLY_MART) -> DataFrame:
+    merges.merge_deliveries(lake, lines)
+    return refresh.refresh_mart(lake, mart)
+
+
 @pytest.fixture
 def three_months(spark, lake):
-    """A lake with one sale of 10 in each month from January to March, and its monthly mart."""
-    sales = [(month, 1, 1, "1", "10", "0", f"2026-0{month}-15", "POS", "Centro", "GT", "10") for month in (1, 2, 3)]
-    merges.store_sales(lake, clean_sales(frame(spark, schemas.SALES, sales)))
-    refresh.rebuild_monthly_mart(lake)
+    """A lake with one sale of 10 in each month from January to March, each by another buyer, and its monthly mart."""
+    sales = raw_sales(spark, *((month, month, f"2026-0{month}-15", "10") for month in (1, 2, 3)))
+    silver.store_sales(lake, sales, frame(spark, schemas.CUSTOMERS, []))
+    refresh.refresh_mart(lake, gold.MONTHLY_MART)
     return lake
 
 
 def test_sales_and_their_mart_do_not_depend_on_how_lines_are_batched(spark, lake, awkward):
-    merges.store_sales(lake, silver_sales_clean(spark, awkward))
+    silver.silver_sales_enriched(spark, awkward, lake.root)
     for lines in jumbled(read_table(spark, awkward, "ventas_csv")):
-        mart = refresh.refresh_monthly_mart(lake, lines)
+        mart = merge_and_refresh(lake, lines)
     assert_same_rows(fetch(merges.current_sales(lake)), by_definition("sales_upsert", awkward))
     assert_same_rows(fetch(mart), by_definition("gold_monthly_incremental", awkward), ignoring=["changed"])
     quarantined = fetch(lake.table(layout.QUARANTINE_SALES_LINES).read())
@@ -47,36 +59,62 @@ def test_sales_and_their_mart_do_not_depend_on_how_lines_are_batched(spark, lake
 
 
 def test_a_correction_that_moves_a_sale_rewrites_only_its_two_months(spark, three_months):
-    tables = [merges.merged_sales_table(three_months), refresh.monthly_mart_table(three_months)]
+    tables = [three_months.table(name) for name in (layout.SILVER_SALES, layout.GOLD_MONTHLY_SALES)]
     january = [table.read(["2026-01"]).inputFiles() for table in tables]
-    mart = refresh.refresh_monthly_mart(three_months, sale_lines(spark, (2, "2026-03-01", "5")))
+    mart = merge_and_refresh(three_months, sale_lines(spark, (2, "2026-03-01", "5")))
     assert sorted(tuples(mart.select("mes", "ventas_totales"))) == [(1, 10), (3, 15)]
     assert [table.read(["2026-01"]).inputFiles() for table in tables] == january
 
 
-def test_a_refresh_that_stops_between_its_two_tables_can_be_run_again(spark, three_months, monkeypatch):
+@pytest.mark.parametrize("tables_written", [0, 1, 2], ids=["before the sales", "before the lines", "before the mart"])
+def test_a_merge_that_stops_between_its_tables_can_be_run_again(spark, three_months, monkeypatch, tables_written):
     lines = sale_lines(spark, (1, "2026-01-15", "0"), (4, "2026-03-01", "5"))
-    replace_partitions = Table.replace_partitions
+    with stopping_after(monkeypatch, Table, "replace_partitions", tables_written):
+        merge_and_refresh(three_months, lines)
+    assert merges.current_sales(three_months).count() == 3
 
-    def stop_after_writing(*arguments):
-        replace_partitions(*arguments)
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "replace_partitions", stop_after_writing)
-        refresh.refresh_monthly_mart(three_months, lines)
-    assert sorted(tuples(merges.current_sales(three_months).select("id_venta"))) == [(1,), (2,), (3,)]
-
-    mart = refresh.refresh_monthly_mart(three_months, lines)
+    mart = merge_and_refresh(three_months, lines)
     assert sorted(tuples(mart.select("mes", "ventas_totales"))) == [(2, 10), (3, 15)]
     assert sorted(tuples(merges.current_sales(three_months).select("id_venta"))) == [(2,), (3,), (4,)]
 
 
+def test_a_refresh_does_not_sum_untouched_customers_again(spark, three_months):
+    mart = refresh.refresh_mart(three_months, gold.CUSTOMER_MART)
+    three_months.table(layout.GOLD_CUSTOMERS).replace(mart.withColumn("total_compra", F.lit(-1.0)))
+    moved_to_buyer_one = sale_lines(spark, (2, "2026-02-15", "5"))
+    mart = merge_and_refresh(three_months, moved_to_buyer_one, gold.CUSTOMER_MART)
+    assert sorted(tuples(mart.select("id_cliente", "total_compra"))) == [(1, 15), (3, -1)]
+
+
+def test_merges_and_reports_build_on_the_latest_batch_run(spark, lake, tmp_path):
+    raw, data, export = str(tmp_path / "raw"), tmp_path / "data", str(tmp_path / "export")
+    files.write_customers_json(
+        frame(spark, schemas.CUSTOMERS, [(1, "Nuevo", "Petén", 1)]), f"{raw}/{files.CUSTOMER_SOURCE}"
+    )
+    write_raw_table(data, "ventas_csv", tuples(sale_lines(spark, (9, "2026-03-01", "5"))))
+    write_raw_table(data, "clientes_json", [(1, at("2026-07-01"), '{"id_cliente": 1, "segmento": "Premium"}')])
+    write_raw_table(data, "gps_xml", [(1, at("2026-07-01"), "<telemetria>")])
+
+    def customer_after(command, source: str) -> list[tuple]:
+        command(spark, cli.parse([command.__name__, source, lake.root, export]))
+        return tuples(lake.table(layout.GOLD_CUSTOMERS).read().select("segmento", "total_compra"))
+
+    sales = [(1, 1, "2026-01-15", "10"), (2, 1, "2026-02-15", "20")]
+    for known, total in [(sales[:1], 10), (sales, 30)]:
+        files.write_sales_csv(raw_sales(spark, *known), f"{raw}/{files.SALES_SOURCE}")
+        assert customer_after(cli.batch, raw) == [("Nuevo", total)]
+        assert customer_after(cli.merge, str(data)) == [("Premium", total + 5)]
+
+    cli.report(spark, cli.parse(["report", "best_sellers", lake.root]))
+    assert tuples(lake.table("reports/best_sellers").read().select("segmento", "revenue")) == [("Premium", 35)]
+    assert tuples(lake.table(layout.QUARANTINE_DOCUMENTS).read().select("id_archivo", "reason")) == [(1, "malformed")]
+
+
 def test_customers_and_their_history_do_not_depend_on_how_lines_are_batched(spark, lake, awkward):
-    master = silver_customers_clean(spark, awkward)
-    merges.store_customers(lake, master)
+    master = silver.silver_customers_clean(spark, awkward)
+    silver.store_customers(lake, read_table(spark, awkward, "clientes"))
     for lines in jumbled(read_table(spark, awkward, "clientes_json")):
-        merges.merge_customers(lake, lines)
+        merges.merge_deliveries(lake, customer_lines=lines)
         versions = history.update_customer_history(lake, master, lines)
     assert_same_rows(fetch(merges.current_customers(lake)), by_definition("customer_upsert", awkward))
     assert_same_rows(fetch(versions), by_definition("customer_history", awkward))

@@ -14,9 +14,10 @@ from cartage import schemas
 from cartage.plans import bronze, landing, layout
 from cartage.plans.publishing import publish_truck_events
 from cartage.sources import extracts, files
+from cartage.sources.storage import Storage
 from cartage.sources.topic import KafkaTopic, from_kafka_columns
 from tests.plain_parsers import parse_documents
-from tests.support import assert_same_rows, at, by_definition, fetch, frame, raw_table, tuples
+from tests.support import assert_same_rows, at, by_definition, fetch, frame, raw_table, stopping_after, tuples
 
 
 @pytest.mark.parametrize(
@@ -77,18 +78,45 @@ def test_other_tools_can_read_the_files(spark, tmp_path):
     assert tuples(files.read_telemetry_xml(spark, folder)) == readings
 
 
-def test_an_unfinished_write_is_never_taken_for_the_source(spark, tmp_path):
-    def write(customer: int, finish: bool) -> None:
-        folder = files.write_customers_json(frame(spark, schemas.CUSTOMERS, [(customer, "a", "b", 1)]), str(tmp_path))
-        if not finish:
-            Path(folder, "_SUCCESS").unlink()
+def test_a_folder_holds_the_last_finished_write_and_the_files_of_others(spark, tmp_path, monkeypatch):
+    def write(customer: int) -> None:
+        files.write_customers_json(frame(spark, schemas.CUSTOMERS, [(customer, "a", "b", 1)]), str(tmp_path))
 
-    write(1, finish=False)
-    with pytest.raises(FileNotFoundError):
-        files.read_customers_json(spark, str(tmp_path))
-    write(2, finish=True)
-    write(3, finish=False)
-    assert tuples(files.read_customers_json(spark, str(tmp_path))) == [(2, "a", "b", 1)]
+    def ids(rows) -> list[int]:
+        return sorted(row["id_cliente"] for row in fetch(rows))
+
+    (tmp_path / "part-of-another-tool.json").write_text('{"id_cliente": 0}')
+    write(1)
+    write(2)
+    with stopping_after(monkeypatch, Storage, "write_file", 0):
+        write(3)
+    assert (
+        ids(spark.read.json(str(tmp_path))) == ids(spark.read.json(str(tmp_path), recursiveFileLookup=True)) == [0, 2]
+    )
+    with stopping_after(monkeypatch, Storage, "move", 1):
+        write(4)
+    assert ids(files.read_customers_json(spark, str(tmp_path))) == ids(spark.read.json(str(tmp_path))) == [0, 4]
+
+
+def test_csv_columns_are_matched_by_name_and_extra_ones_are_kept(spark, tmp_path):
+    (tmp_path / "a [1] 100%.csv").write_text('\ufeff"monto",id_venta,nota.1\r\n5,1,"x, y"\r\n')
+    (tmp_path / "b.csv").write_text('id_venta,Monto,tienda\n2,7,"two\nlines"\n')
+    (tmp_path / "c.csv").write_text("")
+    rows = files.read_sales_csv(spark, str(tmp_path))
+    assert rows.columns[:11] == schemas.SALES.names
+    assert [{name: value for name, value in row.items() if value} for row in fetch(rows.orderBy("id_venta"))] == [
+        {"id_venta": 1, "monto": "5", "nota.1": "x, y"},
+        {"id_venta": 2, "tienda": "two\nlines", "Monto_": "7"},
+    ]
+
+
+def test_a_large_csv_file_is_split_unless_a_value_spans_lines(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "4096")
+    for store, is_split in [('"a, b"', True), ('"a\nb"', False)]:
+        (tmp_path / "sales.csv").write_text("tienda,id_venta\n" + "".join(f"{store},{sale}\n" for sale in range(2000)))
+        rows = fetch(files.read_sales_csv(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()))
+        assert sorted(row["id_venta"] for row in rows) == list(range(2000))
+        assert (len({row["task"] for row in rows}) > 1) == is_split
 
 
 def test_the_telemetry_source_may_be_one_document_or_missing(spark, tmp_path):
@@ -141,9 +169,8 @@ def test_a_broker_is_read_from_its_start_and_its_rows_become_topic_records(spark
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("one_task_bytes", [0, 2**30])
-def test_an_extract_is_one_ordered_file_that_takes_the_place_of_the_last(spark, tmp_path, monkeypatch, one_task_bytes):
-    monkeypatch.setattr(extracts, "ONE_TASK_BYTES", one_task_bytes)
+def test_an_extract_is_one_ordered_file_that_takes_the_place_of_the_last(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Storage, "write_file")
     rows = [(number * 1_000_000.25, f' "Petén", {number}\n') for number in range(200, 0, -1)]
     table = frame(spark, "amount double, name string", rows).repartition(5)
     path = tmp_path / "mart" / "mart.csv"
