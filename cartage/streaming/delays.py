@@ -16,12 +16,15 @@ from cartage.plans import layout
 from cartage.sources.lake import Lake
 from cartage.sources.payloads import decode_events
 from cartage.streaming.running import archive_stream, start
+from cartage.streaming.spells import Spells, start_pieces
 
 # Alerts at most this many seconds apart are one episode.
 EPISODE_GAP = 120
 # A truck that runs normally again within this many seconds has recovered.
 RECOVERY_LIMIT = 600
 
+_EPISODES = Spells(EPISODE_GAP, {"alerts": F.sum, "min_speed": F.min})
+
 
 def alert_episodes(events: DataFrame) -> DataFrame:
     """Every alert of a known truck, as an episode of its own."""
@@ -34,37 +37,14 @@ def alert_episodes(events: DataFrame) -> DataFrame:
     )
 
 
-def hourly_pieces(episodes: DataFrame) -> DataFrame:
-    """Join episodes that follow closely on each other, but not across the full hour.
-
-    All that start within one slot of the gap's length belong together anyway. Merging those by an aggregate
-    leaves at most thirty rows per truck and hour to be sorted, however many alerts there were.
-    """
-    slots = _merged(episodes.withColumn("slot", period_number("started", EPISODE_GAP)), "slot")
-    return _chained(slots.withColumn("hour", period_number("started", HOUR)), "hour")
-
-
-def whole_episodes(pieces: DataFrame) -> DataFrame:
-    """Join hourly pieces across the hours."""
-    return _chained(pieces)
-
-
 def start_episodes(records: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep the hourly pieces of all episodes current; ``read_episodes`` shows them whole."""
-    alerts = alert_episodes(decode_events(records))
-    pieces = lake.table(layout.SILVER_EPISODE_PIECES, hour_label("started")).create(alerts.schema)
-
-    def absorb(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            hours = pieces.partitions_of(batch)
-            pieces.replace_partitions(hourly_pieces(batch.unionByName(pieces.read(hours))), hours, batch_id)
-
-    return start(alerts, lake, layout.SILVER_EPISODE_PIECES, absorb, every)
+    return start_pieces(alert_episodes(decode_events(records)), _EPISODES, lake, layout.SILVER_EPISODE_PIECES, every)
 
 
 def read_episodes(lake: Lake) -> DataFrame:
     """Each truck's episodes so far, open ones too, with their span, alerts and lowest speed."""
-    return whole_episodes(lake.table(layout.SILVER_EPISODE_PIECES).read())
+    return _EPISODES.whole(lake.table(layout.SILVER_EPISODE_PIECES).read())
 
 
 def state_reports(events: DataFrame) -> DataFrame:
@@ -135,21 +115,3 @@ def live_delay_recovery(spark: SparkSession, data_dir: str, lake_dir: str | None
     lake = Lake(spark, lake_dir)
     start_recoveries(archive_stream(spark, data_dir), lake).awaitTermination()
     return lake.table(layout.GOLD_RECOVERIES).read()
-
-
-def _chained(episodes: DataFrame, *within: str) -> DataFrame:
-    in_order = Window.partitionBy("id_camion", *within).orderBy("started")
-    reached = F.max("ended").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    begins = F.when(seconds_between(reached, "started") <= EPISODE_GAP, 0).otherwise(1)
-    numbered = episodes.withColumn("begins", begins).withColumn("chain_no", F.sum("begins").over(in_order))
-    return _merged(numbered, *within, "chain_no")
-
-
-def _merged(episodes: DataFrame, *group: str) -> DataFrame:
-    merged = episodes.groupBy("id_camion", *group).agg(
-        F.min("started").alias("started"),
-        F.max("ended").alias("ended"),
-        F.sum("alerts").alias("alerts"),
-        F.min("min_speed").alias("min_speed"),
-    )
-    return merged.drop(*group)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartage.functions.exact import rounded_mean, rounded_total
 from cartage.functions.fleet import is_alert
+from cartage.functions.utc import DAY, plus_seconds
 from cartage.operators.dedup import keep_greatest
 from cartage.operators.ranking import top
 from cartage.plans import layout
@@ -30,6 +31,8 @@ SNAPSHOT_INTERVAL = "10 seconds"
 BOARD_ROWS = 50
 
 WINDOW_KEYS = ["inicio_ventana", "zona"]
+# Spark's watermark starts at 1970 and would drop older clocks at once. It sees all times so many whole days later.
+_WATERMARK_SHIFT = 720_000 * DAY
 
 
 def fleet_kpis(events: DataFrame, window: str = WINDOW) -> DataFrame:
@@ -91,7 +94,7 @@ def start_snapshots(
 
     def publish(snapshot: DataFrame, batch_id: int) -> None:
         history.replace_partitions(stamped(snapshot, batch_id), [str(batch_id)], batch_id)
-        if str(batch_id) in history.partitions():
+        if history.partitions(among=[str(batch_id)]):
             stored = history.read([str(batch_id)])
             write_extract(stored, _newest_first(), snapshot_path(export_dir, batch_id))
             if on_snapshot:
@@ -103,7 +106,7 @@ def start_snapshots(
 def latest_snapshot(lake: Lake) -> DataFrame:
     """The current figures. Summing the whole history instead would count each window once per snapshot."""
     history = lake.table(layout.GOLD_KPI_HISTORY)
-    return history.read(sorted(history.partitions(), key=int)[-1:]).drop("batch_id", "procesado_en")
+    return history.read([str(history.last_batch())]).drop("batch_id", "procesado_en")
 
 
 def start_board(records: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -126,7 +129,9 @@ def start_closed_windows(
     records: DataFrame, lake: Lake, every: str | None = None, lateness: str = ALLOWED_LATENESS
 ) -> StreamingQuery:
     """Append each window once, when an event ``lateness`` past its end has been seen, and drop what comes later."""
-    figures = fleet_kpis(decode_events(records).withWatermark("event_time", lateness))
+    shifted = decode_events(records).withColumn("event_time", plus_seconds("event_time", _WATERMARK_SHIFT))
+    bounds = {name: plus_seconds(name, -_WATERMARK_SHIFT) for name in ("inicio_ventana", "fin_ventana")}
+    figures = fleet_kpis(shifted.withWatermark("event_time", lateness)).withColumns(bounds)
     table = lake.table(layout.GOLD_KPI_CLOSED).create(figures.schema)
     return start(figures, lake, layout.GOLD_KPI_CLOSED, table.append, every, "append", tasks_for_windows(lake.spark))
 
@@ -141,22 +146,14 @@ def live_fleet_kpis(
     return latest_snapshot(lake)
 
 
-def live_kpi_timed_log(spark: SparkSession, data_dir: str, every: str = SNAPSHOT_INTERVAL) -> DataFrame:
-    """Run the live figures on their clock, as against a broker, until the archive is drained; return their log."""
-    lake = Lake(spark)
-    query = start_snapshots(archive_stream(spark, data_dir), lake, scratch_folder(spark, "export"), every)
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    return lake.table(layout.GOLD_KPI_HISTORY).read()
+def live_kpi_timed_log(spark: SparkSession, data_dir: str, every: str = "500 milliseconds") -> DataFrame:
+    """Run the live figures on a clock while the archive arrives at speed, and return the log of their snapshots."""
+    return _replayed_history(Lake(spark), data_dir, every=every)
 
 
 def live_kpi_history_restart(spark: SparkSession, data_dir: str, empty_lake_dir: str | None = None) -> DataFrame:
-    """Rebuild the snapshot history from the archive, restarting the live job for every three hours of arrivals."""
-    lake, export_dir = Lake(spark, empty_lake_dir), scratch_folder(spark, "export")
-    replay(read_table(spark, data_dir, "gps_mensajes"), lambda stream: start_snapshots(stream, lake, export_dir, None))
-    return lake.table(layout.GOLD_KPI_HISTORY).read()
+    """Rebuild the snapshot history from the archive, three hours per batch, with a restart after the first."""
+    return _replayed_history(Lake(spark, empty_lake_dir), data_dir, restart_after=1)
 
 
 def live_kpi_board(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -169,9 +166,15 @@ def live_kpi_board(spark: SparkSession, data_dir: str, lake_dir: str | None = No
 def live_kpis_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive, three hours per batch, writing each window of fleet figures once when it closes."""
     lake = Lake(spark)
-    replay(read_table(spark, data_dir, "gps_mensajes"), lambda stream: start_closed_windows(stream, lake))
+    replay(read_table(spark, data_dir, "gps_mensajes"), lambda stream, every: start_closed_windows(stream, lake, every))
     return lake.table(layout.GOLD_KPI_CLOSED).read()
 
 
+def _replayed_history(lake: Lake, data_dir: str, **pace) -> DataFrame:
+    records, export_dir = read_table(lake.spark, data_dir, "gps_mensajes"), scratch_folder(lake.spark, "export")
+    replay(records, lambda stream, every: start_snapshots(stream, lake, export_dir, every), **pace)
+    return lake.table(layout.GOLD_KPI_HISTORY).read()
+
+
 def _newest_first() -> list[Column]:
     return [F.desc("inicio_ventana"), F.asc("zona")]

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartage.functions.exact import mean
 from cartage.functions.fleet import is_alert
 from cartage.functions.utc import MINUTE, hour_label, hour_of_day, period_start
+from cartage.operators.dedup import keep_greatest
 from cartage.plans import layout
 from cartage.plans.silver import load_readings
 from cartage.runtime import cores, materialize
@@ -19,6 +20,8 @@ from cartage.sources.payloads import decode_events
 from cartage.streaming.kpis import WINDOW_KEYS, with_window_bounds
 from cartage.streaming.running import archive_stream, start, tasks_for_windows, upsert_into
 
+BATCHES_PER_COMPACTION = 30
+
 _STATUS_COLUMNS = ["lat", "lon", "zona", "estado", "velocidad", "toneladas"]
 
 
@@ -67,11 +70,24 @@ def start_alert_rates(records: DataFrame, lake: Lake, every: str | None = None)
 
 
 def start_truck_status(records: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Keep a table with the newest position and state of every truck."""
+    """Keep the newest position and state of every truck; ``read_truck_status`` shows them.
+
+    A batch only adds the new versions of its trucks. The older ones are dropped now and then.
+    """
     status = truck_status(decode_events(records))
     table = lake.table(layout.GOLD_TRUCK_STATUS).create(status.schema)
-    handle = upsert_into(table, ["id_camion"])
-    return start(status, lake, layout.GOLD_TRUCK_STATUS, handle, every, "update", cores(lake.spark))
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        table.append(changed, batch_id)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            table.replace(read_truck_status(lake))
+
+    return start(status, lake, layout.GOLD_TRUCK_STATUS, upsert, every, "update", cores(lake.spark))
+
+
+def read_truck_status(lake: Lake) -> DataFrame:
+    """One row per truck. Of its stored versions, the newest is the one with the most events."""
+    return keep_greatest(lake.table(layout.GOLD_TRUCK_STATUS).read(), ["id_camion"], ["n_events"])
 
 
 def start_speed_comparison(
@@ -97,7 +113,7 @@ def live_truck_status(spark: SparkSession, data_dir: str, lake_dir: str | None =
     """Keep the newest position and state of every truck, from the topic's archive."""
     lake = Lake(spark, lake_dir)
     start_truck_status(archive_stream(spark, data_dir), lake).awaitTermination()
-    return lake.table(layout.GOLD_TRUCK_STATUS).read()
+    return read_truck_status(lake)
 
 
 def live_speed_vs_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -66,12 +66,17 @@ def archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "gps_mensajes")
 
 
-def replay(records: DataFrame, start_job: Callable[[DataFrame], StreamingQuery], block_seconds: int = 3 * HOUR) -> None:
-    """Feed archived records to a job in the order of their arrival, one block of time per batch.
-
-    This is for jobs whose result depends on what had arrived when. The job ends after each block and is
-    started again for the next, so it never sees a block that is only half there. Without records it
-    still runs once, and leaves its empty tables.
+def replay(
+    records: DataFrame,
+    start_job: Callable[[DataFrame, str], StreamingQuery],
+    block_seconds: int = 3 * HOUR,
+    every: str = "0 seconds",
+    restart_after: int = 0,
+) -> None:
+    """Feed archived records to a running job in the order of their arrival, one block of time per batch.
+
+    This is for jobs whose result depends on what had arrived when. ``start_job`` takes the stream and ``every``. With
+    ``restart_after``, it is stopped and resumed after that many blocks. Without records it leaves its empty tables.
     """
     spark = records.sparkSession
     storage = Storage(spark)
@@ -79,9 +84,19 @@ def replay(records: DataFrame, start_job: Callable[[DataFrame], StreamingQuery],
     waiting, arrived = f"{folder}/waiting", f"{folder}/arrived"
     in_blocks = records.withColumn(_BLOCK, period_number("recibido_en", block_seconds))
     in_blocks.write.partitionBy(_BLOCK).parquet(waiting)
-    blocks = [int(name.removeprefix(f"{_BLOCK}=")) for name in storage.names(waiting) if name.startswith(_BLOCK)]
-    if not blocks:
-        start_job(spark.readStream.schema(records.schema).parquet(waiting)).awaitTermination()
-    for block in sorted(blocks):
-        storage.move(f"{waiting}/{_BLOCK}={block}", f"{arrived}/{block}")
-        start_job(spark.readStream.schema(records.schema).parquet(f"{arrived}/*")).awaitTermination()
+    blocks = sorted(int(name.removeprefix(f"{_BLOCK}=")) for name in storage.names(waiting) if name.startswith(_BLOCK))
+    for stint in [blocks[:restart_after], blocks[restart_after:]] if restart_after else [blocks]:
+        query = start_job(spark.readStream.schema(records.schema).parquet(f"{arrived}/*"), every)
+        try:
+            for block in stint:
+                storage.move(f"{waiting}/{_BLOCK}={block}", f"{arrived}/{block}")
+                _await_input(query)
+        finally:
+            query.stop()
+    storage.discard(folder)
+
+
+def _await_input(query: StreamingQuery) -> None:
+    """Wait twice: a trigger that looked for files just before they came ends the first wait early."""
+    query.processAllAvailable()
+    query.processAllAvailable()

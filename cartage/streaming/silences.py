@@ -1,47 +1,58 @@
 """A live log of trucks that have stopped reporting, so that dispatch can ask why.
 
-Time is measured by the fleet's newest event and not by the wall clock. An outage of the whole topic therefore
-raises no flood of false alarms, and the state holds only the trucks that are reporting.
+Time is measured by the fleet's newest event and not by the wall clock, so an outage of the whole topic raises no flood
+of false alarms. No event is dropped: one that comes late and fills a gap takes that silence out of the log again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartage.functions.utc import MINUTE, seconds_between
 from cartage.plans import layout
-from cartage.runtime import cores
 from cartage.sources.lake import Lake
 from cartage.sources.payloads import decode_events
-from cartage.sources.tables import read_table
-from cartage.streaming.kpis import ALLOWED_LATENESS
-from cartage.streaming.running import replay, start
+from cartage.streaming.running import archive_stream
+from cartage.streaming.spells import Spells, start_pieces
 
-# A truck is silent once it has sent nothing for longer than this.
-LONGEST_GAP = "5 minutes"
+# A truck is silent once it has sent nothing for longer than this many seconds.
+LONGEST_GAP = 5 * MINUTE
+# A clock that is further ahead of the broker's is wrong, and the event's arrival counts instead.
+CLOCK_TOLERANCE = MINUTE
 
+_LAST_KNOWN = ["lat", "lon", "zona", "estado"]
+_REPORTING = Spells(LONGEST_GAP, {"n_events": F.sum, "last": F.max})
 
-def reporting_spells(events: DataFrame, gap: str = LONGEST_GAP) -> DataFrame:
-    """Each truck's spells of steady reporting, with the place and state in which it was ``last_seen``."""
-    last_known = ["lat", "lon", "zona", "estado"]
-    last = F.max(F.struct("event_time", *last_known))
-    spells = events.dropna(subset="id_camion").groupBy("id_camion", F.session_window("event_time", gap))
-    return spells.agg(
-        F.min("event_time").alias("first_seen"),
-        last["event_time"].alias("last_seen"),
-        F.count("*").alias("n_events"),
-        *(last[name].alias(name) for name in last_known),
-    ).drop("session_window")
+
+def signs_of_life(events: DataFrame) -> DataFrame:
+    """Every event of a known truck, as a spell of its own."""
+    is_ahead = seconds_between("recibido_en", "event_time") > CLOCK_TOLERANCE
+    time = F.when(is_ahead, F.timestamp_seconds(F.unix_seconds("recibido_en"))).otherwise(F.col("event_time"))
+    return events.dropna(subset="id_camion").select(
+        "id_camion",
+        time.alias("started"),
+        time.alias("ended"),
+        F.lit(1).cast("bigint").alias("n_events"),
+        F.struct(time.alias("time"), *_LAST_KNOWN).alias("last"),
+    )
 
 
 def start_silences(records: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Append a row whenever a truck has sent nothing for five minutes, and a late event is no longer expected."""
-    spells = reporting_spells(decode_events(records).withWatermark("event_time", ALLOWED_LATENESS))
-    table = lake.table(layout.GOLD_SILENCES).create(spells.schema)
-    return start(spells, lake, layout.GOLD_SILENCES, table.append, every, "append", cores(lake.spark))
+    """Keep each truck's hourly spells of steady reporting current; ``read_silences`` shows where they end."""
+    return start_pieces(signs_of_life(decode_events(records)), _REPORTING, lake, layout.SILVER_REPORTING_PIECES, every)
+
+
+def read_silences(lake: Lake) -> DataFrame:
+    """Every spell of reporting that five silent minutes follow, with the place and state in which it ended."""
+    pieces = lake.table(layout.SILVER_REPORTING_PIECES).read()
+    now = pieces.agg(F.max("ended")).scalar()
+    over = _REPORTING.whole(pieces).where(seconds_between("ended", now) > LONGEST_GAP)
+    seen = [F.col("started").alias("first_seen"), F.col("ended").alias("last_seen")]
+    return over.select("id_camion", *seen, "n_events", *(f"last.{name}" for name in _LAST_KNOWN))
 
 
-def live_truck_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the archive, three hours per batch, and log when and where each truck fell silent."""
-    lake = Lake(spark)
-    replay(read_table(spark, data_dir, "gps_mensajes"), lambda stream: start_silences(stream, lake))
-    return lake.table(layout.GOLD_SILENCES).read()
+def live_truck_silences(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Log from the topic's archive when and where each truck fell silent."""
+    lake = Lake(spark, lake_dir)
+    start_silences(archive_stream(spark, data_dir), lake).awaitTermination()
+    return read_silences(lake)

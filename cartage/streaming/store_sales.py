@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartage.functions.exact import total
+from cartage.functions import tallies
 from cartage.functions.retail import is_valid_sale
 from cartage.functions.utc import month_label
 from cartage.operators.frames import cached, empty_frame, union_all
@@ -20,7 +20,10 @@ from cartage.sources.lake import Lake
 from cartage.sources.tables import stream_table
 from cartage.streaming.running import start
 
-_LEDGER_COLUMNS = ["id_venta", "id_cliente", "tienda", "fecha", "monto", *ARRIVAL]
+# The ledger is partitioned by ranges of this many ids. Sales are numbered as they happen, so a batch touches few.
+# The ranges take turns among a fixed number of partitions, however widely the ids scatter.
+_ID_BITS_PER_RANGE = 24
+_LEDGER_PARTITIONS = 4096
 
 
 def start_store_totals(lines: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -31,17 +34,19 @@ def start_store_totals(lines: DataFrame, lake: Lake, every: str | None = None) -
     """
     parsed = parse_sales_lines(lines)
     no_versions = _versions(empty_frame(lake.spark, parsed.schema))
-    ledger = lake.table(layout.SILVER_SALE_VERSIONS).create(no_versions.schema)
-    totals = lake.table(layout.GOLD_STORE_TOTALS, month_label(F.col("fecha"))).create(_entries(no_versions, 1).schema)
+    id_range = F.pmod(F.shiftright("id_venta", _ID_BITS_PER_RANGE), _LEDGER_PARTITIONS).cast("string")
+    ledger = lake.table(layout.SILVER_SALE_VERSIONS, id_range).create(no_versions.schema)
+    totals = lake.table(layout.GOLD_STORE_TOTALS, month_label(F.col("fecha")))
+    totals.create(_summed(_entries(no_versions, 1)).schema)
 
     def book(batch: DataFrame, batch_id: int) -> None:
-        with cached(_versions(batch)) as changes, cached(newer_than_stored(changes, ledger.read())) as news:
-            entries = union_all([_entries(news, 1), _entries(news.select("replaces.*"), -1)])
-            months = totals.partitions_of(entries)
-            days = entries.unionByName(totals.read(months)).groupBy("tienda", "fecha")
-            summed = days.agg(F.sum("n_sales").alias("n_sales"), total("revenue").alias("revenue"))
-            totals.replace_partitions(summed.where(F.col("n_sales") > 0), months, batch_id)
-            ledger.append(news.select(_LEDGER_COLUMNS), batch_id)
+        with cached(_versions(batch)) as changes:
+            with cached(newer_than_stored(changes, ledger.read(ledger.partitions_of(changes)))) as news:
+                entries = union_all([_entries(news, 1), _entries(news.select("replaces.*"), -1)])
+                months = totals.partitions_of(entries)
+                days = _summed(entries.unionByName(totals.read(months).select(entries.columns)))
+                totals.replace_partitions(days, months, batch_id)
+                ledger.append(news.drop("replaces"), batch_id)
 
     return start(parsed, lake, layout.GOLD_STORE_TOTALS, book, every)
 
@@ -50,15 +55,21 @@ def live_store_sales(spark: SparkSession, data_dir: str, lake_dir: str | None =
     """Keep daily store totals as sales files arrive, taking back what corrections and cancellations replace."""
     lake = Lake(spark, lake_dir)
     start_store_totals(stream_table(spark, data_dir, "ventas_csv"), lake).awaitTermination()
-    return lake.table(layout.GOLD_STORE_TOTALS).read()
+    return lake.table(layout.GOLD_STORE_TOTALS).read().drop("tally")
 
 
 def _versions(parsed_lines: DataFrame) -> DataFrame:
-    return newest_sale_changes(parsed_lines).select(_LEDGER_COLUMNS)
+    """``monto`` is null in a version that does not count."""
+    counted = F.when(is_valid_sale(), F.col("monto")).alias("monto")
+    return newest_sale_changes(parsed_lines).select("id_venta", "tienda", "fecha", counted, *ARRIVAL)
 
 
 def _entries(versions: DataFrame, sign: int) -> DataFrame:
     """What counting these versions, or taking them back, does to the totals."""
-    return versions.where(is_valid_sale()).select(
-        "tienda", "fecha", F.lit(sign).cast("bigint").alias("n_sales"), (F.col("monto") * sign).alias("revenue")
-    )
+    return versions.dropna(subset="monto").select("tienda", "fecha", tallies.entry("monto", sign).alias("tally"))
+
+
+def _summed(entries: DataFrame) -> DataFrame:
+    days = entries.groupBy("tienda", "fecha").agg(tallies.combined("tally").alias("tally"))
+    figures = [F.col("tally.n_values").alias("n_sales"), tallies.total("tally").alias("revenue")]
+    return days.select("tienda", "fecha", *figures, "tally").where(F.col("n_sales") > 0)

@@ -1,45 +1,44 @@
-"""The log of silent trucks, against a plain walk through the archive."""
-
-import datetime
-from collections import Counter, defaultdict
-from itertools import groupby
+"""The log of silent trucks, on reports that are made up for the tests and whose silences are worked out by hand."""
 
 import pytest
 
 from cartage.streaming.silences import live_truck_silences
-from tests.support import by_definition, fetch
-
-GAP = datetime.timedelta(minutes=5)
-LATENESS = datetime.timedelta(minutes=1)
-
-
-def silences_in(events: list[dict]) -> list[tuple]:
-    """The truck, first and last time and number of events of every spell that is known to be over."""
-    events = sorted(events, key=lambda event: event["recibido_en"])
-    settled, waiting, found = datetime.datetime.min, defaultdict(list), []
-    for _, block in groupby(events, key=lambda event: (event["recibido_en"].date(), event["recibido_en"].hour // 3)):
-        batch = [(event["event_time"], event["id_camion"]) for event in block]
-        for time, truck in batch:
-            if truck is not None and time + GAP > settled:
-                waiting[truck].append(time)
-        settled = max(settled, *(time - LATENESS for time, _ in batch))
-        for truck, times in waiting.items():
-            spells = []
-            for time in sorted(times):
-                if not spells or time - spells[-1][-1] > GAP:
-                    spells.append([])
-                spells[-1].append(time)
-            found += [(truck, spell[0], spell[-1], len(spell)) for spell in spells if spell[-1] + GAP <= settled]
-            waiting[truck] = [time for spell in spells if spell[-1] + GAP > settled for time in spell]
-    return found
-
-
-@pytest.mark.parametrize("data", ["sample", "awkward"])
-def test_every_silence_is_logged_once_with_the_last_known_place(spark, request, data):
-    data_dir = request.getfixturevalue(data)
-    events, logged = by_definition("live_events_decode", data_dir), fetch(live_truck_silences(spark, data_dir))
-    assert logged
-    assert Counter(tuple(row.values())[:4] for row in logged) == Counter(silences_in(events))
-    place = ["id_camion", "lat", "lon", "zona", "estado"]
-    reported = {(event["event_time"], *map(event.get, place)) for event in events}
-    assert {(row["last_seen"], *map(row.get, place)) for row in logged} <= reported
+from tests.support import fetch, topic_records, write_raw_table
+
+
+def report(truck: str, clock: str, **more) -> dict:
+    return {"id_camion": truck, "timestamp": f"2026-06-30 {clock}", **more}
+
+
+STEADY = [report("steady", f"20:{minute:02d}:00") for minute in range(21)]
+
+
+@pytest.fixture
+def silences_after(spark, lake, tmp_path):
+    def deliver(part: int, *reports: dict) -> list[tuple]:
+        write_raw_table(tmp_path, "gps_mensajes", topic_records(*reports, first_offset=1000 * part), part)
+        rows = fetch(live_truck_silences(spark, str(tmp_path), lake.root))
+        return sorted((row["id_camion"], str(row["last_seen"].time()), row["n_events"], row["zona"]) for row in rows)
+
+    return deliver
+
+
+def test_a_late_event_that_closes_a_gap_takes_the_silence_back(silences_after):
+    gappy = [
+        report("gappy", clock, zona=zone)
+        for clock, zone in [("20:05:00", "SUR"), ("20:10:00", "NORTE"), ("20:15:01", "SUR")]
+    ]
+    gone = [report("gone", "20:14:59", zona="CENTRO"), report("just in time", "20:15:00")]
+    assert silences_after(0, *STEADY, *gappy, *gone) == [
+        ("gappy", "20:10:00", 2, "NORTE"), ("gone", "20:14:59", 1, "CENTRO")
+    ]
+    assert (
+        silences_after(1, report("gappy", "20:12:00", arrived="2026-06-30 23:00:00"))
+        == [("gone", "20:14:59", 1, "CENTRO")]
+    )
+
+
+def test_a_clock_far_ahead_silences_nobody(silences_after):
+    ahead = {"id_camion": "ahead", "timestamp": "2027-06-30 20:10:00", "arrived": "2026-06-30 20:10:00"}
+    assert silences_after(0, *STEADY[:11], ahead) == []
+    assert silences_after(1, *STEADY[11:]) == [("ahead", "20:10:00", 1, None)]
