@@ -51,6 +51,35 @@ def channel_growth(monthly: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(sales: DataFrame) -> DataFrame:
+    """Split each channel's change in revenue from the month before into units, prices, and products that come or go.
+
+    Sales without a product or a positive quantity have no price; their change is the ``other_effect``. Each month's
+    sums are also shown to the next month, so the sales are read once and nothing is joined.
+    """
+    product = F.when(F.col("cantidad") > 0, F.col("id_producto")).alias("product")
+    months = sales.dropna(subset="fecha").groupBy("canal", F.trunc("fecha", "month").alias("month"), product)
+    sums = months.agg(F.struct(total("monto").alias("revenue"), F.sum("cantidad").alias("units")).alias("sold"))
+    shown = sums.withColumn("month_start", F.explode(F.array("month", F.add_months("month", 1))))
+    is_own = F.col("month") == F.col("month_start")
+    paired = shown.groupBy("canal", "month_start", "product").agg(
+        F.max(F.when(is_own, F.col("sold"))).alias("now"), F.max(F.when(~is_own, F.col("sold"))).alias("before")
+    )
+    now, before, is_priced = F.col("now.revenue"), F.col("before.revenue"), F.col("product").isNotNull()
+    volume = F.when(is_priced, (F.col("now.units") - F.col("before.units")) * F.try_divide(before, "before.units"))
+    measures = {
+        "revenue": now,
+        "previous_revenue": before,
+        "volume_effect": volume,
+        "price_effect": now - before - volume,
+        "gained": F.when(is_priced & before.isNull(), now),
+        "lost": F.when(is_priced & now.isNull(), before),
+        "other_effect": F.when(~is_priced, F.zeroifnull(now) - F.zeroifnull(before)),
+    }
+    bridged = paired.withColumns(measures).groupBy("canal", "month_start")
+    return bridged.agg(*(total(name).alias(name) for name in measures)).dropna(subset="revenue").fillna(0.0)
+
+
 def daily_trend(sales: DataFrame) -> DataFrame:
     """Each store's daily revenue, its moving week, and whether it lies far above the four weeks before.
 
@@ -121,6 +150,11 @@ def monthly_channel_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return channel_growth(monthly_channel_sales(silver_sales_clean(spark, data_dir)))
 
 
+def revenue_price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each channel's monthly change in revenue by units, prices, and products that start or stop selling."""
+    return revenue_bridge(silver_sales_clean(spark, data_dir))
+
+
 def store_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each store's daily revenue, and flag days far above its last four weeks."""
     return daily_trend(silver_sales_clean(spark, data_dir))

@@ -23,13 +23,13 @@ def located(events: DataFrame) -> DataFrame:
 
 def track_legs(events: DataFrame) -> DataFrame:
     """Every fix, with the ``n_seconds`` and ``km`` from the one before, however old, and a ``jump`` flag."""
-    in_order = Sequences.cut_at(_fixes(events), ["id_camion"], ["event_time"], period_number("event_time", HOUR))
+    in_order = Sequences.cut_at(fixes_of(events), ["id_camion"], ["event_time"], period_number("event_time", HOUR))
     return _measured(in_order.with_previous("lat", "lon")).rows().select(*_FIX, "n_seconds", "km", "jump")
 
 
 def driven_legs(events: DataFrame) -> Sequences:
     """Like ``track_legs``, with the ``previous`` fix, but a fix after a long pause has none and is not measured."""
-    return _measured(Sequences.of_steps(_fixes(events), ["id_camion"], ["event_time"], LONGEST_PAUSE))
+    return _measured(Sequences.of_steps(fixes_of(events), ["id_camion"], ["event_time"], LONGEST_PAUSE))
 
 
 def trips(events: DataFrame) -> DataFrame:
@@ -96,13 +96,13 @@ def shared_truck_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids_in_many_places(load_events(spark, data_dir))
 
 
-def _fixes(events: DataFrame) -> DataFrame:
-    """Of a truck's positions in one second, the first on the topic.
+def fixes_of(events: DataFrame, *extra: str) -> DataFrame:
+    """Of a truck's positions in one second, the first on the topic, with any ``extra`` columns of its event.
 
     An hour of a track thus has at most 3600 rows, even under an id that many devices share.
     """
-    reports = located(events).dropna(subset="id_camion").select(*_FIX, "particion", "posicion")
-    return keep_least(reports, ["id_camion", "event_time"], ["particion", "posicion"]).select(_FIX)
+    reports = located(events).dropna(subset="id_camion").select(*_FIX, *extra, "particion", "posicion")
+    return keep_least(reports, ["id_camion", "event_time"], ["particion", "posicion"]).select(*_FIX, *extra)
 
 
 def _measured(fixes: Sequences) -> Sequences:

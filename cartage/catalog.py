@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cartage.analytics import baskets, customers, estimates, fleet, roads, sales, topic_health, tracks
+from cartage.analytics import baskets, customers, estimates, fleet, relief, roads, sales, topic_health, tracks
 from cartage.models import anomalies, churn, clusters, delay_risk, forecast, recommendations, segments
 from cartage.plans import (
     bronze,
@@ -15,14 +15,16 @@ from cartage.plans import (
     history,
     lakehouse,
     landing,
+    layout,
     merges,
     publishing,
     refresh,
     silver,
+    star,
 )
 from cartage.plans.layout import GOLD_MONTHLY_SALES, SILVER_EVENTS, SILVER_SALES, SILVER_TELEMETRY
 from cartage.quality import audits, profiles, rejects
-from cartage.streaming import delays, events, kpi_upkeep, kpis, monitors, silences, store_sales
+from cartage.streaming import delays, events, flows, kpi_upkeep, kpis, monitors, silences, store_sales
 
 # Jobs that take a session and a data folder of raw tables, by subject.
 JOBS_BY_SUBJECT: dict[str, list[Callable[..., DataFrame]]] = {
@@ -58,7 +60,9 @@ JOBS_BY_SUBJECT: dict[str, list[Callable[..., DataFrame]]] = {
         history.customer_history,
         history.sales_segment_as_of,
         refresh.gold_monthly_incremental,
+        refresh.gold_customer_incremental,
         refresh.gold_customer_changes,
+        star.sales_star_schema,
     ],
     "Data quality": [
         rejects.sales_rejects,
@@ -91,11 +95,13 @@ JOBS_BY_SUBJECT: dict[str, list[Callable[..., DataFrame]]] = {
         delays.live_delay_episodes,
         delays.live_delay_recovery,
         silences.live_truck_silences,
+        flows.live_zone_transitions,
         store_sales.live_store_sales,
     ],
     "Sales and customers": [
         sales.sales_rollup,
         sales.monthly_channel_growth,
+        sales.revenue_price_volume_bridge,
         sales.store_daily_trend,
         sales.top_products_per_city,
         sales.discount_response_fit,
@@ -122,6 +128,7 @@ JOBS_BY_SUBJECT: dict[str, list[Callable[..., DataFrame]]] = {
         roads.position_heatmap,
         roads.delay_hotspots,
         roads.workshop_travel_times,
+        relief.nearest_relief_truck,
     ],
     "Models": [
         clusters.customer_clusters,
@@ -139,6 +146,7 @@ JOBS = {job.__name__: job for jobs in JOBS_BY_SUBJECT.values() for job in jobs}
 REPORT_INPUTS: dict[Callable[..., DataFrame], list[str]] = {
     sales.rollup_by_store: [SILVER_SALES],
     sales.channel_growth: [GOLD_MONTHLY_SALES],
+    sales.revenue_bridge: [SILVER_SALES],
     sales.daily_trend: [SILVER_SALES],
     sales.best_sellers: [SILVER_SALES],
     sales.discount_response: [SILVER_SALES],
@@ -162,6 +170,7 @@ REPORT_INPUTS: dict[Callable[..., DataFrame], list[str]] = {
     tracks.crawls: [SILVER_EVENTS],
     roads.heatmap: [SILVER_EVENTS],
     roads.times_to_workshop: [SILVER_EVENTS],
+    relief.nearest_relief: [SILVER_EVENTS],
 }
 REPORTS = {report.__name__: report for report in REPORT_INPUTS}
 
@@ -178,6 +187,14 @@ LIVE_TABLES: dict[str, Callable[..., StreamingQuery]] = {
     "episodes": delays.start_episodes,
     "recoveries": delays.start_recoveries,
     "silences": silences.start_silences,
+    "zone_flows": flows.start_zone_flows,
+}
+
+# Live results that are put together from their stored pieces as they are read, by the name of their SQL view.
+LIVE_VIEWS: dict[str, tuple[str, Callable[..., DataFrame]]] = {
+    "live_episodes": (layout.SILVER_EPISODE_PIECES, delays.read_episodes),
+    "live_silences": (layout.SILVER_REPORTING_PIECES, silences.read_silences),
+    "live_truck_status": (layout.GOLD_TRUCK_STATUS, monitors.read_truck_status),
 }
 
 

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartage import catalog
 from cartage.plans import generation, layout
+from cartage.plans.erasure import erase_customers
 from cartage.plans.inspection import inspect_lake
 from cartage.plans.lakehouse import run_batch
 from cartage.plans.nightly import apply_deliveries
 from cartage.plans.publishing import publish_readings
+from cartage.plans.star import load_star
 from cartage.runtime import build_session, discard_scratch, run_together
 from cartage.sources import files
 from cartage.sources.lake import Lake
@@ -60,7 +62,7 @@ def generate(spark: SparkSession, options: Options) -> None:
 def batch(spark: SparkSession, options: Options) -> None:
     """Rebuild the bronze, silver and gold tables from a raw folder, and export the marts as CSV."""
     lake = Lake(spark, options.lake_dir)
-    result = run_batch(options.raw_dir, lake, options.export_dir, line_breaks=not options.split_csv)
+    result = run_batch(options.raw_dir, lake, options.export_dir)
     for name, rows in result.previews.items():
         _show(name, rows)
     _show("Control totals", result.totals)
@@ -71,6 +73,20 @@ def merge(spark: SparkSession, options: Options) -> None:
     apply_deliveries(options.data_dir, Lake(spark, options.lake_dir), options.export_dir)
 
 
+def erase(spark: SparkSession, options: Options) -> None:
+    """Remove the customers in a Parquet table with the column id_cliente from the lake's tables and extracts."""
+    left = erase_customers(spark.read.parquet(options.ids), Lake(spark, options.lake_dir), options.export_dir)
+    if left:
+        print("To complete the erasure, remove these folders of replaced files:", *left, sep="\n")
+
+
+def star(spark: SparkSession, options: Options) -> None:
+    """Load the lake's silver sales and customers into a fact table and its dimensions."""
+    lake = Lake(spark, options.lake_dir)
+    sales, customers = (lake.table(name).read() for name in (layout.SILVER_SALES, layout.SILVER_CUSTOMERS))
+    _show(layout.GOLD_SALES_FACTS, load_star(lake, sales, customers))
+
+
 def publish(spark: SparkSession, options: Options) -> None:
     """Send truck events to the topic: a lake's stored readings, or invented reports of the last minute."""
     if options.lake_dir:
@@ -112,14 +128,18 @@ def tables(spark: SparkSession, options: Options) -> None:
 def unused(spark: SparkSession, options: Options) -> None:
     """List the folders that the lake's tables no longer need, for a retention job to remove."""
     for table in Lake(spark, options.lake_dir).tables_in(*layout.LAYERS).values():
-        for folder in table.unused_versions():
+        for folder in table.unused_folders():
             print(folder)
 
 
 def sql(spark: SparkSession, options: Options) -> None:
     """Query a lake in Spark SQL. The table gold/clientes is the view gold_clientes, and so on."""
-    for name, table in Lake(spark, options.lake_dir).tables_in(*layout.LAYERS).items():
+    lake = Lake(spark, options.lake_dir)
+    for name, table in lake.tables_in(*layout.LAYERS).items():
         table.read().createOrReplaceTempView(name.replace("/", "_"))
+    for view, (pieces, read) in catalog.LIVE_VIEWS.items():
+        if lake.table(pieces).exists():
+            read(lake).createOrReplaceTempView(view)
     _show(options.statement, spark.sql(options.statement))
 
 
@@ -167,9 +187,10 @@ def parse(arguments: Sequence[str] | None) -> Options:
     generating = _with_seed(add(generate, "raw_dir"))
     for name, size in {"--sales": 1_000_000, "--customers": 10_000, "--readings": 500}.items():
         generating.add_argument(name, type=int, default=size, metavar="N", help="rows to write (default %(default)s)")
-    batching = add(batch, "raw_dir", "lake_dir", "export_dir")
-    batching.add_argument("--split-csv", action="store_true", help="split large CSV files; no value may span lines")
+    add(batch, "raw_dir", "lake_dir", "export_dir")
     add(merge, "data_dir", "lake_dir", "export_dir")
+    add(erase, "ids", "lake_dir", "export_dir")
+    add(star, "lake_dir")
     origin = _with_seed(_with_topic(add(publish))).add_mutually_exclusive_group(required=True)
     origin.add_argument("--lake", dest="lake_dir", help="replay the silver telemetry of this lake")
     origin.add_argument("--invent", type=int, metavar="N", help="invent this many reports")

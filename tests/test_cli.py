@@ -36,9 +36,10 @@ def test_from_invented_sources_to_live_figures(command, lake, tmp_path):
     command("follow", "speed_comparison", lake.root, "--folder", topic, "--once")
     assert sum(row["n_events"] for row in fetch(lake.table(layout.GOLD_SPEED_COMPARISON).read())) == 120
     assert command("tables", lake.root).count("|true ") == 7
-    assert command("unused", lake.root).splitlines() == [
-        f"{lake.root}/{table}/v00000001" for table in (layout.GOLD_KPI_HISTORY, layout.GOLD_SPEED_COMPARISON)
-    ]
+    assert "customer_key" in command("star", lake.root)
+    assert command("unused", lake.root) == ""
+    command("compact", lake.root)
+    assert command("unused", lake.root) == f"{lake.root}/gold/_streaming_kpis_actuales/00000002-replaced\n"
     assert "|2000 " in command("sql", lake.root, "SELECT sum(cantidad_compras) FROM gold_clientes")
 
 
