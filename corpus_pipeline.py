@@ -36,7 +36,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin out the sources until each has its share. A document comes once for each time that it is taken."""
+    """Repeat and thin out the sources until each has its share. A document comes as often as it is taken."""
     return mix_sources(docs, cyclic_weights()).documents().withColumn("n_chars", F.length("text").cast("bigint"))
 
 
