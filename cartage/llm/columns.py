@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 # Two kinds of word: runs between ASCII white space, and runs of lower-case letters, digits and non-ASCII characters.
 SPACED_WORD = r"\S+"
 # The separators are listed one by one, since Java tests such a list far faster than a union of ranges.
-ALPHANUMERIC_WORD = "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not re.match("[0-9a-z]", chr(code))) + "]+"
+ALPHANUMERIC_WORD = (
+    "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not re.match("[0-9a-z]", chr(code))) + "]+"
+)
 
 # Ranges of bytes or words, counted from 0. ``end`` is the first one that is outside.
 SPANS = "array<struct<start: int, end: int>>"
@@ -31,7 +33,7 @@ def words_of(text: Column | str, pattern: str = SPACED_WORD) -> Column:
 
 
 def windows_of(words: Column, width: int, combine: Callable[..., Column]) -> Column:
-    """``combine`` applied to every ``width`` consecutive words. ``words`` must be a stored column or bound by ``let``."""
+    """``combine`` of every ``width`` consecutive words. ``words`` must be a stored column or bound by ``let``."""
     firsts = F.slice(words, 1, F.greatest(F.size(words) - (width - 1), F.lit(0)))
     return F.transform(firsts, lambda word, place: combine(word, *(words[place + step] for step in range(1, width))))
 
@@ -70,7 +72,9 @@ def merged(spans: Column) -> Column:
         closing = F.filter(ends, lambda end, place: F.coalesce(F.get(starts, place + 1) > end, F.lit(True)))
         return F.zip_with(opening, closing, span)
 
-    found = let(F.sort_array(spans["start"]), lambda starts: let(F.sort_array(spans["end"]), lambda ends: runs(starts, ends)))
+    found = let(
+        F.sort_array(spans["start"]), lambda starts: let(F.sort_array(spans["end"]), lambda ends: runs(starts, ends))
+    )
     return F.coalesce(found, no_spans())
 
 

@@ -12,18 +12,24 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _CONTAINERS = set("article aside body div footer form header main nav section".split())
 _SELF_ENDING = set("dd dt li option p td th tr".split())
 _BLOCKS = _CONTAINERS | _SELF_ENDING
-_BLOCKS |= set("address blockquote caption center details dl figcaption figure h1 h2 h3 h4 h5 h6 hr ol pre table ul".split())
-_NEVER_TEXT = set("aside button dialog footer form iframe menu nav noscript script select style svg template textarea title".split())
+_BLOCKS |= set(
+    "address blockquote caption center details dl figcaption figure h1 h2 h3 h4 h5 h6 hr ol pre table ul".split()
+)
+_NEVER_TEXT = set(
+    "aside button dialog footer form iframe menu nav noscript script select style svg template textarea title".split()
+)
 
 # Words in a class, id or role that mark what surrounds an article, and words that only say whether a page has it.
 _SURROUNDINGS = set(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
-    "cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies reply share sidebar signup social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
+    "cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
+    "related replies reply share sidebar signup social sponsor sponsored subscribe widget".split()
 )
 _QUALIFIERS = {"has", "no", "with"}
 # Headings over reader comments, in English, German, French and Spanish.
-_COMMENTS = re.compile(r"(?i)[\d\W]*((reader )?comments?|responses|leave a (reply|comment)|kommentare?|commentaires?|comentarios?)[\d\W]*")
+_COMMENTS = re.compile(
+    r"(?i)[\d\W]*((reader )?comments?|responses|leave a (reply|comment)|kommentare?|commentaires?|comentarios?)[\d\W]*"
+)
 
 
 class _Element(NamedTuple):

@@ -2,7 +2,8 @@
 
 The rules follow Pomikálek, "Removing boilerplate and duplicate content from web corpora" (2011). The first pass decides
 the clear cases from each block's length, link density and stop-word density. In the second, the blocks that were too
-short to tell inherit the label of their nearest decided neighbours. A page is one row throughout, so nothing is shuffled.
+short to tell inherit the label of their nearest decided neighbours. A page is one row throughout, so nothing is
+shuffled.
 """
 
 from collections.abc import Collection
@@ -19,9 +20,10 @@ from cartage.llm.html_blocks import BLOCKS, blocks_of
 from cartage.llm.rows import packed, unpacked
 from cartage.llm.tables import corpus_table
 
-# The most frequent function words of English, German, French and Spanish, a line for each.
+# The most frequent function words of English, German, French and Spanish, in this order.
 STOP_WORDS = frozenset(
-    "a an and are as at be but by for from had has have he in is it not of on or she that the they this to was we with you "
+    "a an and are as at be but by for from had has have he in is it not of on or she that "
+    "the they this to was we with you "
     "als auch auf das dem den der des die ein eine er es für im ist mit nicht sich sie und von wir zu "
     "au avec ce dans de du elle en est et il la le les ne ou par pas pour que qui se sur un une "
     "al como con del el las lo los más no para por su una y".split()
@@ -49,7 +51,9 @@ class BlockRules:
 
         def measured(block: Column) -> Column:
             text, is_marked = block["text"], block["in_article"]
-            is_link = (block["link_chars"] > self.max_link_density * F.length(text)) & ~(is_marked & (block["tag"] == "h1"))
+            is_link = (
+                (block["link_chars"] > self.max_link_density * F.length(text)) & ~(is_marked & (block["tag"] == "h1"))
+            )
             is_prose = let(words_of(F.lower(text), r"[^\p{Punct} ]+"), self._stop_density) >= self.min_stop_density
             return block.withField("is_prose", is_prose).withField("is_bad", is_link | ~is_marked & text.contains("©"))
 
@@ -57,7 +61,9 @@ class BlockRules:
             length, is_marked = F.length(block["text"]), block["in_article"]
             is_keywords = ~block["is_prose"] & (length >= self.short_chars) & ~is_marked & (block["tag"] != "p")
             is_good = block["is_prose"] & (length >= page["long_chars"]) & (is_marked | ~page["is_marked"])
-            return block.withField("label", F.when(block["is_bad"] | is_keywords, _BAD).when(is_good, _GOOD).otherwise(_UNSURE))
+            return block.withField(
+                "label", F.when(block["is_bad"] | is_keywords, _BAD).when(is_good, _GOOD).otherwise(_UNSURE)
+            )
 
         def with_labels(own: Column) -> Column:
             page = let(F.filter(own, lambda block: ~block["is_bad"]), self._page_traits)
@@ -66,7 +72,11 @@ class BlockRules:
         return let(F.transform(blocks, measured), with_labels)
 
     def _stop_density(self, words: Column) -> Column:
-        return F.size(F.filter(words, lambda word: word.isin(sorted(self.stop_words)))) / F.greatest(F.size(words), F.lit(1))
+        return (
+            F.size(
+                F.filter(words, lambda word: word.isin(sorted(self.stop_words)))
+            ) / F.greatest(F.size(words), F.lit(1))
+        )
 
     def _page_traits(self, blocks: Column) -> Column:
         def lengths(some: Column) -> Column:
@@ -132,8 +142,15 @@ def _inherits_good(block: Column, before: Column, after: Column, is_last: Column
 
     def vouches(neighbour: Column) -> Column:
         in_article = is_good(neighbour) | ~neighbour["in_article"].eqNullSafe(True)
-        return F.when(block["in_article"], in_article).otherwise(is_good(neighbour) & (neighbour["container"] == block["container"]))
+        return F.when(block["in_article"], in_article).otherwise(
+            is_good(neighbour) & (neighbour["container"] == block["container"])
+        )
 
     is_headline = (block["tag"] == "h1") & is_good(after) & ~after["in_article"]
-    titles_bad = block["tag"].rlike("h[2-6]") & is_last & after["label"].eqNullSafe(_BAD) & (after["in_article"] == block["in_article"])
+    titles_bad = (
+        block["tag"].rlike("h[2-6]")
+        & is_last
+        & after["label"].eqNullSafe(_BAD)
+        & (after["in_article"] == block["in_article"])
+    )
     return ~titles_bad & (is_good(before) & is_good(after) | vouches(before) | vouches(after) | is_headline)

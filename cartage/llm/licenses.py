@@ -2,8 +2,8 @@
 
 Every k-gram of a document is joined by its hash to the places where templates have it. A match votes for its diagonal:
 the place in the document less the place in the template. A quoted template puts all its votes on one diagonal, and each
-word that was added or dropped moves the rest to a neighbouring one. So neighbouring diagonals are merged, and where they
-hold enough votes, the span is verified on the words themselves.
+word that was added or dropped moves the rest to a neighbouring one. So neighbouring diagonals are merged, and where
+they hold enough votes, the span is verified on the words themselves.
 """
 
 import re
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from cartage.llm.columns import ALPHANUMERIC_WORD, digest, let, windows_of, words_of
 from cartage.llm.license_texts import BASE_NAMES, TEMPLATES, Template
-from cartage.llm.rows import literal_table, packed, unpacked, with_findings
+from cartage.llm.rows import literal_table, packed, unpacked
 from cartage.llm.tables import corpus_table
 from cartage.operators.frames import with_computed_once
+from cartage.operators.joins import with_findings
 from cartage.runtime import materialize
 
 GRAM_WORDS = 4
@@ -42,21 +43,29 @@ def scan_licenses(
     entries = [_entry(number, template) for number, template in enumerate(templates)]
     if not entries or sum(len(entry["wording"]) for entry in entries) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"Give at least one template, and at most {MAX_TEMPLATE_WORDS} words in one scan.")
-    known, widths = literal_table(docs.sparkSession, _TEMPLATE_COLUMNS, entries), sorted({entry["width"] for entry in entries})
+    known, widths = (
+        literal_table(docs.sparkSession, _TEMPLATE_COLUMNS, entries), sorted({entry["width"] for entry in entries})
+    )
     rows, words = packed(docs, text_key=digest("text")), words_of(F.lower("row.text"), ALPHANUMERIC_WORD)
 
     hashes = let(words, lambda own: F.array(*(windows_of(own, width, F.xxhash64) for width in widths)))
-    grams = rows.select("text_key", F.explode(hashes).alias("grams")).select("text_key", F.posexplode("grams").alias("place", "gram"))
+    grams = rows.select("text_key", F.explode(hashes).alias("grams")).select(
+        "text_key", F.posexplode("grams").alias("place", "gram")
+    )
     spans = _voted_spans(grams, known, widths, min_score, max_drift)
-    candidates = materialize(spans.groupBy("text_key").agg(F.collect_list(F.struct(spans.columns[1:])).alias("candidates")))
+    candidates = materialize(
+        spans.groupBy("text_key").agg(F.collect_list(F.struct(spans.columns[1:])).alias("candidates"))
+    )
 
     marked = with_computed_once(with_findings(rows, candidates, "text_key"), "words", words)
     verified = _verified(F.coalesce("candidates", F.array()), F.col("words"), min_score)
-    return unpacked(marked.withColumns({"n_words": F.size("words").cast("bigint"), "licenses": verified}), "n_words", "licenses")
+    return unpacked(
+        marked.withColumns({"n_words": F.size("words").cast("bigint"), "licenses": verified}), "n_words", "licenses"
+    )
 
 
 def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, where it names one of the four common licenses, and the labels of all licenses that it shows."""
+    """For every document, where it names one of the four common licenses, and the labels of all that it shows."""
 
     def labels(matches: str) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(f"{matches}.label")), ",")
@@ -80,12 +89,18 @@ def _entry(number: int, template: Template) -> dict:
         raise ValueError(f"The template for {template.label} has no words.")
     # Each width of k-gram costs a hash per word of the corpus, so all short templates share one.
     width = GRAM_WORDS if len(wording) >= GRAM_WORDS else min(len(wording), 2)
-    return {"template": number, "label": template.label, "is_name": template.is_name, "width": width, "wording": wording}
+    return {
+        "template": number, "label": template.label, "is_name": template.is_name, "width": width, "wording": wording
+    }
 
 
-def _voted_spans(grams: DataFrame, known: DataFrame, widths: Sequence[int], min_score: float, max_drift: int) -> DataFrame:
+def _voted_spans(
+    grams: DataFrame, known: DataFrame, widths: Sequence[int], min_score: float, max_drift: int
+) -> DataFrame:
     """Votes are sets of places in the template, so equal texts vote once and no group outgrows its template."""
-    hashes = F.coalesce(*(F.when(F.col("width") == width, windows_of(F.col("wording"), width, F.xxhash64)) for width in widths))
+    hashes = F.coalesce(
+        *(F.when(F.col("width") == width, windows_of(F.col("wording"), width, F.xxhash64)) for width in widths)
+    )
     index = known.select("template", "is_name", F.posexplode(hashes).alias("vote", "gram"))
     diagonal = F.col("diagonal")
     diagonals = (
@@ -112,14 +127,20 @@ def _verified(candidates: Column, words: Column, min_score: float) -> Column:
         return F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice(text, start, width), " ")))
 
     def scored(match: Column) -> Column:
-        found, wanted = F.slice(words, match["start"] + 1, match["end"] - match["start"]), grams(match["wording"], match["width"])
+        found, wanted = (
+            F.slice(words, match["start"] + 1, match["end"] - match["start"]), grams(match["wording"], match["width"])
+        )
         share = F.size(F.array_intersect(wanted, let(found, lambda own: grams(own, match["width"])))) / F.size(wanted)
         return match.withField("score", F.when(~match["is_name"], share).when(found == match["wording"], 1.0))
 
     def best(matches: Column) -> Column:
         def stays(match: Column, notices: Column) -> Column:
             def beats(other: Column) -> Column:
-                return (other["score"] > match["score"]) & (other["start"] < match["end"]) & (match["start"] < other["end"])
+                return (
+                    (other["score"] > match["score"])
+                    & (other["start"] < match["end"])
+                    & (match["start"] < other["end"])
+                )
 
             return (match["score"] == 1) | ~F.exists(notices, beats)
 

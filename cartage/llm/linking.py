@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartage.llm.rows import probably_in
 from cartage.llm.scratch import Store
 from cartage.llm.tokens import whole_groups
 from cartage.operators.components import connected_components
+from cartage.operators.joins import probably_in
 
 # Tells from the payloads of a tile's members which of them are linked, as a symmetric matrix.
 Comparison = Callable[[pa.Array], np.ndarray]
@@ -41,7 +41,9 @@ def links_within_groups(members: DataFrame, payloads: DataFrame, compare: Compar
 
     rooted = found.where(F.col("blocks") > 1).groupBy("group", "node", "load").agg(F.min("root").alias("root"))
     clusters = rooted.groupBy("group", "root").count().groupBy("group")
-    largest = clusters.agg(F.max(F.struct("count", "root"))["root"].alias("settled_root"), F.count("*").alias("clusters"))
+    largest = clusters.agg(
+        F.max(F.struct("count", "root"))["root"].alias("settled_root"), F.count("*").alias("clusters")
+    )
     largest = store(largest.where(F.col("clusters") > 1))
     links = found.select("node", "root")
     if not largest.isEmpty():
@@ -71,7 +73,9 @@ def components(links: DataFrame) -> DataFrame:
 def _tiles_for_open_members(marked: DataFrame, store: Store) -> DataFrame:
     """One tile for each block of open members with each block of its group. Settled blocks do not meet each other."""
     is_open, open_blocks, settled_blocks = F.col("is_open"), F.col("open_blocks"), F.col("settled_blocks")
-    sizes = marked.groupBy("group").agg(_blocks(is_open).alias("open_blocks"), _blocks(~is_open).alias("settled_blocks"))
+    sizes = marked.groupBy("group").agg(
+        _blocks(is_open).alias("open_blocks"), _blocks(~is_open).alias("settled_blocks")
+    )
     own = F.when(is_open, _one_of(open_blocks)).otherwise(open_blocks + _one_of(settled_blocks))
     partners = _up_to(open_blocks + F.when(is_open, settled_blocks).otherwise(0))
     met = marked.join(store(sizes), "group").withColumn("own", own).withColumn("partner", F.explode(partners))

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from cartage.llm.columns import SPACED_WORD, digest, or_empty
 from cartage.llm.linking import components, links_within_groups
-from cartage.llm.rows import packed, probably_in, unpacked, with_findings
+from cartage.llm.rows import packed, unpacked
 from cartage.llm.scratch import Store, working_tables
 from cartage.llm.tables import corpus_table
 from cartage.llm.tokens import GOLDEN, Words, changes, chunks, random_numbers, ranges, scrambled
+from cartage.operators.joins import probably_in, with_findings
 from cartage.runtime import materialize
 
 _MINIMA = 128
@@ -41,7 +42,7 @@ _COLUMNS_AT_ONCE = 2048
 
 @dataclass(frozen=True)
 class Resemblance:
-    """Two texts are linked if their sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more."""
+    """Two texts are linked if their sets of ``width``-word shingles reach a Jaccard similarity of ``threshold``."""
 
     width: int = 5
     threshold: float = 0.8
@@ -78,7 +79,9 @@ class Resemblance:
         """Which pairs are linked. Shingles are told apart by their words, not by hashes."""
         words = Words.of(texts.cast(pa.large_binary()).to_pylist(), SPACED_WORD)
         borders = pa.py_buffer(np.column_stack([words.starts, words.ends]).ravel())
-        pieces = pa.Array.from_buffers(pa.large_binary(), 2 * len(words.starts) - 1, [None, borders, pa.py_buffer(words.data)])
+        pieces = pa.Array.from_buffers(
+            pa.large_binary(), 2 * len(words.starts) - 1, [None, borders, pa.py_buffer(words.data)]
+        )
         numbers = _numbered(pieces[::2]) + 1
         owners, shingles = self._shingles(words, numbers, lambda so_far, word: _numbered((so_far << 32) + word))
         shingles, owners = np.divmod(_distinct(shingles * len(texts) + owners), len(texts))
@@ -132,10 +135,14 @@ def find_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), "text")
     schema = "node bigint, text_key binary, n_shingles bigint, bands array<bigint>, signature binary"
     with working_tables(docs.sparkSession) as store:
-        sketches = store(texts.select("node", digest("text").alias("text_key"), "text").mapInArrow(resemblance.sketch, schema))
+        sketches = store(
+            texts.select("node", digest("text").alias("text_key"), "text").mapInArrow(resemblance.sketch, schema)
+        )
         linkable = sketches.where((F.col("n_shingles") > 0) & F.col("node").isNotNull())
         same = (F.first(name).alias(name) for name in ("n_shingles", "bands", "signature"))
-        distinct = store(linkable.groupBy("text_key").agg(F.min("node").alias("node"), F.count("*").alias("copies"), *same))
+        distinct = store(
+            linkable.groupBy("text_key").agg(F.min("node").alias("node"), F.count("*").alias("copies"), *same)
+        )
         originals = distinct.where(F.col("copies") > 1).select("text_key", F.col("node").alias("b"))
         copies = store(linkable.join(originals, "text_key").select(F.col("node").alias("a"), "b"))
         families = store(_families(distinct, resemblance, store))
@@ -172,7 +179,11 @@ def _families(distinct: DataFrame, resemblance: Resemblance, store: Store) -> Da
     buckets = banded.groupBy("group").agg(roster.alias("roster")).where("roster.least < roster.most")
     # Close copies meet in many bands. One bucket for each set of members is enough.
     buckets = store(buckets.groupBy("roster").agg(F.min("group").alias("group")).select("group"))
-    members = probably_in(banded, buckets, "group").join(buckets, "group").withColumn("load", F.lit(1 / _SIGNATURES_PER_BLOCK))
+    members = (
+        probably_in(banded, buckets, "group")
+        .join(buckets, "group")
+        .withColumn("load", F.lit(1 / _SIGNATURES_PER_BLOCK))
+    )
     signatures = distinct.select("node", F.col("signature").alias("payload"))
     related = components(links_within_groups(store(members), signatures, resemblance.might_link, store))
     everyone = related.union(related.select("root", "root").distinct()).withColumnRenamed("root", "group")

@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartage.llm.columns import covered, digest, excerpt, merged, no_spans, or_empty, quotient, span, without
-from cartage.llm.rows import packed, probably_in, unpacked, with_findings
+from cartage.llm.rows import packed, unpacked
 from cartage.llm.scratch import Store, release_shuffles, working_tables
 from cartage.llm.suffix_sort import sort_suffixes
 from cartage.llm.tables import corpus_table
 from cartage.llm.tokens import GOLDEN, changes, chunks, whole_groups
 from cartage.operators.frames import union_all
+from cartage.operators.joins import probably_in, with_findings
 from cartage.runtime import materialize
 
 REPEAT_BYTES = 400
@@ -39,7 +40,7 @@ _CUTS_PER_PASS = 4
 
 
 def find_repeated_strings(docs: DataFrame, length: int = REPEAT_BYTES, bucket_bytes: int = _BUCKET_BYTES) -> DataFrame:
-    """Add ``repeated_bytes``, the runs covered by strings of ``length`` bytes that also start elsewhere, and ``kept_bytes``.
+    """Add ``repeated_bytes``, runs of strings of ``length`` bytes that also start elsewhere, and ``kept_bytes``.
 
     Texts are taken whole, as UTF-8. The other place may lie in the same text and may overlap; no match crosses the end
     of a text. All occurrences go, so there are no ties to break, and a repeated row is a repeated text. A cut may fall
@@ -53,11 +54,18 @@ def find_repeated_strings(docs: DataFrame, length: int = REPEAT_BYTES, bucket_by
     schema = "text_key binary, bucket bigint, start int, lead int, end int, run_end int"
     with working_tables(docs.sparkSession) as store:
         outlines = store(texts.mapInArrow(partial(_outlines, length=length), schema))
-        found = [_in_copied_texts(outlines), outlines.where("run_end > end").select("text_key", "start", F.col("run_end").alias("end"))]
-        found += _in_pieces(_pieces_with_shared_anchors(outlines, texts, store), length, max(bucket_bytes // length, 2), store)
+        found = [
+            _in_copied_texts(outlines),
+            outlines.where("run_end > end").select("text_key", "start", F.col("run_end").alias("end")),
+        ]
+        found += _in_pieces(
+            _pieces_with_shared_anchors(outlines, texts, store), length, max(bucket_bytes // length, 2), store
+        )
         spans = merged(F.collect_set(span(F.col("start"), F.col("end"))))
         findings = materialize(union_all(found).groupBy("text_key").agg(spans.alias("repeated_bytes")))
-    marked = with_findings(rows, findings, "text_key").withColumn("repeated_bytes", F.coalesce("repeated_bytes", no_spans()))
+    marked = with_findings(rows, findings, "text_key").withColumn(
+        "repeated_bytes", F.coalesce("repeated_bytes", no_spans())
+    )
     marked = marked.withColumn("kept_bytes", without(F.col("row.text"), F.col("repeated_bytes")))
     return unpacked(marked, "repeated_bytes", "kept_bytes")
 
@@ -74,18 +82,24 @@ def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _in_copied_texts(outlines: DataFrame) -> DataFrame:
-    texts = outlines.groupBy("text_key").agg(F.count_if(F.col("start") == 0).alias("copies"), F.max("run_end").alias("end"))
+    texts = outlines.groupBy("text_key").agg(
+        F.count_if(F.col("start") == 0).alias("copies"), F.max("run_end").alias("end")
+    )
     return texts.where(F.col("copies") > 1).select("text_key", F.lit(0).alias("start"), "end")
 
 
 def _pieces_with_shared_anchors(outlines: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
-    """``text_key``, ``bucket``, ``start``, ``lead`` (the bytes before the anchor) and ``data``, once for equal texts."""
+    """``text_key``, ``bucket``, ``start``, ``lead`` (the bytes before the anchor) and ``data``, once per text."""
     place = F.xxhash64("text_key", "start")
     shared = store(outlines.groupBy("bucket").agg((F.min(place) < F.max(place)).alias("is_shared")).where("is_shared"))
     suspects = probably_in(outlines, shared, "bucket").join(shared, "bucket")
-    wanted = store(suspects.groupBy("text_key").agg(F.collect_set(F.struct("bucket", "start", "lead", "end")).alias("pieces")))
+    wanted = store(
+        suspects.groupBy("text_key").agg(F.collect_set(F.struct("bucket", "start", "lead", "end")).alias("pieces"))
+    )
     release_shuffles(texts.sparkSession)
-    filled = F.transform("pieces", lambda piece: piece.withField("data", excerpt(F.col("data"), piece["start"], piece["end"])))
+    filled = F.transform(
+        "pieces", lambda piece: piece.withField("data", excerpt(F.col("data"), piece["start"], piece["end"]))
+    )
     loaded = probably_in(texts, wanted, "text_key").dropDuplicates(["text_key"]).join(wanted, "text_key")
     return loaded.select("text_key", F.inline(filled)).drop("end")
 
@@ -102,9 +116,18 @@ def _in_pieces(pieces: DataFrame, length: int, crowd: int, store: Store) -> Iter
         is_crowded = (F.col("size") > crowd) & F.lit(offsets > 1)
         undecided = store(sizes.where("size > 1 AND rarest = 1").select("bucket", is_crowded.alias("is_crowded")))
         small, crowded = undecided.where("NOT is_crowded"), undecided.where("is_crowded")
-        gathered = probably_in(distinct, small, "bucket").join(small, "bucket").repartition("bucket").sortWithinPartitions("bucket")
-        partly = gathered.mapInArrow(partial(_repeated_windows, length=length, rows=crowd), "piece binary, low int, high int")
-        wholly = distinct.where(F.col("count") > 1).select("piece", F.lit(0).alias("low"), F.length("data").alias("high"))
+        gathered = (
+            probably_in(distinct, small, "bucket")
+            .join(small, "bucket")
+            .repartition("bucket")
+            .sortWithinPartitions("bucket")
+        )
+        partly = gathered.mapInArrow(
+            partial(_repeated_windows, length=length, rows=crowd), "piece binary, low int, high int"
+        )
+        wholly = distinct.where(F.col("count") > 1).select(
+            "piece", F.lit(0).alias("low"), F.length("data").alias("high")
+        )
         located = pieces.join(store(partly.unionByName(wholly)), "piece")
         yield located.selectExpr("text_key", "start + low AS start", "start + high AS end")
         if crowded.isEmpty():
@@ -114,7 +137,7 @@ def _in_pieces(pieces: DataFrame, length: int, crowd: int, store: Store) -> Iter
 
 
 def _cut_by_offset(pieces: DataFrame, length: int, offsets: int) -> DataFrame:
-    """Cut pieces into bands of so many offsets of the anchor. The bytes that all windows of a band cover are its bucket."""
+    """Cut pieces into bands of so many offsets of the anchor. What all windows of a band cover is its bucket."""
     data, lead, band = F.col("data"), F.col("lead"), F.col("band")
     last_start = F.length(data) - length
     bands = F.sequence(quotient(lead - last_start, offsets), quotient(lead, offsets)).cast("array<int>")
@@ -158,7 +181,9 @@ def _pieces_of(text: bytes, length: int, powers: np.ndarray) -> np.ndarray:
     while step := min(reach, length - stretch + 1 - reach):
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
     starts = changes(least).nonzero()[0]
-    anchors, ends = (least[starts] & place_bits).view(np.int64), np.concatenate([starts[1:], [len(least)]]) + (length - 1)
+    anchors, ends = (
+        (least[starts] & place_bits).view(np.int64), np.concatenate([starts[1:], [len(least)]]) + (length - 1)
+    )
     pieces = np.array([hashes[anchors].view(np.int64), starts, anchors, ends, ends])
     opens_run = changes(pieces[0])
     if opens_run.all():
@@ -170,7 +195,7 @@ def _pieces_of(text: bytes, length: int, powers: np.ndarray) -> np.ndarray:
 
 
 def _repeated_windows(batches: Iterator[pa.RecordBatch], length: int, rows: int) -> Iterator[pa.RecordBatch]:
-    """For each piece that occurs once, the span of its windows that other pieces have too. They all overlap at the anchor."""
+    """For each piece that occurs once, the span of its windows that others have too. They all hold the anchor."""
     for pieces, _ in whole_groups(batches, "bucket", rows):
         texts = pieces["data"].to_pylist()
         data, sizes, leads = b"".join(texts), np.array([len(text) for text in texts]), pieces["lead"].to_numpy()

@@ -1,4 +1,4 @@
-"""Carrying the caller's rows through an operator, and bringing its findings back to them."""
+"""Carrying the caller's rows through an operator, and telling them apart."""
 
 import json
 from collections.abc import Mapping, Sequence
@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from cartage.llm.columns import digest
 
-# The bitmap that screens rows before a join has at most this many 64-bit words, however many keys it stands for.
-_BITMAP_WORDS = 2**19
 _NUMBERS_PER_TASK = 2**16
 _EXACT_TIMES = {
     "timeZone": "UTC",
@@ -51,29 +49,6 @@ def counted_out(rows: DataFrame, count: str, name: str, spread: bool = False) ->
 
 def literal_table(spark: SparkSession, schema: str, rows: Sequence[Mapping]) -> DataFrame:
     """A small table of settings as part of the plan, so that no task needs Python to read it."""
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))
-
-
-def probably_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """All rows whose key is in ``wanted`` and a few others, found without shuffling ``rows``."""
-    return _screened(rows, wanted, key).where("_passes").drop("_passes")
-
-
-def with_findings(rows: DataFrame, findings: DataFrame, key: str) -> DataFrame:
-    """Left-join wide rows to a stored table that has one row for a minority of their keys.
-
-    Rows that certainly have no finding are read again rather than shuffled. Adaptive execution splits a hot key.
-    """
-    screened = _screened(rows, findings, key)
-    joined = screened.where("_passes").join(findings, key, "left")
-    return joined.unionByName(screened.where(~F.col("_passes")), allowMissingColumns=True).drop("_passes")
-
-
-def _screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Look each row up in a bitmap of the wanted keys. As the bitmap fills, more rows pass; none is ever lost."""
-    word = F.pmod(F.shiftright(F.xxhash64(key), 6), _BITMAP_WORDS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(key), 64).cast("int"))
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    passes = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
-    looked_up = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
-    return looked_up.withColumn("_passes", passes).drop("_word", "_bits")
+    return spark.range(1, numPartitions=1).select(
+        F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>"))
+    )

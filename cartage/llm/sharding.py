@@ -25,7 +25,8 @@ def interleave(docs: DataFrame, shards: int = SHARDS, seed: int = 0) -> DataFram
     The order depends on the seed and the rows' values alone. A null source is a source of its own, and no other value
     matters, be it null, empty or long. Each copy of a repeated row gets its own, independently drawn place.
 
-    Only keys are ranked, in segments of bounded size, so a dominant source costs nothing extra. Texts are shuffled once.
+    Only keys are ranked, in segments of bounded size, so a dominant source costs nothing extra. Texts are shuffled
+    once.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

@@ -1,8 +1,8 @@
 """Sorting chosen suffixes of a text by hashed comparisons.
 
-Polynomial hashes of all prefixes tell in constant time whether two stretches are equal, so a binary search finds how far
-two suffixes agree, and the next byte orders them. A mergesort on that comparison needs no more than logarithmic work
-per step however repetitive the text is. The outcome is verified on the bytes, and redone if hashes collided.
+Polynomial hashes of all prefixes tell in constant time whether two stretches are equal, so a binary search finds how
+far two suffixes agree, and the next byte orders them. A mergesort on that comparison needs no more than logarithmic
+work per step however repetitive the text is. The outcome is verified on the bytes, and redone if hashes collided.
 """
 
 import random
@@ -14,7 +14,9 @@ import numpy as np
 PRIME = 2**31 - 1
 
 
-def sort_suffixes(data: bytes, starts: np.ndarray, lengths: np.ndarray, prime: int = PRIME) -> tuple[np.ndarray, np.ndarray]:
+def sort_suffixes(
+    data: bytes, starts: np.ndarray, lengths: np.ndarray, prime: int = PRIME
+) -> tuple[np.ndarray, np.ndarray]:
     """The order of some suffixes, each cut to its length, and how many bytes each shares with the one before it."""
     bases = random.Random(0)
     while True:
@@ -33,14 +35,18 @@ class _HashedSuffixes:
         self._bytes = np.frombuffer(data + b"\0", np.uint8)
         powers = np.ones(1, np.int64)
         while len(powers) < len(self._bytes):
-            powers = np.concatenate([powers, powers[: len(self._bytes) - len(powers)] * pow(base, len(powers), prime) % prime])
+            powers = np.concatenate(
+                [powers, powers[: len(self._bytes) - len(powers)] * pow(base, len(powers), prime) % prime]
+            )
         self._powers = powers[starts]
         self._prefixes = np.concatenate([[0], np.cumsum(self._bytes * powers % prime) % prime])
 
     def common_extension(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """How many bytes the two suffixes share, going by the hashes."""
         limit = np.minimum(self._lengths[left], self._lengths[right])
-        here, there, left_power, right_power = self._starts[left], self._starts[right], self._powers[left], self._powers[right]
+        here, there, left_power, right_power = (
+            self._starts[left], self._starts[right], self._powers[left], self._powers[right]
+        )
         before_here, before_there = self._prefixes[here], self._prefixes[there]
         common = np.zeros(len(left), np.int64)
         for bit in reversed(range(int(limit.max(initial=0)).bit_length())):
@@ -60,7 +66,9 @@ class _HashedSuffixes:
         """Whether all pairs truly share just so many bytes and are in order."""
         mine, theirs = self._byte_at(left, common), self._byte_at(right, common)
         stretches = zip(self._starts[left].tolist(), self._starts[right].tolist(), common.tolist(), strict=True)
-        are_equal = (self._data[here : here + size] == self._data[there : there + size] for here, there, size in stretches)
+        are_equal = (
+            self._data[here : here + size] == self._data[there : there + size] for here, there, size in stretches
+        )
         return bool(((mine < theirs) | (mine < 0)).all()) and all(are_equal)
 
     def _byte_at(self, suffixes: np.ndarray, offsets: np.ndarray) -> np.ndarray:

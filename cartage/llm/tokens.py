@@ -53,7 +53,7 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Cut rows that are sorted by a numeric key between keys, about every ``size`` rows, and tell the groups' borders."""
+    """Cut rows that are sorted by a numeric key between keys, about every ``size`` rows; tell the groups' borders."""
     rest = None
     for part in (batch.slice(first, size) for batch in batches for first in range(0, len(batch), size)):
         rows = part if rest is None else pa.concat_batches([rest, part])
@@ -111,7 +111,9 @@ class Words(NamedTuple):
 
     def phrase(self, place: int, width: int) -> bytes:
         """Some consecutive words, joined by single spaces."""
-        bounds = zip(self.starts[place : place + width].tolist(), self.ends[place : place + width].tolist(), strict=True)
+        bounds = zip(
+            self.starts[place : place + width].tolist(), self.ends[place : place + width].tolist(), strict=True
+        )
         return b" ".join([self.data[start:end] for start, end in bounds])
 
 

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartage.llm.columns import let
-from cartage.llm.rows import numbered_copies, probably_in, with_findings
+from cartage.llm.rows import numbered_copies
 from cartage.llm.tables import corpus_table
-from cartage.operators.joins import lookup_join
+from cartage.operators.joins import lookup_join, probably_in, with_findings
 from cartage.runtime import materialize, scratch_folder
 from cartage.sources.storage import Storage
 
@@ -44,12 +44,18 @@ def payload_digest(payload: Column) -> Column:
     """The SHA-1 in upper-case base 32."""
 
     def base32(hex_digits: Column) -> Column:
-        return F.concat(*(F.lpad(F.conv(F.substring(hex_digits, start, 10), 16, 32), 8, "0") for start in (1, 11, 21, 31)))
+        return F.concat(
+            *(F.lpad(F.conv(F.substring(hex_digits, start, 10), 16, 32), 8, "0") for start in (1, 11, 21, 31))
+        )
 
-    return F.translate(let(F.sha1(payload), base32), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.translate(
+        let(F.sha1(payload), base32), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+    )
 
 
-def deduplicated_records(pages: DataFrame, captured_at: datetime.datetime | None = None, min_bytes: int = 0) -> DataFrame:
+def deduplicated_records(
+    pages: DataFrame, captured_at: datetime.datetime | None = None, min_bytes: int = 0
+) -> DataFrame:
     """One record with fresh headers for each row of ``page_id``, ``url`` and ``html`` (text or bytes).
 
     Of equal payloads with at least ``min_bytes``, that with the smallest ``page_id`` is the response; null ids come
@@ -59,14 +65,18 @@ def deduplicated_records(pages: DataFrame, captured_at: datetime.datetime | None
     date = (captured_at or datetime.datetime.now(datetime.UTC)).astimezone(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     capture = F.struct(F.col("page_id").cast("bigint").alias("page_id"), "url", F.xxhash64(payload).alias("version"))
-    rows = pages.select(capture.alias("capture"), payload.alias("payload"), payload_digest(payload).alias("payload_digest"))
+    rows = pages.select(
+        capture.alias("capture"), payload.alias("payload"), payload_digest(payload).alias("payload_digest")
+    )
     headers = materialize(numbered_copies(rows.select("capture", "payload_digest", F.length("payload").alias("size"))))
 
     rank = F.struct(F.col("capture.page_id").isNull().alias("has_no_id"), "capture", "copy")
     firsts = headers.groupBy("payload_digest").agg(F.min(rank).alias("original"), F.count("*").alias("captures"))
     repeated = lookup_join(headers, materialize(firsts.where("captures > 1")), ["payload_digest"], "inner")
     is_revisit = (F.col("size") >= min_bytes) & (F.col("original") != rank)
-    repeated = materialize(repeated.select("capture", "copy", "payload_digest", F.when(is_revisit, F.col("original")).alias("original")))
+    repeated = materialize(
+        repeated.select("capture", "copy", "payload_digest", F.when(is_revisit, F.col("original")).alias("original"))
+    )
 
     marks = repeated.where("copy = 0").select("capture", "copy")
     single = with_findings(rows, marks, "capture").where(F.col("copy").isNull()).fillna({"copy": 0})
@@ -107,8 +117,12 @@ def write_archives(records: DataFrame, folder: str) -> None:
         "Content-Length": F.length(block).cast("string"),
     }
     lines = (F.concat(F.lit(f"{field}: "), _on_one_line(value)) for field, value in values.items())
-    record = F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, F.lit("\r\n")).cast("binary"), block, F.lit(b"\r\n\r\n"))
-    records.select(F.arrow_udf(_members, "binary")(record).cast("string")).write.text(folder, compression="none", lineSep="\0")
+    record = F.concat(
+        F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, F.lit("\r\n")).cast("binary"), block, F.lit(b"\r\n\r\n")
+    )
+    records.select(
+        F.arrow_udf(_members, "binary")(record).cast("string")
+    ).write.text(folder, compression="none", lineSep="\0")
     storage = Storage(records.sparkSession)
     for name in storage.names(folder):
         if name.endswith(".txt"):
@@ -118,7 +132,8 @@ def write_archives(records: DataFrame, folder: str) -> None:
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The response and revisit records of a folder's ``.warc`` and ``.warc.gz`` files. A damaged file is an error.
 
-    A response's digest is computed from its payload as stored; a revisit has the digest that it declares, and no payload.
+    A response's digest is computed from its payload as stored; a revisit has the digest that it declares, and no
+    payload.
     """
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}").select("path", "content")
     parsed = files.mapInArrow(_parsed, ", ".join(f"{name} string" for name in FIELDS) + ", payload binary")
@@ -133,15 +148,19 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_revisits(records: DataFrame, shared: Sequence[str] = ("payload",)) -> DataFrame:
-    """Give each revisit the ``shared`` columns of the first response with its digest, and ``refers_to``, its ``page_id``.
+    """Give each revisit the ``shared`` columns of the first response with its digest, whose page it ``refers_to``.
 
     A revisit whose response is missing keeps nulls. ``records`` is scanned several times, so it should be stored.
     """
     is_revisit = F.col("record_type") == "revisit"
     responses, revisits = records.where(~is_revisit), records.where(is_revisit).drop(*shared)
     rank = F.struct(F.col("page_id").isNull(), F.col("page_id").alias("refers_to"), *shared)
-    originals = probably_in(responses, revisits, "payload_digest").groupBy("payload_digest").agg(F.min(rank).alias("original"))
-    originals = materialize(originals.select("payload_digest", *(f"original.{name}" for name in ("refers_to", *shared))))
+    originals = (
+        probably_in(responses, revisits, "payload_digest").groupBy("payload_digest").agg(F.min(rank).alias("original"))
+    )
+    originals = materialize(
+        originals.select("payload_digest", *(f"original.{name}" for name in ("refers_to", *shared)))
+    )
     return responses.unionByName(lookup_join(revisits, originals, ["payload_digest"]), allowMissingColumns=True)
 
 
@@ -165,9 +184,11 @@ def _on_one_line(value: Column) -> Column:
 
 
 def _members(records: pa.Array) -> pa.Array:
-    """Each record as gzip without the closing zero byte. From 16 MiB on that byte is not zero, so an empty member follows."""
+    """Each record as gzip without its last byte, a zero. From 16 MiB on it is not, so an empty member follows."""
     members = (zlib.compress(record.as_buffer(), wbits=31) for record in records)
-    return pa.array([(member + zlib.compress(b"", wbits=31) if member[-1] else member)[:-1] for member in members], pa.binary())
+    return pa.array(
+        [(member + zlib.compress(b"", wbits=31) if member[-1] else member)[:-1] for member in members], pa.binary()
+    )
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +198,9 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fields, block in _records(path.as_py(), content.as_py()):
             row = {name: fields.get(field.lower()) for name, field in FIELDS.items()}
             if row["record_type"] in ("response", "revisit"):
-                rows.append(row | {"payload": block.partition(b"\r\n\r\n")[2] if row["record_type"] == "response" else None})
+                rows.append(
+                    row | {"payload": block.partition(b"\r\n\r\n")[2] if row["record_type"] == "response" else None}
+                )
                 size += len(block)
             if size >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, schema)
@@ -187,11 +210,17 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _records(path: str, content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """The header fields, by their lower-case names, and the block of each record."""
-    stream = io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(content))) if path.endswith(".gz") else io.BytesIO(content)
+    stream = (
+        io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(content))) if path.endswith(".gz") else io.BytesIO(content)
+    )
     for version in filter(bytes.strip, stream):
         lines = (line.partition(":") for line in iter(lambda: stream.readline().decode(errors="replace").strip(), ""))
         fields = {name.lower(): value.strip() for name, _, value in lines}
         length = fields.get("content-length", "")
-        if not (version.startswith(b"WARC/") and length.isdecimal() and len(block := stream.read(int(length))) == int(length)):
+        if not (
+            version.startswith(b"WARC/")
+            and length.isdecimal()
+            and len(block := stream.read(int(length))) == int(length)
+        ):
             raise ValueError(f"{path} has a damaged record.")
         yield fields, block

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tests.support import frame
 
 # Names that the operators use for their own work, and one that needs quoting.
-CLASHING = ["row", "row_key", "copy", "count", "words", "hits", "text_key", "doc", "data", "node", "size", "_word", "a.`b"]
+CLASHING = [
+    "row", "row_key", "copy", "count", "words", "hits", "text_key", "doc", "data", "node", "size", "_word", "a.`b"
+]
 
 
 def prose(length: int, seed: int) -> list[str]:

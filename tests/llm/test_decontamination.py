@@ -51,7 +51,9 @@ def by_brute_force(value: str | None) -> tuple:
 
 @pytest.mark.parametrize("benchmark_bytes", [2**20, 230], ids=["one block", "several blocks"])
 def test_hits_are_those_of_brute_force(spark, benchmark, benchmark_bytes):
-    found = fetch(find_contamination(documents(spark, DOCS, "n_words", "ITEM_IDS"), benchmark, benchmark_bytes=benchmark_bytes))
+    found = fetch(
+        find_contamination(documents(spark, DOCS, "n_words", "ITEM_IDS"), benchmark, benchmark_bytes=benchmark_bytes)
+    )
     assert len(found) == len(DOCS)
     for row in found:
         assert (row["n_words"], row["hit_words"], row["item_ids"]) == by_brute_force(row["text"])

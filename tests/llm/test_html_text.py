@@ -23,23 +23,33 @@ CASES = {
     "only surroundings": (f'<nav>{MENU}</nav><div class="ad">{ONE}</div><footer>{TWO}</footer>', []),
     "marked article": (
         f"<title>Tab</title><style>p {{}}</style><script>let end = '</p>';</script><header><h1>Site</h1></header>"
-        f'<div id="cookieNotice">{THREE}</div><article><header><h1><a href="/">Headline</a></h1><p>By someone</p></header>'
-        f'<p>{ONE}<p class="ad">{THREE}<p>Short.<aside>{THREE}</aside><form><p>{THREE}</p></form><h2>Part</h2><p>{TWO}</p>'
+        f'<div id="cookieNotice">{THREE}</div>'
+        '<article><header><h1><a href="/">Headline</a></h1><p>By someone</p></header>'
+        f'<p>{ONE}<p class="ad">{THREE}<p>Short.<aside>{THREE}</aside><form><p>{THREE}</p></form>'
+        f'<h2>Part</h2><p>{TWO}</p>'
         f'<p>Bye.</p><section class="comments"><article>{THREE}</article></section></article><div>{THREE}</div>',
         ["Headline", ONE, "Short.", "Part", TWO, "Bye."],
     ),
     "unmarked article": (
-        f"<div>Site name</div><div>{MENU}</div><div>{BRIEF}</div><h1>Headline</h1><div><p>Lead.</p><p>{ONE}</p><div>Quote</div>"
+        f"<div>Site name</div><div>{MENU}</div><div>{BRIEF}</div><h1>Headline</h1>"
+        f"<div><p>Lead.</p><p>{ONE}</p><div>Quote</div>"
         f"<p>{TWO}</p><p>Bye.</p><h3>Read on</h3>{MENU}</div><div>{' '.join(prose(40, 6))}</div><div>© {THREE}</div>",
         ["Headline", "Lead.", ONE, "Quote", TWO, "Bye."],
     ),
     "short block between bad ones": (f"<p>{ONE}</p>{MENU}<p>Sign in</p>{MENU}", [ONE]),
-    "link-heavy prose": (f'<p>{ONE}</p><p><a href="/">{TWO}</a> more</p><p>{THREE} <a href="/">see</a></p>', [ONE, f"{THREE} see"]),
-    "comments under a heading": (f"<div><p>{ONE}</p></div><div><h3>2 Comments</h3><div><p>{TWO}</p></div></div>", [ONE]),
-    "page-wide form and classes": (f'<body class="sidebar"><form><main><div class="has-sidebar">{ONE}</div></main></form>', [ONE]),
+    "link-heavy prose": (
+        f'<p>{ONE}</p><p><a href="/">{TWO}</a> more</p><p>{THREE} <a href="/">see</a></p>', [ONE, f"{THREE} see"]
+    ),
+    "comments under a heading": (
+        f"<div><p>{ONE}</p></div><div><h3>2 Comments</h3><div><p>{TWO}</p></div></div>", [ONE]
+    ),
+    "page-wide form and classes": (
+        f'<body class="sidebar"><form><main><div class="has-sidebar">{ONE}</div></main></form>', [ONE]
+    ),
     "article without prose": ("<div>Buy it</div><article><h1>Zz</h1><p>qq ww</p></article>", ["Zz", "qq ww"]),
     "references and spaces": (
-        "<article><p>\n a &amp;lt; b&nbsp;&#233;&#x1F600;\t<b>bo</b>ld<br>next <!-- <p>no</p> --> 1 < 2 </p>x<br> <br>y</article>",
+        "<article><p>\n a &amp;lt; b&nbsp;&#233;&#x1F600;\t<b>bo</b>ld<br>next "
+        "<!-- <p>no</p> --> 1 < 2 </p>x<br> <br>y</article>",
         ["a &lt; b é😀 bold next 1 < 2", "x", "y"],
     ),
     "broken markup": (f'</div></b><![x[ y ]><p>{ONE}<span hidden>no</span><p>{TWO}<a href="/cut', [ONE, TWO]),
@@ -72,9 +82,14 @@ def test_odd_rows_and_columns_stay(spark, extracted):
 def test_sample_pages_give_all_of_their_article_without_a_shuffle(spark, sample):
     def article(page: str) -> str:
         parts = re.split(r"</?(?:p|h1)>", re.search(r"(?s)<article>(.*)</article>", page)[1])
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", " ", part)).split()) for part in parts)))
+        return "\n\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<.*?>", " ", part)).split()) for part in parts))
+        )
 
     result = page_texts(spark, sample)
     expected = {row["page_id"]: article(row["html"]) for row in raw_table(sample, "pages").to_pylist()}
-    assert {row["page_id"]: (row["text"], row["n_chars"]) for row in fetch(result)} == {key: (own, len(own)) for key, own in expected.items()}
+    assert (
+        {row["page_id"]: (row["text"], row["n_chars"]) for row in fetch(result)}
+        == {key: (own, len(own)) for key, own in expected.items()}
+    )
     assert "Exchange" not in plan_of(result) and plan_of(result).count("ArrowEvalPython") == 1

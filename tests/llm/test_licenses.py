@@ -33,16 +33,32 @@ def matches(spark) -> dict:
     assert len(rows) == len(DOCS)
     assert_clashes_survive(rows)
     assert_native(scanned)
-    return {row["doc_id"]: [(match["label"], match["start"], match["end"], match["score"]) for match in row["licenses"]] for row in rows}
+    return {
+        row["doc_id"]: [(match["label"], match["start"], match["end"], match["score"]) for match in row["licenses"]]
+        for row in rows
+    }
 
 
 def test_base_places_are_those_of_brute_force(spark, tmp_path):
     numbered = [(number, value) for number, (_, value, *_) in enumerate(DOCS)]
     documents(spark, numbered, "base", "labels").write.parquet(str(tmp_path / "documents.parquet"))
     for row in fetch(license_mentions(spark, str(tmp_path))):
-        words, names = plain_words(DOCS[row["doc_id"]][1]), [(name.label, plain_words(name.text)) for name in BASE_NAMES]
-        places = {start: label for label, name in names for start in range(len(words)) if words[start : start + len(name)] == name}
-        expected = [len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(set(places.values())))]
+        words, names = plain_words(DOCS[row["doc_id"]][1]), [
+            (name.label, plain_words(name.text)) for name in BASE_NAMES
+        ]
+        places = {
+            start: label
+            for label, name in names
+            for start in range(len(words))
+            if words[start : start + len(name)] == name
+        }
+        expected = [
+            len(words),
+            len(places),
+            min(places, default=None),
+            max(places, default=None),
+            ",".join(sorted(set(places.values()))),
+        ]
         assert [row[name] for name in ("n_words", "n_base", "first_word", "last_word", "base_labels")] == expected
         assert set(places.values()) <= set(row["labels"].split(",")) and (row["score"] > 0) == bool(row["labels"])
 
@@ -63,7 +79,9 @@ def test_the_best_of_overlapping_notices_wins(matches):
 
 def test_votes_from_colliding_hashes_do_not_pass_verification(spark, monkeypatch):
     windows_of = licenses.windows_of
-    monkeypatch.setattr(licenses, "windows_of", lambda words, width, _: windows_of(words, width, lambda *_: F.lit(width)))
+    monkeypatch.setattr(
+        licenses, "windows_of", lambda words, width, _: windows_of(words, width, lambda *_: F.lit(width))
+    )
     templates = [Template("name", "open terms", is_name=True), Template("notice", "anyone may copy this work freely")]
     (row,) = fetch(scan_licenses(documents(spark, [(1, "no one may take these open terms away")]), templates))
     assert [(match["label"], match["start"]) for match in row["licenses"]] == [("name", 5)]

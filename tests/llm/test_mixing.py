@@ -11,7 +11,10 @@ from tests.support import fetch, tuples
 
 SOURCES = ["hot"] * 70 + ["Zeta"] * 6 + ["é"] * 25 + ["news"] * 30 + [None] * 12
 # Every word names its document and its place there.
-DOCS = [(number, "\n".join(f"{number}:{place}" for place in range(1 + number * 7 % 60)), source) for number, source in enumerate(SOURCES)]
+DOCS = [
+    (number, "\n".join(f"{number}:{place}" for place in range(1 + number * 7 % 60)), source)
+    for number, source in enumerate(SOURCES)
+]
 ALL_DOCS = [*DOCS, *odd_rows(long_words=3000)]
 SMALL = {"block_words": 16, "blocks_per_shard": 50}
 
@@ -28,7 +31,12 @@ def by_resharing(sizes: Counter) -> dict:
 
 
 def summed(rows: list[dict], column: str) -> Counter:
-    return Counter({source: sum(row[column] for row in rows if row["source"] == source) for source in {row["source"] for row in rows}})
+    return Counter(
+        {
+            source: sum(row[column] for row in rows if row["source"] == source)
+            for source in {row["source"] for row in rows}
+        }
+    )
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +55,9 @@ def blocks(mix):
 
 
 def test_each_source_gives_its_target_and_no_word_comes_thrice(mix, usage):
-    assert Counter((row["doc_id"], row["size"]) for row in usage) == Counter((row[0], len(spaced_words(row[1]))) for row in ALL_DOCS)
+    assert Counter((row["doc_id"], row["size"]) for row in usage) == Counter(
+        (row[0], len(spaced_words(row[1]))) for row in ALL_DOCS
+    )
     sizes = summed(usage, "size")
     targets = by_resharing(sizes)
     assert dict(summed(usage, "taken")) == pytest.approx(targets, abs=0.5)
@@ -63,7 +73,9 @@ def test_blocks_have_a_fixed_length_and_fill_shards_of_mixed_sources(blocks):
     assert max(Counter(row["source"] for row in blocks if len(row["words"]) < 16).values()) <= 2
     hot = Counter(row["shard"] for row in blocks if row["source"] == "hot")
     counts, share = [hot[shard] for shard in range(len(blocks) // 50)], hot.total() / len(blocks)
-    assert len(set(counts)) > 1 and all(abs(count - 50 * share) < 4 * (50 * share * (1 - share)) ** 0.5 for count in counts)
+    assert len(set(counts)) > 1 and all(
+        abs(count - 50 * share) < 4 * (50 * share * (1 - share)) ** 0.5 for count in counts
+    )
 
 
 def test_blocks_documents_and_accounts_agree(mix, usage, blocks):
@@ -77,7 +89,9 @@ def test_blocks_documents_and_accounts_agree(mix, usage, blocks):
 
 
 def test_a_rerun_on_other_partitions_agrees(spark, mix, as_if_large):
-    again = mix_sources(documents(spark, ALL_DOCS[::-1], "offset", "target", "runs").repartition(5), cyclic_weights(), **SMALL)
+    again = mix_sources(
+        documents(spark, ALL_DOCS[::-1], "offset", "target", "runs").repartition(5), cyclic_weights(), **SMALL
+    )
     assert Counter(tuples(again.usage())) == Counter(tuples(mix.usage()))
 
 
@@ -87,7 +101,9 @@ def test_unnamed_sources_are_left_out_and_the_rest_give_what_they_can(spark):
 
 
 def test_permutations_hit_every_index_and_differ_by_key(spark):
-    cases = spark.range(3).withColumn("size", F.explode(F.lit([1, 2, 97, 256]))).withColumn("index", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
+    cases = spark.range(3).withColumn("size", F.explode(F.lit([1, 2, 97, 256]))).withColumn(
+        "index", F.explode(F.sequence(F.lit(0), F.col("size") - 1))
+    )
     orders = {}
     for key, size, _, place in tuples(cases.withColumn("place", permuted(F.col("index"), F.col("size"), F.col("id")))):
         orders.setdefault((key, size), []).append(place)

@@ -17,7 +17,10 @@ STRICT = Resemblance(width=3, threshold=0.85)
 BASE, ROAD, LONG = prose(90, 1), prose(400, 2), prose(60_000, 902)
 DOCS = [
     # A family whose pairs lie on both sides of the threshold, and a chain whose ends have nothing in common.
-    *((number, text(edited(BASE, *random.Random(number).sample(range(90), 1 + number % 4)))) for number in range(100, 220)),
+    *(
+        (number, text(edited(BASE, *random.Random(number).sample(range(90), 1 + number % 4))))
+        for number in range(100, 220)
+    ),
     *((400 - step, text(ROAD[5 * step : 5 * step + 100])) for step in range(60)),
     *((number, text(prose(40, 3))) for number in range(500, 650)),
     (1, text(prose(22, 4))),
@@ -58,7 +61,10 @@ def test_groups_are_those_of_brute_force(spark, monkeypatch, block):
     found = Counter(tuples(find_near_duplicates(documents(spark, DOCS, "kept"), STRICT)))
     assert found == by_brute_force(DOCS)
     group_of = {number: group for number, _, group, _ in found}
-    assert [group_of[number] for number in (2, 4, 6, 7, 9, 11, 400, 649, 1001, 1003)] == [1, 4, 5, 7, 9, 11, 341, 500, 1001, 10]
+    assert (
+        [group_of[number] for number in (2, 4, 6, 7, 9, 11, 400, 649, 1001, 1003)]
+        == [1, 4, 5, 7, 9, 11, 341, 500, 1001, 10]
+    )
     assert 5 < len({group_of[number] for number in range(100, 220)}) < 100
 
 
@@ -75,7 +81,15 @@ def test_the_estimate_is_corrected_for_colliding_bits():
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(1, text(BASE)), (2, text(edited(BASE, 40))), (3, text(edited(BASE, 10, 30, 70))), (4, "z"), (4, "y"), (5, "z"), *odd_rows()]
+    rows = [
+        (1, text(BASE)),
+        (2, text(edited(BASE, 40))),
+        (3, text(edited(BASE, 10, 30, 70))),
+        (4, "z"),
+        (4, "y"),
+        (5, "z"),
+        *odd_rows(),
+    ]
     docs = documents(spark, rows, "kept")
     left = drop_near_duplicates(docs)
     found = fetch(left)

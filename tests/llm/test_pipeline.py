@@ -19,8 +19,12 @@ UNWANTED = [
 def corpus(spark, folder, rows) -> str:
     documents(spark, rows, "n_chars", "kept", "shard").write.parquet(f"{folder}/documents.parquet")
     labels = [*((number, 1, 0) for number in range(10)), (100, 0, None), (None, None, None)]
-    frame(spark, "doc_id bigint, quality int, toxic int", labels if rows else []).write.parquet(f"{folder}/labels.parquet")
-    frame(spark, "item_id bigint, text string", [(1, text(QUESTION))] if rows else []).write.parquet(f"{folder}/benchmark.parquet")
+    frame(
+        spark, "doc_id bigint, quality int, toxic int", labels if rows else []
+    ).write.parquet(f"{folder}/labels.parquet")
+    frame(
+        spark, "item_id bigint, text string", [(1, text(QUESTION))] if rows else []
+    ).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

@@ -36,7 +36,14 @@ def by_brute_force(value: str | None) -> list:
     counts = Counter(windows)
     repeated = len({start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(5)})
     symbols = sum(character in "#*$%&|<>" for character in value or "")
-    return [len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, len(words) < max(10, 5 * repeated)]
+    return [
+        len(words),
+        len("".join(words)),
+        symbols,
+        len(lines) - len(set(lines)),
+        repeated,
+        len(words) < max(10, 5 * repeated),
+    ]
 
 
 def test_measures_are_those_of_brute_force_and_decide_alone_without_trusted_text(spark):

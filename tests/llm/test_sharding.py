@@ -10,7 +10,11 @@ from tests.llm.support import assert_clashes_survive, assert_native, documents,
 from tests.support import fetch
 
 SOURCES = ["hot"] * 600 + ["news"] * 290 + [None] * 70 + ["rare"] * 14
-DOCS = [*((number, "the same text", source) for number, source in enumerate(SOURCES)), *[(5000, "again", "news")] * 40, *odd_rows()]
+DOCS = [
+    *((number, "the same text", source) for number, source in enumerate(SOURCES)),
+    *[(5000, "again", "news")] * 40,
+    *odd_rows(),
+]
 SHARDS = 7
 
 
@@ -28,7 +32,9 @@ def test_every_row_gets_one_gapless_slot(placed):
     assert Counter((row["doc_id"], row["text"], row["source"]) for row in rows) == Counter(DOCS)
     sizes = Counter(row["shard"] for row in rows)
     assert sorted(sizes) == list(range(SHARDS)) and max(sizes.values()) - min(sizes.values()) <= 1
-    assert {(row["shard"], row["slot"]) for row in rows} == {(shard, slot) for shard in sizes for slot in range(sizes[shard])}
+    assert {(row["shard"], row["slot"]) for row in rows} == {
+        (shard, slot) for shard in sizes for slot in range(sizes[shard])
+    }
     assert_clashes_survive(rows)
     assert_native(placed)
 
