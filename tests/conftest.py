@@ -57,7 +57,7 @@ def as_if_large(configure) -> None:
 def samples() -> Path:
     """The folder of the sample data folders."""
     if not os.environ.get("TEST_DATA_DIR"):
-        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
