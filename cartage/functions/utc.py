@@ -50,9 +50,14 @@ def utc_text(time: str | Column) -> Column:
 
 def hour_label(time: str | Column) -> Column:
     """The hour of a time as ``yyyy-MM-ddTHH``, fit to name a folder."""
-    return F.translate(F.substring(utc_text(time), 1, 13), " ", "T")
+    return _within_century(F.translate(F.substring(utc_text(time), 1, 13), " ", "T"))
 
 
 def month_label(date: Column) -> Column:
-    """The month of a date as ``yyyy-MM``, or ``undated``, fit to name a folder."""
-    return F.coalesce(F.substring(date.cast("string"), 1, 7), F.lit("undated"))
+    """The month of a date as ``yyyy-MM``, fit to name a folder."""
+    return _within_century(F.substring(date.cast("string"), 1, 7))
+
+
+def _within_century(label: Column) -> Column:
+    """Null and all times outside this century share one label, so broken clocks cannot make folders without end."""
+    return F.when(label.like("20__-%"), label).otherwise("other")

@@ -256,7 +256,9 @@ class Lake:
     def tables_in(self, *layers: str) -> dict[str, Table]:
         """The tables that exist in some top folders of the lake, by name."""
         storage = Storage(self.spark)
-        names = (f"{layer}/{name}" for layer in layers for name in sorted(storage.names(f"{self.root}/{layer}")))
+        folders = ((layer, name) for layer in layers for name in sorted(storage.names(f"{self.root}/{layer}")))
+        # A table that has no rows yet may have only the folder of its marker.
+        names = (f"{layer}/{name[1:]}" for layer, name in folders if name.startswith("_"))
         return {name: table for name in names if (table := self.table(name)).exists()}
 
     def progress_folder(self, name: str) -> str:
