@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 # Two kinds of word: runs between ASCII white space, and runs of lower-case letters, digits and non-ASCII characters.
 SPACED_WORD = r"\S+"
 # The separators are listed one by one, since Java tests such a list far faster than a union of ranges.
-ALPHANUMERIC_WORD = (
-    "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not re.match("[0-9a-z]", chr(code))) + "]+"
-)
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not re.match("[0-9a-z]", chr(code)))
+ALPHANUMERIC_WORD = f"[^{_SEPARATORS}]+"
 
 # Ranges of bytes or words, counted from 0. ``end`` is the first one that is outside.
 SPANS = "array<struct<start: int, end: int>>"
@@ -72,10 +71,11 @@ def merged(spans: Column) -> Column:
         closing = F.filter(ends, lambda end, place: F.coalesce(F.get(starts, place + 1) > end, F.lit(True)))
         return F.zip_with(opening, closing, span)
 
-    found = let(
-        F.sort_array(spans["start"]), lambda starts: let(F.sort_array(spans["end"]), lambda ends: runs(starts, ends))
-    )
-    return F.coalesce(found, no_spans())
+    def sorted_apart(own: Column) -> Column:
+        starts, ends = F.sort_array(own["start"]), F.sort_array(own["end"])
+        return let(starts, lambda starts: let(ends, lambda ends: runs(starts, ends)))
+
+    return F.coalesce(let(spans, sorted_apart), no_spans())
 
 
 def covered(runs: Column) -> Column:

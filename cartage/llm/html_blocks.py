@@ -9,7 +9,7 @@ BLOCKS = "array<struct<text: string, link_chars: int, tag: string, container: in
 
 # HTML's elements, by their effect on the text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_CONTAINERS = set("article aside body div footer form header main nav section".split())
+_CONTAINERS = set("article aside body div footer form header main nav section td".split())
 _SELF_ENDING = set("dd dt li option p td th tr".split())
 _BLOCKS = _CONTAINERS | _SELF_ENDING
 _BLOCKS |= set(
@@ -32,6 +32,14 @@ _COMMENTS = re.compile(
 )
 
 
+class _Block(NamedTuple):
+    text: str
+    link_chars: int
+    tag: str
+    container: int
+    in_article: bool
+
+
 class _Element(NamedTuple):
     """An open element, and what holds for the text inside it."""
 
@@ -47,7 +55,7 @@ class _Element(NamedTuple):
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.blocks: list[tuple] = []
+        self.blocks: list[_Block] = []
         self._open, self._open_tags, self._elements = [_Element()], Counter(), 0
         self._parts, self._link_chars, self._after_break = [], 0, False
 
@@ -91,7 +99,7 @@ class _BlockReader(HTMLParser):
         if element.block_tag in ("h2", "h3", "h4") and len(self._open) > 2 and _COMMENTS.fullmatch(text):
             self._open[-2] = self._open[-2]._replace(is_dropped=True)
         elif text:
-            self.blocks.append((text, self._link_chars, element.block_tag, element.container, element.in_article))
+            self.blocks.append(_Block(text, self._link_chars, element.block_tag, element.container, element.in_article))
         self._parts, self._link_chars, self._after_break = [], 0, False
 
     def _opened(self, tag: str, attrs: dict) -> _Element:
@@ -117,7 +125,19 @@ def blocks_of(html: str) -> list[tuple]:
     if not re.match(r"<[A-Za-z/!?]", reader.rawdata):
         reader.close()
     reader.end_block()
-    return reader.blocks
+    is_marked = any(block.in_article for block in reader.blocks)
+    return reader.blocks if is_marked else _with_implied_article(reader.blocks)
+
+
+def _with_implied_article(blocks: list[_Block]) -> list[_Block]:
+    """If the container with the most text also has a headline, it is the article from there on."""
+    amounts = Counter()
+    for block in blocks:
+        amounts[block.container] += len(block.text) - block.link_chars
+    fullest = max(amounts, key=amounts.get, default=None)
+    own = [place for place, block in enumerate(blocks) if block.container == fullest]
+    article = next((range(place, own[-1] + 1) for place in own if blocks[place].tag == "h1"), ())
+    return [block._replace(in_article=place in article) for place, block in enumerate(blocks)]
 
 
 def _hints(attrs: dict) -> set[str]:

@@ -51,9 +51,8 @@ class BlockRules:
 
         def measured(block: Column) -> Column:
             text, is_marked = block["text"], block["in_article"]
-            is_link = (
-                (block["link_chars"] > self.max_link_density * F.length(text)) & ~(is_marked & (block["tag"] == "h1"))
-            )
+            is_headline = is_marked & (block["tag"] == "h1")
+            is_link = (block["link_chars"] > self.max_link_density * F.length(text)) & ~is_headline
             is_prose = let(words_of(F.lower(text), r"[^\p{Punct} ]+"), self._stop_density) >= self.min_stop_density
             return block.withField("is_prose", is_prose).withField("is_bad", is_link | ~is_marked & text.contains("©"))
 
@@ -61,9 +60,8 @@ class BlockRules:
             length, is_marked = F.length(block["text"]), block["in_article"]
             is_keywords = ~block["is_prose"] & (length >= self.short_chars) & ~is_marked & (block["tag"] != "p")
             is_good = block["is_prose"] & (length >= page["long_chars"]) & (is_marked | ~page["is_marked"])
-            return block.withField(
-                "label", F.when(block["is_bad"] | is_keywords, _BAD).when(is_good, _GOOD).otherwise(_UNSURE)
-            )
+            label = F.when(block["is_bad"] | is_keywords, _BAD).when(is_good, _GOOD).otherwise(_UNSURE)
+            return block.withField("label", label)
 
         def with_labels(own: Column) -> Column:
             page = let(F.filter(own, lambda block: ~block["is_bad"]), self._page_traits)
@@ -72,11 +70,8 @@ class BlockRules:
         return let(F.transform(blocks, measured), with_labels)
 
     def _stop_density(self, words: Column) -> Column:
-        return (
-            F.size(
-                F.filter(words, lambda word: word.isin(sorted(self.stop_words)))
-            ) / F.greatest(F.size(words), F.lit(1))
-        )
+        stop_words = F.filter(words, lambda word: word.isin(sorted(self.stop_words)))
+        return F.size(stop_words) / F.greatest(F.size(words), F.lit(1))
 
     def _page_traits(self, blocks: Column) -> Column:
         def lengths(some: Column) -> Column:
@@ -117,9 +112,9 @@ def _kept_blocks(blocks: Column) -> Column:
 
     def stretch(before: Column, after: Column) -> Column:
         def is_kept(block: Column, place: Column) -> Column:
-            return (block["label"] == _GOOD) | (block["label"] == _UNSURE) & _inherits_good(
-                block, F.get(blocks, before), F.get(blocks, after), is_last=before + place + 2 == after
-            )
+            is_last = before + place + 2 == after
+            inherits = _inherits_good(block, F.get(blocks, before), F.get(blocks, after), is_last)
+            return F.when(block["label"] == _UNSURE, inherits).otherwise(block["label"] == _GOOD)
 
         return F.filter(F.slice(blocks, before + 2, after - before), is_kept)
 
@@ -142,9 +137,8 @@ def _inherits_good(block: Column, before: Column, after: Column, is_last: Column
 
     def vouches(neighbour: Column) -> Column:
         in_article = is_good(neighbour) | ~neighbour["in_article"].eqNullSafe(True)
-        return F.when(block["in_article"], in_article).otherwise(
-            is_good(neighbour) & (neighbour["container"] == block["container"])
-        )
+        in_container = is_good(neighbour) & (neighbour["container"] == block["container"]) & ~neighbour["in_article"]
+        return F.when(block["in_article"], in_article).otherwise(in_container)
 
     is_headline = (block["tag"] == "h1") & is_good(after) & ~after["in_article"]
     titles_bad = (

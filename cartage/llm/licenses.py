@@ -43,25 +43,20 @@ def scan_licenses(
     entries = [_entry(number, template) for number, template in enumerate(templates)]
     if not entries or sum(len(entry["wording"]) for entry in entries) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"Give at least one template, and at most {MAX_TEMPLATE_WORDS} words in one scan.")
-    known, widths = (
-        literal_table(docs.sparkSession, _TEMPLATE_COLUMNS, entries), sorted({entry["width"] for entry in entries})
-    )
+    known = literal_table(docs.sparkSession, _TEMPLATE_COLUMNS, entries)
+    widths = sorted({entry["width"] for entry in entries})
     rows, words = packed(docs, text_key=digest("text")), words_of(F.lower("row.text"), ALPHANUMERIC_WORD)
 
     hashes = let(words, lambda own: F.array(*(windows_of(own, width, F.xxhash64) for width in widths)))
-    grams = rows.select("text_key", F.explode(hashes).alias("grams")).select(
-        "text_key", F.posexplode("grams").alias("place", "gram")
-    )
+    by_width = rows.select("text_key", F.explode(hashes).alias("grams"))
+    grams = by_width.select("text_key", F.posexplode("grams").alias("place", "gram"))
     spans = _voted_spans(grams, known, widths, min_score, max_drift)
-    candidates = materialize(
-        spans.groupBy("text_key").agg(F.collect_list(F.struct(spans.columns[1:])).alias("candidates"))
-    )
+    candidates = spans.groupBy("text_key").agg(F.collect_list(F.struct(spans.columns[1:])).alias("candidates"))
 
-    marked = with_computed_once(with_findings(rows, candidates, "text_key"), "words", words)
+    marked = with_computed_once(with_findings(rows, materialize(candidates), "text_key"), "words", words)
     verified = _verified(F.coalesce("candidates", F.array()), F.col("words"), min_score)
-    return unpacked(
-        marked.withColumns({"n_words": F.size("words").cast("bigint"), "licenses": verified}), "n_words", "licenses"
-    )
+    results = {"n_words": F.size("words").cast("bigint"), "licenses": verified}
+    return unpacked(marked.withColumns(results), *results)
 
 
 def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,9 +122,8 @@ def _verified(candidates: Column, words: Column, min_score: float) -> Column:
         return F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice(text, start, width), " ")))
 
     def scored(match: Column) -> Column:
-        found, wanted = (
-            F.slice(words, match["start"] + 1, match["end"] - match["start"]), grams(match["wording"], match["width"])
-        )
+        found = F.slice(words, match["start"] + 1, match["end"] - match["start"])
+        wanted = grams(match["wording"], match["width"])
         share = F.size(F.array_intersect(wanted, let(found, lambda own: grams(own, match["width"])))) / F.size(wanted)
         return match.withField("score", F.when(~match["is_name"], share).when(found == match["wording"], 1.0))
 

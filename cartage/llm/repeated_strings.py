@@ -181,9 +181,8 @@ def _pieces_of(text: bytes, length: int, powers: np.ndarray) -> np.ndarray:
     while step := min(reach, length - stretch + 1 - reach):
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
     starts = changes(least).nonzero()[0]
-    anchors, ends = (
-        (least[starts] & place_bits).view(np.int64), np.concatenate([starts[1:], [len(least)]]) + (length - 1)
-    )
+    anchors = (least[starts] & place_bits).view(np.int64)
+    ends = np.concatenate([starts[1:], [len(least)]]) + (length - 1)
     pieces = np.array([hashes[anchors].view(np.int64), starts, anchors, ends, ends])
     opens_run = changes(pieces[0])
     if opens_run.all():

@@ -44,9 +44,8 @@ class _HashedSuffixes:
     def common_extension(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """How many bytes the two suffixes share, going by the hashes."""
         limit = np.minimum(self._lengths[left], self._lengths[right])
-        here, there, left_power, right_power = (
-            self._starts[left], self._starts[right], self._powers[left], self._powers[right]
-        )
+        here, there = self._starts[left], self._starts[right]
+        left_power, right_power = self._powers[left], self._powers[right]
         before_here, before_there = self._prefixes[here], self._prefixes[there]
         common = np.zeros(len(left), np.int64)
         for bit in reversed(range(int(limit.max(initial=0)).bit_length())):

@@ -36,6 +36,10 @@ CASES = {
         f"<p>{TWO}</p><p>Bye.</p><h3>Read on</h3>{MENU}</div><div>{' '.join(prose(40, 6))}</div><div>© {THREE}</div>",
         ["Headline", "Lead.", ONE, "Quote", TWO, "Bye."],
     ),
+    "article implied by its headline": (
+        f"<div>{THREE}</div><table><tr><td>{MENU}<td>Today<h1>Headline</h1><p>{ONE}<p>{TWO}<p>Bye.<td>{THREE}</table>",
+        ["Headline", ONE, TWO, "Bye."],
+    ),
     "short block between bad ones": (f"<p>{ONE}</p>{MENU}<p>Sign in</p>{MENU}", [ONE]),
     "link-heavy prose": (
         f'<p>{ONE}</p><p><a href="/">{TWO}</a> more</p><p>{THREE} <a href="/">see</a></p>', [ONE, f"{THREE} see"]

@@ -76,9 +76,8 @@ def test_revisits_refer_to_the_first_capture(records):
         if row["record_type"] == "revisit":
             original = by_id[row["refers_to_id"]]
             assert (original["record_type"], original["payload"]) == ("response", row["payload"])
-            assert (
-                row["refers_to"], row["refers_to_url"], row["refers_to_date"]
-            ) == (original["page_id"], original["url"], "2026-01-02T00:00:00Z")
+            assert (row["refers_to"], row["refers_to_url"]) == (original["page_id"], original["url"])
+            assert row["refers_to_date"] == "2026-01-02T00:00:00Z"
 
 
 def test_files_have_one_gzip_member_per_record_and_each_payload_once(folder):
