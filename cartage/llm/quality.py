@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartage.llm.columns import SPACED_WORD, let, or_empty, total, windows_of, words_of
+from cartage.llm.columns import SPACED_WORD, let, or_empty, total, words_of
 from cartage.llm.rows import packed, unpacked
 from cartage.llm.tables import corpus_table
 from cartage.operators.frames import with_computed_once
@@ -65,7 +65,7 @@ def judge_quality(
     judged = (
         with_computed_once(packed(docs), "words", words_of(text))
         .withColumns({name: count.cast("bigint") for name, count in counts.items()})
-        .withColumn("log_ratio", _mean_weight(_ngram_buckets(text, buckets), weights))
+        .withColumn("log_ratio", _mean_weight(words_of(text, _TOKEN), weights))
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
         .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio))
     )
@@ -86,7 +86,10 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int, bucket
     ids = trusted.select("doc_id").dropna().distinct()
     sample = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted).withColumn("trusted", F.lit(True))
     marked = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left")
-    ngrams = marked.select("trusted", F.explode(_ngram_buckets(F.col("text"), buckets)).alias("bucket"))
+    tokens = with_computed_once(marked, "tokens", words_of("text", _TOKEN))
+    pairs = tokens.select("trusted", F.inline(F.arrays_zip("tokens", _from(F.col("tokens"), 1))).alias("token", "next"))
+    both = F.array(*_ngram_buckets(F.col("token"), F.col("next"), buckets))
+    ngrams = pairs.select("trusted", F.explode(both).alias("bucket")).dropna(subset="bucket")
     counts = ngrams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("target")).collect()
     raw_total, target_total = sum(row.raw for row in counts), sum(row.target for row in counts)
     ratios = [0.0] * buckets
@@ -107,42 +110,66 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *_MEASURES)
 
 
-def _ngram_buckets(text: Column, buckets: int) -> Column:
-    def bucket(*tokens: Column) -> Column:
-        return F.pmod(F.hash(*tokens), F.lit(buckets))
+def _from(values: Column, skipped: int) -> Column:
+    return F.slice(values, skipped + 1, F.size(values))
 
-    return let(words_of(text, _TOKEN), lambda tokens: F.concat(*(windows_of(tokens, width, bucket) for width in (1, 2))))
 
+def _ngram_buckets(token: Column, following: Column, buckets: int) -> tuple[Column, Column]:
+    """The buckets of a token and, unless it is the last, of the pair that it begins."""
+    return F.pmod(F.hash(token), buckets), F.when(following.isNotNull(), F.pmod(F.hash(token, following), buckets))
 
-def _mean_weight(found: Column, weights: list[float]) -> Column:
+
+def _mean_weight(tokens: Column, weights: list[float]) -> Column:
     # One text that the optimizer folds into an array; a list of literals would be sent to the JVM one by one.
-    table = F.split(F.lit(",".join(str(round(weight * _UNITS_PER_NAT)) for weight in weights)), ",").cast("array<int>")
+    listed = ",".join(str(round(weight * _UNITS_PER_NAT)) for weight in weights)
+    table = F.split(F.lit(listed), ",").cast("array<double>")
+
+    def weight(token: Column, following: Column) -> Column:
+        single, pair = _ngram_buckets(token, following, len(weights))
+        return table[single] + F.coalesce(table[pair], F.lit(0.0))
 
     def mean(own: Column) -> Column:
-        summed = F.aggregate(own, F.lit(0).cast("bigint"), lambda so_far, bucket: so_far + table[bucket])
-        return summed / F.greatest(F.size(own), F.lit(1)) / _UNITS_PER_NAT
+        summed = F.aggregate(F.zip_with(own, _from(own, 1), weight), F.lit(0.0), lambda so_far, more: so_far + more)
+        return summed / F.greatest(2 * F.size(own) - 1, F.lit(1)) / _UNITS_PER_NAT
 
-    return let(found, mean)
+    return let(tokens, mean)
 
 
 def _repeated_words(words: Column) -> Column:
     """Sorting brings equal windows together: first all by their hashes, then those that have a twin by their words."""
 
-    def having_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
-        def twins(ordered: Column) -> Column:
-            return F.filter(ordered, lambda own, at: key(own).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))))
-
-        return let(F.sort_array(entries), twins)
-
     def spelled_out(entry: Column) -> Column:
         start = entry.bitwiseAND(2**31 - 1).cast("int")
-        return F.struct(F.array_join(F.slice(words, start + 1, _REPEAT_WIDTH), " ").alias("window"), start.alias("start"))
+        window = F.array_join(F.slice(words, start + 1, _REPEAT_WIDTH), " ")
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def words_under(starts: Column) -> Column:
-        return total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(_REPEAT_WIDTH))))
+        steps = F.zip_with(starts, _from(starts, 1), lambda start, following: following - start)
+        return total(F.transform(steps, lambda step: F.least(step, F.lit(_REPEAT_WIDTH))))
+
+    def counted(hashes: Column) -> Column:
+        entries = F.transform(hashes, lambda value, start: F.shiftleft(value.cast("bigint"), 32) + start)
+        suspects = _having_twins(entries, lambda entry: F.shiftright(entry, 32))
+        repeats = _having_twins(F.transform(suspects, spelled_out), lambda entry: entry["window"])
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(let(F.sort_array(repeats["start"]), words_under))
+
+    def widened(hashes: Column, step: int) -> Column:
+        return let(hashes, lambda own: F.zip_with(own, _from(own, step), lambda one, other: one.bitwiseXOR(other)))
+
+    # The hashes of two words are joined into those of three and then five, which is cheaper than hashing five words.
+    pairs = F.zip_with(words, _from(words, 1), lambda word, following: F.hash(word, following))
+    n_windows = F.greatest(F.size(words) - _REPEAT_WIDTH + 1, F.lit(0))
+    return let(F.slice(widened(widened(pairs, 1), 2), 1, n_windows), counted)
+
+
+def _having_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key another entry has too. Entries must sort by their keys."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(entry: Column, place: Column) -> Column:
+            return key(entry).isin(key(F.get(ordered, place - 1)), key(F.get(ordered, place + 1)))
+
+        return F.filter(ordered, has_twin)
 
-    hashes = windows_of(words, _REPEAT_WIDTH, F.hash)
-    entries = F.transform(hashes, lambda value, start: F.shiftleft(value.cast("bigint"), 32) + start)
-    suspects = having_twins(entries, lambda entry: F.shiftright(entry, 32))
-    repeats = having_twins(F.transform(suspects, spelled_out), lambda entry: entry["window"])
-    return let(F.sort_array(repeats["start"]), words_under)
+    return let(F.sort_array(entries), twins)
