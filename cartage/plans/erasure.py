@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartage.functions.parsing import parse_whole_number
-from cartage.operators.joins import probably_in, with_findings
+from cartage.operators.joins import lookup_join, probably_in, with_findings
 from cartage.plans import layout
 from cartage.plans.merges import announce_changes
 from cartage.plans.refresh import publish_sales_marts
@@ -39,7 +39,11 @@ def erase_customers(ids: DataFrame, lake: Lake, export_dir: str) -> list[str]:
     personal = {name: table for name, table in tables.items() if "id_cliente" in table.read([]).columns}
     for name in personal.keys() - _ALREADY_ERASED:
         personal[name].replace(_without(personal[name].read(), erased))
-    return [folder for table in personal.values() for folder in table.purge()]
+    facts = lake.table(layout.GOLD_SALES_FACTS)
+    if facts.exists():
+        remaining = lake.table(layout.GOLD_CUSTOMER_DIMENSION).read().select("customer_key")
+        facts.replace(lookup_join(facts.read(), remaining, ["customer_key"], "inner").select(facts.read([]).columns))
+    return [folder for table in [*personal.values(), facts] for folder in table.purge()]
 
 
 def _with_id(rows: DataFrame) -> DataFrame:

@@ -71,7 +71,8 @@ def _with_keys(members: DataFrame, dimension: Table, key: str) -> DataFrame:
     known = dimension.read().select(no_keys.columns) if dimension.exists() else no_keys
     new = materialize(not_yet_in(materialize(members.distinct()), known, members.columns))
     numbered = with_row_number(new, [], members.columns, key)
-    return known.unionByName(numbered.withColumn(key, F.col(key) + known.count()))
+    (highest,) = known.agg(F.zeroifnull(F.max(key))).first()
+    return known.unionByName(numbered.withColumn(key, F.col(key) + highest))
 
 
 def _date_key() -> Column:

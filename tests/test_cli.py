@@ -42,6 +42,13 @@ def test_from_invented_sources_to_live_figures(command, lake, tmp_path):
     assert command("unused", lake.root) == f"{lake.root}/gold/_streaming_kpis_actuales/00000002-replaced\n"
     assert "|2000 " in command("sql", lake.root, "SELECT sum(cantidad_compras) FROM gold_clientes")
 
+    command("follow", "truck_status", lake.root, "--folder", topic, "--once")
+    assert "|120 " in command("sql", lake.root, "SELECT sum(n_events) FROM live_truck_status")
+    lake.spark.range(2, 10_001).toDF("id_cliente").write.parquet(str(tmp_path / "ids"))
+    command("erase", tmp_path / "ids", lake.root, export)
+    assert "|[1] " in command("sql", lake.root, "SELECT collect_set(id_cliente) FROM gold_dim_cliente")
+    assert lake.table(layout.GOLD_SALES_FACTS).read().count() == lake.table(layout.SILVER_SALES).read().count() < 10
+
 
 def test_a_job_keeps_its_tables_and_its_result_in_the_lake(command, lake, awkward):
     assert "unidades_vendidas" in command("run", "gold_product_sales", awkward, "--lake", lake.root)
