@@ -35,8 +35,8 @@ WHOLE = "all"
 _PART = "part"
 # A partitioned table without rows has one file here, from which other tools learn its columns.
 _NO_ROWS = f"{_PART}=none"
-# The side folders of the tables that this run began, and in which it has therefore made every file itself.
-_begun_in_this_run: set[str] = set()
+# For each table that this run began, how many writes it has made to it.
+_own_writes: dict[str, int] = {}
 
 
 @dataclass(frozen=True)
@@ -103,8 +103,8 @@ class Table:
         return [f"{self._side}/{name}" for name in sorted(self._storage.names(self._side)) if "0" <= name[:8] <= done]
 
     def purge(self) -> list[str]:
-        """Remove the unused folders if this very run began the table. Returns those that are left."""
-        if self._side in _begun_in_this_run:
+        """Remove the unused folders if this very run made every write to the table. Returns those that are left."""
+        if _own_writes.get(self.path) == self._marker().writes:
             for folder in self.unused_folders():
                 self._storage.discard(folder)
         return self.unused_folders()
@@ -210,12 +210,14 @@ class Table:
         moves += [[f"_{name}/{source}", f"{name}{place}"] for source, place in entering]
         after = replace(after, writes=writes, moves=moves)
         self._storage.write_file(f"{self._side}/marker.json", json.dumps(asdict(after)))
+        if self.path in _own_writes:
+            _own_writes[self.path] += 1
         self._storage.finish_moves(self._parent, moves)
         return after
 
     def _begin(self) -> _Marker:
         if not (self._storage.exists(self._side) or self._storage.exists(self.path)):
-            _begun_in_this_run.add(self._side)
+            _own_writes[self.path] = 0
         return self._marker()
 
     def _marker(self) -> _Marker:

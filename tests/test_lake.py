@@ -95,7 +95,7 @@ def test_only_the_run_that_began_a_table_purges_it(table, rows, monkeypatch):
     for amount in (10, 11):
         table.replace(rows(("may", 1, amount)))
     with monkeypatch.context() as another_run:
-        another_run.setattr(lake_module, "_begun_in_this_run", set())
+        another_run.setattr(lake_module, "_own_writes", {})
         assert len(table.purge()) == 1
     assert (table.purge(), stored(table)) == ([], [("may", 1, 11)])
 
