@@ -28,7 +28,7 @@ BLOCK_WORDS = 1024
 BLOCKS_PER_SHARD = 4096
 
 _SWAPS = 48
-_WORD_WITH_SPACE = rf"{SPACED_WORD}[\x20\x09-\x0D]*"
+_WORD_WITH_SPACE = rf"{SPACED_WORD}\s*"
 _DOCUMENT = ["row_key", "copy"]
 
 
@@ -192,7 +192,9 @@ def _slots(counts: DataFrame, sources: DataFrame, block_words: int, seed: int) -
     """One row per slot, with the ``block`` that fills it and the ``room`` that its source's target still has."""
     by_source = Sequences.cut_at(counts, ["source_no"], ["shard"], F.shiftright("shard", ROW_BITS_PER_SEGMENT))
     reached = by_source.with_running_sums(reached=F.col("count")).rows()
-    turns = counted_out(lookup_join(reached, sources, ["source_no"], "inner", probe=counts), "count", "turn", spread=True)
+    turns = counted_out(
+        lookup_join(reached, sources, ["source_no"], "inner", probe=counts), "count", "turn", spread=True
+    )
     draw = F.col("reached") - F.col("count") + F.col("turn")
     size, epoch, step = F.col("source_size"), F.col("epoch"), F.col("step")
     blocks, full_blocks = _blocks_for(size, block_words), quotient(size, block_words)
@@ -210,10 +212,13 @@ def _slots(counts: DataFrame, sources: DataFrame, block_words: int, seed: int) -
 def _spans(layout: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
     offset, size = F.col("offset"), F.col("size")
     own_blocks = F.sequence(quotient(offset, block_words), quotient(offset + size - 1, block_words))
-    pieces = layout.where(size > 0).select(*_DOCUMENT, "doc_id", "source_no", offset, size, F.explode(own_blocks).alias("block"))
+    pieces = layout.where(size > 0).select(
+        *_DOCUMENT, "doc_id", "source_no", offset, size, F.explode(own_blocks).alias("block")
+    )
     begins = F.col("block") * block_words - offset
     bounds = {"start": F.greatest(begins, F.lit(0)), "end": F.least(begins + F.least("room", F.lit(block_words)), size)}
-    taken = pieces.join(slots, ["source_no", "block"]).withColumns(bounds)
+    # The slots come from a small table of counts, so Spark would take them for small and broadcast them.
+    taken = pieces.join(slots.hint("merge"), ["source_no", "block"]).withColumns(bounds)
     return taken.where(F.col("start") < F.col("end")).drop("room")
 
 
