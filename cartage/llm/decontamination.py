@@ -4,6 +4,7 @@ The hashes of the benchmark's word windows are broadcast. Every window of every
 a hit counts only once the words themselves prove equal. The documents are never shuffled.
 """
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,13 +36,14 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. Case (A-Z) and ASCII punctuation are ignored. A window is ``width``
     consecutive words of an item; a shorter item is one window. A benchmark of more than ``benchmark_bytes`` is taken
-    in blocks of that size, with one pass over the documents for each, so all of it counts.
+    in blocks of that size, with one pass over the documents for each, so all of it counts. An item may span blocks;
+    only a single window of that size is refused.
 
     Null and empty texts have no words, on either side. An item without an id marks words but is not listed. Every row
     is judged by its whole text alone, so null ids and repeated rows need no care, and no rows give no rows.
     """
     rows = packed(docs, hit_words=no_spans(), hit_bytes=no_spans(), item_ids=F.array().cast("array<string>"))
-    for number, items in enumerate(_blocks(benchmark, benchmark_bytes)):
+    for number, items in enumerate(_blocks(benchmark, width, benchmark_bytes)):
         windows = docs.sparkSession.sparkContext.broadcast(_hash_set(items, width))
         rows = with_computed_once(materialize(rows) if number else rows, "hits", _hits(F.col("row.text"), windows))
         rows = rows.select(
@@ -79,22 +81,38 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _blocks(benchmark: DataFrame, limit: int) -> Iterator[list[tuple[str | None, bytes]]]:
+def _blocks(benchmark: DataFrame, width: int, limit: int) -> Iterator[list[tuple[str | None, bytes]]]:
     """The items in at least one block, each within the limit."""
     block, size = [], 0
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text") != "")
     for item_id, text in items.toLocalIterator():
-        data = text.encode()
-        if len(data) > limit:
-            raise ValueError(f"Benchmark item {item_id} alone has {len(data)} bytes; raise benchmark_bytes.")
-        if size + len(data) > limit:
-            yield block
-            block, size = [], 0
-        block.append((item_id, data))
-        size += len(data)
+        for data in _pieces(text.encode(), width, limit):
+            if len(data) > limit:
+                raise ValueError(f"A window of benchmark item {item_id} has {len(data)} bytes; raise benchmark_bytes.")
+            if size + len(data) > limit:
+                yield block
+                block, size = [], 0
+            block.append((item_id, data))
+            size += len(data)
     yield block
 
 
+def _pieces(item: bytes, width: int, limit: int) -> Iterator[bytes]:
+    """Cut an item that exceeds the limit between words. The pieces overlap, so together they have just its windows."""
+    if len(item) <= limit:
+        yield item
+        return
+    words, size = [], 0
+    for word in (match[0] for match in re.finditer(ALPHANUMERIC_WORD.encode(), item.lower())):
+        if size + len(word) > limit and len(words) >= width:
+            yield b" ".join(words)
+            words = words[len(words) - width + 1 :]
+            size = sum(map(len, words)) + len(words)
+        words.append(word)
+        size += len(word) + 1
+    yield b" ".join(words)
+
+
 def _hash_set(items: list[tuple[str | None, bytes]], width: int) -> tuple:
     """The items' ids and words, and for each width of window the sorted hashes, their places and a sieve.
 

@@ -82,6 +82,14 @@ def test_empty_tables(spark, benchmark):
     assert drop_contaminated(documents(spark, DOCS), benchmark.limit(0)).count() == len(DOCS)
 
 
-def test_an_item_beyond_the_broadcast_limit_is_refused(spark, benchmark):
+def test_an_item_that_spans_blocks_keeps_all_its_windows_and_gains_none(spark):
+    item = prose(60, 77)
+    long_item = frame(spark, "item_id string, text string", [("long", text(item))])
+    quotes = [(100 * width + start, text(item[start : start + width])) for width in (9, 10) for start in range(52)]
+    found = fetch(find_contamination(documents(spark, quotes), long_item, benchmark_bytes=250))
+    assert {row["doc_id"] for row in found if row["item_ids"] == ["long"]} == set(range(1000, 1051))
+
+
+def test_a_window_beyond_the_broadcast_limit_is_refused(spark, benchmark):
     with pytest.raises(ValueError, match="benchmark_bytes"):
         find_contamination(documents(spark, DOCS), benchmark, benchmark_bytes=20)
