@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartage.llm.columns import SPACED_WORD, let, merged, quotient, span, words_of
-from cartage.llm.rows import counted_out, keyed, numbered_copies, unpacked
+from cartage.llm.rows import counted_out, keyed, numbered_copies, unpacked, with_rows
 from cartage.llm.tables import corpus_table
 from cartage.operators.joins import lookup_join
 from cartage.operators.sequences import ROW_BITS_PER_SEGMENT, Sequences
@@ -54,14 +54,14 @@ class Mix:
         """The input rows as often as they are taken. Where only a part is taken, ``text`` is cut to each run of it."""
         own_spans = F.collect_list(span(F.col("start"), F.col("end")))
         runs = self.spans.groupBy(*_DOCUMENT, "size", "epoch").agg(own_spans.alias("spans"))
-        runs = runs.select("row_key", "size", merged(F.col("spans")).alias("runs"))
+        runs = runs.select(*_DOCUMENT, "size", merged(F.col("spans")).alias("runs"))
 
         def parts(words: Column) -> Column:
             return F.transform("runs", lambda run: F.array_join(_slice(words, run), ""))
 
         is_whole = F.col("runs")[0] == span(F.lit(0), F.col("size"))
         texts = F.when(is_whole, F.array("row.text")).otherwise(let(words_of("row.text", _WORD_WITH_SPACE), parts))
-        taken = self._rows.join(runs, "row_key").select("row", F.explode(texts).alias("text"))
+        taken = with_rows(runs, self._rows, self._layout).select("row", F.explode(texts).alias("text"))
         return unpacked(taken.select(F.col("row").withField("text", F.col("text")).alias("row")))
 
     def blocks(self) -> DataFrame:
@@ -70,7 +70,8 @@ class Mix:
         A block is short only at the end of its source, or where the source's target is reached.
         """
         place = F.struct("shard", "slot", "offset", "start", "end")
-        wanted = self._rows.join(self.spans.groupBy("row_key").agg(F.collect_list(place).alias("places")), "row_key")
+        places = self.spans.groupBy(*_DOCUMENT).agg(F.collect_list(place).alias("places"))
+        wanted = with_rows(places, self._rows, self._layout)
 
         def pieces(words: Column) -> Column:
             return F.transform("places", lambda own: own.withField("words", _slice(words, own)))
@@ -123,7 +124,7 @@ def mix_sources(
     layout = materialize(layout)
     counts = materialize(_shard_counts(sources, block_words, blocks_per_shard, seed))
     slots = _slots(counts, sources, block_words, seed)
-    return Mix(sources, _spans(layout, slots, block_words), layout, rows.dropDuplicates(["row_key"]))
+    return Mix(sources, _spans(layout, slots, block_words), layout, rows)
 
 
 def permuted(index: Column, size: Column, key: Column) -> Column:

@@ -7,6 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartage.llm.columns import digest
+from cartage.operators.joins import lookup_join, probably_in
+
+# So many copies of one row may meet in a task. Further ones are spread over all tasks.
+COPIES_PER_TASK = 256
 
 _NUMBERS_PER_TASK = 2**16
 _EXACT_TIMES = {
@@ -37,6 +41,21 @@ def numbered_copies(rows: DataFrame) -> DataFrame:
     return counted_out(rows.groupBy(*rows.columns).count(), "count", "copy").drop("count")
 
 
+def with_rows(wanted: DataFrame, rows: DataFrame, copies: DataFrame) -> DataFrame:
+    """Give narrow rows with a ``row_key`` and a ``copy`` the ``row`` that the keyed ``rows`` have for it.
+
+    ``copies`` is the stored table of all numbered copies. The wide rows are shuffled once, one for each key. Only
+    those with very many copies are read a second time, and handed to every task.
+    """
+    is_surplus = F.col("copy") >= COPIES_PER_TASK
+    first = rows.dropDuplicates(["row_key"]).join(wanted.where(~is_surplus), "row_key")
+    surplus = copies.where(is_surplus)
+    if surplus.isEmpty():
+        return first
+    crowded = probably_in(rows, surplus, "row_key").dropDuplicates(["row_key"])
+    return first.unionByName(lookup_join(wanted.where(is_surplus), crowded, ["row_key"], "inner", probe=surplus))
+
+
 def counted_out(rows: DataFrame, count: str, name: str, spread: bool = False) -> DataFrame:
     """Repeat each row ``count`` times, numbered from 0. With ``spread``, a large count is shared among tasks."""
     firsts = F.sequence(F.lit(0), F.col(count) - 1, F.lit(_NUMBERS_PER_TASK))

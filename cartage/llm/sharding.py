@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from cartage.functions.draws import Draws
 from cartage.llm.columns import or_empty, quotient
-from cartage.llm.rows import keyed, numbered_copies, unpacked
+from cartage.llm.rows import keyed, numbered_copies, unpacked, with_rows
 from cartage.llm.tables import corpus_table
 from cartage.operators.joins import lookup_join
 from cartage.operators.ranking import with_row_number
 from cartage.runtime import materialize
 
 SHARDS = 24
+ROWS_PER_FILE = 100_000
 
 
 def interleave(docs: DataFrame, shards: int = SHARDS, seed: int = 0) -> DataFrame:
@@ -38,14 +39,21 @@ def interleave(docs: DataFrame, shards: int = SHARDS, seed: int = 0) -> DataFram
         _interleaved(keys, seed)
         .withColumn("shard", quotient(position * shards, count))
         .withColumn("slot", position - quotient(F.col("shard") * count + shards - 1, shards))
-        .select("row_key", F.col("shard").cast("int"), "slot")
+        .select("row_key", "copy", F.col("shard").cast("int"), "slot")
     )
-    return unpacked(rows.dropDuplicates(["row_key"]).join(places, "row_key"), "shard", "slot")
+    return unpacked(with_rows(places, rows, keys), "shard", "slot")
 
 
-def write_shards(placed: DataFrame, folder: str) -> None:
-    """Write interleaved rows into a new folder, as one Parquet file per shard in the order of its slots."""
-    placed.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+def write_shards(placed: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write interleaved rows into a new folder, with a folder of Parquet files for each shard.
+
+    A file holds ``rows_per_file`` consecutive slots in their order, and the files' numbers rise with the slots. So any
+    number of tasks can share a shard. Spark samples ``placed`` to deal out the files, so it should be stored.
+    """
+    if rows_per_file < 1:
+        raise ValueError("A file must hold at least one row.")
+    files = placed.repartitionByRange("shard", quotient("slot", rows_per_file)).sortWithinPartitions("shard", "slot")
+    files.write.option("maxRecordsPerFile", rows_per_file).partitionBy("shard").parquet(folder)
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

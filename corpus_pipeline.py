@@ -68,7 +68,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main() -> None:
-    """Run the pipeline and write one Parquet file per shard."""
+    """Run the pipeline and write a folder of Parquet files for each shard."""
     parser = argparse.ArgumentParser(description="Turn raw documents into shuffled training shards.")
     parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
     parser.add_argument("output", help="new folder for the shards")

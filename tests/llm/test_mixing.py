@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartage.llm.mixing import cyclic_weights, mix_sources, named_weights, permuted
+from cartage.llm.rows import COPIES_PER_TASK
 from tests.llm.support import assert_clashes_survive, assert_native, documents, odd_rows, spaced_words
 from tests.support import fetch, tuples
 
@@ -95,6 +96,14 @@ def test_a_rerun_on_other_partitions_agrees(spark, mix, as_if_large):
     assert Counter(tuples(again.usage())) == Counter(tuples(mix.usage()))
 
 
+def test_very_many_copies_of_one_row_are_all_delivered(spark):
+    copies = 3 * COPIES_PER_TASK
+    twice = mix_sources(documents(spark, [(1, "one two")] * copies + [(2, "three")]), cyclic_weights(), scale=2)
+    expected = {"one": 2 * copies, "two": 2 * copies, "three": 2}
+    assert Counter(word for row in fetch(twice.documents()) for word in spaced_words(row["text"])) == expected
+    assert Counter(word for row in fetch(twice.blocks()) for word in row["words"]) == expected
+
+
 def test_unnamed_sources_are_left_out_and_the_rest_give_what_they_can(spark):
     rows = fetch(mix_sources(documents(spark, DOCS), named_weights({"Zeta": 1, None: 3}), **SMALL).usage())
     assert all(row["taken"] == 2 * row["size"] * (row["source"] in ("Zeta", None)) for row in rows)

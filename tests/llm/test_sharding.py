@@ -4,7 +4,9 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from cartage.llm.rows import COPIES_PER_TASK
 from cartage.llm.sharding import interleave, write_shards
 from tests.llm.support import assert_clashes_survive, assert_native, documents, odd_rows
 from tests.support import fetch
@@ -61,6 +63,23 @@ def test_each_shard_is_one_ordered_file(placed, tmp_path):
         assert slots == list(range(len(slots)))
 
 
+def test_a_large_shard_is_written_by_several_tasks_in_numbered_files(spark, tmp_path, as_if_large):
+    write_shards(spark.range(1000).selectExpr("0 AS shard", "999 - id AS slot"), str(tmp_path / "shards"), 64)
+    files = sorted((tmp_path / "shards" / "shard=0").glob("*.parquet"))
+    slots = [pq.read_table(file, columns=["slot"])["slot"].to_pylist() for file in files]
+    assert slots == [list(range(first, min(first + 64, 1000))) for first in range(0, 1000, 64)]
+    assert len({file.name.split("-")[1] for file in files}) > 1
+
+
+def test_the_copies_of_one_row_do_not_meet_in_one_task(spark, as_if_large):
+    docs = [(1, "again")] * 10 * COPIES_PER_TASK + [(2, "once")]
+    rows = fetch(interleave(documents(spark, docs), SHARDS).withColumn("task", F.spark_partition_id()))
+    assert Counter((row["doc_id"], row["text"]) for row in rows) == Counter(docs)
+    assert len({(row["shard"], row["slot"]) for row in rows}) == len(docs)
+    assert max(Counter(row["task"] for row in rows).values()) < 0.6 * len(docs)
+    assert_clashes_survive(rows)
+
+
 @pytest.mark.parametrize("size", [0, 2])
 def test_fewer_rows_than_shards(spark, size):
     assert [row["slot"] for row in fetch(interleave(documents(spark, DOCS[:size]), SHARDS))] == [0] * size
