@@ -1,12 +1,13 @@
-"""Top lists, ranks and medians that never sort a whole group in one task."""
+"""Top lists, ranks and medians that never sort a large group in one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartage.operators.joins import null_safe_join
-from cartage.operators.sequences import Sequences
+from cartage.operators.joins import lookup_join, null_safe_join
+from cartage.operators.sequences import ROW_BITS_PER_SEGMENT, Sequences
+from cartage.runtime import materialize
 
 
 def top(rows: DataFrame, order: Sequence[str | Column], size: int) -> DataFrame:
@@ -40,17 +41,24 @@ def with_rank_by_count(rows: DataFrame, keys: Sequence[str], count: str, name: s
     return null_safe_join(rows, ranks, [*keys, count])
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def exact_medians(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, rows_in_memory: int = 2**ROW_BITS_PER_SEGMENT
+) -> DataFrame:
     """The median of each group that has values: the middle one, or the mean of the middle two.
 
-    Spark's ``median`` holds all different values of a group in memory; this counts through them in order.
-    ``rows`` is scanned more than once.
+    Spark's ``median`` holds all different values of a group in memory. So the few groups of more than
+    ``rows_in_memory`` rows are sorted across tasks and counted through instead. ``rows`` is scanned more than once.
     """
     present = rows.where(F.col(value).isNotNull())
+    sizes = present.groupBy(*keys).agg(F.count("*").alias("_size"))
+    large = materialize(sizes.where(F.col("_size") > rows_in_memory))
     histogram = present.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    sizes = histogram.groupBy(*keys).agg(F.sum("_copies").alias("_size"))
-    counted = Sequences.cut_evenly(histogram, keys, [value]).with_running_sums(_reached=F.col("_copies")).rows()
+    marked = lookup_join(histogram, large, keys, nulls_match=True, probe=present)
     reached, size = F.col("_reached"), F.col("_size")
+    of_small = marked.where(size.isNull()).groupBy(*keys).agg(F.percentile(value, 0.5, F.col("_copies")).alias(name))
+    if large.isEmpty():
+        return of_small
+    in_order = Sequences.cut_evenly(materialize(marked.where(size.isNotNull())), keys, [value])
     spans_middle = (2 * (reached - F.col("_copies")) <= size) & (size <= 2 * reached)
-    middle = null_safe_join(counted, sizes, keys).where(spans_middle)
-    return middle.groupBy(*keys).agg(F.avg(value).alias(name))
+    middle = in_order.with_running_sums(_reached=F.col("_copies")).rows().where(spans_middle)
+    return of_small.unionByName(middle.groupBy(*keys).agg(F.avg(value).alias(name)))

@@ -92,9 +92,10 @@ def test_runs_of_close_rows_cross_segments(spark, rows, reach):
     assert Counter(tuples(result)) == Counter(expected)
 
 
-def test_medians_are_exact_for_even_and_odd_counts(spark, rows):
+@pytest.mark.parametrize("in_memory", [0, 2, 10**6])
+def test_medians_are_exact_for_even_and_odd_counts(spark, rows, in_memory):
     rows = [*rows, ("two", 0, 1), ("two", 1, 4), ("one", 0, 3)]
-    result = exact_medians(frame(spark, COLUMNS, [*rows, ("none", 0, None)]), ["key"], "value", "median")
+    result = exact_medians(frame(spark, COLUMNS, [*rows, ("none", 0, None)]), ["key"], "value", "median", in_memory)
     groups = sequences_of(rows)
     assert dict(tuples(result)) == {key: statistics.median(value for _, value in groups[key]) for key in groups}
 
