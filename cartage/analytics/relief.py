@@ -2,8 +2,9 @@
 
 Reports are never held against the whole fleet. Space is cut into cubes, and a report looks only at the trucks that
 stand in the eight cubes around it in its minute. A truck within half a cube's side is certainly the nearest. The
-reports that find none try again with larger cubes, the last of which hold the globe. Cubes know no poles and no date
-line.
+reports that find none try again with larger cubes, the last of which hold the globe. The denser the fleet, the smaller
+the first cubes, so a report meets about as many trucks in a large fleet as in a small one. Cubes know no poles and no
+date line.
 """
 
 from itertools import product
@@ -24,7 +25,11 @@ from cartage.sources.payloads import load_events
 # A truck whose last fix is older than this many seconds could be anywhere.
 OLDEST_FIX = 300
 
-_REACHES_KM = [0.6 * 8**step for step in range(6)]
+_GROWTH = 8
+_REACHES_KM = [0.6 * _GROWTH**step for step in range(6)]
+# Cubes shrink until a truck shares its own with about so many, but not below the precision of a position.
+_TRUCKS_PER_CUBE = 32
+_SHORTEST_REACH_KM = 0.001
 
 
 def nearest_relief(events: DataFrame) -> DataFrame:
@@ -35,7 +40,7 @@ def nearest_relief(events: DataFrame) -> DataFrame:
     stands = materialize(in_order.where(F.col("estado") == ACTIVE).withColumn("until", until).drop("next"))
 
     waiting, answers = fixes.where(F.col("estado").isin(DELAYED, MAINTENANCE)), []
-    for reach in _REACHES_KM:
+    for reach in _reaches(stands):
         searched = materialize(_nearest_around(waiting, stands, reach))
         is_final = F.coalesce(F.col("best.km") < reach, F.lit(False)) | F.lit(reach > 2 * EARTH_RADIUS_KM)
         answers.append(searched.where(is_final))
@@ -58,22 +63,40 @@ def _in_space() -> dict[str, Column]:
     return {axis: EARTH_RADIUS_KM * direction for axis, direction in directions.items()}
 
 
-def _nearest_around(reports: DataFrame, stands: DataFrame, reach: float) -> DataFrame:
-    """Add ``best``: the nearest candidate in the cubes that lie within ``reach`` of the report, if there is any."""
+def _minute(second: str) -> Column:
+    return F.floor(F.col(second) / MINUTE)
 
-    def cube(minute: Column, steps: tuple[int, ...]) -> Column:
-        places = (F.floor(F.col(axis) / (2 * reach) + step / 2) for axis, step in zip("xyz", steps, strict=True))
-        return F.xxhash64(minute, *places)
 
-    minute = F.floor(F.col("second") / MINUTE)
-    around = reports.withColumn(
-        "cube", F.explode(F.array(*(cube(minute, steps) for steps in product((-1, 1), repeat=3))))
-    )
-    own_cubes = F.transform(F.sequence(minute, F.floor(F.col("until") / MINUTE)), lambda own: cube(own, (0, 0, 0)))
+def _cube(reach: float, minute: Column, steps: tuple[int, ...] = (0, 0, 0)) -> Column:
+    places = (F.floor(F.col(axis) / (2 * reach) + step / 2) for axis, step in zip("xyz", steps, strict=True))
+    return F.xxhash64(minute, *places)
+
+
+def _place(reach: float) -> Column:
+    """A standing truck's cube, with one row for each minute in which it stands there."""
+    minutes = F.sequence(_minute("second"), _minute("until"))
+    return F.explode(F.transform(minutes, lambda minute: _cube(reach, minute))).alias("place")
+
+
+def _reaches(stands: DataFrame) -> list[float]:
+    """The reaches to try in turn. They decide how much work a search is, never what it finds."""
+
+    def is_crowded(reach: float) -> bool:
+        cubes, trucks = stands.select(_place(reach)).groupBy("place").count(), F.col("count").cast("double")
+        return bool(cubes.agg(F.sum(trucks * trucks) > _TRUCKS_PER_CUBE * F.sum(trucks)).first()[0])
+
+    reaches = list(_REACHES_KM)
+    while reaches[0] / _GROWTH >= _SHORTEST_REACH_KM and is_crowded(reaches[0]):
+        reaches.insert(0, reaches[0] / _GROWTH)
+    return reaches
+
+
+def _nearest_around(reports: DataFrame, stands: DataFrame, reach: float) -> DataFrame:
+    """Add ``best``: the nearest candidate in the cubes that lie within ``reach`` of the report, if there is any."""
+    cubes = (_cube(reach, _minute("second"), steps) for steps in product((-1, 1), repeat=3))
+    around = reports.withColumn("cube", F.explode(F.array(*cubes)))
     stand = F.struct("id_camion", "second", "until", "lat", "lon").alias("other")
-    placed = probably_in(
-        stands.select(stand, F.explode(own_cubes).alias("place")), around.selectExpr("cube AS place"), "place"
-    )
+    placed = probably_in(stands.select(stand, _place(reach)), around.selectExpr("cube AS place"), "place")
 
     other = F.col("other")
     is_candidate = F.col("second").between(other["second"], other["until"]) & (other["id_camion"] != F.col("id_camion"))

@@ -73,6 +73,22 @@ def test_the_relief_truck_is_the_nearest_whose_latest_fix_is_recent_and_running(
     ]
 
 
+def test_a_crowded_yard_is_searched_in_smaller_cubes_first(spark, deliver, monkeypatch):
+    def parked(truck: str, bay: float, state: str = "ACTIVO") -> dict:
+        return report(truck, "20:00:00", lat=0, lon=10 + bay / 10_000, estado=state)
+
+    reaches, search = [], relief._nearest_around
+    monkeypatch.setattr(relief, "_nearest_around", lambda *given: reaches.append(given[-1]) or search(*given))
+    data_dir = deliver(
+        *(parked(f"bay {bay}", bay) for bay in range(120)),
+        parked("inside", 30.4, "RETRASADO"),
+        parked("outside", 150, "MANTENIMIENTO"),
+    )
+    found = relief.nearest_relief_truck(spark, data_dir).select("id_camion", "relief_truck")
+    assert dict(tuples(found)) == {"inside": "bay 30", "outside": "bay 119"}
+    assert reaches[0] < 0.1
+
+
 def test_the_bridge_leads_from_one_month_to_the_next(spark):
     may = [
         (1, 1, "2", "2026-05-03", "WEB", "20"),
