@@ -19,6 +19,8 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # This is also the smallest split of a file. Parsing a megabyte of compressed raw text is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
     # Recording the Python line behind every column doubles the cost of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Each stream runs in a session of its own. Without isolation they all share the code that Spark compiles.
