@@ -4,6 +4,7 @@ A silver table that does not exist yet is first loaded from its raw table. Every
 the job is simply run again.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -47,24 +48,34 @@ def apply_deliveries(data_dir: str, lake: Lake, export_dir: str) -> None:
 
 def apply_and_account(data_dir: str, lake: Lake, export_dir: str) -> DataFrame:
     """Run the job on a filled lake; return its tables' control totals and the rows that came, changed or went."""
-    before = materialize(_fingerprints(lake, -1))
+    columns = {name: lake.table(name).read([]).columns for name in _KEYS}
+
+    def fingerprints(name: str, sign: int) -> DataFrame:
+        return _fingerprints(lake.table(name).read().select(columns[name]), _KEYS[name], sign)
+
+    before = run_together(lake.spark, *(partial(materialize, fingerprints(name, -1)) for name in _KEYS))
     apply_deliveries(data_dir, lake, export_dir)
-    keys = before.union(_fingerprints(lake, 1)).groupBy("table_name", "key")
-    compared = keys.agg(F.sum("sign").alias("gain"), (F.min("values") != F.max("values")).alias("differs"))
-    changes = compared.groupBy("table_name").agg(
-        F.sum(F.greatest("gain", F.lit(0))).alias("inserted"),
-        F.count_if("differs").alias("updated"),
-        F.sum(F.greatest(-F.col("gain"), F.lit(0))).alias("deleted"),
+    changes = union_all(
+        _changes(old.union(fingerprints(name, 1))).withColumn("table_name", F.lit(name))
+        for name, old in zip(_KEYS, before, strict=True)
     )
-    totals = control_totals(lake).where(F.col("table_name").isin(*_KEYS))
-    return totals.join(changes, "table_name", "left").fillna(0, changes.columns[1:])
+    return control_totals(lake).where(F.col("table_name").isin(*_KEYS)).join(changes, "table_name")
 
 
-def _fingerprints(lake: Lake, sign: int) -> DataFrame:
-    return union_all(
-        lake.table(name)
-        .read()
-        .select(F.lit(name), F.to_json(F.struct(*key)), F.xxhash64(F.to_json(F.struct("*"))), F.lit(sign))
-        .toDF("table_name", "key", "values", "sign")
-        for name, key in _KEYS.items()
+def _fingerprints(rows: DataFrame, key: Sequence[str], sign: int) -> DataFrame:
+    # The hash passes over nulls, so it must be told where they are.
+    values = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return rows.select(*key, values.alias("_values"), F.lit(sign).alias("_sign"))
+
+
+def _changes(fingerprints: DataFrame) -> DataFrame:
+    """One row that counts the keys which came, changed and went."""
+    key = fingerprints.drop("_values", "_sign").columns
+    # A key's two rows come from different files, so summing before the shuffle would save nothing.
+    keys = fingerprints.repartition(*key).groupBy(key)
+    compared = keys.agg(F.sum("_sign").alias("gain"), (F.min("_values") != F.max("_values")).alias("differs"))
+    return compared.agg(
+        F.zeroifnull(F.sum(F.greatest("gain", F.lit(0)))).alias("inserted"),
+        F.count_if("differs").alias("updated"),
+        F.zeroifnull(F.sum(F.greatest(-F.col("gain"), F.lit(0)))).alias("deleted"),
     )
