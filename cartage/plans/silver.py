@@ -86,8 +86,11 @@ def with_no_arrival(rows: DataFrame) -> DataFrame:
 
 
 def sales_table(lake: Lake) -> Table:
-    """The one table of silver sales, by month, that batch runs replace, merges update and reports read."""
-    return lake.table(layout.SILVER_SALES, month_label(F.col("fecha")))
+    """The one table of silver sales, by month, that batch runs replace, merges update and reports read.
+
+    It is written by whole months only, so each task writes the rows that it has and none is shuffled to its month.
+    """
+    return lake.table(layout.SILVER_SALES, month_label(F.col("fecha")), gather=False)
 
 
 def store_customers(lake: Lake, raw_customers: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cartage.runtime import build_session, discard_scratch
 from cartage.schemas import RAW_TABLES
@@ -53,6 +54,19 @@ def as_if_large(configure) -> None:
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def written(monkeypatch) -> Callable[[str], list[str]]:
+    """Gives the plans of the test's writes so far to paths that contain some text."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str, **options) -> None:
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return lambda text: [plan for path, plan in plans.items() if text in path]
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder of the sample data folders."""
