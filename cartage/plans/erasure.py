@@ -4,6 +4,8 @@ Every step may be repeated, so after a stop the job is simply run again. Raw sou
 to change; a later batch run or merge brings back whatever they still hold.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from cartage.plans import layout
 from cartage.plans.merges import announce_changes
 from cartage.plans.refresh import publish_sales_marts
 from cartage.plans.silver import sales_table
-from cartage.runtime import materialize
-from cartage.sources.lake import Lake
+from cartage.runtime import materialize, run_together
+from cartage.sources.lake import Lake, Table
 from cartage.sources.storage import Storage
 
 _ALREADY_ERASED = {layout.SILVER_SALES, layout.GOLD_CUSTOMERS, *layout.PENDING.values()}
@@ -31,14 +33,22 @@ def erase_customers(ids: DataFrame, lake: Lake, export_dir: str) -> list[str]:
     )
     sales = sales_table(lake)
     months = announce_changes(lake, probably_in(_with_id(sales.read()), erased, "_id").join(erased, "_id"))
-    sales.replace_partitions(_without(sales.read(months), erased), months)
-    publish_sales_marts(lake, export_dir)
+
+    def erase_from_sales() -> None:
+        sales.replace_partitions(_without(sales.read(months), erased), months)
+        publish_sales_marts(lake, export_dir)
+
+    def erase_from(table: Table) -> None:
+        table.replace(_without(table.read(), erased))
+
+    # No mart reads bronze, so its tables need not wait for them.
+    bronze = _personal_tables(lake, "bronze")
+    run_together(lake.spark, erase_from_sales, *(partial(erase_from, table) for table in bronze.values()))
 
     models = (f"models/{name}" for name in Storage(lake.spark).names(f"{lake.root}/models"))
-    tables = lake.tables_in(*layout.LAYERS, *models)
-    personal = {name: table for name, table in tables.items() if "id_cliente" in table.read([]).columns}
-    for name in personal.keys() - _ALREADY_ERASED:
-        personal[name].replace(_without(personal[name].read(), erased))
+    personal = _personal_tables(lake, *layout.LAYERS, *models)
+    for name in personal.keys() - bronze.keys() - _ALREADY_ERASED:
+        erase_from(personal[name])
     facts = lake.table(layout.GOLD_SALES_FACTS)
     if facts.exists():
         remaining = lake.table(layout.GOLD_CUSTOMER_DIMENSION).read().select("customer_key")
@@ -46,6 +56,10 @@ def erase_customers(ids: DataFrame, lake: Lake, export_dir: str) -> list[str]:
     return [folder for table in [*personal.values(), facts] for folder in table.purge()]
 
 
+def _personal_tables(lake: Lake, *layers: str) -> dict[str, Table]:
+    return {name: table for name, table in lake.tables_in(*layers).items() if "id_cliente" in table.read([]).columns}
+
+
 def _with_id(rows: DataFrame) -> DataFrame:
     """In bronze and in quarantine the id may still be text."""
     is_text = dict(rows.dtypes)["id_cliente"] == "string"

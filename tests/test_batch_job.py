@@ -2,6 +2,7 @@
 
 import csv
 import re
+import threading
 from decimal import Decimal
 from pathlib import Path
 
@@ -9,11 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from cartage import schemas
-from cartage.plans import export, landing, layout
+from cartage.plans import erasure, export, landing, layout
 from cartage.plans.erasure import erase_customers
 from cartage.plans.gold import FLEET_MART, MARTS
 from cartage.plans.inspection import PREVIEW_LIMITS, inspect_lake
 from cartage.plans.lakehouse import lakehouse_run_on_deliveries, run_batch
+from cartage.plans.silver import store_sales
 from cartage.quality.rejects import sales_rejects
 from cartage.sources import files
 from cartage.sources.lake import Lake, Table
@@ -146,3 +148,20 @@ def test_an_erasure_leaves_no_row_of_the_customers_in_any_file(spark, raw_dir, l
     assert_same_rows(
         fetch(lake.table(layout.GOLD_CUSTOMERS).read()), [row for row in mart if row["id_cliente"] not in erased]
     )
+
+
+def test_bronze_is_erased_while_the_marts_are_refreshed(spark, lake, tmp_path, monkeypatch):
+    def replace_and_tell(table: Table, rows):
+        stored = replace(table, rows)
+        if table.path.endswith(layout.BRONZE_SALES):
+            is_erased.set()
+        return stored
+
+    sales = [(buyer, buyer, 1, "1", "5", "0", "2026-01-15", "POS", "Centro", "GT", "5") for buyer in (1, 2)]
+    bronze = lake.table(layout.BRONZE_SALES)
+    store_sales(lake, bronze.replace(frame(spark, schemas.SALES, sales)), frame(spark, schemas.CUSTOMERS, []))
+    is_erased, replace, seen = threading.Event(), Table.replace, []
+    monkeypatch.setattr(Table, "replace", replace_and_tell)
+    monkeypatch.setattr(erasure, "publish_sales_marts", lambda *_: seen.append(is_erased.wait(120)))
+    erase_customers(frame(spark, "id_cliente bigint", [(1,)]), lake, f"{tmp_path}/export")
+    assert seen == [True] and tuples(bronze.read().select("id_cliente")) == [(2,)]
