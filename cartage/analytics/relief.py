@@ -42,7 +42,7 @@ def nearest_relief(events: DataFrame) -> DataFrame:
     waiting, answers = fixes.where(F.col("estado").isin(DELAYED, MAINTENANCE)), []
     for reach in _reaches(stands):
         searched = materialize(_nearest_around(waiting, stands, reach))
-        is_final = F.coalesce(F.col("best.km") < reach, F.lit(False)) | F.lit(reach > 2 * EARTH_RADIUS_KM)
+        is_final = _is_final(F.col("best.km"), reach)
         answers.append(searched.where(is_final))
         waiting = searched.where(~is_final).drop("best")
         if waiting.isEmpty():
@@ -92,18 +92,33 @@ def _reaches(stands: DataFrame) -> list[float]:
 
 
 def _nearest_around(reports: DataFrame, stands: DataFrame, reach: float) -> DataFrame:
-    """Add ``best``: the nearest candidate in the cubes that lie within ``reach`` of the report, if there is any."""
+    """Add ``best``: the nearest candidate within ``reach`` of the report, if there is any."""
+    options = reports.unionByName(_nearest_by_cube(reports, stands, reach), allowMissingColumns=True)
+    return options.groupBy(reports.columns).agg(F.min("option").alias("best"))
+
+
+def _nearest_by_cube(reports: DataFrame, stands: DataFrame, reach: float) -> DataFrame:
+    """For each report and cube around it, one ``option`` for each of the nearest candidates there, if within reach.
+
+    To find the least option, Spark would sort all pairs of a report and a truck. The least distance it finds as they
+    pass, so that comes first, and only then are the trucks at that distance looked up.
+    """
     cubes = (_cube(reach, _minute("second"), steps) for steps in product((-1, 1), repeat=3))
     around = reports.withColumn("cube", F.explode(F.array(*cubes)))
     stand = F.struct("id_camion", "second", "until", "lat", "lon").alias("other")
-    placed = probably_in(stands.select(stand, _place(reach)), around.selectExpr("cube AS place"), "place")
+    placed = probably_in(stands.select(stand, _place(reach)), around.selectExpr("cube AS place"), "place").hint("merge")
 
     other = F.col("other")
     is_candidate = F.col("second").between(other["second"], other["until"]) & (other["id_camion"] != F.col("id_camion"))
-    option = F.struct(
-        great_circle_km(F.col("lat"), F.col("lon"), other["lat"], other["lon"]).alias("km"),
-        other["id_camion"].alias("relief_truck"),
-        (F.col("second") - other["second"]).alias("age_seconds"),
-    )
-    met = around.join(placed.hint("merge"), (F.col("cube") == F.col("place")) & is_candidate, "left")
-    return met.groupBy(reports.columns).agg(F.min(F.when(other.isNotNull(), option)).alias("best"))
+    meets = (F.col("cube") == F.col("place")) & is_candidate
+    km = great_circle_km(F.col("lat"), F.col("lon"), other["lat"], other["lon"])
+    least = around.join(placed, meets).groupBy(around.columns).agg(F.min(km).alias("km"))
+    nearest = least.where(_is_final(F.col("km"), reach)).join(placed, meets & F.when(is_candidate, km <= F.col("km")))
+    age = F.col("second") - other["second"]
+    option = F.struct("km", other["id_camion"].alias("relief_truck"), age.alias("age_seconds"))
+    return nearest.select(*reports.columns, option.alias("option"))
+
+
+def _is_final(km: Column, reach: float) -> Column:
+    """Whether larger cubes could hold no nearer truck."""
+    return F.coalesce(km < reach, F.lit(False)) | F.lit(reach > 2 * EARTH_RADIUS_KM)

@@ -89,6 +89,23 @@ def test_a_crowded_yard_is_searched_in_smaller_cubes_first(spark, deliver, monke
     assert reaches[0] < 0.1
 
 
+def test_only_the_nearest_trucks_of_a_cube_are_sorted(spark, deliver, monkeypatch):
+    def parked(truck: str, bay: int, state: str = "ACTIVO") -> dict:
+        return report(truck, "20:00:00", lat=0, lon=10 + bay / 1_000_000, estado=state)
+
+    def counted(*given):
+        options = search(*given)
+        counts.append(options.count())
+        return options
+
+    counts, search = [], relief._nearest_by_cube
+    monkeypatch.setattr(relief, "_nearest_by_cube", counted)
+    row = [parked(f"bay {bay}", bay) for bay in range(1, 25)]
+    data_dir = deliver(*row, parked("abreast", 1), parked("stuck", 0, "RETRASADO"))
+    assert tuples(relief.nearest_relief_truck(spark, data_dir).select("relief_truck")) == [("abreast",)]
+    assert sum(counts) <= 4
+
+
 def test_the_bridge_leads_from_one_month_to_the_next(spark):
     may = [
         (1, 1, "2", "2026-05-03", "WEB", "20"),
