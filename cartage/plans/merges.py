@@ -190,7 +190,8 @@ def _rewrite_sales(lake: Lake, sale_news: DataFrame, customer_news: DataFrame) -
     """A correction that moves a sale touches both the month that it leaves and the one that it enters."""
     table = sales_table(lake)
     stored = table.read()
-    changes = materialize(with_customers(sale_news, lake.table(layout.SILVER_CUSTOMERS).read()))
+    # Shuffling the delivered sales costs less than sending the whole master through the driver.
+    changes = materialize(with_customers(sale_news, lake.table(layout.SILVER_CUSTOMERS).read().hint("merge")))
     records = customer_news.select("id_cliente", F.struct(*_ATTRIBUTES).alias("record"))
     restated = stored.join(changes.select("id_venta"), "id_venta", "left_semi")
     outdated = lookup_join(stored, records, ["id_cliente"], "inner").where(F.col("record") != F.struct(*_ATTRIBUTES))

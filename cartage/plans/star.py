@@ -2,6 +2,9 @@
 
 A member keeps its key for good. Each load numbers only the members that are new, in their natural order, so the keys
 can be reproduced. The dimensions are stored before the facts, and a load that stopped is simply run again.
+
+Tables of members are joined to each other by merging. They are of like size, so sending one through the driver to be
+broadcast would save little.
 """
 
 from functools import partial
@@ -9,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartage.operators.joins import lookup_join, not_yet_in, null_safe_join
+from cartage.operators.joins import lookup_join, null_safe_join
 from cartage.operators.ranking import with_row_number
 from cartage.plans import layout
 from cartage.plans.merges import current_customers, merge_deliveries
@@ -38,7 +41,7 @@ def load_star(lake: Lake, sales: DataFrame, customers: DataFrame) -> DataFrame:
         if name != layout.GOLD_CUSTOMER_DIMENSION:
             return lake.table(name).replace(_with_keys(sales.select(natural), lake.table(name), key))
         members = _with_keys(sales.select(natural).union(customers.select(natural)), lake.table(name), key)
-        attributes = customers.select(*natural, "segmento", "ciudad")
+        attributes = customers.select(*natural, "segmento", "ciudad").hint("merge")
         return lake.table(name).replace(null_safe_join(members, attributes, natural, "left"))
 
     def load_days() -> None:
@@ -69,7 +72,7 @@ def _with_keys(members: DataFrame, dimension: Table, key: str) -> DataFrame:
     """The stored members with their keys, and the new ones numbered after them."""
     no_keys = members.select(F.lit(0).cast("bigint").alias(key), "*").limit(0)
     known = dimension.read().select(no_keys.columns) if dimension.exists() else no_keys
-    new = materialize(not_yet_in(materialize(members.distinct()), known, members.columns))
+    new = materialize(null_safe_join(materialize(members.distinct()), known.hint("merge"), members.columns, "anti"))
     numbered = with_row_number(new, [], members.columns, key)
     (highest,) = known.agg(F.zeroifnull(F.max(key))).first()
     return known.unionByName(numbered.withColumn(key, F.col(key) + highest))

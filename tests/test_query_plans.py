@@ -5,7 +5,7 @@ import re
 import pytest
 
 from cartage.analytics import fleet, roads, sales, topic_health
-from cartage.plans import gold, silver
+from cartage.plans import gold, silver, star
 from cartage.quality import rejects
 from cartage.sources.payloads import load_events
 from cartage.sources.tables import read_table
@@ -77,3 +77,11 @@ def test_lateness_needs_no_global_sort_and_shuffles_the_events_once(spark, awkwa
     plan = plan_of(topic_health.event_lateness_report(spark, awkward))
     assert "rangepartitioning" not in plan
     assert len(re.findall(r"Exchange .*\n[ :+-]*Project .*zona", plan)) == 1
+
+
+def test_the_customer_dimension_is_built_without_broadcasting_the_master(spark, awkward, lake, written):
+    sales = silver.silver_sales_enriched(spark, awkward, lake.root)
+    star.load_star(lake, sales, star.current_customers(lake))
+    (plan,) = written("/_dim_cliente/")
+    assert re.search("SortMergeJoin .*id_cliente", plan)
+    assert not re.search("BroadcastHashJoin .*id_cliente", plan)
