@@ -12,8 +12,9 @@ from cartage.functions.parsing import empty_to_null, parse_date, parse_number, p
 from cartage.functions.retail import CUSTOMER_DEFAULTS, is_valid_sale
 from cartage.functions.utc import month_label
 from cartage.operators.dedup import keep_greatest
-from cartage.operators.joins import lookup_join
+from cartage.operators.joins import certainly_not_in, lookup_join, probably_in
 from cartage.plans import layout
+from cartage.runtime import materialize
 from cartage.sources.lake import Lake, Table
 from cartage.sources.tables import read_table
 
@@ -56,8 +57,19 @@ def typed_reading_columns() -> dict[str, Column]:
 
 def clean_sales(raw: DataFrame) -> DataFrame:
     """Type the sales, keep the greatest row of each id, and drop those without a customer or a positive amount."""
-    typed = raw.withColumns(typed_sale_columns(raw)).select(schemas.SALES.names)
-    return keep_greatest(typed, ["id_venta"]).where(is_valid_sale())
+    return keep_greatest(_typed_sales(raw), ["id_venta"]).where(is_valid_sale())
+
+
+def clean_stored_sales(raw: DataFrame) -> DataFrame:
+    """Like ``clean_sales``, for a table that is cheap to scan again. A sale whose id is unique is not shuffled."""
+    keyed = raw.withColumn("_id", typed_sale_columns(raw)["id_venta"])
+    repeated = materialize(keyed.groupBy("_id").count().where("count > 1").select("_id"))
+    unique = _typed_sales(certainly_not_in(keyed, repeated, "_id")).where(is_valid_sale())
+    return unique.unionByName(clean_sales(probably_in(keyed, repeated, "_id")))
+
+
+def _typed_sales(raw: DataFrame) -> DataFrame:
+    return raw.withColumns(typed_sale_columns(raw)).select(schemas.SALES.names)
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:
@@ -76,8 +88,7 @@ def with_customers(sales: DataFrame, customers: DataFrame, buyers: DataFrame | N
 
 def enrich_sales(raw_sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Clean the raw sales, and give them the attributes of the clean ``customers``."""
-    buyers = raw_sales.select(typed_sale_columns(raw_sales)["id_cliente"].alias("id_cliente"))
-    return with_customers(clean_sales(raw_sales), customers, buyers)
+    return with_customers(clean_sales(raw_sales), customers, _typed_sales(raw_sales).select("id_cliente"))
 
 
 def with_no_arrival(rows: DataFrame) -> DataFrame:
@@ -102,7 +113,8 @@ def store_sales(lake: Lake, raw_sales: DataFrame, raw_customers: DataFrame) -> D
     """Replace the silver customers and sales, and return the sales. Merges and marts then start over from them."""
     for name in (layout.SILVER_APPLIED_LINES, *layout.PENDING.values()):
         lake.table(name).withdraw()
-    return sales_table(lake).replace(enrich_sales(raw_sales, store_customers(lake, raw_customers)))
+    customers, buyers = store_customers(lake, raw_customers), _typed_sales(raw_sales).select("id_cliente")
+    return sales_table(lake).replace(with_customers(clean_stored_sales(raw_sales), customers, buyers))
 
 
 def clean_telemetry(raw: DataFrame) -> DataFrame:

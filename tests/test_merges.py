@@ -47,6 +47,16 @@ def three_months(spark, lake):
     return lake
 
 
+def test_only_sales_with_a_repeated_id_are_sorted_for_their_greatest_row(spark, lake, monkeypatch):
+    contested, keep = [], silver.keep_greatest
+    monkeypatch.setattr(silver, "keep_greatest", lambda rows, keys: contested.append(rows.count()) or keep(rows, keys))
+    amounts = [*((sale, "10") for sale in range(50)), (1, "20"), (2, "10"), (None, "1"), (None, "2"), (99, "-1")]
+    sales = raw_sales(spark, *((sale, 1, "2026-01-15", amount) for sale, amount in amounts))
+    stored = tuples(silver.store_sales(lake, sales, frame(spark, schemas.CUSTOMERS, [])).select("id_venta", "monto"))
+    assert len(stored) == 51 and dict(stored) == dict.fromkeys(range(50), 10) | {1: 20, None: 2}
+    assert sum(contested) == 6
+
+
 def test_sales_and_their_mart_do_not_depend_on_how_lines_are_batched(spark, lake, awkward):
     silver.silver_sales_enriched(spark, awkward, lake.root)
     for lines in jumbled(read_table(spark, awkward, "ventas_csv")):
