@@ -50,14 +50,14 @@ def utc_text(time: str | Column) -> Column:
 
 def hour_label(time: str | Column) -> Column:
     """The hour of a time as ``yyyy-MM-ddTHH``, fit to name a folder."""
-    return _within_century(F.translate(F.substring(utc_text(time), 1, 13), " ", "T"))
+    return _within_centuries(F.translate(F.substring(utc_text(time), 1, 13), " ", "T"), "19", "20")
 
 
 def month_label(date: Column) -> Column:
     """The month of a date as ``yyyy-MM``, fit to name a folder."""
-    return _within_century(F.substring(date.cast("string"), 1, 7))
+    return _within_centuries(F.substring(date.cast("string"), 1, 7), "20")
 
 
-def _within_century(label: Column) -> Column:
-    """Null and all times outside this century share one label, so broken clocks cannot make folders without end."""
-    return F.when(label.like("20__-%"), label).otherwise("other")
+def _within_centuries(label: Column, *hundreds: str) -> Column:
+    """Null and the times of all other centuries share one label, so broken clocks cannot make folders without end."""
+    return F.when(label.like("____-%") & F.substring(label, 1, 2).isin(*hundreds), label).otherwise("other")
