@@ -67,6 +67,11 @@ def test_texts_full_of_partial_matches(spark, bucket_bytes):
     assert 0.2 < sum(assert_like_brute_force(spark, rows, 20, bucket_bytes=bucket_bytes).values()) / (74 * 149) < 0.8
 
 
+def test_a_repeat_is_measured_in_bytes_however_many_words_it_has(spark):
+    passage = " ".join(letters(4, seed) for seed in range(70))
+    assert assert_like_brute_force(spark, [(1, f"1 {passage} 1"), (2, f"2 {passage} 2")], 400) == {1: 0, 2: 0}
+
+
 def test_no_rows_give_no_rows(spark):
     assert fetch(find_repeated_strings(documents(spark, []))) == []
 
